@@ -1,0 +1,91 @@
+"""Parquet tables that are updated a few partitions at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tallylake.sources.files import Folder
+
+
+class PartitionedTable:
+    """A table with one writer, partitioned by a column with a bounded number of non-null values."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition = partition
+        self._folders = [partition]
+        self._staging = f"{path}_staging"
+        Folder(spark, path).create()
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that `rows` belong to."""
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The whole table, or some partitions; the others are then not even listed."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        if partitions is None:
+            return reader.parquet(self.path)
+        stored = Folder(self.spark, self.path).children()
+        wanted = stored & {f"{self.partition}={value}" for value in partitions}
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(wanted)))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the table's only rows."""
+        self._write(self._clustered(rows), "static")
+        self._published().create()
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` belong to; doing it again changes nothing."""
+        self._write(self._clustered(rows), "dynamic")
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """As `replace_partitions`, for rows that derive from the very partitions they replace.
+
+        Swapping partitions is not atomic, and such rows could not be computed again after a crash
+        in the middle of it. So they are staged in full first, and `recover` can finish the swap.
+        """
+        self._clustered(rows).write.mode("overwrite").parquet(self._staging)
+        Folder(self.spark, f"{self._staging}/_STAGED").create()
+        self.recover()
+
+    def recover(self) -> None:
+        """Publish staged rows that are complete but not yet in place. Call it before reading."""
+        staged = Folder(self.spark, f"{self._staging}/_STAGED")
+        if staged.exists() and not self._published().exists():
+            self._write(self.spark.read.schema(self.schema).parquet(self._staging), "dynamic")
+            self._published().create()
+
+    def _published(self) -> Folder:
+        return Folder(self.spark, f"{self._staging}/_PUBLISHED")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few, large files; Spark splits large ones."""
+        return rows.select(*self.schema.names).hint("rebalance", self.partition)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(*self._folders).parquet(self.path)
+
+
+class BatchLog(PartitionedTable):
+    """An append-only table for a stream: a batch that is run again replaces only its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
+        super().__init__(spark, path, schema, partition)
+        self.schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        self._folders = [partition, "batch_id"]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    def before(self, batch_id: int, partitions: Sequence) -> DataFrame:
+        """What earlier batches stored in some partitions, which is the same on every attempt."""
+        return self.read(partitions).where(F.col("batch_id") < batch_id)
