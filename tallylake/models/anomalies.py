@@ -15,12 +15,14 @@ from tallylake.sources.files import materialize
 
 SERIES = ("country", "product_category")
 SURROUNDING_DAYS = 14
+# A series without a sale for this long has ended, until it sells again.
+DORMANT_AFTER_DAYS = 365
 # Scales the median absolute deviation of a normal sample to its standard deviation.
 MAD_TO_SIGMA = 1.4826
 
 
 def daily_sales_anomalies(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Each day from a series' first sale to the last day of any, with its expectation and scores.
+    """Each day on which a country's category was on sale, with its expectation and scores.
 
     A score is the departure from the expectation in standard deviations. Where one passes
     `threshold`, `anomaly` says whether the day is 'missing', a 'drop' or a 'spike'; else it is null.
@@ -72,6 +74,7 @@ def _daily_series(lines: DataFrame) -> DataFrame:
     return (
         daily.withColumns({"until": before_next, "line_weight": line_weight})
         .withColumn("until", F.coalesce("until", daily.agg(F.max("order_date")).scalar()))
+        .withColumn("until", F.least("until", F.date_add("order_date", DORMANT_AFTER_DAYS)))
         .selectExpr("*", "posexplode(sequence(order_date, until)) AS (gap, day)")
         .selectExpr(
             *SERIES,

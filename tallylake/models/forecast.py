@@ -1,4 +1,8 @@
-"""Monthly revenue forecasts per product category: a linear trend times a seasonal index."""
+"""Monthly revenue forecasts per product category.
+
+A few large orders make revenue jump from month to month, while the number of lines is steady. So a
+linear trend and a seasonal index are fitted to the lines, and priced at last year's mean line value.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.arithmetic import sum_or_zero
 from tallylake.functions.dates import month_number, month_start
 
-TRAINING_YEARS = 3
+TRAINING_MONTHS = 36
 # A few years give a noisy index, so a category's own is mixed with that of all categories.
 OWN_SEASON_WEIGHT = 0.7
 
@@ -23,59 +27,73 @@ def category_revenue_forecast(lines: DataFrame, cutoff: date, horizon_months: in
     first_month = month_number(F.lit(cutoff + timedelta(days=1)))
     series = _monthly_series(lines, cutoff, first_month, horizon_months)
     months = Window.partitionBy("product_category").orderBy("step")
+    line_value = F.try_divide(_last_year_mean("revenue"), _last_year_mean("observed"))
+    forecast = F.col("trend") * F.col("season") * F.coalesce(line_value, F.lit(0.0))
     year_ago = F.coalesce(F.lag("revenue", 12).over(months), F.lit(0))
     return (
         _with_season(_with_trend(series))
-        .withColumn("last_year_revenue", year_ago)
+        .withColumns({"last_year_revenue": year_ago, "forecast_revenue": forecast})
         .where("step >= 0")
         .select(
             "product_category",
             month_start(first_month + F.col("step")).alias("month_start"),
             F.col("revenue").alias("actual_revenue"),
             "last_year_revenue",
-            (F.col("trend") * F.col("season")).alias("forecast_revenue"),
+            "forecast_revenue",
         )
     )
 
 
 def _monthly_series(lines: DataFrame, cutoff: date, first_month: Column, horizon: int) -> DataFrame:
-    """Revenue without gaps from each category's first month on; `step` 0 is the first to forecast.
+    """Months without gaps from each category's first one; `step` 0 is the first to forecast.
 
-    `observed` is all that the model may see, and is null outside the training years.
+    `observed` is the number of lines in the months that the model may see, and null in all others.
     """
     step = month_number(F.col("order_date")) - first_month
     monthly = (
         lines.where(step < horizon)
         .groupBy("product_category", step.alias("step"))
-        .agg(sum_or_zero("total_sales").alias("revenue"), F.min("order_date").alias("first_day"))
+        .agg(
+            sum_or_zero("total_sales").alias("revenue"),
+            F.count("*").alias("lines"),
+            F.min("order_date").alias("first_day"),
+        )
     )
     months = Window.partitionBy("product_category").orderBy("step")
     until = F.lead("step", 1, horizon).over(months) - 1
     return (
         monthly.withColumns({"until": until, "first_day": F.min("first_day").over(months)})
         .where(F.col("first_day") <= cutoff)
-        .selectExpr("product_category", "revenue", "posexplode(sequence(step, until)) AS (gap, step)")
-        .selectExpr("product_category", "step", "if(gap = 0, revenue, 0) AS revenue")
-        .withColumn(
-            "observed", F.expr(f"if(step BETWEEN {-12 * TRAINING_YEARS} AND -1, double(revenue), NULL)")
+        .selectExpr("*", "explode(sequence(step, until)) AS month")
+        .selectExpr(
+            "product_category",
+            "month AS step",
+            "if(month = step, revenue, 0) AS revenue",
+            f"if(-month BETWEEN 1 AND {TRAINING_MONTHS}, if(month = step, lines, 0), NULL) observed",
         )
     )
 
 
+def _last_year_mean(column: str) -> Column:
+    """The category's mean over its last twelve observed months."""
+    in_last_year = (F.col("step") >= -12) & F.isnotnull("observed")
+    value = F.when(in_last_year, F.col(column).cast("double"))
+    return F.avg(value).over(Window.partitionBy("product_category"))
+
+
 def _with_trend(series: DataFrame) -> DataFrame:
-    """A line through the last year's mean. Its slope compares like months, so seasons cancel out."""
+    """A line through last year's mean. Its slope compares like months, so seasons cancel out."""
     category = Window.partitionBy("product_category")
     yearly_change = F.col("observed") - F.lag("observed", 12).over(category.orderBy("step"))
-    in_last_year = (F.col("step") >= -12) & F.isnotnull("observed")
-    level = F.avg(F.when(in_last_year, F.col("observed"))).over(category)
-    middle = F.avg(F.when(in_last_year, F.col("step"))).over(category)
     slope = F.coalesce(F.avg("yearly_change").over(category) / 12, F.lit(0.0))
-    trend = F.greatest(level + slope * (F.col("step") - middle), F.lit(0.0))
-    return series.withColumn("yearly_change", yearly_change).withColumn("trend", trend)
+    trend = _last_year_mean("observed") + slope * (F.col("step") - _last_year_mean("step"))
+    return series.withColumn("yearly_change", yearly_change).withColumn(
+        "trend", F.greatest(trend, F.lit(0.0))
+    )
 
 
 def _with_season(series: DataFrame) -> DataFrame:
-    """How each calendar month's observed revenue has compared with the trend."""
+    """How each calendar month's observed lines have compared with the trend."""
 
     def index(*peers: str) -> Column:
         same_month = Window.partitionBy("month_of_year", *peers)

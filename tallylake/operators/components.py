@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import lookup
 from tallylake.sources.files import materialize
 
 
@@ -33,7 +34,7 @@ def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges, of="root"), "root", "left").selectExpr(
+    return lookup(edges, _lowest_neighbours(edges, of="root"), "root").selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 

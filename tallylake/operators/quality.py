@@ -68,6 +68,14 @@ def duplicate_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = KEYS) ->
     return counts.withColumn("duplicates", F.col("total") - F.col("distinct_keys"))
 
 
+def require_unique_keys(tables: Tables) -> None:
+    """Raise if a table repeats a key: for those who would rather stop than count revenue twice."""
+    repeating = duplicate_keys(tables).where("duplicates > 0").collect()
+    if repeating:
+        found = ", ".join(f"{table.table_name} ({table.duplicates})" for table in repeating)
+        raise ValueError(f"repeated keys in {found}")
+
+
 def null_profile(tables: Tables) -> DataFrame:
     """The number and share of nulls in each column that has any."""
 

@@ -45,77 +45,89 @@ class Ranking:
         `keys_source` names a cheaper relation with the same rows in the ordering's columns.
         """
         keys_source = keys_source or source
-        in_slice = f"PARTITION BY {', '.join([*self.within, '_slice'])}"
-        ordered = f"{in_slice} ORDER BY {self.by} DESC NULLS LAST, {', '.join(self.ties)}"
-        added = [f"coalesce(_rows_before, 0) + row_number() OVER ({ordered}) AS {self.rank}"]
+        added = [f"ifnull(_rows_before, 0) + _row AS {self.rank}"]
         if self.running:
-            so_far = f"sum({self.by}) OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
-            added.append(
-                f"coalesce(_sum_before + {so_far}, _sum_before, {so_far}) AS {self.running}"
-            )
+            added.append(f"coalesce(_sum_before + _so_far, _sum_before, _so_far) AS {self.running}")
         if self.total:
-            whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-            added.append(
-                f"coalesce(_group_sum, sum({self.by}) OVER ({ordered} {whole})) AS {self.total}"
-            )
+            added.append(f"ifnull(_group_sum, _slice_sum) AS {self.total}")
         return f"""
-            SELECT /*+ BROADCAST(offsets) */ sliced.* EXCEPT (_slice), {", ".join(added)}
-            FROM ({self._sliced(source, keys_source)}) sliced
+            SELECT /*+ BROADCAST(offsets) */
+                   numbered.* EXCEPT (_slice, _row, _so_far, _slice_sum), {", ".join(added)}
+            FROM ({self._numbered(source, keys_source)}) numbered
             LEFT JOIN ({self._offsets(keys_source)}) offsets ON _slice = _offset_slice
         """
 
-    @property
-    def _group(self) -> str:
-        return f"struct({', '.join(self.within) or 'true'})"
-
     @property
     def _sort_key(self) -> str:
-        """A struct whose natural order is the ranking's."""
-        return (
-            f"struct({self._group} AS _group, {self.by} IS NULL AS _missing,"
-            f" -{self.by} AS _negated, {', '.join(self.ties)})"
-        )
+        """A struct whose natural order is the ranking's; the double settles most comparisons."""
+        value = (f"ifnull(-double({self.by}), double('inf')) AS _rough", f"-{self.by} AS _exact")
+        return f"struct({', '.join([*self.within, *value, *self.ties])})"
 
-    def _cuts(self, source: str) -> str:
-        """One sorted array of fewer than `2 ** search_steps` sort keys."""
+    def _sample(self, source: str) -> str:
+        """The sort keys that serve as cuts: fewer than `2 ** search_steps` rows."""
         return f"""
-            SELECT sort_array(collect_list(_key)) FROM (
-                SELECT xxhash64({", ".join([*self.within, *self.ties])}) AS _draw,
-                       {self._sort_key} AS _key
-                FROM {source} ORDER BY _draw, _key LIMIT {2**self.search_steps - 1})
+            SELECT xxhash64({", ".join([*self.within, *self.ties])}) AS _draw,
+                   {self._sort_key} AS _key
+            FROM {source} ORDER BY _draw, _key LIMIT {2**self.search_steps - 1}
+        """
+
+    def _is_split(self, source: str) -> str:
+        """A condition for the rows of large groups: those that were drawn more than once."""
+        if not self.within:
+            return "true"
+        drawn_group = ", ".join(f"_key.{column}" for column in self.within)
+        return f"""array_contains(
+            (SELECT collect_list(_group) FROM (
+                SELECT xxhash64({drawn_group}) AS _group FROM ({self._sample(source)})
+                GROUP BY ALL HAVING count(*) > 1)),
+            xxhash64({", ".join(self.within)}))
         """
 
     def _sliced(self, source: str, keys_source: str) -> str:
         """`source` with each row's `_slice`, found by binary search among the cuts.
 
-        A row belongs to the next cut of its group, or trails the group's last cut. A group without
-        a cut is small, stays whole, and has a null slice.
+        A row belongs to the next cut of its group, or trails the group's last cut. A small group
+        stays whole and has a null slice.
         """
+        cuts = f"SELECT sort_array(collect_list(_key)) FROM ({self._sample(keys_source)})"
         steps = ", ".join(str(2**power) for power in reversed(range(self.search_steps)))
+        same_group = [f"get(_in.cuts, _at).{column} <=> _in.key.{column}" for column in self.within]
+        next_cut_is_own = " AND ".join(["_at < size(_in.cuts)", *same_group])
         return f"""
-            SELECT * EXCEPT (_cuts), transform(
+            SELECT * EXCEPT (_cuts), if({self._is_split(keys_source)}, transform(
                 array(named_struct('cuts', _cuts, 'key', {self._sort_key})),
-                _row -> aggregate(
+                _in -> aggregate(
                     array({steps}), 0,
-                    (_at, _step) -> if(get(_row.cuts, _at + _step - 1) < _row.key, _at + _step, _at),
-                    _at -> CASE _row.key._group
-                        WHEN get(_row.cuts, _at)._group THEN 2 * _at
-                        WHEN get(_row.cuts, _at - 1)._group THEN 2 * _at - 1
-                    END))[0] AS _slice
-            FROM (SELECT *, ({self._cuts(keys_source)}) AS _cuts FROM {source})
+                    (_at, _step) -> if(get(_in.cuts, _at + _step - 1) < _in.key, _at + _step, _at),
+                    _at -> if({next_cut_is_own}, 2 * _at, 2 * _at - 1)))[0], NULL) AS _slice
+            FROM (SELECT *, ({cuts}) AS _cuts FROM {source})
+        """
+
+    def _numbered(self, source: str, keys_source: str) -> str:
+        """`source` with each row's position and sums inside its slice."""
+        in_slice = (
+            f"PARTITION BY {', '.join([*self.within, '_slice'])}"
+            f" ORDER BY {self.by} DESC NULLS LAST, {', '.join(self.ties)}"
+            " ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        )
+        return f"""
+            SELECT *, row_number() OVER ({in_slice} CURRENT ROW) AS _row,
+                   sum({self.by}) OVER ({in_slice} CURRENT ROW) AS _so_far,
+                   sum({self.by}) OVER ({in_slice} UNBOUNDED FOLLOWING) AS _slice_sum
+            FROM ({self._sliced(source, keys_source)})
         """
 
     def _offsets(self, source: str) -> str:
         """What precedes each slice in its group: at most two rows per cut, so safe to broadcast."""
-        group = "PARTITION BY _group"
-        earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        group = f"struct({', '.join(self.within) or 'true'})"
+        earlier = "ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"""
             SELECT _slice AS _offset_slice,
-                   sum(_rows) OVER ({earlier}) AS _rows_before,
-                   sum(_sum) OVER ({earlier}) AS _sum_before,
-                   sum(_sum) OVER ({group}) AS _group_sum
+                   sum(_rows) OVER (PARTITION BY _group {earlier}) AS _rows_before,
+                   sum(_sum) OVER (PARTITION BY _group {earlier}) AS _sum_before,
+                   sum(_sum) OVER (PARTITION BY _group) AS _group_sum
             FROM (
-                SELECT _slice, if(_slice IS NULL, NULL, {self._group}) AS _group,
+                SELECT _slice, if(_slice IS NULL, NULL, {group}) AS _group,
                        count(*) AS _rows, sum({self.by}) AS _sum
                 FROM ({self._sliced(source, source)})
                 GROUP BY ALL)

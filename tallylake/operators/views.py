@@ -7,38 +7,58 @@ ranked in slices. Days and cities don't, so a plain window over one row for each
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from string import Formatter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tallylake.functions.arithmetic import growth_sql, percent_sql, ratio_sql
-from tallylake.operators.marts import CUSTOMER_GRAIN, PRODUCT_GRAIN
+from tallylake.operators.marts import CUSTOMER_GRAIN, PLACE, PRODUCT_GRAIN
 from tallylake.operators.ranking import Ranking
 from tallylake.rules import UNKNOWN
+from tallylake.sources.files import materialize
 
 DAYS_PER_MONTH = 30
 
 
 @dataclass(frozen=True)
 class View:
-    """A named query whose inputs are written as `{table_name}`."""
+    """A named query whose inputs are written as `{table_name}`.
+
+    `shared` are intermediate results that the query reads several times, written the same way.
+    """
 
     name: str
     template: str
-
-    @property
-    def inputs(self) -> set[str]:
-        """The names of the tables that the view reads."""
-        return {field for _, field, _, _ in Formatter().parse(self.template) if field}
+    shared: Mapping[str, str] = field(default_factory=dict)
 
     def sql(self, **identifiers: str) -> str:
-        """The query over catalog tables."""
-        return self.template.format(**identifiers)
+        """The query over catalog tables; the readers of a shared result reuse its shuffle."""
+        steps = ", ".join(f"{name} AS ({query})" for name, query in self.shared.items())
+        text = f"WITH {steps} ({self.template})" if steps else self.template
+        return text.format(**identifiers, **{name: name for name in self.shared})
 
     def over(self, **tables: DataFrame) -> DataFrame:
-        """The query over DataFrames."""
-        return next(iter(tables.values())).sparkSession.sql(self.template, **tables)
+        """The query over DataFrames; shared results are computed once, beforehand."""
+        spark = next(iter(tables.values())).sparkSession
+        steps = {name: materialize(spark.sql(sql, **tables)) for name, sql in self.shared.items()}
+        return spark.sql(self.template, **tables, **steps)
+
+
+def _greatest_per(key: str, labels: tuple[str, ...]) -> str:
+    """SQL for the greatest value of each label among the lines of each key.
+
+    Spark sorts its input to find the greatest text. So labels are kept out of the aggregates of the
+    measures, and the lines are first reduced to their distinct labels by hashing; HAVING stops the
+    optimizer from dropping that step as redundant.
+    """
+    return f"""
+        SELECT {key}, {", ".join(f"max({label}) AS {label}" for label in labels)}
+        FROM (
+            SELECT {key}, {", ".join(labels)} FROM {{fact_sales_enriched}}
+            GROUP BY ALL HAVING count(*) > 0)
+        GROUP BY {key}
+    """
 
 
 _PRODUCTS_BY_REVENUE = Ranking(
@@ -68,18 +88,7 @@ _CUSTOMERS_BY_REVENUE = Ranking(
     "lifetime_revenue", CUSTOMER_GRAIN, "customer_rank_by_revenue", total="all_revenue"
 )
 
-# The greatest text needs a sort, so the lines are first reduced by a hash aggregate.
-CUSTOMER_LOCATION = View(
-    "customer_location",
-    """
-    SELECT customer_key, max(country) AS country, max(region) AS region, max(city) AS city
-    FROM (
-        SELECT customer_key, country, region, city
-        FROM {fact_sales_enriched}
-        GROUP BY ALL HAVING count(*) > 0)
-    GROUP BY customer_key
-    """,
-)
+CUSTOMER_LOCATION = View("customer_location", _greatest_per("customer_key", PLACE))
 
 CUSTOMER_BEHAVIOR = View(
     "vw_customer_behavior",
@@ -111,11 +120,6 @@ _TOTALS = """
     count(DISTINCT order_number) AS orders
 """
 
-
-def _greatest(columns: tuple[str, ...]) -> str:
-    return ", ".join(f"max({column}) AS {column}" for column in columns)
-
-
 _DAY_LABELS = (
     "day_of_week",
     "is_weekend",
@@ -130,11 +134,10 @@ DAILY_ANALYTICS = View(
     "vw_daily_analytics",
     f"""
     WITH days AS (
-        SELECT order_date, {_greatest(_DAY_LABELS)},
-               {_TOTALS}, count(DISTINCT customer_key) AS customers
+        SELECT order_date AS day, {_TOTALS}, count(DISTINCT customer_key) AS customers
         FROM {{fact_sales_enriched}}
         GROUP BY order_date)
-    SELECT order_date, date_format(order_date, 'EEEE') AS day_name, {", ".join(_DAY_LABELS)},
+    SELECT day AS order_date, date_format(day, 'EEEE') AS day_name, {", ".join(_DAY_LABELS)},
            revenue AS daily_revenue,
            profit AS daily_profit,
            {percent_sql("profit", "revenue")} AS profit_margin_pct,
@@ -145,7 +148,8 @@ DAILY_ANALYTICS = View(
            {ratio_sql("units", "orders")} AS avg_items_per_order,
            day_before AS previous_day_revenue,
            {growth_sql("revenue", "day_before")} AS revenue_growth_pct
-    FROM (SELECT *, lag(revenue) OVER (ORDER BY order_date) AS day_before FROM days)
+    FROM (SELECT *, lag(revenue) OVER (ORDER BY day) AS day_before FROM days)
+    LEFT JOIN ({_greatest_per("order_date", _DAY_LABELS)}) ON order_date <=> day
     """,
 )
 
@@ -186,17 +190,14 @@ _FOR_PRODUCT = Ranking(
     "revenue", ["customer_key"], "customer_rank_for_product", ["product_key"], total="of_product"
 )
 
+# Each line comes with every listing of its keys, so a key's labels are the same in all its pairs.
 CUSTOMER_PRODUCT_BREAKDOWN = View(
     "vw_customer_product_breakdown",
     f"""
-    WITH pairs AS (
-        SELECT customer_key, product_key, {_greatest(_CUSTOMER_LABELS + _PRODUCT_LABELS)}, {_TOTALS}
-        FROM {{fact_sales_enriched}}
-        GROUP BY customer_key, product_key),
-    ranked_one_way AS ({_FOR_CUSTOMER.sql("pairs")}),
-    ranked_both_ways AS ({_FOR_PRODUCT.sql("ranked_one_way", keys_source="pairs")})
-    SELECT customer_key, {", ".join(_CUSTOMER_LABELS)},
-           product_key, {", ".join(_PRODUCT_LABELS)},
+    WITH ranked_one_way AS ({_FOR_CUSTOMER.sql("{pairs}")}),
+    ranked_both_ways AS ({_FOR_PRODUCT.sql("ranked_one_way", keys_source="{pairs}")})
+    SELECT pair.customer_key, {", ".join(_CUSTOMER_LABELS)},
+           pair.product_key, {", ".join(_PRODUCT_LABELS)},
            revenue AS total_revenue,
            units AS total_quantity_purchased,
            profit AS total_profit,
@@ -207,8 +208,19 @@ CUSTOMER_PRODUCT_BREAKDOWN = View(
            {percent_sql("revenue", "of_product")} AS product_revenue_contribution_pct,
            product_rank_for_customer,
            customer_rank_for_product
-    FROM ranked_both_ways
+    FROM ranked_both_ways pair
+    LEFT JOIN ({_greatest_per("product_key", _PRODUCT_LABELS)}) product
+        ON product.product_key <=> pair.product_key
+    LEFT JOIN ({_greatest_per("customer_key", _CUSTOMER_LABELS)}) customer
+        ON customer.customer_key <=> pair.customer_key
     """,
+    shared={
+        "pairs": f"""
+            SELECT customer_key, product_key, {_TOTALS}
+            FROM {{fact_sales_enriched}}
+            GROUP BY customer_key, product_key
+        """
+    },
 )
 
 DASHBOARD_VIEWS = (

@@ -43,6 +43,8 @@ class Classification(NamedTuple):
 def refresh(raw: Tables, warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> Tables:
     """Build all eight tables, deliver the quality and business reports, and return the tables."""
     spark = warehouse.spark
+    if rules.require_unique_dimensions:
+        quality.require_unique_keys({name: raw[name] for name in DIMENSIONS.values()})
     kept = materialize(dedup_sales(raw[SALES]))
 
     def build_facts() -> None:

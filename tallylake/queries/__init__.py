@@ -3,3 +3,27 @@
 A source folder holds each raw table as `<name>.parquet`. Queries that store tables do so in the
 `warehouse` they are given, or else in a temporary one.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    modules = (
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if not found.ispkg
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

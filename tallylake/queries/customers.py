@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.operators import customers, history, worklists
+from tallylake.operators import customers, history, views, worklists
 from tallylake.plans.direct import Detail, RawSales
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 
@@ -61,3 +61,9 @@ def segment_migration(
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's first-time customers buy again in each later month."""
     return history.cohort_retention(RawSales.read(spark, folder).unified())
+
+
+def customer_location(spark: SparkSession, folder: str) -> DataFrame:
+    """One country, region and city for each buying customer, even one listed in several places."""
+    lines = RawSales.read(spark, folder).unified(Detail.CUSTOMER)
+    return views.CUSTOMER_LOCATION.over(fact_sales_enriched=lines)

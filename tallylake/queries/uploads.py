@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources import workbooks
+from tallylake.sources.schemas import PRODUCTS
 
 
 def workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +17,13 @@ def workbook_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The table names, column names and column types that the workbooks land with."""
     decoded = workbooks.decode(workbooks.read_archive(spark, folder))
     return workbooks.infer_columns(decoded).drop("usual_position")
+
+
+def workbook_product_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue sheet of every workbook as one table, with inferred names and types."""
+    return workbooks.read_sheet(workbooks.read_archive(spark, folder), PRODUCTS)
+
+
+def copied_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads that are exact copies of another, and would land their rows twice."""
+    return workbooks.copied_uploads(workbooks.read_archive(spark, folder))

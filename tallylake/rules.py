@@ -6,7 +6,7 @@ Every job takes a `BusinessRules`; change one with `dataclasses.replace` or load
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import date
 
 from tallylake.functions.ladders import Ladder
@@ -41,6 +41,8 @@ class BusinessRules:
     best_segments: tuple[str, ...]
     abc_cuts: tuple[int, int]
     product_status: Ladder
+    # A repeated dimension key multiplies its lines. It is only reported, unless this is set.
+    require_unique_dimensions: bool = False
 
     @property
     def abc_class(self) -> Ladder:
@@ -54,6 +56,10 @@ class BusinessRules:
             CLASS_C,
         )
 
+    def to_json(self) -> str:
+        """All fields, in the form that `with_json` reads."""
+        return json.dumps(asdict(self), default=date.isoformat)
+
     def with_json(self, text: str) -> BusinessRules:
         """These rules with the fields that a JSON object names replaced.
 
@@ -63,14 +69,11 @@ class BusinessRules:
         unknown = changes.keys() - {field.name for field in fields(self)}
         if unknown:
             raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
-        parsers = {date: date.fromisoformat, Ladder: lambda spec: Ladder(**spec), tuple: tuple}
-        return replace(
-            self,
-            **{
-                name: parsers.get(type(getattr(self, name)), int)(value)
-                for name, value in changes.items()
-            },
-        )
+        parsers = {date: date.fromisoformat, Ladder: lambda spec: Ladder(**spec)}
+        for name, value in changes.items():
+            kind = type(getattr(self, name))
+            changes[name] = parsers.get(kind, kind)(value)
+        return replace(self, **changes)
 
 
 # The standard thresholds and labels for lines, customers and products.

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which the 49 enriched columns would give it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Workbooks are tiny; at the default cost per file, tasks would get only a few of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

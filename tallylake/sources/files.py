@@ -28,8 +28,10 @@ class Folder:
         return self._files.exists(self._path)
 
     def children(self) -> set[str]:
-        """The names of the files and folders directly inside."""
-        return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
+        """The names of the files and folders directly inside, without those that Spark hides."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return {name for name in names if not name.startswith(("_", "."))}
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

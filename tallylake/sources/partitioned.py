@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallylake.sources.files import Folder
+from tallylake.sources.warehouse import Layer
 
 
 class PartitionedTable:
-    """A table with one writer, partitioned by a column with a bounded number of non-null values."""
+    """A table with one writer, partitioned by a column with a bounded number of non-null values.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
-        self.spark = spark
-        self.path = path
+    With `state`, it is not the table `name` itself but part of what that table's job remembers.
+    """
+
+    def __init__(
+        self, layer: Layer, name: str, schema: StructType | str, partition: str, state: str = ""
+    ):
+        self.spark = layer.spark
+        self.path = layer.state_path(name, state) if state else layer.path(name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
         self._folders = [partition]
-        self._staging = f"{path}_staging"
-        Folder(spark, path).create()
+        self._staging = layer.state_path(name, f"staged{state}")
+        Folder(self.spark, self.path).create()
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to."""
@@ -37,9 +43,9 @@ class PartitionedTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(wanted)))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows."""
-        self._write(self._clustered(rows), "static")
+        """Make `rows` the table's only rows, giving up whatever is still staged."""
         self._published().create()
+        self._write(self._clustered(rows), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to; doing it again changes nothing."""
@@ -77,8 +83,10 @@ class PartitionedTable:
 class BatchLog(PartitionedTable):
     """An append-only table for a stream: a batch that is run again replaces only its own rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
-        super().__init__(spark, path, schema, partition)
+    def __init__(
+        self, layer: Layer, name: str, schema: StructType | str, partition: str, state: str = ""
+    ):
+        super().__init__(layer, name, schema, partition, state)
         self.schema = StructType([*self.schema, StructField("batch_id", LongType())])
         self._folders = [partition, "batch_id"]
 

@@ -82,8 +82,7 @@ def conform(table: DataFrame, schema: StructType, name: str, strict: bool = True
         wanted.name: [
             _converted(found, wanted.dataType)
             for found in table.schema
-            if found.metadata.get(HEADER, found.name).lower() == wanted.name
-            and _is_convertible(found.dataType, wanted.dataType)
+            if _plain_name(found) == wanted.name and _is_convertible(found.dataType, wanted.dataType)
         ]
         for wanted in schema
     }
@@ -101,6 +100,10 @@ def conform(table: DataFrame, schema: StructType, name: str, strict: bool = True
     )
 
 
+def _plain_name(column: StructField) -> str:
+    return column.metadata.get(HEADER, column.name).replace(" ", "_").lower()
+
+
 def _is_convertible(found: DataType, wanted: DataType) -> bool:
     if StringType() in (found, wanted):
         return True

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.session import run_together
 from tallylake.sources.files import Folder, scratch_folder
 
+# No table can have this name, because of the hyphen.
+STATE = "job-state"
+
 
 def storable_name(name: str) -> str:
     """A table name that is safe in a catalog and in a path; sheet names can be anything."""
@@ -40,6 +43,10 @@ class Layer:
         """The folder of a table's files."""
         return f"{self.location}/{storable_name(name)}"
 
+    def state_path(self, name: str, purpose: str) -> str:
+        """A folder for what the job behind a table has to remember: a checkpoint, say."""
+        return f"{self.location}/{STATE}/{storable_name(name)}/{purpose}"
+
     def create(self) -> None:
         """Create the layer's schema unless it exists."""
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
@@ -47,7 +54,7 @@ class Layer:
 
     def has(self, name: str) -> bool:
         """Whether a table of this name is stored."""
-        return Folder(self.spark, self.path(name)).exists()
+        return bool(Folder(self.spark, self.path(name)).children())
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's data and schema with `rows`, and return the stored table."""
@@ -81,6 +88,12 @@ class Layer:
                 catalog.recoverPartitions(identifier)
         return identifier
 
+    def register_all(self) -> None:
+        """Make every table with files in the layer's folder known to the catalog."""
+        for name in sorted(Folder(self.spark, self.location).children() - {STATE}):
+            if self.has(name):
+                self.register(name)
+
     def read(self, name: str) -> DataFrame:
         """A stored table or a view, by name."""
         return self.spark.table(self.register(name))

@@ -53,7 +53,7 @@ class LineFlags(StreamJob):
             order_value_category string, profitability_status string, customer_segment string,
             high_value_transaction boolean, {WEEK} date
         """
-        self.flagged = BatchLog(self.spark, self.path, schema, WEEK)
+        self.flagged = BatchLog(self.layer, self.name, schema, WEEK)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = _with_sending_dates(batch)
@@ -73,18 +73,10 @@ class FeedQuality(StreamJob):
         self.dimensions = dimensions
         flags = ", ".join(f"{fault} boolean" for fault in FAULTS)
         counts = ", ".join(f"{fault}_messages bigint" for fault in FAULTS)
-        self.checked = BatchLog(
-            self.spark,
-            f"{self.path}_messages",
-            f"sent_date date, messageid bigint, deliveries bigint, {flags}, {WEEK} date",
-            WEEK,
-        )
-        self.days = PartitionedTable(
-            self.spark,
-            self.path,
-            f"sent_date date, deliveries bigint, messages bigint, {counts}, {WEEK} date",
-            WEEK,
-        )
+        per_message = f"sent_date date, messageid bigint, deliveries bigint, {flags}, {WEEK} date"
+        per_day = f"sent_date date, deliveries bigint, messages bigint, {counts}, {WEEK} date"
+        self.checked = BatchLog(self.layer, self.name, per_message, WEEK, state="messages")
+        self.days = PartitionedTable(self.layer, self.name, per_day, WEEK)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = _with_sending_dates(batch)

@@ -28,11 +28,12 @@ def stream_parquet(
 
 
 class StreamJob(ABC):
-    """Keeps one table of a layer current. Its checkpoint lies beside the table, as they age together."""
+    """Keeps one table current. The checkpoint is kept in its layer, as they belong together."""
 
     def __init__(self, layer: Layer, name: str):
         self.spark = layer.spark
-        self.path = layer.path(name)
+        self.layer = layer
+        self.name = name
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.path}_checkpoint")
+        return writer.start(checkpointLocation=self.layer.state_path(self.name, "checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from tallylake.plans.incremental import PERIOD, with_period
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.sources.partitioned import BatchLog, PartitionedTable
 from tallylake.sources.schemas import SALES, SALES_AMOUNTS, SALES_KEY, SCHEMAS, Tables
-from tallylake.sources.warehouse import Warehouse
+from tallylake.sources.warehouse import Layer, Warehouse
 from tallylake.streaming.job import StreamJob
 
 
@@ -26,10 +26,10 @@ class LineLedger:
     `sign` -1 and the new one entered, so signed sums always equal sums over the deduplicated lines.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, layer: Layer, name: str):
         columns = [SCHEMAS[SALES][name] for name in (*SALES_KEY, *SALES_AMOUNTS)]
         schema = StructType(columns).add("sign", "integer").add(PERIOD, "integer")
-        self.entries = BatchLog(spark, path, schema, PERIOD)
+        self.entries = BatchLog(layer, name, schema, PERIOD, state="ledger")
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch, and return all entries of the periods that it touches."""
@@ -63,12 +63,12 @@ class DailySales(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.gold, "daily_sales")
-        self.ledger = LineLedger(self.spark, f"{self.path}_ledger")
+        self.ledger = LineLedger(self.layer, self.name)
         schema = f"""
             orderdatekey bigint, line_count bigint, quantity_sold bigint, daily_revenue {AMOUNT},
             number_of_orders bigint, number_of_customers bigint, {PERIOD} int
         """
-        self.days = PartitionedTable(self.spark, self.path, schema, PERIOD)
+        self.days = PartitionedTable(self.layer, self.name, schema, PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.ledger.record(batch, batch_id)
@@ -104,13 +104,13 @@ class CustomerSegments(StreamJob):
         self.snowflake = Snowflake.of(clean_dimensions(dimensions))
         self.rules = rules
         self.bucket = F.pmod(F.hash("customer_key"), F.lit(buckets))
-        self.ledger = LineLedger(self.spark, f"{self.path}_ledger")
+        self.ledger = LineLedger(self.layer, self.name)
         schema = f"""
             customer_key bigint, total_orders bigint, lifetime_value {AMOUNT},
             last_purchase_date date, rfm_score int, customer_segment string,
             priced_lines bigint, last_batch_id bigint, bucket int
         """
-        self.customers = PartitionedTable(self.spark, self.path, schema, "bucket")
+        self.customers = PartitionedTable(self.layer, self.name, schema, "bucket")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.recover()

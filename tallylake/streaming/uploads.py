@@ -21,8 +21,9 @@ class WorkbookLanding(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.bronze, "workbook_sales_rows")
+        self._table = self.layer.path(self.name)
         self._report = warehouse.reports.path("unreadable_uploads")
-        for path in self.path, self._report:
+        for path in self._table, self._report:
             Folder(self.spark, path).create()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +31,7 @@ class WorkbookLanding(StreamJob):
         try:
             unreadable = workbooks.unreadable_files(decoded)
             rows = workbooks.declared_table(decoded, SALES, SCHEMAS[SALES])
-            for path, table in (self.path, rows), (self._report, unreadable):
+            for path, table in (self._table, rows), (self._report, unreadable):
                 table.write.parquet(f"{path}/batch_id={batch_id}", "overwrite")
             warn_of_unreadable(unreadable)
         finally:
@@ -38,7 +39,7 @@ class WorkbookLanding(StreamJob):
 
     def read(self) -> DataFrame:
         schema = StructType([*StructType.fromDDL("filepath string, sheet_row int"), *SCHEMAS[SALES]])
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self._table).select(*schema.names)
 
     def unreadable_files(self, folder: str) -> DataFrame:
         """The damaged files so far, and the empty ones in `folder`, which no stream delivers."""
