@@ -25,7 +25,7 @@ def daily_sales_anomalies(lines: DataFrame, threshold: float = 4.0) -> DataFrame
     """Each day on which a country's category was on sale, with its expectation and scores.
 
     A score is the departure from the expectation in standard deviations. Where one passes
-    `threshold`, `anomaly` says whether the day is 'missing', a 'drop' or a 'spike'; else it is null.
+    `threshold`, `anomaly` says whether the day is 'missing', a 'drop' or a 'spike'.
     After the first aggregate no window has more than one row per day.
     """
     days = _with_expectation(_daily_series(lines), "line_count", "expected_lines")

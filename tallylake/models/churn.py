@@ -65,7 +65,7 @@ def _standing(day: date, horizon_end: date) -> Column:
 
 
 def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
-    """Score by logistic regression, or by a smoothed base rate if the past shows only one outcome."""
+    """Score by logistic regression, or by a smoothed base rate if the past has only one outcome."""
     examples, lapses = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapses in (0, examples):
         return current.withColumn("churn_probability", F.lit((lapses + 1) / (examples + 2)))
@@ -73,7 +73,8 @@ def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", F.col("lapsed").cast("double")))
+    labelled = training.withColumn("label", F.col("lapsed").cast("double"))
+    model = Pipeline(stages=stages).fit(labelled)
     return model.transform(current).withColumn(
         "churn_probability", vector_to_array(F.col("probability"))[1]
     )

@@ -1,7 +1,7 @@
 """Monthly revenue forecasts per product category.
 
 A few large orders make revenue jump from month to month, while the number of lines is steady. So a
-linear trend and a seasonal index are fitted to the lines, and priced at last year's mean line value.
+linear trend and a seasonal index are fitted to the lines, which are priced at last year's mean.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def _monthly_series(lines: DataFrame, cutoff: date, first_month: Column, horizon
             "product_category",
             "month AS step",
             "if(month = step, revenue, 0) AS revenue",
-            f"if(-month BETWEEN 1 AND {TRAINING_MONTHS}, if(month = step, lines, 0), NULL) observed",
+            f"if(-month BETWEEN 1 AND {TRAINING_MONTHS}, if(month = step, lines, 0), NULL)"
+            " AS observed",
         )
     )
 

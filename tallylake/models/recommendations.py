@@ -61,7 +61,8 @@ def product_recommendations(lines: DataFrame, cutoff: date, count: int = 5) -> D
         .groupBy("customer_key", "product_key")
         .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
-        .select("customer_key", F.row_number().over(best_first).alias("suggestion_rank"), "product_key")
+        .withColumn("suggestion_rank", F.row_number().over(best_first))
+        .select("customer_key", "suggestion_rank", "product_key")
         .where(F.col("suggestion_rank") <= count)
     )
 
@@ -109,10 +110,11 @@ def _popularity(history: DataFrame) -> DataFrame:
 
 
 def _places_to_try(sizes: DataFrame, count: int) -> DataFrame:
-    """For a customer with n products, places 1 to n + `count`: enough of those must be new to them."""
+    """For a customer with n products, places 1 to n + `count`: enough of those must be new."""
     runs = sizes.selectExpr("customer_key", f"products + {count} AS last").selectExpr(
         "*", f"explode(sequence(1, last, {STRAND})) AS first"
     )
-    return runs.repartition(shuffle_partitions(sizes.sparkSession), "customer_key", "first").selectExpr(
+    spread = runs.repartition(shuffle_partitions(sizes.sparkSession), "customer_key", "first")
+    return spread.selectExpr(
         "customer_key", f"explode(sequence(first, least(first + {STRAND - 1}, last))) AS place"
     )

@@ -15,7 +15,7 @@ _LINE_SALES = "orderquantity * list_price"
 
 
 def revenue_reconciliation(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and `total_sales` of each stage, in the given order, and the change from the one before."""
+    """Rows and `total_sales` of each stage, in order, and the change from the stage before."""
     totals = stack(
         lines.agg(
             F.lit(name).alias("stage"),

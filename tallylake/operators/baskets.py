@@ -63,7 +63,7 @@ def co_occurrences(
 
     The rows are complete for every pair that has at least `min_support` of them. Such a pair still
     meets somewhere after each product has set aside fewer than `min_support` of its largest baskets
-    (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the remaining
+    (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the other
     baskets only, and just these pairs are then looked up in the baskets set aside.
     """
     basket = [*given, "basket"]

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each `node` with the lowest node of its component, `root`.
 
     The roots themselves have no row. Large-star and small-star steps alternate until the edges stop
-    moving (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Both are a minimum
+    moving (Kiveris et al., "Connected Components in MapReduce and Beyond"). Both are a minimum
     per node and a join, so no node's neighbours are ever gathered in one place, and the number of
     edges never grows.
     """
@@ -40,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node only its lowest neighbour, and hand its other lower neighbours to that one."""
+    """Leave each node its lowest neighbour, and hand its other lower neighbours to that one."""
     return (
         edges.join(_lowest_neighbours(edges, of="node"), "node")
         .selectExpr(

@@ -49,7 +49,8 @@ def with_rfm_scores(metrics: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
             "monetary_score": rules.monetary.label(),
         }
     )
-    return scored.withColumn("rfm_score", F.expr("recency_score + frequency_score + monetary_score"))
+    total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
+    return scored.withColumn("rfm_score", total)
 
 
 def with_segment(metrics: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:

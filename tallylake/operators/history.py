@@ -79,7 +79,7 @@ def _standing_to_segment(customers: DataFrame, column: str, rules: BusinessRules
 def segment_migration(
     lines: DataFrame, rules: BusinessRules = DEFAULT_RULES, months: int = 12
 ) -> DataFrame:
-    """Customers by their segments `months` before the reporting date and at it, and their spending."""
+    """Customers and their spending, by segment `months` before the reporting date and at it."""
     start, end = months_before(rules.reporting_date, months), rules.reporting_date
     customers = (
         dated_customer_lines(lines)

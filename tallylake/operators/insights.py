@@ -85,7 +85,7 @@ def _by_share(groups: DataFrame, revenue: str) -> DataFrame:
 
 
 def segment_performance(enriched: DataFrame) -> DataFrame:
-    """Customers and revenue per segment. The means are over lines, so frequent buyers weigh more."""
+    """Customers and revenue per segment. Means are over lines, so frequent buyers weigh more."""
     segments = enriched.groupBy("customer_segment").agg(
         F.count_distinct("customer_key").alias("customer_count"),
         F.sum("total_sales").alias("segment_revenue"),

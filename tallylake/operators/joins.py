@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import materialize
 
-# A key outside the 256 most frequent has under 0.4% of the rows; adaptive execution copes with that.
+# A key outside the 256 most frequent has under 0.4% of the rows; adaptive execution handles those.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 SALTS_PER_PARTITION = 4
@@ -32,13 +32,20 @@ def is_broadcastable(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def is_small(branch: Sequence[Dimension]) -> bool:
+    """Whether every table in a chain of dimensions can be broadcast."""
+    return all(is_broadcastable(dimension.rows) for dimension in branch)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key`, judged by a sample. They steer the plan, not the result."""
+    """The most frequent values of `key` in a sample. They steer the plan, never the result."""
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=1).dropna().groupBy(key).count()
     return [row[key] for row in counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Left-join `table`: by broadcast if it is small, else by a shuffle with the hot keys salted.
 
     `origin` has the identifying columns of the stored table that `rows` derive from, `key` among
@@ -70,7 +77,7 @@ def snowflake_join(
     A chain with a large table is flattened first, so it costs `rows` at most one shuffle.
     """
     for branch in branches:
-        if all(is_broadcastable(dimension.rows) for dimension in branch):
+        if is_small(branch):
             for dimension in branch:
                 rows = rows.join(F.broadcast(dimension.rows), dimension.key, "left")
         else:

@@ -1,4 +1,4 @@
-"""Data quality checks. Each returns a small report, takes one pass per table and removes nothing."""
+"""Data quality checks. Each takes one pass per table, gives a small report and removes nothing."""
 
 from __future__ import annotations
 
@@ -53,18 +53,26 @@ def table_preview(table: DataFrame, count: int = 10, order_by: Sequence[str] = (
     return (table.orderBy(*order_by) if order_by else table).limit(count)
 
 
-def duplicate_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = KEYS) -> DataFrame:
-    """Rows, distinct keys and their difference for each table; null counts as a key value."""
-    counts = stack(
-        table.groupBy(*keys[name])
-        .agg(F.count("*").alias("copies"))
-        .agg(
+def duplicate_keys(
+    tables: Tables, keys: Mapping[str, Sequence[str]] = KEYS, deduplicated: Tables | None = None
+) -> DataFrame:
+    """Rows, distinct keys and their difference for each table; null counts as a key value.
+
+    A table that the caller already has `deduplicated` is only counted, not shuffled again.
+    """
+
+    def count(name: str, table: DataFrame) -> DataFrame:
+        if deduplicated and name in deduplicated:
+            per_key, total = deduplicated[name], table.agg(F.count("*")).scalar()
+        else:
+            per_key, total = table.groupBy(*keys[name]).count(), sum_or_zero("count")
+        return per_key.agg(
             F.lit(name).alias("table_name"),
-            sum_or_zero("copies").alias("total"),
+            total.alias("total"),
             F.count("*").alias("distinct_keys"),
         )
-        for name, table in tables.items()
-    )
+
+    counts = stack(count(name, table) for name, table in tables.items())
     return counts.withColumn("duplicates", F.col("total") - F.col("distinct_keys"))
 
 

@@ -22,7 +22,7 @@ SEARCH_STEPS = 10
 class Ranking:
     """An order by `by`, highest first and nulls last, separately for each `within` group.
 
-    `ties` ascend with nulls first and must make the order unique. `rank`, `running` and `total` name
+    `ties` ascend, nulls first, and must make the order unique. `rank`, `running` and `total` name
     the columns to add: the position from 1, the sum of `by` up to the row, and its group's sum.
     The order is cut into `2 ** search_steps` slices.
     """

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions that don't need a sort or an exact set."""
+"""Estimates from summaries of bounded size, for questions that need no sort and no exact set."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
 
 
 def unique_customers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct customers per month, year and all time, from the monthly sketches alone."""
+    """Estimated distinct customers per month, year and all time, from the sketches alone."""
     periods = sketches.selectExpr(
         "*",
         "stack(3, 'month', month_start, 'year', trunc(month_start, 'year'), 'all', NULL)"
@@ -63,7 +63,7 @@ def _percentiles(rows: DataFrame, group: str, value: str, points: Sequence[int])
 def line_value_percentiles(
     lines: DataFrame, points: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of line value per category, to judge whether the fixed value bands still fit."""
+    """Percentiles of line value per category, to see whether the fixed value bands still fit."""
     return _percentiles(lines, "product_category", "total_sales", points).toDF(
         "product_category", "percent_point", "line_count", "line_value"
     )
@@ -103,7 +103,7 @@ def abc_cutoffs(
         for cut in cuts
     ]
     return (
-        revenues.agg(F.count("*").alias("product_count"), F.sum("revenue").alias("positive_revenue"))
+        revenues.selectExpr("count(*) AS product_count", "sum(revenue) AS positive_revenue")
         .where("product_count > 0")
         .select("*", F.inline(F.array(*cutoffs)))
         .select("cut_pct", "product_count", "positive_revenue", "revenue_cutoff")
@@ -113,7 +113,9 @@ def abc_cutoffs(
 def _histogram(revenues: DataFrame, bin_number: Column) -> list[Row]:
     """The bins from the highest revenues down; the widest decimals need fewer than 18,000."""
     bins = revenues.groupBy(bin_number).agg(
-        F.min("revenue").alias("low"), F.max("revenue").alias("high"), F.sum("revenue").alias("revenue")
+        F.min("revenue").alias("low"),
+        F.max("revenue").alias("high"),
+        F.sum("revenue").alias("revenue"),
     )
     return sorted(bins.collect(), key=lambda each: each.low, reverse=True)
 

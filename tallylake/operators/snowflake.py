@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import Dimension, flatten, repeat_per_match, snowflake_join
+from tallylake.operators.joins import Dimension, flatten, is_small, repeat_per_match, snowflake_join
 from tallylake.operators.lines import AMOUNT_COLUMNS, LINE_KEY, with_amounts, with_silver_names
 from tallylake.sources.schemas import (
     CATEGORIES,
@@ -111,6 +111,11 @@ class Snowflake:
             calendar=Dimension(dates, "order_date_key"),
         )
 
+    @property
+    def catalogue(self) -> Dimension:
+        """The product table on its own."""
+        return self.products[0]
+
     def customer_geography(self) -> DataFrame:
         """Each customer row with its place; `geography_key` is null where the place is unknown."""
         return flatten(self.customers).select(*CUSTOMER_COLUMNS)
@@ -135,12 +140,16 @@ class Snowflake:
         `keep` names further columns of `sales` to carry along.
         """
         keys = line_keys(sales if origin is None else origin)
-        lines, described = with_silver_names(sales), []
-        for branch, wanted in (self.customers, customer_details), (self.products, product_details):
-            if wanted:
-                described.append(branch)
+        lines, joined, left_out = with_silver_names(sales), [], set()
+        for branch, columns, wanted in (
+            (self.customers, CUSTOMER_COLUMNS, customer_details),
+            (self.products, PRODUCT_COLUMNS + CATALOGUE_PRICES, product_details),
+        ):
+            if not wanted:
+                left_out |= set(columns) - set(LINE_KEY)
+            if wanted or is_small(branch):
+                joined.append(branch)
             else:
                 lines = repeat_per_match(lines, flatten(branch), branch[0], keys)
-        lines = with_amounts(snowflake_join(lines, [*described, [self.calendar]], keys))
-        present = set(lines.columns)
-        return lines.select(*(column for column in UNIFIED_COLUMNS if column in present), *keep)
+        lines = with_amounts(snowflake_join(lines, [*joined, [self.calendar]], keys))
+        return lines.select(*(name for name in UNIFIED_COLUMNS if name not in left_out), *keep)

@@ -15,7 +15,7 @@ from tallylake.sources.files import materialize
 
 
 def retention_targets(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Lapsing customers, numbered by value in each segment, with the category they spent most on."""
+    """Lapsing customers, numbered by value in each segment, with their top-spending category."""
     spending = (
         lines.where("customer_key IS NOT NULL")
         .groupBy("customer_key", "product_category")
@@ -26,7 +26,8 @@ def retention_targets(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
         )
     )
     favourite = F.expr(
-        "min(struct(-ifnull(spent, 0), product_category)) FILTER (WHERE product_category IS NOT NULL)"
+        "min(struct(-ifnull(spent, 0), product_category))"
+        " FILTER (WHERE product_category IS NOT NULL)"
     )
     customers = spending.groupBy("customer_key").agg(
         F.sum("orders").alias("total_orders"),

@@ -9,17 +9,19 @@ from __future__ import annotations
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean_dimensions, dedup_sales
 from tallylake.operators.customers import segment_customers
 from tallylake.operators.enrichment import enrich
-from tallylake.operators.joins import repeat_per_match
+from tallylake.operators.joins import join_null_safe, repeat_per_match
 from tallylake.operators.products import LISTING, classify_products, product_metrics
+from tallylake.operators.quality import table_preview
 from tallylake.operators.snowflake import Snowflake, line_keys
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
 from tallylake.sources.files import materialize
-from tallylake.sources.schemas import SALES, Tables
+from tallylake.sources.schemas import SALES, SALES_KEY, Tables
 from tallylake.sources.tables import read_tables
 
 
@@ -68,6 +70,14 @@ class RawSales:
             product_details=Detail.PRODUCT in detail,
         )
 
+    def preview(self, count: int = 10) -> DataFrame:
+        """Some unified lines. Only the copies of a few business keys are deduplicated for them."""
+        keys = materialize(self.raw.select(*SALES_KEY).limit(100 * count).distinct())
+        if keys.count() < count:
+            return table_preview(self.unified(Detail.ALL), count)
+        kept = dedup_sales(join_null_safe(self.raw, F.broadcast(keys), SALES_KEY, "left_semi"))
+        return table_preview(self.snowflake.unify(kept, origin=keys), count)
+
     def customers(self) -> DataFrame:
         """Each customer's metrics, scores and segment."""
         return segment_customers(self.unified(), self.rules)
@@ -77,7 +87,7 @@ class RawSales:
         return classify_products(product_metrics(self.unified(Detail.PRODUCT)), self.rules)
 
     def enriched(self, detail: Detail = Detail.NONE) -> DataFrame:
-        """The unified lines with line rules and calendar, and with segments and classes on request."""
+        """The unified lines with line rules and calendar, and segments and classes on request."""
         passes = {
             Detail.SEGMENT: lambda: materialize(self.customers()),
             Detail.CLASS: lambda: materialize(self.products()),
@@ -89,9 +99,10 @@ class RawSales:
         lines = self.unified(detail)
         if Detail.CLASS not in detail:
             lines = self._once_per_listing(lines)
-        return enrich(lines, known.get(Detail.SEGMENT), known.get(Detail.CLASS), self.rules, self.raw)
+        customers, products = known.get(Detail.SEGMENT), known.get(Detail.CLASS)
+        return enrich(lines, customers, products, self.rules, origin=self.raw)
 
     def _once_per_listing(self, lines: DataFrame) -> DataFrame:
         """Repeat lines as the join to the classes would; the catalogue alone tells how often."""
         listings = self.snowflake.product_hierarchy().select(*LISTING).distinct()
-        return repeat_per_match(lines, listings, self.snowflake.products[0], line_keys(self.raw))
+        return repeat_per_match(lines, listings, self.snowflake.catalogue, line_keys(self.raw))

@@ -92,7 +92,8 @@ def stored_tables(warehouse: Warehouse) -> Tables:
 def publish_dimensions(raw: Tables, warehouse: Warehouse) -> Tables:
     """Store the five cleaned dimensions and the untouched calendar."""
     cleaned = clean_dimensions(raw)
-    return warehouse.silver.write_all({name: cleaned[source] for name, source in DIMENSIONS.items()})
+    renamed = {name: cleaned[source] for name, source in DIMENSIONS.items()}
+    return warehouse.silver.write_all(renamed)
 
 
 def write_unified(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> DataFrame:
@@ -128,7 +129,7 @@ def deliver_quality_reports(kept: DataFrame, raw: Tables, warehouse: Warehouse)
     deduplicated = {**raw, SALES: kept}
     reports = warehouse.reports.write_all(
         {
-            "duplicate_keys": quality.duplicate_keys(raw),
+            "duplicate_keys": quality.duplicate_keys(raw, deduplicated={SALES: kept}),
             "null_profile": quality.null_profile(deduplicated),
             "orphan_keys": quality.orphan_keys(deduplicated),
             "negative_values": quality.negative_values(kept),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.operators import cleaning, lines, quality
-from tallylake.plans.direct import Detail, RawSales
+from tallylake.operators import cleaning, lines
+from tallylake.plans.direct import RawSales
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.sources.schemas import SALES
 from tallylake.sources.tables import read_table
@@ -28,7 +28,7 @@ def product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Ten of the unified sales lines, for a quick look."""
-    return quality.table_preview(RawSales.read(spark, folder).unified(Detail.ALL))
+    return RawSales.read(spark, folder).preview()
 
 
 def line_profitability(

@@ -63,7 +63,7 @@ def clearance_candidates(
 ) -> DataFrame:
     """Slow movers, and catalogue entries that never sold."""
     sales = RawSales.read(spark, folder)
-    catalogue = sales.snowflake.products[0].rows
+    catalogue = sales.snowflake.catalogue.rows
     return worklists.clearance_candidates(sales.unified(Detail.PRODUCT), catalogue, rules)
 
 

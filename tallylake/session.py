@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No job adds classes at run time, and a class loader per session defeats the cache below.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, which the 49 enriched columns would give it.
     "spark.sql.codegen.hugeMethodLimit": "8000",

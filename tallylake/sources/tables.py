@@ -82,7 +82,8 @@ def conform(table: DataFrame, schema: StructType, name: str, strict: bool = True
         wanted.name: [
             _converted(found, wanted.dataType)
             for found in table.schema
-            if _plain_name(found) == wanted.name and _is_convertible(found.dataType, wanted.dataType)
+            if _plain_name(found) == wanted.name
+            and _is_convertible(found.dataType, wanted.dataType)
         ]
         for wanted in schema
     }

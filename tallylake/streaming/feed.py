@@ -39,7 +39,7 @@ class SalesUpserts(StreamJob):
 
 
 class LineFlags(StreamJob):
-    """Classifies each message once, and flags large purchases by the best of the static `segments`."""
+    """Classifies each message once, and flags large purchases; the `segments` stay as given."""
 
     def __init__(
         self, warehouse: Warehouse, segments: DataFrame, rules: BusinessRules = DEFAULT_RULES

@@ -59,7 +59,7 @@ class LineLedger:
 
 
 class DailySales(StreamJob):
-    """Keeps the totals of each order day. Distinct counts don't add up, so touched periods are redone."""
+    """Keeps each order day's totals. As distinct counts don't add, touched periods are redone."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.gold, "daily_sales")
@@ -140,7 +140,7 @@ class CustomerSegments(StreamJob):
         self.customers.rewrite_partitions(scored)
 
     def _changes(self, entries: DataFrame) -> DataFrame:
-        """What the entries add to each customer. A date is part of the key, so it is never undone."""
+        """What the entries add to each customer. Dates are part of the key, so none is undone."""
         lines = self.snowflake.unify(
             entries, customer_details=False, product_details=False, keep=["sign"]
         )

@@ -38,7 +38,8 @@ class WorkbookLanding(StreamJob):
             decoded.unpersist()
 
     def read(self) -> DataFrame:
-        schema = StructType([*StructType.fromDDL("filepath string, sheet_row int"), *SCHEMAS[SALES]])
+        origin = StructType.fromDDL("filepath string, sheet_row int")
+        schema = StructType([*origin, *SCHEMAS[SALES]])
         return self.spark.read.schema(schema).parquet(self._table).select(*schema.names)
 
     def unreadable_files(self, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _type_name(data_type: pa.DataType) -> str:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Names, types and rows must agree, in any row order; doubles to 12 digits, all else exactly."""
+    """Names, types and rows must agree, in any order; doubles to 12 digits, all else exactly."""
     actual, expected = (
         table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)
     )

@@ -16,6 +16,7 @@ from tests import samples
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,4 @@
-"""Small tables for the tests. All names and figures are made up, and their faults are deliberate."""
+"""Small tables for the tests. All names and figures are made up, and the faults are deliberate."""
 
 from __future__ import annotations
 
@@ -35,7 +35,9 @@ def money(amount: int | str | None) -> Decimal | None:
     return None if amount is None else Decimal(amount)
 
 
-def line(order="SO1", day=20080101, customer=1, product=1, gender="F", quantity=1, price=10, cost=5):
+def line(
+    order="SO1", day=20080101, customer=1, product=1, gender="F", quantity=1, price=10, cost=5
+) -> tuple:
     return order, day, customer, product, gender, quantity, money(price), money(cost)
 
 
@@ -70,7 +72,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return [tuple(None if pick.random() < 0.03 else cell for cell in row) for row in everything]
 
     def untidy(text: str) -> str:
-        return pick.choice([text] * 4 + [f"  {text} ", text.lower(), f"{text}\t", f"\xa0{text}", " "])
+        slips = [f"  {text} ", text.lower(), f"{text}\t", f"\xa0{text}", " "]
+        return pick.choice([text] * 4 + slips)
 
     def price() -> Decimal:
         return money(pick.choice(["0", "-8", "0.03", "8", "60", "99.99", "100", "1000", "2500"]))

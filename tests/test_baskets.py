@@ -57,7 +57,9 @@ def test_frequent_sets_in_baskets_larger_than_a_block(sales, orders):
 
 def test_catch_all_orders_are_not_multiplied_out(spark):
     """Listing the pairs of these two orders would take ten billion rows."""
-    huge = spark.range(100_000).selectExpr("explode(array('ALL', 'MISC')) ordernumber", "id productkey")
+    huge = spark.range(100_000).selectExpr(
+        "explode(array('ALL', 'MISC')) AS ordernumber", "id AS productkey"
+    )
     sales = huge.union(frame(spark, SCHEMA, [("SO1", 7), ("SO1", 9)]))
     found = baskets.products_bought_together(sales)
     assert tuples(found) == [(7, 9, 3, 3, 3, 1.0)]

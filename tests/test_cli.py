@@ -35,7 +35,8 @@ def test_load_and_merge(spark, tmp_path, capsys):
     options = ["--tables", write_source(tmp_path, rows), "--warehouse", str(tmp_path / "lake")]
     cli.main(["load", "--prefix", "merged_", *options])
     assert "|11.00" in capsys.readouterr().out
-    cli.main(["merge", "--feed", str(tmp_path / f"{FEED}.parquet"), "--prefix", "merged_", *options])
+    feed = str(tmp_path / f"{FEED}.parquet")
+    cli.main(["merge", "--feed", feed, "--prefix", "merged_", *options])
     assert "|77.00" in capsys.readouterr().out
 
 
@@ -43,5 +44,6 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     pq.write_table(arrow_table(SCHEMAS[SALES], [line(price=42)] * 2), inbox / "lines.parquet")
-    cli.main(["stream", "daily-sales", "--inbox", str(inbox), "--warehouse", str(tmp_path / "lake")])
+    lake = tmp_path / "lake"
+    cli.main(["stream", "daily-sales", "--inbox", str(inbox), "--warehouse", str(lake)])
     assert "|42.00" in capsys.readouterr().out

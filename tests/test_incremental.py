@@ -30,7 +30,10 @@ def state(sales: CleanSalesTable) -> list[tuple]:
 
 def test_the_latest_message_wins_in_any_order_of_delivery(spark, sales):
     january = {path for path in sales.read().inputFiles() if "period=801" in path}
-    early = [message(9, 1, line("B", FEBRUARY, quantity=9)), message(4, 5, line("E", quantity=4, day=0))]
+    early = [
+        message(9, 1, line("B", FEBRUARY, quantity=9)),
+        message(4, 5, line("E", quantity=4, day=0)),
+    ]
     late = [
         message(2, 5, line("B", FEBRUARY, quantity=None)),
         message(5, 5, line("E", quantity=5, day=0)),
@@ -58,7 +61,8 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(PartitionedTable, "_write", write_a_part_and_die)
         sales.merge(frame(spark, FEED_SCHEMA, [message(1, 0, line("B", FEBRUARY, quantity=7))]))
-    assert state(CleanSalesTable(warehouse))[1:3] == [("B", 7, 1, "updated"), ("C", 1, None, "kept")]
+    february = state(CleanSalesTable(warehouse))[1:3]
+    assert february == [("B", 7, 1, "updated"), ("C", 1, None, "kept")]
 
 
 def test_only_touched_months_are_measured_again(spark, warehouse, tmp_path, monkeypatch):
@@ -77,7 +81,10 @@ def test_only_touched_months_are_measured_again(spark, warehouse, tmp_path, monk
         return measure(lines)
 
     monkeypatch.setattr(mart, "_measure", measure_and_note)
-    messages = [message(1, 0, line(day=FEBRUARY, price=50)), message(2, 0, line(day=APRIL, price=110))]
+    messages = [
+        message(1, 0, line(day=FEBRUARY, price=50)),
+        message(2, 0, line(day=APRIL, price=110)),
+    ]
     updated = mart.apply(frame(spark, FEED_SCHEMA, messages)).toArrow()
     growth = dict(zip(updated["month_num"].to_pylist(), updated["mom_growth_pct"].to_pylist()))
     assert growth == {1: None, 2: -50.0, 3: 100.0, 4: 10.0}

@@ -99,7 +99,7 @@ def test_forecast_continues_a_line_and_covers_sparse_categories(spark):
         for month in range(48)
         for _ in range(month + 1)
     ]
-    sparse = [(None, date(2001, 1, 1), Decimal(5)), ("new", CUTOFF, None), ("later", END, Decimal(1))]
+    sparse = [(None, date(2001, 1, 1), Decimal(5)), ("new", CUTOFF, None), ("later", END, None)]
     schema = "product_category string, order_date date, total_sales decimal(38,2)"
     found = forecast.category_revenue_forecast(frame(spark, schema, rising + sparse), CUTOFF)
     expected = {}

@@ -28,7 +28,8 @@ def query(spark, odd_folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["category_performance", "product_classes", "trailing_sales", "products_bought_together"]
+    "name",
+    ["category_performance", "product_classes", "trailing_sales", "products_bought_together"],
 )
 def test_no_cross_joins_and_no_python(plan, query, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan(query(name)))
@@ -49,7 +50,8 @@ def test_a_report_reads_only_the_columns_it_needs(plan, query):
 
 
 def test_a_filter_on_a_mart_reaches_the_stored_fact(spark, plan, odd_folder):
-    enriched = materialize(RawSales.read(spark, odd_folder).enriched(Detail.CUSTOMER | Detail.PRODUCT))
+    sales = RawSales.read(spark, odd_folder)
+    enriched = materialize(sales.enriched(Detail.CUSTOMER | Detail.PRODUCT))
     text = plan(marts.regional_performance_summary(enriched).where("country = 'Zell'"))
     assert re.search(r"PushedFilters: .*EqualTo\(country,Zell\)", text)
     assert "customer_name" not in text

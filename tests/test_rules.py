@@ -108,7 +108,8 @@ def test_every_score_triple_gets_its_segment(spark, days, orders, values):
 )
 def test_abc_classes_and_status(spark, expected):
     schema = """
-        product_key bigint, product_name string, product_category string, product_subcategory string,
+        product_key bigint, product_name string,
+        product_category string, product_subcategory string,
         total_revenue decimal(38,2), avg_profit_margin_pct double, units_sold bigint
     """
     metrics = [(revenue, None, None, None, money(revenue), *rest) for revenue, *rest in expected]

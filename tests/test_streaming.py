@@ -1,4 +1,4 @@
-"""The streams must end like the batch jobs, despite shuffled arrivals and a batch that runs twice."""
+"""The streams must end like the batch jobs, despite shuffled arrivals and a repeated batch."""
 
 from __future__ import annotations
 
@@ -40,7 +40,8 @@ def die_before_commit(job: StreamJob, stream) -> None:
 def deliver(spark, tmp_path):
     def run(new_job: Callable[[], StreamJob], schema, rows: list[tuple]):
         stream = stream_parquet(spark, str(tmp_path), schema)
-        for number, process in enumerate([StreamJob.catch_up, die_before_commit, StreamJob.catch_up]):
+        runs = [StreamJob.catch_up, die_before_commit, StreamJob.catch_up]
+        for number, process in enumerate(runs):
             pq.write_table(arrow_table(schema, rows[number::3]), tmp_path / f"{number}.parquet")
             process(new_job(), stream)
         return new_job().read()
@@ -106,7 +107,8 @@ def test_line_flags(spark, deliver, warehouse):
         message(4, 5, line(customer=None, price=5000)),
         message(5, 0, line(customer=3, quantity=None)),
     ]
-    found = deliver(lambda: LineFlags(warehouse, segments), FEED_SCHEMA, messages * 2 + messages[2:3] * 4)
+    deliveries = messages * 2 + messages[2:3] * 4
+    found = deliver(lambda: LineFlags(warehouse, segments), FEED_SCHEMA, deliveries)
     columns = "messageid", "profitability_status", "customer_segment", "high_value_transaction"
     assert sorted(tuples(found, *columns)) == [
         (1, "Highly Profitable", "Champions", True),
@@ -138,7 +140,8 @@ def test_workbooks_land_once_however_old(spark, warehouse, tmp_path):
 
     inbox, old = str(tmp_path), "b/relevé [2].xlsx"
     stream = stream_uploads(spark, inbox, files_per_batch=2)
-    upload(tmp_path, {"a.xlsx": sales("SO1", "SO1"), "cut.xlsx": sales("SO9")[:99], "nil.xlsx": b""})
+    damaged = {"cut.xlsx": sales("SO9")[:99], "nil.xlsx": b""}  # Cut short on purpose.
+    upload(tmp_path, {"a.xlsx": sales("SO1", "SO1"), **damaged})
     die_before_commit(WorkbookLanding(warehouse), stream)
     upload(tmp_path, {old: sales("SO2"), "c.xlsx": sales("SO2"), "d.xlsx": workbook({"Notes": []})})
     os.utime(tmp_path / old, (86_400, 86_400))

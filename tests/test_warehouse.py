@@ -44,7 +44,8 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
 
 def test_columns_are_matched_and_converted(spark):
     schema = "`Product Name` double, PRODUCTKEY double, ListPrice double, color string, extra int"
-    found = frame(spark, schema, [(7.0, 3.0, 12.949999999999999, "red", 0), (0.5, 3.5, 1e30, "", 0)])
+    rows = [(7.0, 3.0, 12.949999999999999, "red", 0), (0.5, 3.5, 1e30, "", 0)]
+    found = frame(spark, schema, rows)
     assert tuples(conform(found, SCHEMAS[PRODUCTS], PRODUCTS, strict=False)) == [
         (3, None, "7", "red", None, money("12.95")),
         (None, None, "0.5", "", None, None),

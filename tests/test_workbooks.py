@@ -182,5 +182,5 @@ def test_listing_inference_and_reading_agree_on_the_given_files(spark, data_dir)
     table = rows.toArrow()
     assert table.num_rows == sum(sheet.row_count for sheet in sheets) > 0
     assert set(tuples(columns)) == {
-        (name, data_type, table.num_rows - table[name].null_count) for name, data_type in rows.dtypes
+        (name, kind, table.num_rows - table[name].null_count) for name, kind in rows.dtypes
     }
