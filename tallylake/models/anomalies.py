@@ -1,45 +1,62 @@
 """Days on which a country's sales of a category depart from the usual: missing or doubled loads.
 
 What is usual is the median of the surrounding weeks, adjusted for the weekday. Medians keep the
-faulty days themselves from shifting it. Line counts are judged besides revenue, because one large
-order can hide a lost load in the revenue but not in the count.
+faulty days themselves from shifting it. Line counts are scored besides revenue, because one large
+order can hide a lost load in the revenue but not in the count. All sales together are scored too,
+as a faulty load often hits every series, most of them too small to prove it on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import sum_or_zero
 from tallylake.sources.files import materialize
 
-SERIES = ("country", "product_category")
+MARKET = ("country", "product_category")
+SERIES = (*MARKET, "is_total")
 SURROUNDING_DAYS = 14
 # A series without a sale for this long has ended, until it sells again.
 DORMANT_AFTER_DAYS = 365
-# Scales the median absolute deviation of a normal sample to its standard deviation.
-MAD_TO_SIGMA = 1.4826
+# Nine in ten values of a normal sample lie within this many standard deviations.
+NINE_IN_TEN = 1.645
 
 
-def daily_sales_anomalies(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
+def daily_sales_anomalies(
+    lines: DataFrame, threshold: float = 4.0, threshold_on_odd_days: float = 1.5
+) -> DataFrame:
     """Each day on which a country's category was on sale, with its expectation and scores.
 
-    A score is the departure from the expectation in standard deviations. Where one passes
-    `threshold`, `anomaly` says whether the day is 'missing', a 'drop' or a 'spike'.
-    After the first aggregate no window has more than one row per day.
+    A score is the departure from the expectation in standard deviations; `day_score` is that of the
+    day's lines in all. Where a series passes `threshold`, `anomaly` says whether its day is
+    'missing', a 'drop' or a 'spike'. If the whole day passes it, the lower threshold is enough.
     """
-    days = _with_expectation(_daily_series(lines), "line_count", "expected_lines")
-    days = _with_expectation(days, "revenue", "expected_revenue")
-    days = _with_score(days, "line_count", "expected_lines", "1", "volume_score")
-    days = _with_score(days, "revenue", "expected_revenue", "line_weight", "revenue_score")
-    is_low = F.least("volume_score", "revenue_score") <= -threshold
+    days = _with_weekday_factor(_without_gaps(_daily_totals(lines)))
+    days = days.withColumns(
+        {"expected_lines": _expectation("line_count"), "expected_revenue": _expectation("revenue")}
+    )
+    days = days.withColumns(
+        {
+            "volume_score": _score("line_count", "expected_lines", unit="1"),
+            "revenue_score": _score("revenue", "expected_revenue", unit="line_weight"),
+        }
+    )
+    of_total = F.max(F.when(F.col("is_total"), F.col("volume_score")))
+    days = days.withColumn("day_score", of_total.over(Window.partitionBy("order_date")))
+
+    def departs(direction: int) -> Column:
+        own = F.greatest(direction * F.col("volume_score"), direction * F.col("revenue_score"))
+        is_odd_day = direction * F.col("day_score") >= threshold
+        return own >= F.when(is_odd_day, threshold_on_odd_days).otherwise(threshold)
+
     anomaly = (
-        F.when(is_low & (F.col("line_count") == 0), "missing")
-        .when(is_low, "drop")
-        .when(F.greatest("volume_score", "revenue_score") >= threshold, "spike")
+        F.when(departs(-1) & (F.col("line_count") == 0), "missing")
+        .when(departs(-1), "drop")
+        .when(departs(1), "spike")
     )
-    return days.select(
-        *SERIES,
+    return days.where("NOT is_total").select(
+        *MARKET,
         "order_date",
         "revenue",
         "expected_revenue",
@@ -47,27 +64,36 @@ def daily_sales_anomalies(lines: DataFrame, threshold: float = 4.0) -> DataFrame
         "line_count",
         "expected_lines",
         "volume_score",
+        "day_score",
         anomaly.alias("anomaly"),
         anomaly.isNotNull().alias("is_anomaly"),
     )
 
 
-def _daily_series(lines: DataFrame) -> DataFrame:
-    """Daily totals with zeros for the days without lines.
-
-    `line_weight` is the value of the line that a typical unit of the series' revenue comes from.
-    """
+def _daily_totals(lines: DataFrame) -> DataFrame:
+    """One row per series and day with lines. No later step depends on the number of lines."""
     value = F.col("total_sales").cast("double")
-    daily = materialize(
+    measures = {
+        "line_count": F.count("*"),
+        "revenue": sum_or_zero("total_sales"),
+        "squares": F.sum(value * value),
+        "turnover": F.sum(F.abs(value)),
+    }
+    grain = [*MARKET, "order_date"]
+    return materialize(
         lines.where("order_date IS NOT NULL")
-        .groupBy(*SERIES, "order_date")
-        .agg(
-            F.count("*").alias("line_count"),
-            sum_or_zero("total_sales").alias("revenue"),
-            F.sum(value * value).alias("squares"),
-            F.sum(F.abs(value)).alias("turnover"),
-        )
+        .groupBy(*grain)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .groupingSets([grain, ["order_date"]], *grain)
+        .agg((F.grouping_id() > 0).alias("is_total"), *(F.sum(n).alias(n) for n in measures))
     )
+
+
+def _without_gaps(daily: DataFrame) -> DataFrame:
+    """Add zeros for the days without lines.
+
+    `line_weight` is the value of the line that a typical unit of the series' revenue comes from.
+    """
     series = Window.partitionBy(*SERIES)
     before_next = F.date_sub(F.lead("order_date").over(series.orderBy("order_date")), 1)
     line_weight = F.try_divide(F.sum("squares").over(series), F.sum("turnover").over(series))
@@ -79,7 +105,6 @@ def _daily_series(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *SERIES,
             "day AS order_date",
-            "dayofweek(day) AS weekday",
             "if(gap = 0, line_count, 0) AS line_count",
             "if(gap = 0, revenue, 0) AS revenue",
             "line_weight",
@@ -87,25 +112,32 @@ def _daily_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_expectation(days: DataFrame, measure: str, name: str) -> DataFrame:
-    series = Window.partitionBy(*SERIES)
-    weekday_factor = F.avg("line_count").over(Window.partitionBy(*SERIES, "weekday")) / F.avg(
-        "line_count"
-    ).over(series)
-    around = series.orderBy("order_date").rowsBetween(-SURROUNDING_DAYS, SURROUNDING_DAYS)
-    level = F.percentile(F.try_divide(F.col(measure).cast("double"), "factor"), 0.5).over(around)
-    return days.withColumn("factor", weekday_factor).withColumn(name, level * F.col("factor"))
+def _with_weekday_factor(days: DataFrame) -> DataFrame:
+    on_weekday = F.avg("line_count").over(Window.partitionBy(*SERIES, F.dayofweek("order_date")))
+    on_any_day = F.avg("line_count").over(Window.partitionBy(*SERIES))
+    return days.withColumn("weekday_factor", on_weekday / on_any_day)
+
 
+def _expectation(measure: str) -> Column:
+    in_order = Window.partitionBy(*SERIES).orderBy("order_date")
+    adjusted = F.try_divide(F.col(measure).cast("double"), "weekday_factor")
+    median = F.percentile(adjusted, 0.5)
+    level = median.over(in_order.rowsBetween(-SURROUNDING_DAYS, SURROUNDING_DAYS))
+    return level * F.col("weekday_factor")
 
-def _with_score(days: DataFrame, measure: str, expected: str, unit: str, name: str) -> DataFrame:
-    """Compare square roots, whose spread is the same on busy and quiet days.
+
+def _score(measure: str, expected: str, unit: str) -> Column:
+    """Compare square roots, whose spread is the same on busy and on quiet days (Anscombe, 1948).
 
     Chance alone gives the root of a sum of random lines of size `unit` a deviation of half the root
     of `unit`, which is the floor for a series that is mostly zero.
     """
-    residual = F.expr(
-        f"sign({measure}) * sqrt(abs({measure})) - sign({expected}) * sqrt(abs({expected}))"
-    )
-    seen = MAD_TO_SIGMA * F.percentile(F.abs(residual), 0.5).over(Window.partitionBy(*SERIES))
+
+    def root(column: str) -> Column:
+        shifted = F.expr(f"{column} + 0.375D * {unit}")
+        return F.signum(shifted) * F.sqrt(F.abs(shifted))
+
+    residual = root(measure) - root(expected)
+    seen = F.percentile(F.abs(residual), 0.9).over(Window.partitionBy(*SERIES)) / NINE_IN_TEN
     spread = F.greatest(seen, F.expr(f"sqrt({unit}) / 2"))
-    return days.withColumn(name, F.coalesce(F.try_divide(residual, spread), F.lit(0.0)))
+    return F.coalesce(F.try_divide(residual, spread), F.lit(0.0))

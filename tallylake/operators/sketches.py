@@ -16,8 +16,8 @@ HLL_PRECISION = 14
 PERCENTILE_ACCURACY = 1000
 RFM_METRICS = ("days_since_last_purchase", "total_orders", "lifetime_value")
 # Revenue histograms: bins per factor of e at first, and bins that one bin is then split into.
-LOG_BINS = 200
-REFINED_BINS = 4096
+LOG_BINS = 16
+REFINED_BINS = 64
 
 
 def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def abc_cutoffs(
 
 
 def _histogram(revenues: DataFrame, bin_number: Column) -> list[Row]:
-    """The bins from the highest revenues down; the widest decimals need fewer than 18,000."""
+    """The bins from the highest revenues down; the widest decimals need fewer than 1,500."""
     bins = revenues.groupBy(bin_number).agg(
         F.min("revenue").alias("low"),
         F.max("revenue").alias("high"),

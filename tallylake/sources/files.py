@@ -17,12 +17,19 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     @property
     def absolute(self) -> str:
         """The full path with its scheme, as Spark reports the files that it reads."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def is_ascii_only(self) -> bool:
+        """Whether Spark cannot see other names here: a local folder, without a UTF-8 locale."""
+        encoding = self._jvm.System.getProperty("sun.jnu.encoding")
+        return self.absolute.startswith("file:") and encoding != "UTF-8"
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._files.exists(self._path)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,13 @@ class Layer:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{location}'")
 
+    def require_own_schema(self) -> None:
+        """Refuse a schema name that stands for another folder, whose tables it would return."""
+        if self.spark.catalog.databaseExists(self.schema):
+            found = unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
+            if Folder(self.spark, found).absolute != self.location:
+                raise ValueError(f"the schema {self.schema} belongs to {found}; use another prefix")
+
     def has(self, name: str) -> bool:
         """Whether a table of this name is stored."""
         return bool(Folder(self.spark, self.path(name)).children())
@@ -130,7 +138,10 @@ class Warehouse:
         """
         root = Folder(spark, location).absolute
         names = ("bronze", "silver", "gold", "analytics", "reports")
-        return cls(*(Layer(spark, prefix + name, f"{root}/{name}", table_format) for name in names))
+        layers = [Layer(spark, prefix + name, f"{root}/{name}", table_format) for name in names]
+        for layer in layers:
+            layer.require_own_schema()
+        return cls(*layers)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

@@ -20,6 +20,7 @@ from tests.samples import frame, tuples
 
 CUTOFF, END = date(2008, 6, 30), date(2008, 12, 31)
 PURCHASE = ["customer_key", "product_key", "order_date"]
+MARKET_LINES = "country string, product_category string, order_date date, total_sales decimal(38,2)"
 
 
 @pytest.fixture(scope="module")
@@ -162,12 +163,24 @@ def test_planted_load_faults_are_found_and_little_else(spark):
         values = pick.integers(5, 60, pick.poisson(usual)).tolist()
         loaded = {40: [], 80: values * 2, 120: values[:50], 160: [100 * value for value in values]}
         rows += [(None, "Aisle", day, Decimal(value)) for value in loaded.get(number, values)]
-    schema = "country string, product_category string, order_date date, total_sales decimal(38,2)"
-    found = anomalies.daily_sales_anomalies(frame(spark, schema, rows)).collect()
+    found = anomalies.daily_sales_anomalies(frame(spark, MARKET_LINES, rows)).collect()
     assert len(found) == 200 + 197
     assert {row.order_date: row.anomaly for row in found if row.is_anomaly} == planted
 
 
+def test_a_lost_day_is_found_in_series_too_small_to_prove_it(spark):
+    pick = np.random.default_rng(5)
+    days = [date(2008, 1, 1) + timedelta(days=number) for number in range(120)]
+    rows = [
+        (f"Land {country}", None, day, Decimal(20))
+        for country in range(30)
+        for day in days[:60] + days[61:]
+        for _ in range(pick.poisson(4))
+    ]
+    found = anomalies.daily_sales_anomalies(frame(spark, MARKET_LINES, rows)).where("is_anomaly")
+    assert Counter(tuples(found, "order_date", "anomaly")) == {(days[60], "missing"): 30}
+
+
 @pytest.mark.parametrize(
     "query",
     [

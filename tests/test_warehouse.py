@@ -30,6 +30,13 @@ def test_tables_are_found_again_from_their_files(spark, tmp_path):
         later.gold.read("months")
 
 
+def test_two_warehouses_cannot_share_schema_names(spark, tmp_path):
+    Warehouse.at(spark, str(tmp_path / "first one"), "shared_").gold.create()
+    Warehouse.at(spark, f"file://{tmp_path}/first one/", "shared_")
+    with pytest.raises(ValueError, match="shared_gold"):
+        Warehouse.at(spark, str(tmp_path / "second"), "shared_")
+
+
 def test_sheet_names_cannot_leave_the_layer_or_collide():
     names = [storable_name(name) for name in ("..", "../x", "x", "a b", "a_b", "a-b", "_x", "é")]
     assert len(set(names)) == len(names)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tallylake.plans import bronze
 from tallylake.queries import uploads
 from tallylake.sources import workbooks, xlsx
+from tallylake.sources.files import Folder
 from tallylake.sources.schemas import SALES, SCHEMAS
 from tests.samples import frame, money, tuples
 from tests.workbook_builder import Raw, upload, workbook
@@ -166,6 +167,13 @@ def test_nothing_readable_lands_nothing(spark, warehouse, tmp_path):
     assert bronze.ingest(files, warehouse) == {}
 
 
+def test_names_that_spark_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "is_ascii_only", True)
+    workbooks.read_uploads(spark, upload(tmp_path, {SOUTH: FILES[SOUTH]}))
+    with pytest.raises(RuntimeError, match="UTF-8"):
+        workbooks.read_uploads(spark, upload(tmp_path, {NORTH: FILES[NORTH]}))
+
+
 def test_copies_point_to_the_first_path(spark):
     contents = {"c": b"one", "a": b"one", "b": b"two", "d": b"one", "e": b"", "f": b""}
     found = workbooks.copied_uploads(
