@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import stack
+from tallylake.operators.joins import lookup, stack
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import materialize
 
@@ -146,7 +146,7 @@ def frequent_product_sets(
     baskets = items.select("basket").distinct().count()
     support = max(min_orders, -(-baskets // one_basket_in))
     common = _orders_per_product(items).where(F.col("orders") >= support)
-    items = items.join(materialize(common), "product", "left_semi")
+    items = lookup(items, materialize(common), "product").dropna().drop("orders")
 
     prefix, found = [], []
     for size in range(2, max_size + 1):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import Origin, lookup
 from tallylake.operators.lines import (
     CALENDAR_COLUMNS,
     FLAG_COLUMNS,
@@ -14,7 +14,7 @@ from tallylake.operators.lines import (
     with_high_value_flag,
     with_profitability,
 )
-from tallylake.operators.snowflake import UNIFIED_COLUMNS, line_keys
+from tallylake.operators.snowflake import UNIFIED_COLUMNS, origin_of
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 
 SEGMENT_COLUMNS = (
@@ -42,7 +42,7 @@ def enrich(
     customers: DataFrame | None,
     products: DataFrame | None,
     rules: BusinessRules = DEFAULT_RULES,
-    origin: DataFrame | None = None,
+    origin: Origin | None = None,
 ) -> DataFrame:
     """Add line rules, calendar, the segmented `customers`, the classified `products` and the flags.
 
@@ -50,13 +50,14 @@ def enrich(
     `customers` or `products`, the columns that depend on them are left out. The joins come first,
     so that the computed columns never pass through a shuffle.
     """
-    keys = line_keys(unified if origin is None else origin)
+    origin = origin or origin_of(unified)
     lines = unified
     if customers is not None:
         segments = customers.select("customer_key", *SEGMENT_COLUMNS)
-        lines = lookup(lines, segments, "customer_key", keys)
+        lines = lookup(lines, segments, "customer_key", origin)
     if products is not None:
-        lines = lookup(lines, products.select("product_key", *CLASS_COLUMNS), "product_key", keys)
+        classes = products.select("product_key", *CLASS_COLUMNS)
+        lines = lookup(lines, classes, "product_key", origin)
     lines = with_calendar(with_profitability(lines, rules), rules)
     if customers is not None:
         lines = with_high_value_flag(lines, rules)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import materialize
 
+# More than Spark's own default, because the alternative is a shuffle of all sales lines.
+BROADCAST_BYTES = 32 * 2**20
 # A key outside the 256 most frequent has under 0.4% of the rows; adaptive execution handles those.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
@@ -25,11 +27,36 @@ class Dimension(NamedTuple):
     key: str
 
 
+class Origin:
+    """The identifying columns of the stored table that some rows derive from.
+
+    A join learns about its keys here, because the derived rows may be costly to compute.
+    """
+
+    def __init__(self, identifiers: DataFrame):
+        self.identifiers = identifiers
+        self._hot_keys: dict[str, list] = {}
+
+    def hot_keys(self, key: str) -> list:
+        """The most frequent values of `key` in a sample. They steer the plan, never the result."""
+        if key not in self._hot_keys:
+            sample = self.identifiers.select(key).sample(HOT_KEY_SAMPLE, seed=1).dropna()
+            hottest = sample.groupBy(key).count().orderBy(F.desc("count"), key).take(HOT_KEYS)
+            self._hot_keys[key] = [row[key] for row in hottest]
+        return self._hot_keys[key]
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate, from the sizes of the files; after a join it is their product."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    """Whether the table's size is within the session's broadcast threshold, if it sets one."""
+    spark = table.sparkSession
+    is_set = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None
+    limit = spark._jconf.autoBroadcastJoinThreshold() if is_set else BROADCAST_BYTES
+    return _estimated_bytes(table) <= limit
 
 
 def is_small(branch: Sequence[Dimension]) -> bool:
@@ -37,29 +64,38 @@ def is_small(branch: Sequence[Dimension]) -> bool:
     return all(is_broadcastable(dimension.rows) for dimension in branch)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key` in a sample. They steer the plan, never the result."""
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=1).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()]
+def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` that may have one of the `keys`, and the rest, which surely don't.
 
+    This spares a large table its shuffle when it meets a small batch. At any other sizes nothing
+    would be gained, and all rows are in the first part.
+    """
+    is_large = not is_broadcastable(table) and _estimated_bytes(table) > 10 * _estimated_bytes(keys)
+    if not (is_large and is_broadcastable(keys)):
+        return table, table.limit(0)
+    wanted = F.broadcast(keys.distinct())
+    return (
+        join_null_safe(table, wanted, keys.columns, "left_semi"),
+        join_null_safe(table, wanted, keys.columns, "left_anti"),
+    )
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, origin: Origin | None = None) -> DataFrame:
     """Left-join `table`: by broadcast if it is small, else by a shuffle with the hot keys salted.
 
-    `origin` has the identifying columns of the stored table that `rows` derive from, `key` among
-    them. It is sampled in place of `rows`, which may be costly to compute, and the salt is a hash
-    of its columns, so a task that is run again sends each row to the same place.
+    The salt is a hash of the identifying columns of `origin`, by default of all columns, so a task
+    that is run again sends each row to the same place.
     """
     if is_broadcastable(table):
         return rows.join(F.broadcast(table), key, "left")
-    origin = rows if origin is None else origin
+    origin = origin or Origin(rows)
+    if is_broadcastable(origin.identifiers):
+        table, _ = split_by_keys(table, origin.identifiers.select(key))
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot_keys(origin, key))
-    one_salt = F.when(is_hot | F.isnull(key), F.pmod(F.xxhash64(*origin.columns), F.lit(salts)))
+    is_hot = F.col(key).isin(origin.hot_keys(key))
+    any_salt = F.pmod(F.xxhash64(*origin.identifiers.columns), F.lit(salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("bigint")
-    salted = rows.withColumn("_salt", one_salt.otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), any_salt).otherwise(0))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(replicated, [key, "_salt"], "left").drop("_salt")
 
@@ -70,7 +106,7 @@ def flatten(branch: Sequence[Dimension]) -> DataFrame:
 
 
 def snowflake_join(
-    rows: DataFrame, branches: Iterable[Sequence[Dimension]], origin: DataFrame | None = None
+    rows: DataFrame, branches: Iterable[Sequence[Dimension]], origin: Origin | None = None
 ) -> DataFrame:
     """Left-join chains of dimensions. Orphans stay, and repeated keys multiply their rows.
 
@@ -85,22 +121,27 @@ def snowflake_join(
     return rows
 
 
-def repeat_per_match(
-    rows: DataFrame, matches: DataFrame, keyed_by: Dimension, origin: DataFrame | None = None
-) -> DataFrame:
-    """What a left join to `matches` does to `rows` when none of its columns is read.
+class RepeatedKeys:
+    """All that matters of a left join to `matches` when none of its columns is read.
 
-    Only repeated keys change anything, so only they are joined; they often fit a broadcast when the
-    dimension doesn't. All keys of `matches` occur in `keyed_by`, which bounds how many there are.
+    Only repeated keys change anything, and they often fit a broadcast when the dimension doesn't.
+    All keys of `matches` occur in `keyed_by`, which bounds how many there are.
     """
-    key = keyed_by.key
-    repeats = matches.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    if is_broadcastable(keyed_by.rows):
-        counted = rows.join(F.broadcast(repeats), key, "left")
-    else:
-        counted = lookup(rows, materialize(repeats), key, origin)
-    copies = F.expr("explode(array_repeat(true, int(coalesce(_copies, 1))))")
-    return counted.withColumn("_copy", copies).drop("_copies", "_copy")
+
+    def __init__(self, matches: DataFrame, keyed_by: Dimension):
+        self._key = keyed_by.key
+        self._is_bounded = is_broadcastable(keyed_by.rows)
+        counts = matches.groupBy(self._key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        self._counts = counts if self._is_bounded else materialize(counts)
+
+    def multiply(self, rows: DataFrame, origin: Origin | None = None) -> DataFrame:
+        """Each row once for every match of its key, and once if there is none."""
+        if self._is_bounded:
+            counted = rows.join(F.broadcast(self._counts), self._key, "left")
+        else:
+            counted = lookup(rows, self._counts, self._key, origin)
+        copies = F.expr("explode(array_repeat(true, int(coalesce(_copies, 1))))")
+        return counted.withColumn("_copy", copies).drop("_copies", "_copy")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

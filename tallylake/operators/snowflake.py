@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import Dimension, flatten, is_small, repeat_per_match, snowflake_join
+from tallylake.operators.joins import (
+    Dimension,
+    Origin,
+    RepeatedKeys,
+    flatten,
+    is_small,
+    snowflake_join,
+)
 from tallylake.operators.lines import AMOUNT_COLUMNS, LINE_KEY, with_amounts, with_silver_names
 from tallylake.sources.schemas import (
     CATEGORIES,
@@ -54,9 +61,9 @@ UNIFIED_COLUMNS = (
 )
 
 
-def line_keys(sales: DataFrame) -> DataFrame:
-    """The business keys of raw or unified lines, in which joins look for hot keys."""
-    return with_silver_names(sales).select(*LINE_KEY)
+def origin_of(sales: DataFrame) -> Origin:
+    """Stored lines, raw or unified, as the origin of the lines derived from them."""
+    return Origin(with_silver_names(sales).select(*LINE_KEY))
 
 
 @dataclass(frozen=True)
@@ -66,6 +73,7 @@ class Snowflake:
     customers: tuple[Dimension, ...]
     products: tuple[Dimension, ...]
     calendar: Dimension
+    _repeats: dict[str, RepeatedKeys] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, dimensions: Tables) -> Snowflake:
@@ -127,7 +135,7 @@ class Snowflake:
     def unify(
         self,
         sales: DataFrame,
-        origin: DataFrame | None = None,
+        origin: Origin | None = None,
         customer_details: bool = True,
         product_details: bool = True,
         keep: Sequence[str] = (),
@@ -136,10 +144,10 @@ class Snowflake:
 
         There is a row for each combination of matches, so a repeated dimension key multiplies its
         lines. Leaving out details gives the same rows with fewer columns, and spares a large
-        dimension's shuffle. `origin` is the stored table that `sales` derive from, if not itself.
+        dimension's shuffle. Give an `origin` unless `sales` are a stored table themselves.
         `keep` names further columns of `sales` to carry along.
         """
-        keys = line_keys(sales if origin is None else origin)
+        origin = origin or origin_of(sales)
         lines, joined, left_out = with_silver_names(sales), [], set()
         for branch, columns, wanted in (
             (self.customers, CUSTOMER_COLUMNS, customer_details),
@@ -150,6 +158,12 @@ class Snowflake:
             if wanted or is_small(branch):
                 joined.append(branch)
             else:
-                lines = repeat_per_match(lines, flatten(branch), branch[0], keys)
-        lines = with_amounts(snowflake_join(lines, [*joined, [self.calendar]], keys))
+                lines = self._repeated_keys(branch).multiply(lines, origin)
+        lines = with_amounts(snowflake_join(lines, [*joined, [self.calendar]], origin))
         return lines.select(*(name for name in UNIFIED_COLUMNS if name not in left_out), *keep)
+
+    def _repeated_keys(self, branch: Sequence[Dimension]) -> RepeatedKeys:
+        """Found once, for all passes and all batches."""
+        if branch[0].key not in self._repeats:
+            self._repeats[branch[0].key] = RepeatedKeys(flatten(branch), branch[0])
+        return self._repeats[branch[0].key]

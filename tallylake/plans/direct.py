@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallylake.operators.cleaning import clean_dimensions, dedup_sales
 from tallylake.operators.customers import segment_customers
 from tallylake.operators.enrichment import enrich
-from tallylake.operators.joins import join_null_safe, repeat_per_match
+from tallylake.operators.joins import RepeatedKeys, join_null_safe
 from tallylake.operators.products import LISTING, classify_products, product_metrics
 from tallylake.operators.quality import table_preview
-from tallylake.operators.snowflake import Snowflake, line_keys
+from tallylake.operators.snowflake import Snowflake, origin_of
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
 from tallylake.sources.files import materialize
@@ -45,6 +45,7 @@ class RawSales:
         self.rules = rules
         self.raw = tables[SALES]
         self.kept = self.raw if deduplicated else dedup_sales(self.raw.drop("gender"))
+        self.origin = origin_of(self.raw)
         self.snowflake = Snowflake.of(clean_dimensions(tables))
         self._is_stored = deduplicated
 
@@ -65,7 +66,7 @@ class RawSales:
         """The deduplicated lines joined to their dimensions."""
         return self.snowflake.unify(
             self.kept,
-            origin=self.raw,
+            origin=self.origin,
             customer_details=Detail.CUSTOMER in detail,
             product_details=Detail.PRODUCT in detail,
         )
@@ -76,7 +77,7 @@ class RawSales:
         if keys.count() < count:
             return table_preview(self.unified(Detail.ALL), count)
         kept = dedup_sales(join_null_safe(self.raw, F.broadcast(keys), SALES_KEY, "left_semi"))
-        return table_preview(self.snowflake.unify(kept, origin=keys), count)
+        return table_preview(self.snowflake.unify(kept, origin_of(keys)), count)
 
     def customers(self) -> DataFrame:
         """Each customer's metrics, scores and segment."""
@@ -100,9 +101,9 @@ class RawSales:
         if Detail.CLASS not in detail:
             lines = self._once_per_listing(lines)
         customers, products = known.get(Detail.SEGMENT), known.get(Detail.CLASS)
-        return enrich(lines, customers, products, self.rules, origin=self.raw)
+        return enrich(lines, customers, products, self.rules, origin=self.origin)
 
     def _once_per_listing(self, lines: DataFrame) -> DataFrame:
         """Repeat lines as the join to the classes would; the catalogue alone tells how often."""
         listings = self.snowflake.product_hierarchy().select(*LISTING).distinct()
-        return repeat_per_match(lines, listings, self.snowflake.catalogue, line_keys(self.raw))
+        return RepeatedKeys(listings, self.snowflake.catalogue).multiply(lines, self.origin)

@@ -98,7 +98,7 @@ def publish_dimensions(raw: Tables, warehouse: Warehouse) -> Tables:
 
 def write_unified(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> DataFrame:
     """Store the deduplicated lines `kept`, joined to the cleaned dimensions."""
-    unified = Snowflake.of(clean_dimensions(raw)).unify(kept, origin=raw[SALES])
+    unified = Snowflake.of(clean_dimensions(raw)).unify(kept)
     return warehouse.silver.write(UNIFIED, unified)
 
 

@@ -51,13 +51,17 @@ class PartitionedTable:
         """Replace the partitions that `rows` belong to; doing it again changes nothing."""
         self._write(self._clustered(rows), "dynamic")
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, unchanged: DataFrame | None = None) -> None:
         """As `replace_partitions`, for rows that derive from the very partitions they replace.
 
         Swapping partitions is not atomic, and such rows could not be computed again after a crash
         in the middle of it. So they are staged in full first, and `recover` can finish the swap.
+        `unchanged` are further rows as read from these partitions, which need no shuffle.
         """
-        self._clustered(rows).write.mode("overwrite").parquet(self._staging)
+        staged = self._clustered(rows)
+        if unchanged is not None:
+            staged = staged.unionByName(unchanged)
+        staged.write.mode("overwrite").parquet(self._staging)
         Folder(self.spark, f"{self._staging}/_STAGED").create()
         self.recover()
 

@@ -77,6 +77,7 @@ class Layer:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side, and return them as stored."""
+        self.create()
         return run_together(
             self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()}
         )

@@ -59,7 +59,7 @@ class LineFlags(StreamJob):
         arrived = _with_sending_dates(batch)
         seen = self.flagged.before(batch_id, self.flagged.partitions_of(arrived))
         new = arrived.distinct().join(seen, "messageid", "left_anti")
-        self.flagged.append(classify_messages(new, self.segments, self.rules, batch), batch_id)
+        self.flagged.append(classify_messages(new, self.segments, batch, self.rules), batch_id)
 
     def read(self) -> DataFrame:
         return self.flagged.read().drop(WEEK, "batch_id")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tallylake.functions.arithmetic import AMOUNT, sum_or_zero
 from tallylake.operators.cleaning import clean_dimensions
 from tallylake.operators.customers import with_recency, with_segment
-from tallylake.operators.joins import join_null_safe
-from tallylake.operators.snowflake import Snowflake
+from tallylake.operators.joins import join_null_safe, split_by_keys
+from tallylake.operators.snowflake import Snowflake, origin_of
 from tallylake.plans.incremental import PERIOD, with_period
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.sources.partitioned import BatchLog, PartitionedTable
@@ -35,7 +35,8 @@ class LineLedger:
         """Enter a batch, and return all entries of the periods that it touches."""
         arrived = with_period(batch)
         periods = self.entries.partitions_of(arrived)
-        entered = self.entries.before(batch_id, periods).where("sign = 1")
+        earlier = self.entries.before(batch_id, periods).where("sign = 1")
+        entered, _ = split_by_keys(earlier, batch.select(*SALES_KEY))
         # This struct is lowest for the copy that deduplication keeps.
         amounts = F.struct(
             *(
@@ -119,7 +120,7 @@ class CustomerSegments(StreamJob):
         stored = self.customers.read(self.customers.partitions_of(buyers))
         is_new = F.coalesce(F.col("last_batch_id") < batch_id, F.lit(True))
         totals = (
-            join_null_safe(stored, self._changes(entries), ["customer_key"], "full")
+            join_null_safe(stored, self._changes(entries, batch), ["customer_key"], "full")
             .withColumn("change", F.when(is_new, F.col("change")))
             .selectExpr(
                 "customer_key",
@@ -139,10 +140,10 @@ class CustomerSegments(StreamJob):
         scored = with_segment(with_recency(totals, self.rules.reporting_date), self.rules)
         self.customers.rewrite_partitions(scored)
 
-    def _changes(self, entries: DataFrame) -> DataFrame:
+    def _changes(self, entries: DataFrame, batch: DataFrame) -> DataFrame:
         """What the entries add to each customer. Dates are part of the key, so none is undone."""
         lines = self.snowflake.unify(
-            entries, customer_details=False, product_details=False, keep=["sign"]
+            entries, origin_of(batch), customer_details=False, product_details=False, keep=["sign"]
         )
         change = F.struct(
             F.expr("sum(if(order_number IS NULL, 0, sign)) AS orders"),

@@ -34,6 +34,14 @@ def without_broadcasts(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def tiny_broadcasts(spark):
+    """A session in which a few rows can be broadcast, but no Parquet file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -10,17 +10,23 @@ from tallylake.plans.incremental import CleanSalesTable, MonthlyMart
 from tallylake.sources.partitioned import PartitionedTable
 from tallylake.sources.schemas import DATES, FEED_SCHEMA, SALES, SCHEMAS
 from tallylake.sources.tables import read_tables
+from tallylake.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.samples import calendar_row, frame, line, message, tuples, write_source
 
 JANUARY, FEBRUARY, MARCH, APRIL = 20080101, 20080201, 20080301, 20080401
 
 
+@pytest.fixture(params=["spark", "tiny_broadcasts"], ids=["small table", "large table"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def sales(spark, warehouse) -> CleanSalesTable:
-    table = CleanSalesTable(warehouse)
+def sales(session) -> CleanSalesTable:
+    table = CleanSalesTable(Warehouse.temporary(session))
     rows = [line("A", JANUARY), line("B", FEBRUARY), line("C", FEBRUARY), line("D", None)]
-    table.load(frame(spark, SCHEMAS[SALES], rows))
+    table.load(frame(session, SCHEMAS[SALES], rows))
     return table
 
 
@@ -28,7 +34,7 @@ def state(sales: CleanSalesTable) -> list[tuple]:
     return sorted(tuples(sales.read(), "ordernumber", "orderquantity", "messageid", "change_type"))
 
 
-def test_the_latest_message_wins_in_any_order_of_delivery(spark, sales):
+def test_the_latest_message_wins_in_any_order_of_delivery(session, sales):
     january = {path for path in sales.read().inputFiles() if "period=801" in path}
     early = [
         message(9, 1, line("B", FEBRUARY, quantity=9)),
@@ -40,7 +46,7 @@ def test_the_latest_message_wins_in_any_order_of_delivery(spark, sales):
         message(6, 5, line("D", None)),
     ]
     for delivery in late, early, late:
-        sales.merge(frame(spark, FEED_SCHEMA, delivery))
+        sales.merge(frame(session, FEED_SCHEMA, delivery))
         assert state(sales) == [
             ("A", 1, None, "kept"),
             ("B", None, 2, "updated"),
@@ -51,7 +57,7 @@ def test_the_latest_message_wins_in_any_order_of_delivery(spark, sales):
     assert january and january < set(sales.read().inputFiles())
 
 
-def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, warehouse, sales):
+def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(session, sales):
     write = PartitionedTable._write
 
     def write_a_part_and_die(table, rows, mode):
@@ -60,8 +66,8 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(PartitionedTable, "_write", write_a_part_and_die)
-        sales.merge(frame(spark, FEED_SCHEMA, [message(1, 0, line("B", FEBRUARY, quantity=7))]))
-    february = state(CleanSalesTable(warehouse))[1:3]
+        sales.merge(frame(session, FEED_SCHEMA, [message(1, 0, line("B", FEBRUARY, quantity=7))]))
+    february = state(sales)[1:3]
     assert february == [("B", 7, 1, "updated"), ("C", 1, None, "kept")]
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import is_broadcastable, lookup
+from tallylake.operators.joins import is_broadcastable, lookup, split_by_keys
 from tallylake.plans.direct import Detail, RawSales
 from tallylake.queries.sql import statement
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import frame, tuples
 
 
 def test_size_decides_on_a_broadcast(spark, without_broadcasts):
@@ -17,6 +18,14 @@ def test_size_decides_on_a_broadcast(spark, without_broadcasts):
     assert not is_broadcastable(without_broadcasts.range(1))
 
 
+def test_a_small_batch_narrows_a_large_table(tiny_broadcasts):
+    batch = frame(tiny_broadcasts, "key bigint", [(3,), (3,), (None,), (-1,)])
+    table = tiny_broadcasts.range(1000).selectExpr("nullif(id % 500, 0) AS key", "id")
+    concerned, others = split_by_keys(table, batch)
+    assert (sorted(tuples(concerned, "id")), others.count()) == ([(0,), (3,), (500,), (503,)], 996)
+    assert_same_rows(lookup(batch, table, "key"), batch.join(table, "key", "left"))
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallylake.queries.sql import statement
 from tallylake.sources.schemas import FEED, FEED_SCHEMA, SALES, SALES_LINKS, SCHEMAS
 from tallylake.sources.tables import read_tables
+from tallylake.sources.warehouse import Warehouse
 from tallylake.sources.workbooks import stream_uploads
 from tallylake.streaming.feed import FeedQuality, LineFlags, SalesUpserts
 from tallylake.streaming.job import StreamJob, stream_parquet
@@ -87,8 +88,9 @@ def test_customer_segments(deliver, warehouse, tables, odd_rows, odd_folder):
     assert_same_rows(found.select(segments.column_names), segments)
 
 
-def test_a_late_copy_can_take_away_a_customers_only_amount(spark, warehouse, empty_folder):
-    job = CustomerSegments(warehouse, read_tables(spark, empty_folder), buckets=2)
+def test_a_late_copy_can_take_away_a_customers_only_amount(tiny_broadcasts, empty_folder):
+    spark = tiny_broadcasts
+    job = CustomerSegments(Warehouse.temporary(spark), read_tables(spark, empty_folder), buckets=2)
     idle = [line(customer=key) for key in range(2, 6)]
     batches = [[line(quantity=2, price=50), *idle], [line(quantity=1, price=None)], idle]
     for batch_id, rows in enumerate(batches):
