@@ -35,19 +35,17 @@ def retention_targets(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
         F.max("last_date").alias("last_purchase_date"),
         favourite["product_category"].alias("top_category"),
     )
-    lapsing = (
-        with_segment(with_recency(customers, rules.reporting_date), rules)
-        .where(F.col("customer_segment").isin(*rules.lapsing_segments))
-        .select(
-            "customer_key",
-            "customer_segment",
-            "lifetime_value",
-            "days_since_last_purchase",
-            "top_category",
-        )
+    segmented = with_segment(with_recency(customers, rules.reporting_date), rules).select(
+        "customer_key",
+        "customer_segment",
+        "lifetime_value",
+        "days_since_last_purchase",
+        "top_category",
     )
-    by_value = Ranking("lifetime_value", ["customer_key"], "priority", ["customer_segment"])
-    return by_value.apply(materialize(lapsing))
+    # Filtering before the write would inline all the ladders into one huge predicate.
+    lapsing = materialize(segmented).where(F.col("customer_segment").isin(*rules.lapsing_segments))
+    by_value = Ranking("lifetime_value", ["customer_key"], "priority", within=["customer_segment"])
+    return by_value.apply(lapsing)
 
 
 def clearance_candidates(

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Workbooks are tiny; at the default cost per file, tasks would get only a few of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # A stream looks up each file of a batch, by default in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
