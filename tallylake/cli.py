@@ -58,8 +58,10 @@ class Run:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The warehouse that `--warehouse` names."""
-        location = self._required("warehouse")
-        return Warehouse.at(self.spark, location, self.options.prefix, self.options.format)
+        location, options = self._required("warehouse"), self.options
+        return Warehouse.at(
+            self.spark, location, options.prefix, options.format, options.partition_by
+        )
 
     @cached_property
     def tables(self) -> Tables:
@@ -159,6 +161,9 @@ def build_parser() -> ArgumentParser:
     common.add_argument("--warehouse", help="folder that holds the layers")
     common.add_argument("--prefix", default="", help="put before each layer's schema name")
     common.add_argument("--format", default="parquet", help="format of the layers' tables")
+    common.add_argument(
+        "--partition-by", action="append", default=[], help="column to partition the facts by"
+    )
     common.add_argument("--rules", type=Path, help="JSON file with changes to the business rules")
     common.add_argument("--as-of", type=date.fromisoformat, help="reporting date, as YYYY-MM-DD")
     common.add_argument("--output", help="new folder to write the result to, as Parquet")

@@ -13,122 +13,141 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import lookup, stack
-from tallylake.session import shuffle_partitions
+from tallylake.session import run_together, shuffle_partitions
 from tallylake.sources.files import materialize
 
-# The most products that are paired up inside one row.
+# The most products that are gathered in one row.
 BLOCK_SIZE = 256
 # How many of its largest baskets a product looks its partners up in, rather than listing them.
 LOOKED_UP_BASKETS = 4
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """The distinct products of each order, as `basket` and `product`."""
-    return sales.selectExpr("ordernumber AS basket", "productkey AS product").dropna().distinct()
+class Baskets:
+    """Rows of `basket` and `product`, stored so that their pairs can be counted.
 
+    A basket of up to `block_size` rows becomes one array; a larger one stays a row per product.
+    Each value of the `given` columns has baskets of its own.
+    """
 
-def _pairs_in_small_baskets(items: DataFrame, basket: list[str]) -> DataFrame:
-    return (
-        items.groupBy(*basket)
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
-        .select(*basket, "products", F.posexplode("products").alias("position", "product"))
-        .selectExpr(
-            *basket, "product", "explode(slice(products, position + 2, size(products))) AS partner"
+    def __init__(self, items: DataFrame, given: Sequence[str] = (), block_size: int = BLOCK_SIZE):
+        self._given, self._key, self._block_size = list(given), [*given, "basket"], block_size
+        is_large = F.col("count") > block_size
+        census = materialize(
+            items.groupBy(self._key)
+            .count()
+            .groupBy([F.when(is_large, F.col(column)).alias(column) for column in self._key])
+            .agg(F.count("*").alias("baskets"))
         )
-    )
-
-
-def _pairs_block_by_block(items: DataFrame, basket: list[str], block_size: int) -> DataFrame:
-    """Cut large baskets into blocks, and spread the combinations of blocks over the cluster."""
-    blocks = (
-        items.withColumn("blocks", F.ceil(F.col("size") / block_size))
-        .groupBy(*basket, "blocks", F.pmod(F.xxhash64("product"), "blocks").alias("block"))
-        .agg(F.collect_list("product").alias("products"))
-    )
-    visitors = blocks.selectExpr(
-        *basket, "explode(sequence(0, blocks - 1)) AS block", "products AS partners"
-    ).repartition(shuffle_partitions(items.sparkSession), *basket, "block")
-    return (
-        visitors.join(blocks, [*basket, "block"])
-        .select(*basket, F.explode("products").alias("product"), "partners")
-        .select(*basket, "product", F.explode("partners").alias("partner"))
-        .where("product < partner")
-    )
-
-
-def co_occurrences(
-    items: DataFrame, min_support: int, given: Sequence[str] = (), block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """A row for each basket that holds `product` < `partner`, separately per value of `given`.
-
-    The rows are complete for every pair that has at least `min_support` of them. Such a pair still
-    meets somewhere after each product has set aside fewer than `min_support` of its largest baskets
-    (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the other
-    baskets only, and just these pairs are then looked up in the baskets set aside.
-    """
-    basket = [*given, "basket"]
-    sizes = items.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-    if large.isEmpty():
-        return _pairs_in_small_baskets(items, basket)
-
-    large_items = materialize(items.join(large, basket))
-    largest_first = Window.partitionBy(*given, "product").orderBy(F.desc("size"), "basket")
-    set_aside = (
-        large_items.withColumn("position", F.row_number().over(largest_first))
-        .where(F.col("position") <= min(min_support - 1, LOOKED_UP_BASKETS))
-        .select(*basket, "product")
-    )
-    remaining = large_items.join(set_aside, [*basket, "product"], "left_anti")
-    listed = materialize(
-        _pairs_in_small_baskets(items.join(large, basket, "left_anti"), basket).unionByName(
-            _pairs_block_by_block(remaining, basket, block_size)
+        total, large_count = census.agg(F.sum("baskets"), F.count("basket")).first()
+        self.count: int = total or 0
+        self._large = None
+        if large_count:
+            self._large = materialize(items.join(census, self._key, "left_semi").distinct())
+            items = materialize(items.join(census, self._key, "left_anti"))
+        products = F.sort_array(F.collect_set("product")).alias("products")
+        self._small = materialize(items.groupBy(self._key).agg(products))
+
+    @classmethod
+    def of_orders(cls, sales: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+        """One basket for each order number that has a product."""
+        items = sales.selectExpr("ordernumber AS basket", "productkey AS product").dropna()
+        return cls(items, block_size=block_size)
+
+    def per_product(self) -> DataFrame:
+        """Each `product` with the number of `baskets` that hold it."""
+        items = self._small.select(*self._given, F.explode("products").alias("product"))
+        if self._large is not None:
+            items = items.union(self._large.select(items.columns))
+        return items.groupBy(items.columns).agg(F.count("*").alias("baskets"))
+
+    def co_occurrences(self, min_support: int) -> DataFrame:
+        """A row for each basket that holds `product` < `partner`.
+
+        The rows are complete for every pair that has at least `min_support` of them. Such a pair
+        still meets somewhere after each product has set aside fewer than `min_support` of its
+        largest baskets (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are
+        listed from the other baskets only, and just these are then looked up in those set aside.
+        """
+        in_small = self._small.select(
+            "*", F.posexplode("products").alias("position", "product")
+        ).selectExpr(
+            *self._key, "product", "explode(slice(products, position + 2, size(products))) partner"
+        )
+        if self._large is None:
+            return in_small
+
+        common = self.per_product().where(F.col("baskets") >= min_support)
+        large = materialize(self._large.join(common, [*self._given, "product"], "left_semi"))
+        sizes = materialize(large.groupBy(self._key).agg(F.count("*").alias("size")))
+        large = large.join(sizes, self._key)
+        of_product = Window.partitionBy(*self._given, "product")
+        largest_first = of_product.orderBy(F.desc("size"), "basket")
+        set_aside = materialize(
+            large.withColumn("position", F.row_number().over(largest_first))
+            .where(F.col("position") <= min(min_support - 1, LOOKED_UP_BASKETS))
+            .select(*self._key, "product")
+        )
+        remaining = large.join(set_aside, [*self._key, "product"], "left_anti")
+        listed = in_small.unionByName(self._pairs_block_by_block(remaining))
+        candidates = materialize(listed.drop("basket").distinct())
+
+        def looked_up(owner: str, other: str, among: DataFrame) -> DataFrame:
+            owned = set_aside.withColumnRenamed("product", owner)
+            return candidates.join(owned, [*self._given, owner]).join(
+                among.withColumnRenamed("product", other), [*self._key, other], "left_semi"
+            )
+
+        return stack(
+            [
+                listed,
+                looked_up("product", "partner", among=large),
+                looked_up("partner", "product", among=remaining),
+            ]
         )
-    )
-    candidates = listed.drop("basket").distinct()
-
-    def looked_up(owner: str, other: str, among: DataFrame) -> DataFrame:
-        probes = candidates.join(set_aside.withColumnRenamed("product", owner), [*given, owner])
-        return probes.join(among.withColumnRenamed("product", other), [*basket, other], "left_semi")
-
-    return stack(
-        [
-            listed,
-            looked_up("product", "partner", among=large_items),
-            looked_up("partner", "product", among=remaining),
-        ]
-    )
-
 
-def _orders_per_product(items: DataFrame) -> DataFrame:
-    return items.groupBy("product").agg(F.count("*").alias("orders"))
+    def _pairs_block_by_block(self, items: DataFrame) -> DataFrame:
+        """Cut large baskets into blocks, and spread the combinations of blocks over the cluster."""
+        key = self._key
+        blocks = (
+            items.withColumn("blocks", F.ceil(F.col("size") / self._block_size))
+            .groupBy(*key, "blocks", F.pmod(F.xxhash64("product"), "blocks").alias("block"))
+            .agg(F.collect_list("product").alias("products"))
+        )
+        visitors = blocks.selectExpr(
+            *key, "explode(sequence(0, blocks - 1)) AS block", "products AS partners"
+        ).repartition(shuffle_partitions(items.sparkSession), *key, "block")
+        return (
+            visitors.join(blocks, [*key, "block"])
+            .select(*key, F.explode("products").alias("product"), "partners")
+            .select(*key, "product", F.explode("partners").alias("partner"))
+            .where("product < partner")
+        )
 
 
-def _shared_orders(items: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    pairs = (
-        co_occurrences(items, min_shared, block_size=block_size)
+def products_bought_together(
+    sales: DataFrame, min_shared: int = 3, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Pairs of products with at least `min_shared` orders in common, and their lift over chance."""
+    baskets = Baskets.of_orders(sales, block_size)
+    frequent = (
+        baskets.co_occurrences(min_shared)
         .groupBy(F.col("product").alias("product_a"), F.col("partner").alias("product_b"))
         .agg(F.count("*").alias("shared_orders"))
         .where(F.col("shared_orders") >= min_shared)
     )
-    orders = _orders_per_product(items)
-    return (
-        pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
-        .join(orders.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
+    jobs = {
+        "pairs": lambda: materialize(frequent),
+        "orders": lambda: materialize(baskets.per_product()),
+    }
+    pairs, orders = run_together(sales.sparkSession, jobs).values()
+    pairs = lookup(pairs, orders.toDF("product_a", "orders_a"), "product_a")
+    pairs = lookup(pairs, orders.toDF("product_b", "orders_b"), "product_b")
+    lift = F.col("shared_orders") / F.col("orders_a") * baskets.count / F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
     )
 
 
-def products_bought_together(
-    sales: DataFrame, min_shared: int = 3, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Pairs of products with at least `min_shared` orders in common, and their lift over chance."""
-    items = materialize(basket_items(sales))
-    baskets = items.agg(F.count_distinct("basket")).scalar()
-    lift = F.col("shared_orders") / F.col("orders_a") * baskets / F.col("orders_b")
-    return _shared_orders(items, min_shared, block_size).withColumn("lift", lift)
-
-
 def frequent_product_sets(
     sales: DataFrame,
     max_size: int = 4,
@@ -142,16 +161,12 @@ def frequent_product_sets(
     prefix by two products are the frequent pairs among the baskets that hold the prefix. So each
     size is one pair count, over what was frequent at the size before.
     """
-    items = materialize(basket_items(sales))
-    baskets = items.select("basket").distinct().count()
-    support = max(min_orders, -(-baskets // one_basket_in))
-    common = _orders_per_product(items).where(F.col("orders") >= support)
-    items = lookup(items, materialize(common), "product").dropna().drop("orders")
-
+    baskets = Baskets.of_orders(sales, block_size)
+    support = max(min_orders, -(-baskets.count // one_basket_in))
     prefix, found = [], []
     for size in range(2, max_size + 1):
         members = [*prefix, "product", "partner"]
-        occurrences = co_occurrences(items, support, prefix, block_size)
+        occurrences = baskets.co_occurrences(support)
         counts = occurrences.groupBy(*members).agg(F.count("*").alias("order_count"))
         frequent = materialize(counts.where(F.col("order_count") >= support))
         keys = F.concat_ws(",", *members).alias("product_keys")
@@ -160,6 +175,7 @@ def frequent_product_sets(
             prefix = [*prefix, f"member_{size - 1}"]
             kept = occurrences.join(frequent, members, "left_semi").select(*members, "basket")
             items = materialize(kept.toDF(*prefix, "product", "basket"))
+            baskets = Baskets(items, prefix, block_size)
     return stack(found)
 
 
@@ -169,15 +185,14 @@ def product_families(sales: DataFrame, min_shared: int = 3, one_order_in: int =
     A link is strong if the two products share `min_shared` orders, and one in `one_order_in` of the
     orders of each. A sold product without links is a family of one.
     """
-    pairs = _shared_orders(materialize(basket_items(sales)), min_shared, BLOCK_SIZE)
+    pairs = products_bought_together(sales, min_shared)
     links = pairs.where(F.col("shared_orders") * one_order_in >= F.greatest("orders_a", "orders_b"))
-    linked = connected_components(links.select("product_a", "product_b"))
-    members = (
+    members = materialize(
         sales.selectExpr("productkey AS node", "productkey AS root")
         .dropna()
-        .unionByName(linked)
+        .unionByName(connected_components(links.select("product_a", "product_b")))
         .groupBy(F.col("node").alias("product_key"))
         .agg(F.min("root").alias("family_key"))
     )
     sizes = members.groupBy("family_key").agg(F.count("*").alias("family_size"))
-    return members.join(materialize(sizes), "family_key").select(*members.columns, "family_size")
+    return lookup(members, sizes, "family_key").select(*members.columns, "family_size")

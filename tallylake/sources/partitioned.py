@@ -21,6 +21,7 @@ class PartitionedTable:
     def __init__(
         self, layer: Layer, name: str, schema: StructType | str, partition: str, state: str = ""
     ):
+        layer.require_parquet()
         self.spark = layer.spark
         self.path = layer.state_path(name, state) if state else layer.path(name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

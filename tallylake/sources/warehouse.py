@@ -29,12 +29,16 @@ def storable_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Layer:
-    """Named tables and views in one catalog schema, with their files under one folder."""
+    """Named tables and views in one catalog schema, with their files under one folder.
+
+    A table is partitioned by those columns of `partition_by` that it has.
+    """
 
     spark: SparkSession
     schema: str
     location: str
     table_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def identifier(self, name: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
@@ -60,15 +64,20 @@ class Layer:
             if Folder(self.spark, found).absolute != self.location:
                 raise ValueError(f"the schema {self.schema} belongs to {found}; use another prefix")
 
+    def require_parquet(self) -> None:
+        """Refuse other formats, for the jobs that write a table's folders themselves."""
+        if self.table_format != "parquet":
+            raise ValueError(f"merges and streams keep Parquet tables, not {self.table_format}")
+
     def has(self, name: str) -> bool:
         """Whether a table of this name is stored."""
         return bool(Folder(self.spark, self.path(name)).children())
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's data and schema with `rows`, and return the stored table."""
         self.create()
         writer = rows.write.format(self.table_format).mode("overwrite")
-        if partition_by:
+        if partition_by := [column for column in self.partition_by if column in rows.columns]:
             writer = writer.partitionBy(*partition_by)
         writer.options(path=self.path(name), overwriteSchema=True).saveAsTable(
             self.identifier(name)
@@ -130,16 +139,26 @@ class Warehouse:
 
     @classmethod
     def at(
-        cls, spark: SparkSession, location: str, prefix: str = "", table_format: str = "parquet"
+        cls,
+        spark: SparkSession,
+        location: str,
+        prefix: str = "",
+        table_format: str = "parquet",
+        partition_facts_by: Sequence[str] = (),
     ) -> Warehouse:
         """The warehouse under `location`.
 
         `prefix` goes before each schema name: "test_" keeps two warehouses apart in one catalog,
-        and "main." puts the schemas into the catalog of that name.
+        and "main." puts the schemas into the catalog of that name. With `partition_facts_by`, such
+        as `["order_year"]`, a filter on those columns skips the rest of the two silver facts.
         """
         root = Folder(spark, location).absolute
         names = ("bronze", "silver", "gold", "analytics", "reports")
-        layers = [Layer(spark, prefix + name, f"{root}/{name}", table_format) for name in names]
+        layouts = {name: partition_facts_by if name == "silver" else () for name in names}
+        layers = [
+            Layer(spark, prefix + name, f"{root}/{name}", table_format, layout)
+            for name, layout in layouts.items()
+        ]
         for layer in layers:
             layer.require_own_schema()
         return cls(*layers)

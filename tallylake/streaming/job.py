@@ -31,6 +31,7 @@ class StreamJob(ABC):
     """Keeps one table current. The checkpoint is kept in its layer, as they belong together."""
 
     def __init__(self, layer: Layer, name: str):
+        layer.require_parquet()
         self.spark = layer.spark
         self.layer = layer
         self.name = name

@@ -60,9 +60,10 @@ def test_catch_all_orders_are_not_multiplied_out(spark):
     huge = spark.range(100_000).selectExpr(
         "explode(array('ALL', 'MISC')) AS ordernumber", "id AS productkey"
     )
-    sales = huge.union(frame(spark, SCHEMA, [("SO1", 7), ("SO1", 9)]))
+    singles = spark.range(100_000).selectExpr("string(id)", "id")
+    sales = huge.union(singles).union(frame(spark, SCHEMA, [("SO1", 7), ("SO1", 9)]))
     found = baskets.products_bought_together(sales)
-    assert tuples(found) == [(7, 9, 3, 3, 3, 1.0)]
+    assert tuples(found) == [(7, 9, 3, 4, 4, 3 * 100_003 / 16)]
 
 
 def test_components_of_long_chains_and_stars(spark):

@@ -20,14 +20,16 @@ def test_a_write_replaces_data_and_schema(spark, warehouse):
     assert (stored.dtypes, tuples(stored)) == ([("new", "int")], [(1,)])
 
 
-def test_tables_are_found_again_from_their_files(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["parquet", "orc"])
+def test_tables_are_found_again_from_their_files(spark, tmp_path, kind):
     rows = frame(spark, "amount int, year int", [(1, 2007), (2, 2008)])
     location = str(tmp_path / "owner's lake")
-    Warehouse.at(spark, location, "writer_").gold.write("years", rows, partition_by=["year"])
-    later = Warehouse.at(spark, location, "reader_")
-    assert sorted(tuples(later.gold.read("years"))) == tuples(rows)
+    Warehouse.at(spark, location, f"{kind}_writer_", kind, ["year"]).silver.write("years", rows)
+    later = Warehouse.at(spark, location, f"{kind}_reader_", kind)
+    assert sorted(tuples(later.silver.read("years"))) == tuples(rows)
+    assert all("/year=" in path for path in later.silver.read("years").inputFiles())
     with pytest.raises(FileNotFoundError, match="months"):
-        later.gold.read("months")
+        later.silver.read("months")
 
 
 def test_two_warehouses_cannot_share_schema_names(spark, tmp_path):
