@@ -14,15 +14,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import queries
-from tallylake.plans import lakehouse, silver
-from tallylake.plans.bronze import warn_of_unreadable
+from tallylake.plans import bronze, lakehouse, silver
 from tallylake.plans.direct import RawSales
 from tallylake.plans.incremental import MonthlyMart
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import build_session
-from tallylake.sources.files import materialize
+from tallylake.sources.files import materialize, scratch_folder
 from tallylake.sources.schemas import FEED_SCHEMA, SALES, SCHEMAS, Tables
-from tallylake.sources.tables import read_checked_tables
+from tallylake.sources.tables import read_checked_tables, write_tables
 from tallylake.sources.warehouse import Warehouse
 from tallylake.sources.workbooks import stream_uploads
 from tallylake.streaming.feed import FeedQuality, LineFlags, SalesUpserts
@@ -65,10 +64,16 @@ class Run:
 
     @cached_property
     def tables(self) -> Tables:
-        """The raw tables that `--tables` names."""
+        """The raw tables that `--tables` names, or else those landed in the warehouse."""
+        if self._reads_bronze:
+            return bronze.as_raw_tables(self.spark, bronze.landed_tables(self.warehouse))
         folder = self._required("tables")
         return read_checked_tables(self.spark, folder)
 
+    @property
+    def _reads_bronze(self) -> bool:
+        return bool(self.options.warehouse) and not self.options.tables
+
     def deliver(self, result: DataFrame) -> None:
         """Write the result to `--output`, which must not exist yet, or else show its first rows."""
         if self.options.output:
@@ -102,7 +107,11 @@ class Run:
 
     def report(self) -> None:
         """Run one report on the raw tables."""
-        query, folder = queries.by_name()[self.options.name], self._required("tables")
+        query = queries.by_name()[self.options.name]
+        if self._reads_bronze:
+            folder = write_tables(self.tables, scratch_folder(self.spark))
+        else:
+            folder = self._required("tables")
         offered = {"rules": self.rules, "warehouse": self.options.warehouse and self.warehouse}
         accepted = offered.keys() & inspect.signature(query).parameters.keys()
         self.deliver(query(self.spark, folder, **{name: offered[name] for name in accepted}))
@@ -131,7 +140,7 @@ class Run:
         else:
             job.catch_up(arrivals)
         if isinstance(job, WorkbookLanding):
-            warn_of_unreadable(job.unreadable_files(inbox))
+            bronze.warn_of_unreadable(job.unreadable_files(inbox))
         self.deliver(job.read())
 
 
@@ -157,7 +166,7 @@ STREAMS = {
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
     common = ArgumentParser(add_help=False)
-    common.add_argument("--tables", help="folder with the raw tables, as <name>.parquet")
+    common.add_argument("--tables", help="folder of raw <name>.parquet tables, in place of bronze")
     common.add_argument("--warehouse", help="folder that holds the layers")
     common.add_argument("--prefix", default="", help="put before each layer's schema name")
     common.add_argument("--format", default="parquet", help="format of the layers' tables")

@@ -1,4 +1,4 @@
-"""Audits that put a price on the faults which the quality checks count."""
+"""Audits that name the faults which the quality checks count, and put a price on them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import sum_or_zero
-from tallylake.operators.joins import stack
+from tallylake.operators.joins import lookup, stack
+from tallylake.sources.files import materialize
 from tallylake.sources.schemas import SALES_AMOUNTS, SALES_KEY, SALES_LINKS, Tables
 
 _LINE_SALES = "orderquantity * list_price"
@@ -76,3 +77,23 @@ def dimension_key_faults(sales: DataFrame, dimensions: Tables) -> DataFrame:
         .where("dimension_rows != 1")
         .select(*grain, "dimension_rows", "line_count", "revenue")
     )
+
+
+def copied_uploads(files: DataFrame) -> DataFrame:
+    """The files that repeat another one byte for byte, each with the first path of its content.
+
+    Ingestion lands copies like any other file, and a copied dimension sheet multiplies revenue.
+    """
+    digests = materialize(
+        files.where(F.length("filebytes") > 0).select(
+            "filepath", F.sha2("filebytes", 256).alias("sha256")
+        )
+    )
+    repeated = digests.groupBy("sha256").agg(
+        F.min("filepath").alias("copy_of"), F.count("*").alias("files_alike")
+    )
+    return (
+        lookup(digests, repeated.where("files_alike > 1"), "sha256")
+        .where("filepath != copy_of")
+        .select("filepath", "copy_of", "files_alike", "sha256")
+    )

@@ -22,9 +22,10 @@ SELECT * FROM (
 
 def sales_upsert(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the clean lines, merge the feed into them, and return them with what became of each."""
+    feed = read_feed(spark, folder)
     sales = CleanSalesTable(warehouse or Warehouse.temporary(spark))
     sales.load(read_table(spark, folder, SALES))
-    sales.merge(read_feed(spark, folder))
+    sales.merge(feed)
     return sales.read()
 
 
@@ -35,8 +36,8 @@ def monthly_summary_incremental(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the monthly mart, update the months that the feed touches, and return the mart."""
-    tables = read_tables(spark, folder)
+    tables, feed = read_tables(spark, folder), read_feed(spark, folder)
     mart = MonthlyMart(warehouse or Warehouse.temporary(spark), tables, rules)
     mart.sales.load(tables[SALES])
     mart.rebuild()
-    return mart.apply(read_feed(spark, folder))
+    return mart.apply(feed)

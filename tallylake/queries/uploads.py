@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators import audits
 from tallylake.sources import workbooks
 from tallylake.sources.schemas import PRODUCTS
 
@@ -26,4 +27,4 @@ def workbook_product_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def copied_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads that are exact copies of another, and would land their rows twice."""
-    return workbooks.copied_uploads(workbooks.read_archive(spark, folder))
+    return audits.copied_uploads(workbooks.read_archive(spark, folder))

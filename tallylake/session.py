@@ -17,10 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No job adds classes at run time, and a class loader per session defeats the cache below.
+    # No job adds classes at run time, so sessions can share a class loader and generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, which the 49 enriched columns would give it.
+    # The JVM never compiles a longer method, which long custom ladders could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Workbooks are tiny; at the default cost per file, tasks would get only a few of them.
     "spark.sql.files.openCostInBytes": "512k",

@@ -61,6 +61,13 @@ def read_checked_tables(spark: SparkSession, folder: str) -> Tables:
     return conform_tables(read_tables_as_stored(spark, folder))
 
 
+def write_tables(tables: Tables, folder: str) -> str:
+    """Make `folder`, which must not hold them yet, a source folder with these tables."""
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(folder, name))
+    return folder
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries of new and corrected sales lines, read with their declared schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, FEED))

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

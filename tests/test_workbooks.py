@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallylake.operators import audits
 from tallylake.plans import bronze
 from tallylake.queries import uploads
 from tallylake.sources import workbooks, xlsx
@@ -47,9 +48,9 @@ FILES = {
 UNREADABLE = ["cut.xlsx", "empty.xlsx", "late damage.xlsx"]
 
 
-def decoded(content: bytes) -> list[dict]:
+def decoded(content: bytes, sheet: str | None = None) -> list[dict]:
     files = pa.record_batch({"filepath": ["file.xlsx"], "filebytes": [content]})
-    return [row for batch in xlsx.decode_files(iter([files])) for row in batch.to_pylist()]
+    return [row for batch in xlsx.decode_files(iter([files]), sheet) for row in batch.to_pylist()]
 
 
 def values(content: bytes) -> list[tuple]:
@@ -101,11 +102,11 @@ def test_blank_and_repeated_headers_keep_their_cells():
 
 
 @settings(deadline=None, max_examples=500, derandomize=True)
-@given(st.integers(0, len(FILES[NORTH]) - 1), st.binary(max_size=4))
-def test_damage_gives_a_whole_file_or_one_error(position, noise):
+@given(st.integers(0, len(FILES[NORTH]) - 1), st.binary(max_size=4), st.sampled_from([None, SALES]))
+def test_damage_gives_a_whole_file_or_one_error(position, noise, sheet):
     content = FILES[NORTH]
-    rows = decoded(content[:position] + noise + content[position + max(1, len(noise)) :])
-    assert rows == decoded(content) or (len(rows) == 1 and rows[0]["error"])
+    rows = decoded(content[:position] + noise + content[position + max(1, len(noise)) :], sheet)
+    assert rows == decoded(content, sheet) or (len(rows) == 1 and rows[0]["error"])
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +163,12 @@ def test_bronze_keeps_every_value_and_can_run_twice(spark, files, warehouse):
     assert all(raw[name].dtypes == frame(spark, SCHEMAS[name], []).dtypes for name in SCHEMAS)
 
 
+def test_a_single_file_is_named_by_itself(spark, tmp_path):
+    folder = upload(tmp_path, {"one.xlsx": FILES[SOUTH], "other.xlsx": FILES[NORTH]})
+    files = workbooks.read_uploads(spark, f"{folder}/one.xlsx")
+    assert tuples(files, "filepath") == [("one.xlsx",)]
+
+
 def test_nothing_readable_lands_nothing(spark, warehouse, tmp_path):
     files = workbooks.read_uploads(spark, upload(tmp_path, {"empty.xlsx": b""}))
     assert bronze.ingest(files, warehouse) == {}
@@ -176,7 +183,7 @@ def test_names_that_spark_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
 
 def test_copies_point_to_the_first_path(spark):
     contents = {"c": b"one", "a": b"one", "b": b"two", "d": b"one", "e": b"", "f": b""}
-    found = workbooks.copied_uploads(
+    found = audits.copied_uploads(
         frame(spark, "filepath string, filebytes binary", contents.items())
     )
     assert sorted(tuples(found.drop("sha256"))) == [("c", "a", 3), ("d", "a", 3)]
