@@ -36,7 +36,7 @@ class Ranking:
     search_steps: int = SEARCH_STEPS
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the ranking's columns. They are read three times, so pass a stored table."""
+        """`rows` with the ranking's columns. They are read repeatedly, so pass a stored table."""
         return rows.sparkSession.sql(self.sql("{rows}"), rows=rows)
 
     def sql(self, source: str, keys_source: str | None = None) -> str:
@@ -87,20 +87,21 @@ class Ranking:
         """`source` with each row's `_slice`, found by binary search among the cuts.
 
         A row belongs to the next cut of its group, or trails the group's last cut. A small group
-        stays whole and has a null slice.
+        stays whole and has a null slice. The one-element `transform` only names the cuts and the
+        key. Being mentioned once lets Spark inline the cuts, rather than copy them into each row.
         """
         cuts = f"SELECT sort_array(collect_list(_key)) FROM ({self._sample(keys_source)})"
         steps = ", ".join(str(2**power) for power in reversed(range(self.search_steps)))
         same_group = [f"get(_in.cuts, _at).{column} <=> _in.key.{column}" for column in self.within]
         next_cut_is_own = " AND ".join(["_at < size(_in.cuts)", *same_group])
         return f"""
-            SELECT * EXCEPT (_cuts), if({self._is_split(keys_source)}, transform(
-                array(named_struct('cuts', _cuts, 'key', {self._sort_key})),
+            SELECT * EXCEPT (_cuts, _key), if({self._is_split(keys_source)}, transform(
+                array(named_struct('cuts', _cuts, 'key', _key)),
                 _in -> aggregate(
                     array({steps}), 0,
                     (_at, _step) -> if(get(_in.cuts, _at + _step - 1) < _in.key, _at + _step, _at),
                     _at -> if({next_cut_is_own}, 2 * _at, 2 * _at - 1)))[0], NULL) AS _slice
-            FROM (SELECT *, ({cuts}) AS _cuts FROM {source})
+            FROM (SELECT *, ({cuts}) AS _cuts, {self._sort_key} AS _key FROM {source})
         """
 
     def _numbered(self, source: str, keys_source: str) -> str:
