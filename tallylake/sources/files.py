@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,39 +46,86 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make a new folder that is removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, and removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.absolute)
+        self.path = path
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Free the space now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
-def _scratch_root(spark: SparkSession) -> str:
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="tallylake-")
+
+
+def _new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return shared
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"file:{_local_scratch_root()}"
+    return TemporaryFolder(spark, f"{root.rstrip('/')}/tallylake-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    path = f"{_scratch_root(spark).rstrip('/')}/tallylake-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    return _new_scratch_folder(spark).path
+
+
+def _store(rows: DataFrame, folder: str, partition_by: str | None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, for a plan that reads them several times.
 
     Unlike a cache the table survives lost executors, its readers can prune columns, and Spark
-    knows its true size when it chooses a join strategy.
+    knows its true size when it chooses a join strategy. It lasts until the application ends, so a
+    lazy result may refer to it; a job's own intermediate tables belong in a `Scratch`.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class Scratch:
+    """The intermediate tables and files of one job, which are freed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame | str, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def folder(self) -> str:
+        """A new folder that all executors share, as a full path with its scheme."""
+        folder = _new_scratch_folder(self._spark)
+        self._folders[folder.absolute] = folder
+        return folder.absolute
+
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Like the function of this name, for a table that the job's result doesn't refer to."""
+        path = self.folder()
+        table = _store(rows, path, partition_by)
+        self._folders[table] = self._folders.pop(path)
+        return table
+
+    def release(self, *made: DataFrame | str) -> None:
+        """Free some of the tables or folders early."""
+        for item in made:
+            self._folders.pop(item).remove()

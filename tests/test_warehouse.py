@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallylake.sources.files import materialize
+from tallylake.sources.files import Folder, Scratch, materialize
 from tallylake.sources.schemas import CATEGORIES, DATES, PRODUCTS, SCHEMAS
 from tallylake.sources.tables import SchemaMismatch, conform
 from tallylake.sources.warehouse import Warehouse, storable_name
@@ -47,8 +47,18 @@ def test_sheet_names_cannot_leave_the_layer_or_collide():
 
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert root.removeprefix("file:") in path
+    assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_a_job_s_scratch_tables_end_with_it(spark):
+    with Scratch(spark) as scratch:
+        early, late = (scratch.materialize(spark.range(1, numPartitions=1)) for _ in range(2))
+        first, second = (Folder(spark, *table.inputFiles()) for table in (early, late))
+        scratch.release(early)
+        assert (first.exists(), second.exists()) == (False, True)
+        result = materialize(late)
+    assert not second.exists()
+    assert tuples(result) == [(0,)]
 
 
 def test_columns_are_matched_and_converted(spark):
