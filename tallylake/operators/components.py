@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup
-from tallylake.sources.files import materialize
+from tallylake.operators.joins import Origin, lookup
+from tallylake.sources.files import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,14 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges never grows.
     """
     ends = links.columns
-    edges = materialize(
-        links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        .where("node != root")
-        .withColumn("moved", F.lit(True))
-    )
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.select("node", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.materialize(
+            links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+            .where("node != root")
+            .withColumn("moved", F.lit(True))
+        )
+        while not edges.where("moved").isEmpty():
+            earlier, edges = edges, scratch.materialize(_small_star(_large_star(edges), edges))
+            scratch.release(earlier)
+        return materialize(edges.select("node", "root"))
 
 
 def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
@@ -39,10 +41,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
     """Leave each node its lowest neighbour, and hand its other lower neighbours to that one."""
     return (
-        edges.join(_lowest_neighbours(edges, of="node"), "node")
+        lookup(edges, _lowest_neighbours(edges, of="node"), "node", Origin(stored))
         .selectExpr(
             "if(root = lowest, node, root) AS node",
             "lowest AS root",

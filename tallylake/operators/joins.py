@@ -5,20 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tallylake.functions.text import quoted
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import materialize
 
 # More than Spark's own default, because the alternative is a shuffle of all sales lines.
 BROADCAST_BYTES = 32 * 2**20
+# That threshold is for file sizes. Decoded, a table may be this many times as large.
+DECODED_FACTOR = 8
 # A key outside the 256 most frequent has under 0.4% of the rows; adaptive execution handles those.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
+# A key that was drawn less often may have been drawn by chance.
+HOT_KEY_DRAWS = 4
 SALTS_PER_PARTITION = 4
 
+_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 class Dimension(NamedTuple):
     """A lookup table and the column that it is joined on."""
@@ -35,15 +44,26 @@ class Origin:
 
     def __init__(self, identifiers: DataFrame):
         self.identifiers = identifiers
-        self._hot_keys: dict[str, list] = {}
-
-    def hot_keys(self, key: str) -> list:
-        """The most frequent values of `key` in a sample. They steer the plan, never the result."""
-        if key not in self._hot_keys:
-            sample = self.identifiers.select(key).sample(HOT_KEY_SAMPLE, seed=1).dropna()
-            hottest = sample.groupBy(key).count().orderBy(F.desc("count"), key).take(HOT_KEYS)
-            self._hot_keys[key] = [row[key] for row in hottest]
-        return self._hot_keys[key]
+        self._salts: dict[str, dict[int, int]] = {}
+
+    def salts(self, key: str) -> dict[int, int]:
+        """For the hash of each hot value of `key`, the number of parts to split its rows into.
+
+        A part is a quarter of a mean task, so all parts together are at most four per task. They
+        are counted in a sample, and steer the plan but never the result.
+        """
+        if key not in self._salts:
+            sample = self.identifiers.select(key).sample(HOT_KEY_SAMPLE, seed=1)
+            counts = sample.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+            draws = dict(counts.orderBy(F.desc("count"), "hash").take(1 + HOT_KEYS))
+            total = draws.pop(None, 0)
+            parts = SALTS_PER_PARTITION * shuffle_partitions(sample.sparkSession)
+            self._salts[key] = {
+                value: parts * count // total
+                for value, count in draws.items()
+                if count >= HOT_KEY_DRAWS and parts * count >= 2 * total
+            }
+        return self._salts[key]
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -51,12 +71,51 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's broadcast threshold, if it sets one."""
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    if isinstance(kind, StructType):
+        return sum((_width(value[part.name], part.dataType) for part in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("bigint")
+        total = F.aggregate(value, zero, lambda size, item: size + _width(item, kind.elementType))
+        return 8 + F.coalesce(total, zero)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    return F.lit(8)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
     spark = table.sparkSession
     is_set = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None
-    limit = spark._jconf.autoBroadcastJoinThreshold() if is_set else BROADCAST_BYTES
-    return _estimated_bytes(table) <= limit
+    return spark._jconf.autoBroadcastJoinThreshold() if is_set else BROADCAST_BYTES
+
+
+def _has_small_files(table: DataFrame) -> bool:
+    return _estimated_bytes(table) <= _broadcast_limit(table)
+
+
+def measure(tables: Iterable[DataFrame]) -> None:
+    """Find the decoded sizes of those tables whose files are small: in one job, and once each."""
+    unknown = [table for table in tables if table not in _decoded_sizes and _has_small_files(table)]
+
+    def row_sizes(number: int, table: DataFrame) -> DataFrame:
+        widths = (_width(F.col(quoted(part.name)), part.dataType) for part in table.schema)
+        return table.select(F.lit(number).alias("table"), sum(widths, F.lit(16)).alias("size"))
+
+    if unknown:
+        rows = stack(row_sizes(number, table) for number, table in enumerate(unknown))
+        sizes = dict(rows.groupBy("table").sum("size").collect())
+        _decoded_sizes.update({table: sizes.get(number, 0) for number, table in enumerate(unknown)})
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the table is small, by the session's broadcast threshold if it sets one.
+
+    Small files prove nothing, since repeated text compresses a thousandfold, so they are read once.
+    """
+    measure([table])
+    limit = DECODED_FACTOR * _broadcast_limit(table)
+    return table in _decoded_sizes and _decoded_sizes[table] <= limit
 
 
 def is_small(branch: Sequence[Dimension]) -> bool:
@@ -70,7 +129,7 @@ def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     This spares a large table its shuffle when it meets a small batch. At any other sizes nothing
     would be gained, and all rows are in the first part.
     """
-    is_large = not is_broadcastable(table) and _estimated_bytes(table) > 10 * _estimated_bytes(keys)
+    is_large = _estimated_bytes(table) > 10 * _estimated_bytes(keys) and not is_broadcastable(table)
     if not (is_large and is_broadcastable(keys)):
         return table, table.limit(0)
     wanted = F.broadcast(keys.distinct())
@@ -80,24 +139,28 @@ def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, origin: Origin | None = None) -> DataFrame:
-    """Left-join `table`: by broadcast if it is small, else by a shuffle with the hot keys salted.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, origin: Origin | None = None, how: str = "left"
+) -> DataFrame:
+    """Join `table`: by broadcast if it is small, else by a shuffle with the hot keys salted.
 
     The salt is a hash of the identifying columns of `origin`, by default of all columns, so a task
-    that is run again sends each row to the same place.
+    that is run again sends each row to the same place. `how` is "inner" or one of the left joins.
     """
     if is_broadcastable(table):
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), key, how)
     origin = origin or Origin(rows)
-    if is_broadcastable(origin.identifiers):
-        table, _ = split_by_keys(table, origin.identifiers.select(key))
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(origin.hot_keys(key))
-    any_salt = F.pmod(F.xxhash64(*origin.identifiers.columns), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("bigint")
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), any_salt).otherwise(0))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [key, "_salt"], "left").drop("_salt")
+    table, _ = split_by_keys(table, origin.identifiers.select(key))
+    salts = F.lit(1)
+    if hot := origin.salts(key):
+        hashed = F.xxhash64(F.col(key).cast(origin.identifiers.schema[key].dataType))
+        by_hash = F.expr(f"map({', '.join(f'{value}L, {parts}' for value, parts in hot.items())})")
+        salts = F.when(hashed.isin(list(hot)), by_hash[hashed]).otherwise(1)
+    draw = F.xxhash64(*origin.identifiers.columns)
+    salted = rows.withColumn("_salt", F.when(F.isnull(key), draw).otherwise(F.pmod(draw, salts)))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.expr("0L"), salts - 1)))
+    # Without a hint Spark would go by file size itself, and might broadcast after all.
+    return salted.join(replicated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def flatten(branch: Sequence[Dimension]) -> DataFrame:

@@ -14,6 +14,7 @@ from tallylake.operators.joins import (
     RepeatedKeys,
     flatten,
     is_small,
+    measure,
     snowflake_join,
 )
 from tallylake.operators.lines import AMOUNT_COLUMNS, LINE_KEY, with_amounts, with_silver_names
@@ -148,6 +149,7 @@ class Snowflake:
         `keep` names further columns of `sales` to carry along.
         """
         origin = origin or origin_of(sales)
+        measure(dimension.rows for dimension in (*self.customers, *self.products, self.calendar))
         lines, joined, left_out = with_silver_names(sales), [], set()
         for branch, columns, wanted in (
             (self.customers, CUSTOMER_COLUMNS, customer_details),

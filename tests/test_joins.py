@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import is_broadcastable, lookup, split_by_keys
+from tallylake.operators.joins import Origin, is_broadcastable, lookup, split_by_keys
 from tallylake.plans.direct import Detail, RawSales
 from tallylake.queries.sql import statement
 from tests.comparison import assert_same_rows, run_sql
@@ -18,6 +18,25 @@ def test_size_decides_on_a_broadcast(spark, without_broadcasts):
     assert not is_broadcastable(without_broadcasts.range(1))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    names = spark.range(0, 100_000, 1, 2).selectExpr("id AS key", "repeat('name ', 800) AS name")
+    names.write.parquet(str(tmp_path / "names"))
+    assert sum(file.stat().st_size for file in (tmp_path / "names").iterdir()) < 2**20
+    table = spark.read.parquet(str(tmp_path / "names"))
+    assert not is_broadcastable(table)
+    assert is_broadcastable(table.select("key"))
+    joined = lookup(spark.range(10**6).toDF("key"), table, "key")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salts_follow_each_key_s_share(spark):
+    rows = spark.range(240_000).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 8 = 1 THEN -2 ELSE id % 1000 END AS key"
+    )
+    eighth, half = sorted(Origin(rows).salts("key").values())
+    assert 3 <= eighth <= 4 and 14 <= half <= 17
+
+
 def test_a_small_batch_narrows_a_large_table(tiny_broadcasts):
     batch = frame(tiny_broadcasts, "key bigint", [(3,), (3,), (None,), (-1,)])
     table = tiny_broadcasts.range(1000).selectExpr("nullif(id % 500, 0) AS key", "id")
