@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +34,31 @@ class Folder:
         encoding = self._jvm.System.getProperty("sun.jnu.encoding")
         return self.absolute.startswith("file:") and encoding != "UTF-8"
 
+    @property
+    def is_file(self) -> bool:
+        """Whether the path names one file rather than a folder."""
+        return self._files.isFile(self._path)
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._files.exists(self._path)
 
     def children(self) -> set[str]:
         """The names of the files and folders directly inside, without those that Spark hides."""
-        entries = self._files.listStatus(self._path) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return {name for name in names if not name.startswith(("_", "."))}
+        return set(self.matching("[!_.]*"))
+
+    def size(self) -> tuple[int, int]:
+        """The number of files under this path, and of their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The names directly inside, hidden ones too, that match a glob pattern."""
+        wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._path, wanted) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -64,6 +82,37 @@ class TemporaryFolder(Folder):
         self._files.cancelDeleteOnExit(self._path)
 
 
+class ReplaceableFolder:
+    """Contents that are replaced whole, and stay readable until their replacement is complete.
+
+    Two subfolders take turns. One that is complete gets a mark with a higher number than the other.
+    """
+
+    COPIES = ("copy-a", "copy-b")
+    _MARK = "_COMPLETE-"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._copies = [f"{path}/{name}" for name in self.COPIES]
+
+    @property
+    def current(self) -> str | None:
+        """The subfolder that was completed last, if any was."""
+        number = self._latest()
+        return self._copies[number % 2] if number >= 0 else None
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """The other subfolder, to be overwritten. It is the current one once the block succeeds."""
+        number = self._latest() + 1
+        yield self._copies[number % 2]
+        Folder(self._spark, f"{self._copies[number % 2]}/{self._MARK}{number}").create()
+
+    def _latest(self) -> int:
+        marks = (Folder(self._spark, copy).matching(f"{self._MARK}*") for copy in self._copies)
+        return max((int(m.removeprefix(self._MARK)) for found in marks for m in found), default=-1)
+
+
 @cache
 def _local_scratch_root() -> str:
     return tempfile.mkdtemp(prefix="tallylake-")

@@ -11,9 +11,10 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.session import run_together
-from tallylake.sources.files import Folder, scratch_folder
+from tallylake.sources.files import Folder, ReplaceableFolder, scratch_folder
 
 # No table can have this name, because of the hyphen.
 STATE = "job-state"
@@ -27,6 +28,10 @@ def storable_name(name: str) -> str:
     return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:10]}"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Layer:
     """Named tables and views in one catalog schema, with their files under one folder.
@@ -45,7 +50,7 @@ class Layer:
         return f"{self.schema}.`{storable_name(name)}`"
 
     def path(self, name: str) -> str:
-        """The folder of a table's files."""
+        """The folder that belongs to a table."""
         return f"{self.location}/{storable_name(name)}"
 
     def state_path(self, name: str, purpose: str) -> str:
@@ -54,8 +59,8 @@ class Layer:
 
     def create(self) -> None:
         """Create the layer's schema unless it exists."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{location}'")
+        location = _literal(self.location)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {location}")
 
     def require_own_schema(self) -> None:
         """Refuse a schema name that stands for another folder, whose tables it would return."""
@@ -69,21 +74,64 @@ class Layer:
         if self.table_format != "parquet":
             raise ValueError(f"merges and streams keep Parquet tables, not {self.table_format}")
 
+    def files(self, name: str) -> str | None:
+        """Where a table's rows are: in its current copy, or in its folder if it is appended to."""
+        path = self.path(name)
+        if current := ReplaceableFolder(self.spark, path).current:
+            return current
+        return path if Folder(self.spark, path).children() - {*ReplaceableFolder.COPIES} else None
+
     def has(self, name: str) -> bool:
         """Whether a table of this name is stored."""
-        return bool(Folder(self.spark, self.path(name)).children())
+        return self.files(name) is not None
+
+    def names(self) -> list[str]:
+        """The stored tables, by the names of their folders."""
+        return sorted(filter(self.has, Folder(self.spark, self.location).children() - {STATE}))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's data and schema with `rows`, and return the stored table."""
+        """Replace a table's data and schema with `rows`, and return the stored table.
+
+        The rows go to a second folder, and only then is the catalog pointed there. So the table
+        answers with its old rows meanwhile, and keeps them if the write fails.
+        """
         self.create()
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        if partition_by := [column for column in self.partition_by if column in rows.columns]:
-            writer = writer.partitionBy(*partition_by)
-        writer.options(path=self.path(name), overwriteSchema=True).saveAsTable(
-            self.identifier(name)
-        )
+        partition_by = [column for column in self.partition_by if column in rows.columns]
+        with ReplaceableFolder(self.spark, self.path(name)).replacement() as path:
+            writer = rows.write.option("overwriteSchema", True)
+            writer.option("partitionOverwriteMode", "static").save(
+                path, self.table_format, "overwrite", partition_by
+            )
+        has_partitions = partition_by and Folder(self.spark, path).children()
+        self._point(name, path, None if has_partitions else rows.schema.toNullable())
         return self.spark.table(self.identifier(name))
 
+    def _point(self, name: str, path: str, schema: StructType | None) -> None:
+        """Other columns or partitions need a new catalog entry, which is swapped in when ready."""
+        identifier, sql = self.identifier(name), self.spark.sql
+        if not self.spark.catalog.tableExists(identifier):
+            self._enter(identifier, path, schema)
+        elif schema is not None and self._has_plain_columns(identifier, schema):
+            sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(path)}")
+        else:
+            draft = self.identifier(f"next_{uuid.uuid4().hex}")
+            self._enter(draft, path, schema)
+            sql(f"DROP TABLE {identifier}")
+            sql(f"ALTER TABLE {draft} RENAME TO {identifier}")
+
+    def _enter(self, identifier: str, path: str, schema: StructType | None = None) -> None:
+        """Without a `schema`, the columns and the partitions are found from the files."""
+        self.spark.catalog.createTable(identifier, path, self.table_format, schema)
+        if schema is None and self._is_partitioned(identifier):
+            self.spark.catalog.recoverPartitions(identifier)
+
+    def _has_plain_columns(self, identifier: str, schema: StructType) -> bool:
+        is_alike = self.spark.table(identifier).schema.simpleString() == schema.simpleString()
+        return is_alike and not self._is_partitioned(identifier)
+
+    def _is_partitioned(self, identifier: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(identifier))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side, and return them as stored."""
         self.create()
@@ -96,22 +144,14 @@ class Layer:
 
         A session without a lasting metastore has forgotten the tables of earlier runs.
         """
-        identifier, catalog = self.identifier(name), self.spark.catalog
-        if not catalog.tableExists(identifier):
-            if not self.has(name):
+        identifier = self.identifier(name)
+        if not self.spark.catalog.tableExists(identifier):
+            if not (path := self.files(name)):
                 raise FileNotFoundError(f"no table {name} is stored under {self.location}")
             self.create()
-            catalog.createTable(identifier, self.path(name), self.table_format)
-            if any(column.isPartition for column in catalog.listColumns(identifier)):
-                catalog.recoverPartitions(identifier)
+            self._enter(identifier, path)
         return identifier
 
-    def register_all(self) -> None:
-        """Make every table with files in the layer's folder known to the catalog."""
-        for name in sorted(Folder(self.spark, self.location).children() - {STATE}):
-            if self.has(name):
-                self.register(name)
-
     def read(self, name: str) -> DataFrame:
         """A stored table or a view, by name."""
         return self.spark.table(self.register(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallylake.sources.files import Folder, Scratch, materialize
 from tallylake.sources.schemas import CATEGORIES, DATES, PRODUCTS, SCHEMAS
@@ -20,6 +21,26 @@ def test_a_write_replaces_data_and_schema(spark, warehouse):
     assert (stored.dtypes, tuples(stored)) == ([("new", "int")], [(1,)])
 
 
+@pytest.mark.parametrize("layout", [[], ["year"]])
+def test_a_write_that_fails_midway_leaves_the_table_and_its_view_answering(spark, tmp_path, layout):
+    def amounts(count: int, amount: str):
+        return spark.range(0, count, 1, 4).selectExpr(f"{amount} AS amount", "int(id % 2) AS year")
+
+    warehouse = Warehouse.at(spark, str(tmp_path), f"failing{len(layout)}_", "parquet", layout)
+    warehouse.silver.write("figures", amounts(3, "1"))
+    total = f"SELECT sum(amount) AS total FROM {warehouse.silver.identifier('figures')}"
+    warehouse.analytics.define_view("total", total)
+    for count in 3, 4, 5:
+        with pytest.raises(PySparkException, match="made-up outage"):
+            failing = amounts(100, "if(id < 99, 1, raise_error('made-up outage'))")
+            warehouse.silver.write("figures", failing)
+        assert tuples(warehouse.analytics.read("total")) == [(count,)]
+        other = Warehouse.at(spark, str(tmp_path), f"other{len(layout)}{count}_")
+        assert other.silver.read("figures").count() == count
+        warehouse.silver.write("figures", amounts(count + 1, "1"))
+    assert warehouse.silver.write("figures", amounts(0, "1")).isEmpty()
+
+
 @pytest.mark.parametrize("kind", ["parquet", "orc"])
 def test_tables_are_found_again_from_their_files(spark, tmp_path, kind):
     rows = frame(spark, "amount int, year int", [(1, 2007), (2, 2008)])
