@@ -1,7 +1,8 @@
 """Market basket analysis: which products are ordered together.
 
-All counts are exact and baskets of every size take part, yet a huge basket, such as a catch-all
-order number, is never multiplied out into its pairs.
+All counts are exact and baskets of every size take part. Huge baskets, such as catch-all order
+numbers, are multiplied out only for products that lie in so many of them that their pairs could be
+frequent on that account alone.
 """
 
 from __future__ import annotations
@@ -12,46 +13,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import lookup, stack
+from tallylake.operators.joins import Origin, lookup, stack
 from tallylake.session import run_together, shuffle_partitions
-from tallylake.sources.files import materialize
+from tallylake.sources.files import Scratch, materialize
 
 # The most products that are gathered in one row.
 BLOCK_SIZE = 256
-# How many of its largest baskets a product looks its partners up in, rather than listing them.
-LOOKED_UP_BASKETS = 4
 
 
 class Baskets:
-    """Rows of `basket` and `product`, stored so that their pairs can be counted.
+    """Rows of `basket` and `product`, stored so that their frequent pairs can be counted.
 
-    A basket of up to `block_size` rows becomes one array; a larger one stays a row per product.
-    Each value of the `given` columns has baskets of its own.
+    Products with fewer than `min_support` rows are left out. A basket of up to `block_size` rows
+    becomes one array; a larger one stays a row per product. Each value of the `given` columns has
+    baskets of its own.
     """
 
-    def __init__(self, items: DataFrame, given: Sequence[str] = (), block_size: int = BLOCK_SIZE):
-        self._given, self._key, self._block_size = list(given), [*given, "basket"], block_size
-        is_large = F.col("count") > block_size
-        census = materialize(
-            items.groupBy(self._key)
-            .count()
-            .groupBy([F.when(is_large, F.col(column)).alias(column) for column in self._key])
-            .agg(F.count("*").alias("baskets"))
-        )
-        total, large_count = census.agg(F.sum("baskets"), F.count("basket")).first()
-        self.count: int = total or 0
+    def __init__(
+        self,
+        items: DataFrame,
+        min_support: int,
+        scratch: Scratch,
+        given: Sequence[str] = (),
+        block_size: int = BLOCK_SIZE,
+    ):
+        self._given, self._key, self._item = list(given), [*given, "basket"], [*given, "product"]
+        self._min_support, self._block_size = min_support, block_size
+        self._store = scratch.materialize
+        common = items.groupBy(self._item).count().where(F.col("count") >= min_support)
+        items = self._store(lookup(items, self._store(common), self._item, how="left_semi"))
+        crowded = self._store(items.groupBy(self._key).count().where(F.col("count") > block_size))
         self._large = None
-        if large_count:
-            self._large = materialize(items.join(census, self._key, "left_semi").distinct())
-            items = materialize(items.join(census, self._key, "left_anti"))
+        if not crowded.isEmpty():
+            large = lookup(items, crowded, self._key, how="inner").distinct()
+            self._large = self._store(large.withColumnRenamed("count", "size"))
+            items = lookup(items, crowded, self._key, how="left_anti")
         products = F.sort_array(F.collect_set("product")).alias("products")
-        self._small = materialize(items.groupBy(self._key).agg(products))
-
-    @classmethod
-    def of_orders(cls, sales: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
-        """One basket for each order number that has a product."""
-        items = sales.selectExpr("ordernumber AS basket", "productkey AS product").dropna()
-        return cls(items, block_size=block_size)
+        self._small = self._store(items.groupBy(self._key).agg(products))
 
     def per_product(self) -> DataFrame:
         """Each `product` with the number of `baskets` that hold it."""
@@ -60,13 +58,13 @@ class Baskets:
             items = items.union(self._large.select(items.columns))
         return items.groupBy(items.columns).agg(F.count("*").alias("baskets"))
 
-    def co_occurrences(self, min_support: int) -> DataFrame:
+    def co_occurrences(self) -> DataFrame:
         """A row for each basket that holds `product` < `partner`.
 
         The rows are complete for every pair that has at least `min_support` of them. Such a pair
-        still meets somewhere after each product has set aside fewer than `min_support` of its
-        largest baskets (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are
-        listed from the other baskets only, and just these are then looked up in those set aside.
+        still meets somewhere after each product has set aside its `min_support` - 1 largest baskets
+        (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the other
+        baskets only, and those that can still reach the support are looked up in the rest.
         """
         in_small = self._small.select(
             "*", F.posexplode("products").alias("position", "product")
@@ -76,24 +74,17 @@ class Baskets:
         if self._large is None:
             return in_small
 
-        common = self.per_product().where(F.col("baskets") >= min_support)
-        large = materialize(self._large.join(common, [*self._given, "product"], "left_semi"))
-        sizes = materialize(large.groupBy(self._key).agg(F.count("*").alias("size")))
-        large = large.join(sizes, self._key)
-        of_product = Window.partitionBy(*self._given, "product")
-        largest_first = of_product.orderBy(F.desc("size"), "basket")
-        set_aside = materialize(
-            large.withColumn("position", F.row_number().over(largest_first))
-            .where(F.col("position") <= min(min_support - 1, LOOKED_UP_BASKETS))
-            .select(*self._key, "product")
-        )
-        remaining = large.join(set_aside, [*self._key, "product"], "left_anti")
-        listed = in_small.unionByName(self._pairs_block_by_block(remaining))
-        candidates = materialize(listed.drop("basket").distinct())
+        largest_first = Window.partitionBy(self._item).orderBy(F.desc("size"), "basket")
+        is_aside = F.row_number().over(largest_first) < self._min_support
+        large = self._store(self._large.withColumn("is_aside", is_aside))
+        set_aside = large.where("is_aside").select(*self._key, "product")
+        remaining = large.where("NOT is_aside")
+        listed = self._store(in_small.unionByName(self._pairs_block_by_block(remaining)))
+        candidates = self._candidates(listed, set_aside)
 
         def looked_up(owner: str, other: str, among: DataFrame) -> DataFrame:
             owned = set_aside.withColumnRenamed("product", owner)
-            return candidates.join(owned, [*self._given, owner]).join(
+            return lookup(candidates, owned, [*self._given, owner], how="inner").join(
                 among.withColumnRenamed("product", other), [*self._key, other], "left_semi"
             )
 
@@ -105,6 +96,20 @@ class Baskets:
             ]
         )
 
+    def _candidates(self, listed: DataFrame, set_aside: DataFrame) -> DataFrame:
+        """The listed pairs that the baskets set aside could bring up to the support.
+
+        All products order the baskets alike, so a pair's unlisted ones are all set aside by one.
+        """
+        pair = [*self._item, "partner"]
+        pairs = self._store(listed.groupBy(pair).count())
+        origin, aside = Origin(pairs), self._store(set_aside.groupBy(self._item).count())
+        for side in "product", "partner":
+            counts = aside.toDF(*self._given, side, f"{side}_aside")
+            pairs = lookup(pairs, counts, [*self._given, side], origin)
+        at_most = F.col("count") + F.greatest("product_aside", "partner_aside")
+        return self._store(pairs.where(at_most >= self._min_support).select(pair))
+
     def _pairs_block_by_block(self, items: DataFrame) -> DataFrame:
         """Cut large baskets into blocks, and spread the combinations of blocks over the cluster."""
         key = self._key
@@ -124,28 +129,40 @@ class Baskets:
         )
 
 
+def _items(sales: DataFrame) -> DataFrame:
+    """One basket for each order number that has a product."""
+    return sales.selectExpr("ordernumber AS basket", "productkey AS product").dropna()
+
+
+def _basket_count(items: DataFrame) -> int:
+    return items.select("basket").distinct().count()
+
+
 def products_bought_together(
     sales: DataFrame, min_shared: int = 3, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Pairs of products with at least `min_shared` orders in common, and their lift over chance."""
-    baskets = Baskets.of_orders(sales, block_size)
-    frequent = (
-        baskets.co_occurrences(min_shared)
-        .groupBy(F.col("product").alias("product_a"), F.col("partner").alias("product_b"))
-        .agg(F.count("*").alias("shared_orders"))
-        .where(F.col("shared_orders") >= min_shared)
-    )
-    jobs = {
-        "pairs": lambda: materialize(frequent),
-        "orders": lambda: materialize(baskets.per_product()),
-    }
-    pairs, orders = run_together(sales.sparkSession, jobs).values()
-    pairs = lookup(pairs, orders.toDF("product_a", "orders_a"), "product_a")
-    pairs = lookup(pairs, orders.toDF("product_b", "orders_b"), "product_b")
-    lift = F.col("shared_orders") / F.col("orders_a") * baskets.count / F.col("orders_b")
-    return pairs.select(
-        "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
-    )
+    spark, items = sales.sparkSession, _items(sales)
+    with Scratch(spark) as scratch:
+        baskets = Baskets(items, min_shared, scratch, block_size=block_size)
+        frequent = (
+            baskets.co_occurrences()
+            .groupBy(F.col("product").alias("product_a"), F.col("partner").alias("product_b"))
+            .agg(F.count("*").alias("shared_orders"))
+            .where(F.col("shared_orders") >= min_shared)
+        )
+        jobs = {
+            "pairs": lambda: scratch.materialize(frequent),
+            "orders": lambda: scratch.materialize(baskets.per_product()),
+            "total": lambda: _basket_count(items),
+        }
+        pairs, orders, total = run_together(spark, jobs).values()
+        origin = Origin(pairs)
+        pairs = lookup(pairs, orders.toDF("product_a", "orders_a"), "product_a", origin)
+        pairs = lookup(pairs, orders.toDF("product_b", "orders_b"), "product_b", origin)
+        lift = F.col("shared_orders") / F.col("orders_a") * total / F.col("orders_b")
+        columns = ("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
+        return materialize(pairs.select(*columns, lift.alias("lift")))
 
 
 def frequent_product_sets(
@@ -161,21 +178,24 @@ def frequent_product_sets(
     prefix by two products are the frequent pairs among the baskets that hold the prefix. So each
     size is one pair count, over what was frequent at the size before.
     """
-    baskets = Baskets.of_orders(sales, block_size)
-    support = max(min_orders, -(-baskets.count // one_basket_in))
-    prefix, found = [], []
-    for size in range(2, max_size + 1):
-        members = [*prefix, "product", "partner"]
-        occurrences = baskets.co_occurrences(support)
-        counts = occurrences.groupBy(*members).agg(F.count("*").alias("order_count"))
-        frequent = materialize(counts.where(F.col("order_count") >= support))
-        keys = F.concat_ws(",", *members).alias("product_keys")
-        found.append(frequent.select(keys, F.lit(size).alias("set_size"), "order_count"))
-        if size < max_size:
-            prefix = [*prefix, f"member_{size - 1}"]
-            kept = occurrences.join(frequent, members, "left_semi").select(*members, "basket")
-            items = materialize(kept.toDF(*prefix, "product", "basket"))
-            baskets = Baskets(items, prefix, block_size)
+    items, prefix, found = _items(sales), [], []
+    support = max(min_orders, -(-_basket_count(items) // one_basket_in))
+    with Scratch(sales.sparkSession) as scratch:
+        for size in range(2, max_size + 1):
+            members = [*prefix, "product", "partner"]
+            occurrences = Baskets(items, support, scratch, prefix, block_size).co_occurrences()
+            if size < max_size:
+                occurrences = scratch.materialize(occurrences)
+            counts = occurrences.groupBy(*members).agg(F.count("*").alias("order_count"))
+            frequent = materialize(counts.where(F.col("order_count") >= support))
+            keys = F.concat_ws(",", *members).alias("product_keys")
+            found.append(frequent.select(keys, F.lit(size).alias("set_size"), "order_count"))
+            if size < max_size:
+                prefix = [*prefix, f"member_{size - 1}"]
+                kept = lookup(occurrences, frequent, members, how="left_semi")
+                items = scratch.materialize(
+                    kept.select(*members, "basket").toDF(*prefix, "product", "basket")
+                )
     return stack(found)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -44,17 +45,17 @@ class Origin:
 
     def __init__(self, identifiers: DataFrame):
         self.identifiers = identifiers
-        self._salts: dict[str, dict[int, int]] = {}
+        self._salts: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def salts(self, key: str) -> dict[int, int]:
+    def salts(self, *key: str) -> dict[int, int]:
         """For the hash of each hot value of `key`, the number of parts to split its rows into.
 
         A part is a quarter of a mean task, so all parts together are at most four per task. They
         are counted in a sample, and steer the plan but never the result.
         """
         if key not in self._salts:
-            sample = self.identifiers.select(key).sample(HOT_KEY_SAMPLE, seed=1)
-            counts = sample.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+            sample = self.identifiers.select(*key).sample(HOT_KEY_SAMPLE, seed=1)
+            counts = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
             draws = dict(counts.orderBy(F.desc("count"), "hash").take(1 + HOT_KEYS))
             total = draws.pop(None, 0)
             parts = SALTS_PER_PARTITION * shuffle_partitions(sample.sparkSession)
@@ -140,27 +141,34 @@ def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, origin: Origin | None = None, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    origin: Origin | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Join `table`: by broadcast if it is small, else by a shuffle with the hot keys salted.
 
     The salt is a hash of the identifying columns of `origin`, by default of all columns, so a task
     that is run again sends each row to the same place. `how` is "inner" or one of the left joins.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if is_broadcastable(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
     origin = origin or Origin(rows)
-    table, _ = split_by_keys(table, origin.identifiers.select(key))
+    wanted = origin.identifiers.select(keys)
+    table, _ = split_by_keys(table, wanted)
     salts = F.lit(1)
-    if hot := origin.salts(key):
-        hashed = F.xxhash64(F.col(key).cast(origin.identifiers.schema[key].dataType))
+    if hot := origin.salts(*keys):
+        hashed = F.xxhash64(*(F.col(part.name).cast(part.dataType) for part in wanted.schema))
         by_hash = F.expr(f"map({', '.join(f'{value}L, {parts}' for value, parts in hot.items())})")
         salts = F.when(hashed.isin(list(hot)), by_hash[hashed]).otherwise(1)
     draw = F.xxhash64(*origin.identifiers.columns)
-    salted = rows.withColumn("_salt", F.when(F.isnull(key), draw).otherwise(F.pmod(draw, salts)))
+    matches_nothing = reduce(or_, map(F.isnull, keys))
+    salted = rows.withColumn("_salt", F.when(matches_nothing, draw).otherwise(F.pmod(draw, salts)))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.expr("0L"), salts - 1)))
     # Without a hint Spark would go by file size itself, and might broadcast after all.
-    return salted.join(replicated.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def flatten(branch: Sequence[Dimension]) -> DataFrame:

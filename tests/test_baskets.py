@@ -66,6 +66,21 @@ def test_catch_all_orders_are_not_multiplied_out(spark):
     assert tuples(found) == [(7, 9, 3, 4, 4, 3 * 100_003 / 16)]
 
 
+def test_ten_catch_all_orders_stay_below_the_support(spark):
+    """Every product is frequent, and listing the pairs would take fifty billion rows."""
+    huge = spark.range(1_000_000).selectExpr("'ALL' || id % 10 ordernumber", "id DIV 10 productkey")
+    singles = spark.range(300_000).selectExpr("string(id)", "id DIV 3")
+    orders = [(f"SO{n}", key) for n in range(3) for key in (7, 8, 9)] + [("SO0", 5), ("SO1", 5)]
+    sales = huge.union(singles).union(frame(spark, SCHEMA, orders))
+    found = baskets.frequent_product_sets(sales, one_basket_in=10**6, min_orders=13)
+    assert sorted(tuples(found)) == [
+        ("7,8", 2, 13),
+        ("7,8,9", 3, 13),
+        ("7,9", 2, 13),
+        ("8,9", 2, 13),
+    ]
+
+
 def test_components_of_long_chains_and_stars(spark):
     nodes = list(range(-50, 400))
     random.Random(2).shuffle(nodes)
