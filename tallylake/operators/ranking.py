@@ -1,6 +1,6 @@
 """Exact ranks and running sums that never send a whole table, or a whole group, to one task.
 
-This is a sample sort. About a thousand rows, picked by hash, cut the sort order into slices of
+This is a sample sort. A few rows per task, picked by hash, cut the sort order into slices of
 similar size. Each slice is numbered by its own window, and the counts and sums of the slices before
 it are added. The cuts compare the whole sort key, so a huge group or a long run of ties is split
 like anything else. Picking by hash gives the same cuts each time that a plan, or a retried task,
@@ -12,10 +12,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEARCH_STEPS = 10
+from tallylake.session import shuffle_partitions
+
+SLICES_PER_PARTITION = 16
+# Every task holds all cuts, which is why their number has a ceiling.
+MAX_SEARCH_STEPS = 18
+
+
+def fit_slices(sql: str, spark: SparkSession) -> str:
+    """Complete a query with rankings, by giving them as many slices as the session can use."""
+    slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+    return _with_search_steps(sql, min((slices - 1).bit_length(), MAX_SEARCH_STEPS))
+
+
+def _with_search_steps(sql: str, steps: int) -> str:
+    strides = ", ".join(str(2**power) for power in reversed(range(steps)))
+    return sql.replace("{cut_count}", str(2**steps - 1)).replace("{strides}", strides)
 
 
 @dataclass(frozen=True)
@@ -24,7 +39,7 @@ class Ranking:
 
     `ties` ascend, nulls first, and must make the order unique. `rank`, `running` and `total` name
     the columns to add: the position from 1, the sum of `by` up to the row, and its group's sum.
-    The order is cut into `2 ** search_steps` slices.
+    The order is cut into `2 ** search_steps` slices, by default to suit the shuffle partitions.
     """
 
     by: str
@@ -33,14 +48,17 @@ class Ranking:
     within: Sequence[str] = ()
     running: str | None = None
     total: str | None = None
-    search_steps: int = SEARCH_STEPS
+    search_steps: int | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """`rows` with the ranking's columns. They are read repeatedly, so pass a stored table."""
-        return rows.sparkSession.sql(self.sql("{rows}"), rows=rows)
+        spark, sql = rows.sparkSession, self.sql("{rows}")
+        if self.search_steps is not None:
+            sql = _with_search_steps(sql, self.search_steps)
+        return spark.sql(fit_slices(sql, spark), rows=rows)
 
     def sql(self, source: str, keys_source: str | None = None) -> str:
-        """A query for the relation `source` with the ranking's columns.
+        """A query for the relation `source` with the ranking's columns, for `fit_slices`.
 
         `keys_source` names a cheaper relation with the same rows in the ordering's columns.
         """
@@ -64,11 +82,11 @@ class Ranking:
         return f"struct({', '.join([*self.within, *value, *self.ties])})"
 
     def _sample(self, source: str) -> str:
-        """The sort keys that serve as cuts: fewer than `2 ** search_steps` rows."""
+        """The sort keys that serve as cuts."""
         return f"""
             SELECT xxhash64({", ".join([*self.within, *self.ties])}) AS _draw,
                    {self._sort_key} AS _key
-            FROM {source} ORDER BY _draw, _key LIMIT {2**self.search_steps - 1}
+            FROM {source} ORDER BY _draw, _key LIMIT {{cut_count}}
         """
 
     def _is_split(self, source: str) -> str:
@@ -91,14 +109,13 @@ class Ranking:
         key. Being mentioned once lets Spark inline the cuts, rather than copy them into each row.
         """
         cuts = f"SELECT sort_array(collect_list(_key)) FROM ({self._sample(keys_source)})"
-        steps = ", ".join(str(2**power) for power in reversed(range(self.search_steps)))
         same_group = [f"get(_in.cuts, _at).{column} <=> _in.key.{column}" for column in self.within]
         next_cut_is_own = " AND ".join(["_at < size(_in.cuts)", *same_group])
         return f"""
             SELECT * EXCEPT (_cuts, _key), if({self._is_split(keys_source)}, transform(
                 array(named_struct('cuts', _cuts, 'key', _key)),
                 _in -> aggregate(
-                    array({steps}), 0,
+                    array({{strides}}), 0,
                     (_at, _step) -> if(get(_in.cuts, _at + _step - 1) < _in.key, _at + _step, _at),
                     _at -> if({next_cut_is_own}, 2 * _at, 2 * _at - 1)))[0], NULL) AS _slice
             FROM (SELECT *, ({cuts}) AS _cuts, {self._sort_key} AS _key FROM {source})

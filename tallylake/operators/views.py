@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.arithmetic import growth_sql, percent_sql, ratio_sql
 from tallylake.operators.marts import CUSTOMER_GRAIN, PLACE, PRODUCT_GRAIN
-from tallylake.operators.ranking import Ranking
+from tallylake.operators.ranking import Ranking, fit_slices
 from tallylake.rules import UNKNOWN
 from tallylake.sources.files import materialize
 
@@ -32,28 +32,31 @@ class View:
     template: str
     shared: Mapping[str, str] = field(default_factory=dict)
 
-    def sql(self, **identifiers: str) -> str:
+    def sql(self, spark: SparkSession, **identifiers: str) -> str:
         """The query over catalog tables; the readers of a shared result reuse its shuffle."""
         steps = ", ".join(f"{name} AS ({query})" for name, query in self.shared.items())
         text = f"WITH {steps} ({self.template})" if steps else self.template
-        return text.format(**identifiers, **{name: name for name in self.shared})
+        return fit_slices(text, spark).format(**identifiers, **{name: name for name in self.shared})
 
     def over(self, **tables: DataFrame) -> DataFrame:
         """The query over DataFrames; shared results are computed once, beforehand."""
         spark = next(iter(tables.values())).sparkSession
         steps = {name: materialize(spark.sql(sql, **tables)) for name, sql in self.shared.items()}
-        return spark.sql(self.template, **tables, **steps)
+        return spark.sql(fit_slices(self.template, spark), **tables, **steps)
+
+
+def _greatest(labels: tuple[str, ...]) -> str:
+    return ", ".join(f"max({label}) AS {label}" for label in labels)
 
 
 def _greatest_per(key: str, labels: tuple[str, ...]) -> str:
     """SQL for the greatest value of each label among the lines of each key.
 
-    Spark sorts its input to find the greatest text. So labels are kept out of the aggregates of the
-    measures, and the lines are first reduced to their distinct labels by hashing; HAVING stops the
-    optimizer from dropping that step as redundant.
+    Spark sorts its input to find the greatest text. So the lines are first reduced to their
+    distinct labels by hashing; HAVING stops the optimizer from dropping that step as redundant.
     """
     return f"""
-        SELECT {key}, {", ".join(f"max({label}) AS {label}" for label in labels)}
+        SELECT {key}, {_greatest(labels)}
         FROM (
             SELECT {key}, {", ".join(labels)} FROM {{fact_sales_enriched}}
             GROUP BY ALL HAVING count(*) > 0)
@@ -130,12 +133,31 @@ _DAY_LABELS = (
     "season",
 )
 
+# One pass reduces the lines to a row per order, per customer and per set of labels of each day.
+# Text is compared only after these are counted, which keeps the lines out of any sort.
 DAILY_ANALYTICS = View(
     "vw_daily_analytics",
     f"""
-    WITH days AS (
-        SELECT order_date AS day, {_TOTALS}, count(DISTINCT customer_key) AS customers
+    WITH parts AS (
+        SELECT order_date, order_number, customer_key, {", ".join(_DAY_LABELS)},
+               grouping(season) = 0 AS has_totals, sum(total_sales) AS revenue,
+               sum(gross_profit) AS profit, sum(order_quantity) AS units
         FROM {{fact_sales_enriched}}
+        GROUP BY order_date,
+                 GROUPING SETS ((order_number), (customer_key), ({", ".join(_DAY_LABELS)}))),
+    counted AS (
+        SELECT order_date, {", ".join(_DAY_LABELS)},
+               sum(revenue) FILTER (WHERE has_totals) AS revenue,
+               sum(profit) FILTER (WHERE has_totals) AS profit,
+               sum(units) FILTER (WHERE has_totals) AS units,
+               count(order_number) AS orders, count(customer_key) AS customers
+        FROM parts
+        GROUP BY ALL),
+    days AS (
+        SELECT order_date AS day, {_greatest(_DAY_LABELS)},
+               ifnull(sum(revenue), 0) AS revenue, ifnull(sum(profit), 0) AS profit,
+               ifnull(sum(units), 0) AS units, sum(orders) AS orders, sum(customers) AS customers
+        FROM counted
         GROUP BY order_date)
     SELECT day AS order_date, date_format(day, 'EEEE') AS day_name, {", ".join(_DAY_LABELS)},
            revenue AS daily_revenue,
@@ -149,7 +171,7 @@ DAILY_ANALYTICS = View(
            day_before AS previous_day_revenue,
            {growth_sql("revenue", "day_before")} AS revenue_growth_pct
     FROM (SELECT *, lag(revenue) OVER (ORDER BY day) AS day_before FROM days)
-    LEFT JOIN ({_greatest_per("order_date", _DAY_LABELS)}) ON order_date <=> day
+    ORDER BY order_date
     """,
 )
 
@@ -190,14 +212,14 @@ _FOR_PRODUCT = Ranking(
     "revenue", ["customer_key"], "customer_rank_for_product", ["product_key"], total="of_product"
 )
 
-# Each line comes with every listing of its keys, so a key's labels are the same in all its pairs.
+# The pairs bring their labels along, so nothing is joined on a customer or a product.
 CUSTOMER_PRODUCT_BREAKDOWN = View(
     "vw_customer_product_breakdown",
     f"""
     WITH ranked_one_way AS ({_FOR_CUSTOMER.sql("{pairs}")}),
     ranked_both_ways AS ({_FOR_PRODUCT.sql("ranked_one_way", keys_source="{pairs}")})
-    SELECT pair.customer_key, {", ".join(_CUSTOMER_LABELS)},
-           pair.product_key, {", ".join(_PRODUCT_LABELS)},
+    SELECT customer_key, {", ".join(_CUSTOMER_LABELS)},
+           product_key, {", ".join(_PRODUCT_LABELS)},
            revenue AS total_revenue,
            units AS total_quantity_purchased,
            profit AS total_profit,
@@ -208,15 +230,12 @@ CUSTOMER_PRODUCT_BREAKDOWN = View(
            {percent_sql("revenue", "of_product")} AS product_revenue_contribution_pct,
            product_rank_for_customer,
            customer_rank_for_product
-    FROM ranked_both_ways pair
-    LEFT JOIN ({_greatest_per("product_key", _PRODUCT_LABELS)}) product
-        ON product.product_key <=> pair.product_key
-    LEFT JOIN ({_greatest_per("customer_key", _CUSTOMER_LABELS)}) customer
-        ON customer.customer_key <=> pair.customer_key
+    FROM ranked_both_ways
     """,
     shared={
         "pairs": f"""
-            SELECT customer_key, product_key, {_TOTALS}
+            SELECT customer_key, product_key, {_greatest(_CUSTOMER_LABELS + _PRODUCT_LABELS)},
+                   {_TOTALS}
             FROM {{fact_sales_enriched}}
             GROUP BY customer_key, product_key
         """
