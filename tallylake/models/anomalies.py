@@ -17,22 +17,24 @@ from tallylake.sources.files import materialize
 MARKET = ("country", "product_category")
 SERIES = (*MARKET, "is_total")
 SURROUNDING_DAYS = 14
-# A series without a sale for this long has ended, until it sells again.
-DORMANT_AFTER_DAYS = 365
 # Nine in ten values of a normal sample lie within this many standard deviations.
 NINE_IN_TEN = 1.645
 
 
 def daily_sales_anomalies(
-    lines: DataFrame, threshold: float = 4.0, threshold_on_odd_days: float = 1.5
+    lines: DataFrame,
+    threshold: float = 4.0,
+    threshold_on_odd_days: float = 1.5,
+    dormant_after_days: int = 365,
 ) -> DataFrame:
-    """Each day on which a country's category was on sale, with its expectation and scores.
+    """Each country's category on every day from its first sale on, with expectation and scores.
 
     A score is the departure from the expectation in standard deviations; `day_score` is that of the
     day's lines in all. Where a series passes `threshold`, `anomaly` says whether its day is
     'missing', a 'drop' or a 'spike'. If the whole day passes it, the lower threshold is enough.
+    `is_dormant` marks the days more than `dormant_after_days` after the series' latest sale.
     """
-    days = _with_weekday_factor(_without_gaps(_daily_totals(lines)))
+    days = _with_weekday_factor(_without_gaps(_daily_totals(lines), dormant_after_days))
     days = days.withColumns(
         {"expected_lines": _expectation("line_count"), "expected_revenue": _expectation("revenue")}
     )
@@ -67,6 +69,7 @@ def daily_sales_anomalies(
         "day_score",
         anomaly.alias("anomaly"),
         anomaly.isNotNull().alias("is_anomaly"),
+        "is_dormant",
     )
 
 
@@ -89,7 +92,7 @@ def _daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_gaps(daily: DataFrame) -> DataFrame:
+def _without_gaps(daily: DataFrame, dormant_after_days: int) -> DataFrame:
     """Add zeros for the days without lines.
 
     `line_weight` is the value of the line that a typical unit of the series' revenue comes from.
@@ -100,7 +103,6 @@ def _without_gaps(daily: DataFrame) -> DataFrame:
     return (
         daily.withColumns({"until": before_next, "line_weight": line_weight})
         .withColumn("until", F.coalesce("until", daily.agg(F.max("order_date")).scalar()))
-        .withColumn("until", F.least("until", F.date_add("order_date", DORMANT_AFTER_DAYS)))
         .selectExpr("*", "posexplode(sequence(order_date, until)) AS (gap, day)")
         .selectExpr(
             *SERIES,
@@ -108,6 +110,7 @@ def _without_gaps(daily: DataFrame) -> DataFrame:
             "if(gap = 0, line_count, 0) AS line_count",
             "if(gap = 0, revenue, 0) AS revenue",
             "line_weight",
+            f"gap > {dormant_after_days} AS is_dormant",
         )
     )
 
@@ -130,7 +133,8 @@ def _score(measure: str, expected: str, unit: str) -> Column:
     """Compare square roots, whose spread is the same on busy and on quiet days (Anscombe, 1948).
 
     Chance alone gives the root of a sum of random lines of size `unit` a deviation of half the root
-    of `unit`, which is the floor for a series that is mostly zero.
+    of `unit`, which is the floor for a series that is mostly zero. Dormant days are scored like all
+    others, but say nothing about how much a series varies while it sells.
     """
 
     def root(column: str) -> Column:
@@ -138,6 +142,7 @@ def _score(measure: str, expected: str, unit: str) -> Column:
         return F.signum(shifted) * F.sqrt(F.abs(shifted))
 
     residual = root(measure) - root(expected)
-    seen = F.percentile(F.abs(residual), 0.9).over(Window.partitionBy(*SERIES)) / NINE_IN_TEN
+    while_selling = F.when(~F.col("is_dormant"), F.abs(residual))
+    seen = F.percentile(while_selling, 0.9).over(Window.partitionBy(*SERIES)) / NINE_IN_TEN
     spread = F.greatest(seen, F.expr(f"sqrt({unit}) / 2"))
     return F.coalesce(F.try_divide(residual, spread), F.lit(0.0))

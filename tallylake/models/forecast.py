@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallylake.functions.arithmetic import sum_or_zero
 from tallylake.functions.dates import month_number, month_start
 
-TRAINING_MONTHS = 36
 # A few years give a noisy index, so a category's own is mixed with that of all categories.
 OWN_SEASON_WEIGHT = 0.7
 
@@ -47,7 +46,7 @@ def category_revenue_forecast(lines: DataFrame, cutoff: date, horizon_months: in
 def _monthly_series(lines: DataFrame, cutoff: date, first_month: Column, horizon: int) -> DataFrame:
     """Months without gaps from each category's first one; `step` 0 is the first to forecast.
 
-    `observed` is the number of lines in the months that the model may see, and null in all others.
+    `observed` is the number of lines in every month up to the cutoff, and null in later ones.
     """
     step = month_number(F.col("order_date")) - first_month
     monthly = (
@@ -69,8 +68,7 @@ def _monthly_series(lines: DataFrame, cutoff: date, first_month: Column, horizon
             "product_category",
             "month AS step",
             "if(month = step, revenue, 0) AS revenue",
-            f"if(-month BETWEEN 1 AND {TRAINING_MONTHS}, if(month = step, lines, 0), NULL)"
-            " AS observed",
+            "if(month < 0, if(month = step, lines, 0), NULL) AS observed",
         )
     )
 

@@ -14,70 +14,72 @@ from pyspark.sql import functions as F
 from tallylake.operators.joins import lookup, stack
 from tallylake.operators.ranking import Ranking
 from tallylake.session import run_together, shuffle_partitions
-from tallylake.sources.files import materialize
+from tallylake.sources.files import Scratch, materialize
 
-# Products this many places apart in a history count as bought near each other.
-CONTEXT = 3
-# A product votes for its most frequent neighbours, if they were seen near it often enough.
-NEIGHBOURS = 5
-MIN_EVIDENCE = 3
-# A longer history is dealt out into strands of about this length, which go to different tasks.
-STRAND = 1000
+# Added to a product's buyers, so that a rule with few cases gets a cautious confidence.
+PRIOR_BUYERS = 10
 
 
-def product_recommendations(lines: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
+def product_recommendations(
+    lines: DataFrame,
+    cutoff: date,
+    count: int = 5,
+    context: int = 3,
+    min_evidence: int = 3,
+    min_confidence: float = 0.05,
+    block_size: int = 1000,
+) -> DataFrame:
     """The `count` best products that each customer had not bought by `cutoff`, best first.
 
-    Overall popularity breaks ties and fills the list, so it is short only if the customer already
-    has nearly everything.
+    Two products are near each other if they are at most `context` places apart in a history. One
+    votes for the other if at least `min_evidence` of its buyers, and the share `min_confidence` of
+    them, have it near; so it votes for `2 * context / min_confidence` others at most. Overall
+    popularity breaks ties and fills the list, so it is short only if the customer already has nearly
+    everything. `block_size` is how much of a history one task takes, and doesn't change the result.
     """
+    if block_size < context:
+        raise ValueError("a block must hold at least the context")
     spark = lines.sparkSession
     history = materialize(
         lines.where(F.col("order_date") <= cutoff)
         .dropna(subset=["customer_key", "product_key"])
         .groupBy("customer_key", "product_key")
-        .agg(F.min("order_date").alias("first_bought"))
+        .agg(F.datediff(F.lit(cutoff), F.min("order_date")).alias("days_owned"))
     )
-    sizes = materialize(history.groupBy("customer_key").agg(F.count("*").alias("products")))
-    model = run_together(
-        spark,
-        {
-            "neighbours": lambda: materialize(_neighbours(history, sizes)),
-            "popularity": lambda: materialize(_popularity(history)),
-        },
-    )
-    votes = lookup(history, model["neighbours"], "product_key").where("neighbour IS NOT NULL")
-    fillers = lookup(_places_to_try(sizes, count), model["popularity"], "place")
-    offers = stack(
-        [
-            votes.selectExpr("customer_key", "neighbour AS product_key", "score", "false AS owned"),
-            fillers.selectExpr("customer_key", "product_key", "score", "false AS owned"),
-            history.selectExpr("customer_key", "product_key", "0 AS score", "true AS owned"),
-        ]
+    with Scratch(spark) as scratch:
+        per_product = history.groupBy("product_key").agg(F.count("*").alias("buyers"))
+        buyers = scratch.materialize(per_product)
+        near = _times_near(history, context, block_size).where(F.col("times") >= min_evidence)
+        jobs = {
+            "near": lambda: scratch.materialize(near),
+            "popularity": lambda: materialize(_popularity(buyers)),
+        }
+        model = run_together(spark, jobs)
+        rules = materialize(_confident_rules(model["near"], buyers, min_confidence))
+    votes = lookup(history, rules, "product_key", how="inner")
+    places = _places_to_try(history, count, block_size)
+    fillers = lookup(places, model["popularity"], "place", how="inner")
+    return _best_new_products(history, votes, fillers, count)
+
+
+def _times_near(history: DataFrame, context: int, block_size: int) -> DataFrame:
+    """In how many histories the products `low` and `high` are near each other.
+
+    Each history is numbered in its true order and cut into consecutive blocks. A block also gets
+    the first `context` rows of the next, so that no pair is lost at a cut.
+    """
+    oldest_first = Ranking("days_owned", ["draw", "product_key"], "position", ["customer_key"])
+    numbered = oldest_first.apply(
+        history.withColumn("draw", F.xxhash64("customer_key", "product_key"))
     )
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
+    own_block = f"(position - 1) DIV {block_size}"
+    first_block = f"greatest(position - 1 - {context}, 0) DIV {block_size}"
+    in_order = Window.partitionBy("customer_key", "block").orderBy("position")
+    following = F.array(*(F.lead("product_key", n).over(in_order) for n in range(1, context + 1)))
     return (
-        offers.where("product_key IS NOT NULL")
-        .groupBy("customer_key", "product_key")
-        .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
-        .select("customer_key", "suggestion_rank", "product_key")
-        .where(F.col("suggestion_rank") <= count)
-    )
-
-
-def _neighbours(history: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each product's likeliest neighbours. A `score` is in billionths, so that sums are exact."""
-    strand = F.pmod(F.xxhash64("product_key"), F.ceil(F.col("products") / STRAND))
-    in_order = Window.partitionBy("customer_key", "strand").orderBy(
-        "first_bought", F.xxhash64("customer_key", "product_key")
-    )
-    following = F.array(*(F.lead("product_key", n).over(in_order) for n in range(1, CONTEXT + 1)))
-    pairs = (
-        lookup(history, sizes, "customer_key")
-        .withColumn("strand", strand)
-        .select("product_key", following.alias("following"))
+        numbered.selectExpr("*", f"explode(sequence({first_block}, {own_block})) AS block")
+        .withColumn("following", following)
+        .where(f"block = {own_block}")
         .select("product_key", F.explode("following").alias("other"))
         .where("other IS NOT NULL")
         .groupBy(
@@ -85,36 +87,54 @@ def _neighbours(history: DataFrame, sizes: DataFrame) -> DataFrame:
             F.greatest("product_key", "other").alias("high"),
         )
         .agg(F.count("*").alias("times"))
-        .where(F.col("times") >= MIN_EVIDENCE)
-        .selectExpr("stack(2, low, high, high, low) AS (product_key, neighbour)", "times")
-    )
-    most_often = Window.partitionBy("product_key").orderBy(F.desc("times"), "neighbour")
-    return (
-        pairs.withColumn("position", F.row_number().over(most_often))
-        .where(F.col("position") <= NEIGHBOURS)
-        .join(_buyers(history), "product_key")
-        .selectExpr("product_key", "neighbour", "bigint(1e9 * times / (buyers + 10)) AS score")
     )
 
 
-def _buyers(history: DataFrame) -> DataFrame:
-    return history.groupBy("product_key").agg(F.count("*").alias("buyers"))
+def _confident_rules(near: DataFrame, buyers: DataFrame, min_confidence: float) -> DataFrame:
+    """Each product's likely neighbours. A `score` is in billionths, so that sums are exact."""
+    rules = near.selectExpr("stack(2, low, high, high, low) AS (product_key, neighbour)", "times")
+    return (
+        lookup(rules, buyers, "product_key")
+        .withColumn("confidence", F.col("times") / (F.col("buyers") + PRIOR_BUYERS))
+        .where(F.col("confidence") >= min_confidence)
+        .selectExpr("product_key", "neighbour", "bigint(1e9 * confidence) AS score")
+    )
 
 
-def _popularity(history: DataFrame) -> DataFrame:
+def _popularity(buyers: DataFrame) -> DataFrame:
     """Each product's `place` by number of buyers, scored by its share of all purchases."""
     by_buyers = Ranking("buyers", ["product_key"], "place", total="purchases")
-    return by_buyers.apply(materialize(_buyers(history))).selectExpr(
+    return by_buyers.apply(buyers).selectExpr(
         "place", "product_key", "bigint(1e9 * buyers / purchases) AS score"
     )
 
 
-def _places_to_try(sizes: DataFrame, count: int) -> DataFrame:
+def _places_to_try(history: DataFrame, count: int, block_size: int) -> DataFrame:
     """For a customer with n products, places 1 to n + `count`: enough of those must be new."""
-    runs = sizes.selectExpr("customer_key", f"products + {count} AS last").selectExpr(
-        "*", f"explode(sequence(1, last, {STRAND})) AS first"
-    )
-    spread = runs.repartition(shuffle_partitions(sizes.sparkSession), "customer_key", "first")
+    sizes = history.groupBy("customer_key").agg((F.count("*") + count).alias("last"))
+    runs = sizes.selectExpr("*", f"explode(sequence(1, last, {block_size})) AS first")
+    spread = runs.repartition(shuffle_partitions(history.sparkSession), "customer_key", "first")
     return spread.selectExpr(
-        "customer_key", f"explode(sequence(first, least(first + {STRAND - 1}, last))) AS place"
+        "customer_key", f"explode(sequence(first, least(first + {block_size - 1}, last))) AS place"
+    )
+
+
+def _best_new_products(
+    history: DataFrame, votes: DataFrame, fillers: DataFrame, count: int
+) -> DataFrame:
+    offers = stack(
+        [
+            votes.selectExpr("customer_key", "neighbour AS product_key", "score", "false AS owned"),
+            fillers.selectExpr("customer_key", "product_key", "score", "false AS owned"),
+            history.selectExpr("customer_key", "product_key", "0 AS score", "true AS owned"),
+        ]
+    )
+    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
+    return (
+        offers.groupBy("customer_key", "product_key")
+        .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
+        .where("NOT owned")
+        .withColumn("suggestion_rank", F.row_number().over(best_first))
+        .select("customer_key", "suggestion_rank", "product_key")
+        .where(F.col("suggestion_rank") <= count)
     )

@@ -111,6 +111,16 @@ def test_forecast_continues_a_line_and_covers_sparse_categories(spark):
     assert {row[:2]: row[2:] for row in tuples(found)} == expected
 
 
+def test_the_oldest_month_counts_in_the_forecast(spark):
+    steady = [("Aisle", date(1998 + n // 12, n % 12 + 1, 1), Decimal(10)) for n in range(6, 126)]
+    schema = "product_category string, order_date date, total_sales decimal(38,2)"
+    plain, busy_at_first = (
+        forecast.category_revenue_forecast(frame(spark, schema, rows), CUTOFF, 1).first()
+        for rows in (steady, steady + steady[:1] * 5)
+    )
+    assert plain.forecast_revenue == pytest.approx(10) and busy_at_first.forecast_revenue > 11
+
+
 def test_suggestions_beat_the_best_sellers(spark, folder, unified):
     owned = purchases(unified, date.min, CUTOFF)
     later = purchases(unified, CUTOFF + timedelta(days=1), END)
@@ -125,8 +135,7 @@ def test_suggestions_beat_the_best_sellers(spark, folder, unified):
     assert sum(item in later[customer] for customer, _, item in found) > naive_hits
 
 
-def test_suggestions_are_new_and_run_out_only_with_the_products(odd_lines, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND", 10)
+def test_suggestions_are_new_and_run_out_only_with_the_products(odd_lines):
     owned = purchases(odd_lines.toArrow(), date.min, CUTOFF)
     everything = set().union(*owned.values())
     lists = defaultdict(dict)
@@ -140,6 +149,25 @@ def test_suggestions_are_new_and_run_out_only_with_the_products(odd_lines, monke
         assert len(set(lists[customer].values()) & (everything - items)) == length
 
 
+def test_suggestions_do_not_depend_on_how_histories_are_cut(spark, unified):
+    lines = spark.createDataFrame(unified.select(PURCHASE))
+    small, whole = (
+        recommendations.product_recommendations(lines, CUTOFF, block_size=size)
+        for size in (10, 1_000_000)
+    )
+    assert_same_rows(small, whole)
+
+
+def test_a_confident_neighbour_counts_whatever_its_rank(spark):
+    """Product 0 has eight neighbours. Customer -1 owns all but the rarest; 99 is the best seller."""
+    pairs = [item for item in range(1, 9) for _ in range(20 - item)]
+    rows = [(n, key, CUTOFF) for n, item in enumerate(pairs) for key in (0, item)]
+    rows += [(1000 + n, 99, CUTOFF) for n in range(15)] + [(-1, key, CUTOFF) for key in range(8)]
+    lines = frame(spark, "customer_key bigint, product_key bigint, order_date date", rows)
+    found = recommendations.product_recommendations(lines, CUTOFF).where("customer_key = -1")
+    assert sorted(tuples(found)) == [(-1, 1, 8), (-1, 2, 99)]
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [
@@ -168,6 +196,13 @@ def test_planted_load_faults_are_found_and_little_else(spark):
     assert {row.order_date: row.anomaly for row in found if row.is_anomaly} == planted
 
 
+def test_a_series_has_every_day_of_a_two_year_gap(spark):
+    rows = [("Land", "Aisle", day, Decimal(9)) for day in (date(2005, 1, 1), date(2007, 1, 2))]
+    found = anomalies.daily_sales_anomalies(frame(spark, MARKET_LINES, rows))
+    marks = [is_dormant for _, is_dormant in sorted(tuples(found, "order_date", "is_dormant"))]
+    assert marks == [False] * 366 + [True] * 365 + [False]
+
+
 def test_a_lost_day_is_found_in_series_too_small_to_prove_it(spark):
     pick = np.random.default_rng(5)
     days = [date(2008, 1, 1) + timedelta(days=number) for number in range(120)]
