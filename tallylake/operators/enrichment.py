@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallylake.operators.joins import Origin, lookup
+from tallylake.operators.joins import lookup, measure
 from tallylake.operators.lines import (
     CALENDAR_COLUMNS,
     FLAG_COLUMNS,
@@ -37,31 +37,37 @@ ENRICHED_COLUMNS = (
 )
 
 
+def findings(customers: DataFrame | None, products: DataFrame | None) -> dict[str, DataFrame]:
+    """What a line gains from the segmented `customers` and the classified `products`, by its key."""
+    gains = {"customer_key": (customers, SEGMENT_COLUMNS), "product_key": (products, CLASS_COLUMNS)}
+    return {key: rows.select(key, *new) for key, (rows, new) in gains.items() if rows is not None}
+
+
 def enrich(
     unified: DataFrame,
-    customers: DataFrame | None,
-    products: DataFrame | None,
+    customers: DataFrame,
+    products: DataFrame,
     rules: BusinessRules = DEFAULT_RULES,
-    origin: Origin | None = None,
 ) -> DataFrame:
     """Add line rules, calendar, the segmented `customers`, the classified `products` and the flags.
 
-    A null key matches nothing, and a product with several listings repeats its lines. Without
-    `customers` or `products`, the columns that depend on them are left out. The joins come first,
-    so that the computed columns never pass through a shuffle.
+    A null key matches nothing, and a product with several listings repeats its lines. The joins come
+    first, so that the computed columns never pass through a shuffle.
     """
-    origin = origin or origin_of(unified)
-    lines = unified
-    if customers is not None:
-        segments = customers.select("customer_key", *SEGMENT_COLUMNS)
-        lines = lookup(lines, segments, "customer_key", origin)
-    if products is not None:
-        classes = products.select("product_key", *CLASS_COLUMNS)
-        lines = lookup(lines, classes, "product_key", origin)
+    lines, origin, tables = unified, origin_of(unified), findings(customers, products)
+    measure(tables.values())
+    for key, table in tables.items():
+        lines = lookup(lines, table, key, origin)
+    return with_line_rules(lines, rules)
+
+
+def with_line_rules(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """Add bands and calendar, and those flags for which the lines have the segment and the class."""
+    given = set(lines.columns)
     lines = with_calendar(with_profitability(lines, rules), rules)
-    if customers is not None:
+    if given.issuperset(SEGMENT_COLUMNS):
         lines = with_high_value_flag(lines, rules)
-        if products is not None:
+        if given.issuperset(CLASS_COLUMNS):
             lines = with_attention_flag(lines, rules)
     present = set(lines.columns)
     return lines.select(*(column for column in ENRICHED_COLUMNS if column in present))

@@ -7,6 +7,8 @@ the counted column too, which spreads a large group over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +54,11 @@ def _sales_measures(revenue: str, profit: str, orders: str) -> list[Column]:
     ]
 
 
-def product_performance_summary(enriched: DataFrame) -> DataFrame:
+def product_performance_summary(
+    enriched: DataFrame, per: Sequence[str] = PRODUCT_GRAIN
+) -> DataFrame:
     """Sales measures per product, with its class and status."""
-    return enriched.groupBy(*PRODUCT_GRAIN).agg(
+    return enriched.groupBy(*per).agg(
         *_sales_measures("total_revenue", "total_profit", "number_of_orders"),
         mean("list_price").alias("avg_selling_price"),
         F.max("order_date").alias("last_sale_date"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from tallylake.sources.files import materialize
 
 # Products are measured per listing: a key that the catalogue has under two names counts twice.
 LISTING = ("product_key", "product_name", "product_category", "product_subcategory")
+TOTALS = ("total_revenue", "total_profit", "units_sold", "number_of_orders")
+METRICS = (*TOTALS, "avg_profit_margin_pct")
 
 
-def product_metrics(lines: DataFrame, *more: Column) -> DataFrame:
+def product_metrics(lines: DataFrame, *more: Column, per: Sequence[str] = LISTING) -> DataFrame:
     """Each listing's revenue, profit, units, numbered lines, mean margin and `more` aggregates."""
     return (
         with_margins(lines)
-        .groupBy(*LISTING)
+        .groupBy(*per)
         .agg(
             F.sum("total_sales").alias("total_revenue"),
             F.sum("gross_profit").alias("total_profit"),
@@ -31,6 +35,15 @@ def product_metrics(lines: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def regroup(matches: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Measures per product key that were joined to labels, as if the lines had been joined instead.
+
+    Every match would repeat all lines of its key, so totals add up and all other measures stay.
+    """
+    combined = ((F.sum if name in TOTALS else F.max)(name).alias(name) for name in measures)
+    return matches.groupBy(*grain).agg(*combined)
+
+
 def revenue_pareto(metrics: DataFrame) -> DataFrame:
     """Add each listing's rank by revenue, the running revenue, and both as shares of the total."""
     by_revenue = Ranking(

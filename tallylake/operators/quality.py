@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallylake.functions.arithmetic import quotient, sum_or_zero
 from tallylake.functions.text import quoted
 from tallylake.operators.joins import stack
-from tallylake.sources.schemas import CHECKED_LINKS, KEYS, SALES_AMOUNTS, Link, Tables
+from tallylake.rules import BusinessRules
+from tallylake.sources.schemas import CHECKED_LINKS, KEYS, SALES, SALES_AMOUNTS, Link, Tables
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,12 @@ def require_unique_keys(tables: Tables) -> None:
         raise ValueError(f"repeated keys in {found}")
 
 
+def require_unique_dimensions(tables: Tables, rules: BusinessRules) -> None:
+    """Apply `require_unique_keys` to the dimensions among the raw tables, if the rules ask for it."""
+    if rules.require_unique_dimensions:
+        require_unique_keys({name: rows for name, rows in tables.items() if name != SALES})
+
+
 def null_profile(tables: Tables) -> DataFrame:
     """The number and share of nulls in each column that has any."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -140,29 +140,52 @@ class Snowflake:
         customer_details: bool = True,
         product_details: bool = True,
         keep: Sequence[str] = (),
+        findings: Mapping[str, DataFrame] | None = None,
     ) -> DataFrame:
         """Deduplicated `sales` with their dates, customers, products and amounts.
 
         There is a row for each combination of matches, so a repeated dimension key multiplies its
         lines. Leaving out details gives the same rows with fewer columns, and spares a large
         dimension's shuffle. Give an `origin` unless `sales` are a stored table themselves.
-        `keep` names further columns of `sales` to carry along.
+        `keep` names further columns of `sales` to carry along. `findings` are further tables to join,
+        by "customer_key" or "product_key". Each is first joined to its dimension if that is large,
+        so that the lines are shuffled once for both.
         """
-        origin = origin or origin_of(sales)
-        measure(dimension.rows for dimension in (*self.customers, *self.products, self.calendar))
+        origin, findings = origin or origin_of(sales), dict(findings or {})
+        self._measure(*findings.values())
+        found = [name for key, table in findings.items() for name in table.columns if name != key]
         lines, joined, left_out = with_silver_names(sales), [], set()
         for branch, columns, wanted in (
             (self.customers, CUSTOMER_COLUMNS, customer_details),
             (self.products, PRODUCT_COLUMNS + CATALOGUE_PRICES, product_details),
         ):
+            key = branch[0].key
             if not wanted:
                 left_out |= set(columns) - set(LINE_KEY)
-            if wanted or is_small(branch):
-                joined.append(branch)
+                lines = self._multiply(lines, branch, origin)
+            elif key in findings and not is_small(branch):
+                joined.append([Dimension(flatten(branch).join(findings.pop(key), key, "full"), key)])
             else:
-                lines = self._repeated_keys(branch).multiply(lines, origin)
+                joined.append(branch)
+        joined += [[Dimension(table, key)] for key, table in findings.items()]
         lines = with_amounts(snowflake_join(lines, [*joined, [self.calendar]], origin))
-        return lines.select(*(name for name in UNIFIED_COLUMNS if name not in left_out), *keep)
+        shown = (name for name in UNIFIED_COLUMNS if name not in left_out)
+        return lines.select(*shown, *found, *keep)
+
+    def before_products(self, sales: DataFrame, origin: Origin) -> DataFrame:
+        """The unified lines as they are before the catalogue names and multiplies them."""
+        self._measure()
+        lines = self._multiply(with_silver_names(sales), self.customers, origin)
+        return with_amounts(snowflake_join(lines, [[self.calendar]], origin))
+
+    def _measure(self, *more: DataFrame) -> None:
+        dimensions = (*self.customers, *self.products, self.calendar)
+        measure([*(dimension.rows for dimension in dimensions), *more])
+
+    def _multiply(self, lines: DataFrame, branch: Sequence[Dimension], origin: Origin) -> DataFrame:
+        if is_small(branch):
+            return snowflake_join(lines, [branch])
+        return self._repeated_keys(branch).multiply(lines, origin)
 
     def _repeated_keys(self, branch: Sequence[Dimension]) -> RepeatedKeys:
         """Found once, for all passes and all batches."""

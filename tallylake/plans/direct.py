@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import clean_dimensions, dedup_sales
 from tallylake.operators.customers import segment_customers
-from tallylake.operators.enrichment import enrich
-from tallylake.operators.joins import RepeatedKeys, join_null_safe
-from tallylake.operators.products import LISTING, classify_products, product_metrics
-from tallylake.operators.quality import table_preview
+from tallylake.operators.enrichment import findings, with_line_rules
+from tallylake.operators.joins import Origin, RepeatedKeys, join_null_safe, lookup, snowflake_join
+from tallylake.operators.lines import with_margins
+from tallylake.operators.marts import PRODUCT_GRAIN, product_performance_summary
+from tallylake.operators.products import (
+    LISTING,
+    METRICS,
+    classify_products,
+    product_metrics,
+    regroup,
+)
+from tallylake.operators.quality import require_unique_dimensions, table_preview
 from tallylake.operators.snowflake import Snowflake, origin_of
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
@@ -42,6 +50,7 @@ class RawSales:
     def __init__(
         self, tables: Tables, rules: BusinessRules = DEFAULT_RULES, deduplicated: bool = False
     ):
+        require_unique_dimensions(tables, rules)
         self.rules = rules
         self.raw = tables[SALES]
         self.kept = self.raw if deduplicated else dedup_sales(self.raw.drop("gender"))
@@ -62,13 +71,14 @@ class RawSales:
             self.kept, self._is_stored = materialize(self.kept), True
         return self
 
-    def unified(self, detail: Detail = Detail.NONE) -> DataFrame:
-        """The deduplicated lines joined to their dimensions."""
+    def unified(self, detail: Detail = Detail.NONE, **by_key: DataFrame) -> DataFrame:
+        """The deduplicated lines joined to their dimensions, and to further tables by their keys."""
         return self.snowflake.unify(
             self.kept,
             origin=self.origin,
             customer_details=Detail.CUSTOMER in detail,
             product_details=Detail.PRODUCT in detail,
+            findings=by_key,
         )
 
     def preview(self, count: int = 10) -> DataFrame:
@@ -85,7 +95,19 @@ class RawSales:
 
     def products(self) -> DataFrame:
         """Each product listing's metrics, rank, class and status."""
-        return classify_products(product_metrics(self.unified(Detail.PRODUCT)), self.rules)
+        lines = self.snowflake.before_products(self.kept, self.origin)
+        listed = self._with_catalogue(product_metrics(lines, per=["product_key"]))
+        return classify_products(regroup(listed, LISTING, METRICS), self.rules)
+
+    def product_mart(self) -> DataFrame:
+        """The product mart in one pass: catalogue and classes are joined to the keys' measures."""
+        lines = with_margins(self.snowflake.before_products(self.kept, self.origin))
+        per_key = product_performance_summary(lines, per=["product_key"])
+        listed = materialize(self._with_catalogue(per_key))
+        metrics = listed.withColumnRenamed("avg_profit_margin", "avg_profit_margin_pct")
+        classified = classify_products(regroup(metrics, LISTING, METRICS), self.rules)
+        classes = materialize(findings(None, classified)["product_key"])
+        return regroup(lookup(listed, classes, "product_key"), PRODUCT_GRAIN, per_key.columns[1:])
 
     def enriched(self, detail: Detail = Detail.NONE) -> DataFrame:
         """The unified lines with line rules and calendar, and segments and classes on request."""
@@ -97,11 +119,15 @@ class RawSales:
         if needed:
             self.for_several_passes()
         known = run_together(self.raw.sparkSession, needed)
-        lines = self.unified(detail)
+        lines = self.unified(detail, **findings(known.get(Detail.SEGMENT), known.get(Detail.CLASS)))
         if Detail.CLASS not in detail:
             lines = self._once_per_listing(lines)
-        customers, products = known.get(Detail.SEGMENT), known.get(Detail.CLASS)
-        return enrich(lines, customers, products, self.rules, origin=self.origin)
+        return with_line_rules(lines, self.rules)
+
+    def _with_catalogue(self, per_key: DataFrame) -> DataFrame:
+        """No key is hot among rows that each have their own, as the catalogue's keys show too."""
+        origin = Origin(self.snowflake.catalogue.rows.select("product_key"))
+        return snowflake_join(per_key, [self.snowflake.products], origin)
 
     def _once_per_listing(self, lines: DataFrame) -> DataFrame:
         """Repeat lines as the join to the classes would; the catalogue alone tells how often."""

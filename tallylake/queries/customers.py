@@ -13,7 +13,7 @@ def customer_metrics(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's purchases, value, recency and tenure as of the reporting date."""
-    return customers.customer_metrics(RawSales.read(spark, folder).unified(), rules.reporting_date)
+    return customers.customer_metrics(RawSales.read(spark, folder, rules).unified(), rules.reporting_date)
 
 
 def rfm_scores(spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
@@ -41,21 +41,21 @@ def retention_targets(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """The campaign list of lapsing customers, most valuable first."""
-    return worklists.retention_targets(RawSales.read(spark, folder).unified(Detail.PRODUCT), rules)
+    return worklists.retention_targets(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT), rules)
 
 
 def segment_history(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """The size and value of each segment at the last 48 month ends."""
-    return history.segment_history(RawSales.read(spark, folder).unified(), rules)
+    return history.segment_history(RawSales.read(spark, folder, rules).unified(), rules)
 
 
 def segment_migration(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """How customers moved between segments over the last year, and what they spent in it."""
-    return history.segment_migration(RawSales.read(spark, folder).unified(), rules)
+    return history.segment_migration(RawSales.read(spark, folder, rules).unified(), rules)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

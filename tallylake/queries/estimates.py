@@ -38,5 +38,5 @@ def approx_abc_cutoffs(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """The revenue that a product needs for class A or B, found without ranking the catalogue."""
-    metrics = product_metrics(RawSales.read(spark, folder).unified(Detail.PRODUCT))
+    metrics = product_metrics(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT))
     return sketches.abc_cutoffs(materialize(metrics.select("total_revenue")), rules.abc_cuts)

@@ -35,7 +35,7 @@ def line_profitability(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each line's margin, markup, value band, profitability status, price tier and bulk flag."""
-    rated = lines.with_profitability(RawSales.read(spark, folder).unified(), rules)
+    rated = lines.with_profitability(RawSales.read(spark, folder, rules).unified(), rules)
     return rated.select(*lines.LINE_KEY, *lines.AMOUNT_COLUMNS, *lines.PROFITABILITY_COLUMNS)
 
 
@@ -43,5 +43,5 @@ def line_calendar(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each line's quarter, month, weekday, weekend flag and season."""
-    dated = lines.with_calendar(RawSales.read(spark, folder).unified(), rules)
+    dated = lines.with_calendar(RawSales.read(spark, folder, rules).unified(), rules)
     return dated.select(*lines.LINE_KEY, "order_date", *lines.CALENDAR_COLUMNS)

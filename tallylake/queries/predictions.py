@@ -27,14 +27,14 @@ def customer_clusters(
 
 def churn_risk(spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's probability of buying nothing for half a year, and whether they didn't."""
-    return churn.churn_risk(RawSales.read(spark, folder).unified(), _cutoff(rules), HELD_OUT_MONTHS)
+    return churn.churn_risk(RawSales.read(spark, folder, rules).unified(), _cutoff(rules), HELD_OUT_MONTHS)
 
 
 def category_revenue_forecast(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each category's revenue forecast for six months, beside what happened."""
-    unified = RawSales.read(spark, folder).unified(Detail.PRODUCT)
+    unified = RawSales.read(spark, folder, rules).unified(Detail.PRODUCT)
     return forecast.category_revenue_forecast(unified, _cutoff(rules), HELD_OUT_MONTHS)
 
 
@@ -42,7 +42,7 @@ def product_recommendations(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Five products to suggest to each customer."""
-    unified = RawSales.read(spark, folder).unified()
+    unified = RawSales.read(spark, folder, rules).unified()
     return recommendations.product_recommendations(unified, _cutoff(rules))
 
 

@@ -55,14 +55,14 @@ def abc_by_year(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each product's class in each year, to see which are rising or falling."""
-    return products.abc_by_year(RawSales.read(spark, folder).unified(), rules)
+    return products.abc_by_year(RawSales.read(spark, folder, rules).unified(), rules)
 
 
 def clearance_candidates(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Slow movers, and catalogue entries that never sold."""
-    sales = RawSales.read(spark, folder)
+    sales = RawSales.read(spark, folder, rules)
     catalogue = sales.snowflake.catalogue.rows
     return worklists.clearance_candidates(sales.unified(Detail.PRODUCT), catalogue, rules)
 
@@ -71,7 +71,7 @@ def pricing_review(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """What each product's unprofitable lines lose, and how many were sold below the catalogue."""
-    return worklists.pricing_review(RawSales.read(spark, folder).unified(Detail.PRODUCT), rules)
+    return worklists.pricing_review(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT), rules)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake import queries
-from tallylake.operators import marts
+from tallylake.operators import marts, views
+from tallylake.operators.dashboards import dashboard_subtotals
 from tallylake.plans.direct import Detail, RawSales
 from tallylake.sources.files import materialize
 
@@ -65,3 +67,52 @@ def test_regional_best_sellers_aggregate_the_lines_once(plan, query):
     rows = query("top_products_by_region")
     rows.collect()
     assert re.search(r"ReusedExchange.*\nOutput.*country.*product_key.*sum", plan(rows))
+
+
+@pytest.fixture(scope="module")
+def at_scale(spark):
+    """A session that plans as for large tables, and that no adaptive execution helps out."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def stored_fact(at_scale, odd_folder):
+    return materialize(RawSales.read(at_scale, odd_folder).enriched(Detail.ALL))
+
+
+def steps(text: str, name: str) -> list[str]:
+    """The descriptions of a plan's steps of one kind."""
+    return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", text, re.MULTILINE | re.DOTALL)
+
+
+def test_enriched_lines_are_shuffled_once_for_each_key(at_scale, plan, odd_folder):
+    text = plan(RawSales.read(at_scale, odd_folder).enriched(Detail.ALL))
+    of_lines = [step for step in steps(text, "Exchange") if "order_number" in step]
+    keys = [re.search(r"hashpartitioning\((\w+)", step)[1] for step in of_lines]
+    assert keys == ["customer_key", "product_key", "order_date_key"]
+
+
+def test_days_and_subtotals_read_the_fact_once_and_join_nothing(plan, stored_fact):
+    days = views.DAILY_ANALYTICS.over(fact_sales_enriched=stored_fact)
+    for report in days, dashboard_subtotals(stored_fact):
+        assert len(steps(plan(report), "Scan")) == 1 and "Join" not in plan(report)
+        assert sorted(report.inputFiles()) == sorted(stored_fact.inputFiles())
+
+
+def test_the_breakdown_view_reads_labels_once_and_joins_on_no_key(at_scale, plan, stored_fact):
+    stored_fact.createOrReplaceTempView("stored_fact")
+    sql = views.CUSTOMER_PRODUCT_BREAKDOWN.sql(at_scale, fact_sales_enriched="stored_fact")
+    text = plan(at_scale.sql(sql))
+    assert ["customer_name" in scan for scan in steps(text, "Scan")] == [True, False]
+    assert "SortMergeJoin" not in text
+
+
+def test_a_hot_customer_is_spread_over_the_tasks_of_the_breakdown(stored_fact):
+    lines = stored_fact.limit(1).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    lines = lines.withColumns({"customer_key": F.expr("id % 2 * id"), "product_key": F.col("id")})
+    pairs = views.CUSTOMER_PRODUCT_BREAKDOWN.over(fact_sales_enriched=lines)
+    placed = pairs.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.customer_key == 0].task.value_counts().max() < 15_000 / 4
