@@ -21,6 +21,34 @@ def title_cased(column: str) -> Column:
     return F.initcap(F.trim(column))
 
 
+def spelled(value: Column, data_type: str) -> Column:
+    """A value as text: numbers without an exponent, times to the second, midnight as its date."""
+    if data_type == "double":
+        return _plain_number(value)
+    if data_type == "timestamp":
+        nearest = (value + F.expr("INTERVAL 0.5 SECOND")).cast("string")
+        return F.regexp_replace(nearest, r"( 00:00:00)?(\.\d+)?$", "")
+    return value.cast("string")
+
+
+def _plain_number(value: Column) -> Column:
+    """The fewest digits that read back as the same double, with the point put in its place."""
+
+    def laid_out(scientific: Column) -> Column:
+        digits = F.regexp_replace(F.substring_index(scientific, "e", 1), r"\.?0*$|\.", "")
+        whole = F.substring_index(scientific, "e", -1).cast("int") + 1
+        return (
+            F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+            .when(whole >= F.length(digits), F.rpad(digits, whole, "0"))
+            .otherwise(F.overlay(digits, F.lit("."), whole + 1, 0))
+        )
+
+    tries = (F.format_string(f"%.{places}e", F.abs(value)) for places in (14, 15, 16))
+    shortest = F.coalesce(*(F.when(t.try_cast("double") == F.abs(value), t) for t in tries))
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.concat(sign, F.transform(F.array(shortest), laid_out)[0])
+
+
 def quoted(identifier: str) -> str:
     """A name as a SQL identifier, whatever characters it holds."""
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,8 +1,9 @@
 """What the streaming jobs have in common.
 
 No line may be dropped for being late, so no watermark could ever clear a state store. The jobs keep
-their memory in partitioned tables instead, where a batch reads only the partitions that it touches.
-Spark runs a batch again after a failure, and every job gives the same tables when it does.
+their memory in tables of versions instead, where a batch reads only the days or customers that it
+touches and appends only the rows that it changes. Spark runs a batch again after a failure, and
+every job gives the same tables when it does.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,11 @@ def stream_parquet(
     return reader.parquet(folder)
 
 
+def as_version(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows as the version that one batch gives them."""
+    return rows.withColumn("version", F.lit(batch_id).cast("bigint"))
+
+
 class StreamJob(ABC):
     """Keeps one table current. The checkpoint is kept in its layer, as they belong together."""
 
@@ -44,6 +51,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
+    def sweep(self) -> None:
+        """Deal with what the stream cannot deliver; most jobs have nothing of that kind."""
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume where the last run stopped; `trigger` goes to Spark's stream writer."""
         writer = stream.writeStream.foreachBatch(self.apply)
@@ -54,3 +64,4 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
+        self.sweep()

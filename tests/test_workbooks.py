@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallylake.functions.text import spelled
 from tallylake.operators import audits
 from tallylake.plans import bronze
 from tallylake.queries import uploads
 from tallylake.sources import workbooks, xlsx
-from tallylake.sources.files import Folder
 from tallylake.sources.schemas import SALES, SCHEMAS
+from tests.comparison import assert_same_rows
 from tests.samples import frame, money, tuples
 from tests.workbook_builder import Raw, upload, workbook
 
@@ -44,8 +47,9 @@ FILES = {
     "empty.xlsx": b"",
     "cut.xlsx": workbook({"FactSalesTable": [["OrderNumber"], ["SO3"]]})[:300],
     "late damage.xlsx": workbook({"FactSalesTable": [["OrderNumber"], ["SO4"], [Raw("><v>")]]}),
+    "lost notes.xlsx": workbook({"FactSalesTable": [["A"], ["SO5"]], "Notes": [[Raw("><v>")]]}),
 }
-UNREADABLE = ["cut.xlsx", "empty.xlsx", "late damage.xlsx"]
+UNREADABLE = ["cut.xlsx", "empty.xlsx", "late damage.xlsx", "lost notes.xlsx"]
 
 
 def decoded(content: bytes, sheet: str | None = None) -> list[dict]:
@@ -55,7 +59,7 @@ def decoded(content: bytes, sheet: str | None = None) -> list[dict]:
 
 def values(content: bytes) -> list[tuple]:
     cells = (cell for row in decoded(content) if row["sheet_row"] > 1 for cell in row["cells"])
-    return [tuple(cell.values()) for cell in cells]
+    return [(cell["header"], cell["kind"], cell["text"]) for cell in cells]
 
 
 @pytest.mark.parametrize(
@@ -69,7 +73,8 @@ def values(content: bytes) -> list[tuple]:
         (' t="str"><f>A1</f><v>a_x000D_b</v></c>', ("string", "a\rb")),
         ("><f>1+2</f><v>3</v></c>", ("bigint", "3")),
         ("><v>1.5E3</v></c>", ("bigint", "1500")),
-        ("><v>1E30</v></c>", ("double", "1e+30")),
+        ("><v>1E30</v></c>", ("double", "1" + "0" * 30)),
+        ("><v>1.5E-7</v></c>", ("double", "0.00000015")),
         (' s="3"><v>2.5</v></c>', ("double", "2.5")),
         (' s="2"><v>39448</v></c>', ("date", "2008-01-01")),
         (' s="1"><v>39448.75</v></c>', ("timestamp", "2008-01-01 18:00:00")),
@@ -126,8 +131,8 @@ def test_sheets_are_listed_in_tab_order(files):
     ]
 
 
-def test_declared_columns_are_found_by_header(files, caplog):
-    rows = bronze.read_sales_rows(files).orderBy("filepath", "sheet_row")
+def test_declared_columns_are_found_by_header(files, warehouse, caplog):
+    rows = bronze.read_sales_rows(files, warehouse).orderBy("filepath", "sheet_row")
     assert rows.columns == ["filepath", "sheet_row", *SCHEMAS[SALES].names]
     assert tuples(rows, "filepath", "sheet_row", "ordernumber", "list_price", "orderquantity") == [
         (NORTH, 2, " so1 ", money("12.95"), 2),
@@ -137,6 +142,8 @@ def test_declared_columns_are_found_by_header(files, caplog):
         (SOUTH, 2, "SO2", money("5"), None),
     ]
     assert all(name in caplog.text for name in UNREADABLE)
+    reported = warehouse.reports.read(bronze.UNREADABLE_REPORT)
+    assert sorted(name for (name,) in tuples(reported, "filepath")) == UNREADABLE
 
 
 def test_bronze_keeps_every_value_and_can_run_twice(spark, files, warehouse):
@@ -158,7 +165,7 @@ def test_bronze_keeps_every_value_and_can_run_twice(spark, files, warehouse):
     }
     reported = warehouse.reports.read(bronze.UNREADABLE_REPORT)
     assert sorted(name for (name,) in tuples(reported, "filepath")) == UNREADABLE
-    raw = bronze.as_raw_tables(spark, bronze.landed_tables(warehouse))
+    raw = bronze.raw_tables(warehouse)
     assert {" so1 ", "SO2"} < {name for (name,) in tuples(raw[SALES], "ordernumber")}
     assert all(raw[name].dtypes == frame(spark, SCHEMAS[name], []).dtypes for name in SCHEMAS)
 
@@ -174,11 +181,69 @@ def test_nothing_readable_lands_nothing(spark, warehouse, tmp_path):
     assert bronze.ingest(files, warehouse) == {}
 
 
-def test_names_that_spark_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Folder, "is_ascii_only", True)
-    workbooks.read_uploads(spark, upload(tmp_path, {SOUTH: FILES[SOUTH]}))
-    with pytest.raises(RuntimeError, match="UTF-8"):
-        workbooks.read_uploads(spark, upload(tmp_path, {NORTH: FILES[NORTH]}))
+def test_files_land_whatever_their_names(spark, warehouse, tmp_path):
+    names = [".old/d.xlsx", "_archive/c.xlsx", "_march.xlsx", "a.xlsx", "b/_c/.d/é {1}*.xlsx.gz"]
+    sheets = {name: workbook({"FactSalesTable": [["OrderNumber"], [name]]}) for name in names}
+    files = workbooks.read_uploads(spark, upload(tmp_path, sheets))
+    rows = tuples(bronze.read_sales_rows(files, warehouse), "filepath", "ordernumber")
+    assert sorted(rows) == list(zip(names, names))
+    assert sorted(tuples(bronze.ingest(files, warehouse)[SALES])) == list(zip(names))
+
+
+def test_text_in_a_mixed_column_is_no_number_on_any_path(spark, warehouse, tmp_path):
+    header = ["OrderNumber", "OrderQuantity", "List Price"]
+    sheet = [header, ["SO1", 1, 10], [1.2e20, "3", 100], ["SO3", 1, "7"]]
+    files = workbooks.read_uploads(spark, upload(tmp_path, {"a": workbook({SALES: sheet})}))
+    bronze.ingest(files, warehouse)
+    raw = bronze.raw_tables(warehouse)[SALES]
+    assert_same_rows(raw, bronze.read_sales_rows(files, warehouse).select(raw.columns))
+    assert sorted(tuples(raw.selectExpr("ordernumber", "orderquantity * list_price"))) == [
+        ("120000000000000000000", None),
+        ("SO1", money("10.00")),
+        ("SO3", None),
+    ]
+
+
+def test_a_preview_judges_each_sheet_on_its_own(spark, tmp_path):
+    long = [["No.", None, "Size"], [1, None, 1], [], *([n] for n in range(2, 7)), [7, None, 2.5]]
+    files = {
+        "a": workbook({"Stock": long, "Targets": [["Target Month"]], "Blank": []}),
+        "b": workbook({"STOCK": [["No."], ["one"]]}),
+        "c": b"",
+    }
+    folder = upload(tmp_path, files)
+    assert sorted(tuples(bronze.preview(spark, folder))) == [
+        *(("a", "Stock", 7, 1, "No.", "bigint", n, str(n)) for n in range(1, 6)),
+        *(("a", "Stock", 7, 3, "Size", "double", n, "1" if n == 1 else None) for n in range(1, 6)),
+        ("a", "Targets", 0, 1, "Target_Month", "string", None, None),
+        ("b", "STOCK", 1, 1, "No.", "string", 1, "one"),
+    ]
+    assert tuples(bronze.preview(spark, folder, "TARGETS"), "sheet_name") == [("Targets",)]
+
+
+def test_landed_values_are_written_alike_in_typed_and_mixed_columns(spark, warehouse, tmp_path):
+    moment, day = datetime(2008, 3, 1, 14, 29, 59, 600_000), date(2008, 3, 1)
+    rows = [[moment, moment], [day, day], [12.949999999999999, None, 12.949999999999999]]
+    rows += [[7.0, None, 7.0], [True, None, None, True], [" NA|"]]
+    sheet = {"Mixed": [["any", "At", "Size", "Ok"], *rows]}
+    files = workbooks.read_uploads(spark, upload(tmp_path, {"a": workbook(sheet)}))
+    assert sorted(tuples(bronze.landed_values(spark, bronze.ingest(files, warehouse)))) == [
+        ("mixed", "At:timestamp=2008-03-01 14:30:00|any:string=2008-03-01 14:30:00"),
+        ("mixed", "At:timestamp=2008-03-01|any:string=2008-03-01"),
+        ("mixed", "Ok:boolean=true|any:string=true"),
+        ("mixed", "Size:double=12.95|any:string=12.95"),
+        ("mixed", "Size:double=7|any:string=7"),
+        ("mixed", "any:string= NA|"),
+    ]
+    assert bronze.landed_values(spark, {}).isEmpty()
+
+
+def test_numbers_are_spelled_with_their_fewest_digits_and_no_exponent(spark):
+    numbers = [0.0, 100.0, -0.125, 0.1 + 0.2, 2e23, 1e-300, 1.2e20, 1234567.875]
+    numbers += np.random.default_rng(1).lognormal(0, 8, 300).tolist()
+    table = frame(spark, "value double", zip(numbers))
+    found = tuples(table.select(spelled(F.col("value"), "double")))
+    assert found == [(np.format_float_positional(number, trim="-"),) for number in numbers]
 
 
 def test_copies_point_to_the_first_path(spark):
