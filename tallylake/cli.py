@@ -14,9 +14,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import queries
-from tallylake.plans import bronze, lakehouse, silver
+from tallylake.plans import bronze, gold, lakehouse, silver
 from tallylake.plans.direct import RawSales
-from tallylake.plans.incremental import MonthlyMart
+from tallylake.plans.incremental import CustomerMart, MonthlyMart
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import build_session
 from tallylake.sources.files import materialize, scratch_folder
@@ -29,6 +29,8 @@ from tallylake.streaming.job import StreamJob, stream_parquet
 from tallylake.streaming.sales import CustomerSegments, DailySales
 from tallylake.streaming.uploads import WorkbookLanding
 
+SWEEP_SECONDS = 60
+
 
 class Run:
     """The options of one call, and what they stand for. Spark starts only when it is needed."""
@@ -66,7 +68,7 @@ class Run:
     def tables(self) -> Tables:
         """The raw tables that `--tables` names, or else those landed in the warehouse."""
         if self._reads_bronze:
-            return bronze.as_raw_tables(self.spark, bronze.landed_tables(self.warehouse))
+            return bronze.raw_tables(self.warehouse)
         folder = self._required("tables")
         return read_checked_tables(self.spark, folder)
 
@@ -87,6 +89,11 @@ class Run:
         source = lakehouse.Source(kind, self._required(kind))
         self.deliver(lakehouse.refresh(source, self.warehouse, self.rules, self.options.start_at))
 
+    def preview(self) -> None:
+        """Show the columns, types, size and first rows of uploaded sheets, and land nothing."""
+        shown = bronze.preview(self.spark, self.options.workbooks, self.options.sheet)
+        self.deliver(shown.orderBy("filepath", "sheet_name", "preview_row", "column_position"))
+
     def restart(self) -> None:
         """Finish a refresh that stopped, from the layer where it stopped."""
         self.deliver(lakehouse.restart(self.warehouse))
@@ -117,15 +124,23 @@ class Run:
         self.deliver(query(self.spark, folder, **{name: offered[name] for name in accepted}))
 
     def load(self) -> None:
-        """Store the clean lines and the monthly mart that later deliveries are merged into."""
+        """Store the clean lines and the two marts that later deliveries are merged into."""
         mart = MonthlyMart(self.warehouse, self.tables, self.rules)
         mart.sales.load(self.tables[SALES])
+        CustomerMart(self.warehouse, self.tables, self.rules).rebuild()
         self.deliver(mart.rebuild())
 
     def merge(self) -> None:
-        """Merge a delivery of new and corrected lines, and update the months that it touches."""
+        """Merge a delivery of new and corrected lines, and bring the warehouse up to date."""
         feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.options.feed)
-        self.deliver(MonthlyMart(self.warehouse, self.tables, self.rules).apply(feed))
+        if lakehouse.is_refreshed(self.warehouse) and not self.options.touched_only:
+            self.deliver(lakehouse.merge(feed, self.warehouse)[gold.MONTHLY_MART])
+            return
+        mart = MonthlyMart(self.warehouse, self.tables, self.rules)
+        if not mart.sales.table.exists():
+            raise SystemExit("this warehouse has no lines to merge into; run load first")
+        CustomerMart(self.warehouse, self.tables, self.rules).apply(feed)
+        self.deliver(mart.apply(feed))
 
     def stream(self) -> None:
         """Process the files that have arrived in a folder, once or continuously."""
@@ -136,11 +151,11 @@ class Run:
         else:
             arrivals = stream_uploads(self.spark, inbox)
         if self.options.every:
-            job.start(arrivals, processingTime=self.options.every).awaitTermination()
+            query = job.start(arrivals, processingTime=self.options.every)
+            while not query.awaitTermination(SWEEP_SECONDS):
+                job.sweep()
         else:
             job.catch_up(arrivals)
-        if isinstance(job, WorkbookLanding):
-            bronze.warn_of_unreadable(job.unreadable_files(inbox))
         self.deliver(job.read())
 
 
@@ -151,7 +166,7 @@ def _line_flags(run: Run) -> StreamJob:
 
 # Each streaming job with the schema of its Parquet files; workbooks have none.
 STREAMS = {
-    "workbook-sales": (lambda run: WorkbookLanding(run.warehouse), None),
+    "workbook-sales": (lambda run: WorkbookLanding(run.warehouse, run.options.inbox), None),
     "sales-upsert": (lambda run: SalesUpserts(run.warehouse), FEED_SCHEMA),
     "line-flags": (_line_flags, FEED_SCHEMA),
     "feed-quality": (lambda run: FeedQuality(run.warehouse, run.tables), FEED_SCHEMA),
@@ -191,13 +206,22 @@ def build_parser() -> ArgumentParser:
     refresh = command(Run.refresh)
     refresh.add_argument("--workbooks", help="upload folder to read instead of --tables")
     refresh.add_argument("--start-at", choices=lakehouse.LAYERS, default=lakehouse.LAYERS[0])
+    preview = command(Run.preview)
+    preview.add_argument("--workbooks", required=True, help="upload folder, or one workbook")
+    preview.add_argument("--sheet", help="name of the only sheet to show, in any case")
     command(Run.restart)
     command(Run.insights)
     command(Run.sql).add_argument("query")
     command(Run.reports)
     command(Run.report).add_argument("name", choices=sorted(queries.by_name()), metavar="name")
     command(Run.load)
-    command(Run.merge).add_argument("--feed", required=True, help="Parquet file or folder")
+    merge = command(Run.merge)
+    merge.add_argument("--feed", required=True, help="Parquet file or folder")
+    merge.add_argument(
+        "--touched-only",
+        action="store_true",
+        help="update just the touched months and customers; the rest follows at the next refresh",
+    )
     stream = command(Run.stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import sum_or_zero
-from tallylake.operators.joins import lookup, stack
+from tallylake.operators.cleaning import dedup_sales
+from tallylake.operators.joins import Origin, lookup, stack
 from tallylake.sources.files import materialize
-from tallylake.sources.schemas import SALES_AMOUNTS, SALES_KEY, SALES_LINKS, Tables
+from tallylake.sources.schemas import SALES, SALES_AMOUNTS, SALES_KEY, SALES_LINKS, Tables
 
 _LINE_SALES = "orderquantity * list_price"
 
@@ -97,3 +98,25 @@ def copied_uploads(files: DataFrame) -> DataFrame:
         .where("filepath != copy_of")
         .select("filepath", "copy_of", "files_alike", "sha256")
     )
+
+
+def screen_lines(tables: Tables) -> DataFrame:
+    """Every raw line with the `reasons` to hold it back, joined by commas; null if it has none.
+
+    The duplicates are what is left when the kept lines are taken away, so no key's copies have to
+    be numbered in one task.
+    """
+    raw = tables[SALES]
+    kept = dedup_sales(raw)
+    lines = kept.withColumn("duplicate", F.lit(False)).union(
+        raw.exceptAll(kept).withColumn("duplicate", F.lit(True))
+    )
+    faults, origin = {"duplicate": F.col("duplicate")}, Origin(raw)
+    for link, name in zip(SALES_LINKS, ("product", "customer", "date"), strict=True):
+        known = tables[link.parent].selectExpr(f"{link.parent_key} {link.column}", f"true has_{name}")
+        lines = lookup(lines, known.distinct(), link.column, origin)
+        faults[f"unknown_{name}"] = F.isnull(f"has_{name}")
+    for amount, name in zip(SALES_AMOUNTS, ("quantity", "price", "cost"), strict=True):
+        faults[f"negative_{name}"] = F.col(amount) < 0
+    reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    return lines.select(*raw.columns, F.nullif(reasons, F.lit("")).alias("reasons"))

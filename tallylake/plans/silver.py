@@ -9,19 +9,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallylake.operators import customers, insights, products, quality, trends
+from tallylake.operators import audits, customers, insights, products, quality, trends
 from tallylake.operators.cleaning import clean_dimensions, dedup_sales
 from tallylake.operators.enrichment import enrich
 from tallylake.operators.snowflake import Snowflake
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
 from tallylake.sources import schemas
-from tallylake.sources.files import materialize
+from tallylake.sources.files import Scratch
 from tallylake.sources.schemas import SALES, Tables
 from tallylake.sources.warehouse import Warehouse
 
 UNIFIED = "fact_sales_unified"
 ENRICHED = "fact_sales_enriched"
+ACCEPTED = "accepted_sales_lines"
+QUARANTINED = "quarantined_sales_lines"
 DIMENSIONS = {
     "dim_customer": schemas.CUSTOMERS,
     "dim_region": schemas.REGIONS,
@@ -40,48 +42,69 @@ class Classification(NamedTuple):
     products: DataFrame
 
 
-def refresh(raw: Tables, warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> Tables:
-    """Build all eight tables, deliver the quality and business reports, and return the tables."""
-    spark = warehouse.spark
-    if rules.require_unique_dimensions:
-        quality.require_unique_keys({name: raw[name] for name in DIMENSIONS.values()})
-    kept = materialize(dedup_sales(raw[SALES]))
-
-    def build_facts() -> None:
-        write_unified(kept, raw, warehouse)
-        classified = classify(warehouse, rules)
-        run_together(
-            spark,
-            {
-                "fact": lambda: write_enriched(warehouse, classified, rules),
-                "reports": lambda: deliver_business_reports(warehouse, classified, rules),
-            },
-        )
+def refresh(
+    raw: Tables,
+    warehouse: Warehouse,
+    rules: BusinessRules = DEFAULT_RULES,
+    lines: DataFrame | None = None,
+) -> Tables:
+    """Build all eight tables, deliver the quality and business reports, and return the tables.
 
-    run_together(
-        spark,
-        {
-            "facts": build_facts,
-            "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
+    `lines` are clean lines to build from in place of the raw ones: those with a feed merged in.
+    """
+    quality.require_unique_dimensions(raw, rules)
+    with Scratch(warehouse.spark) as scratch:
+        kept = scratch.materialize(dedup_sales(raw[SALES]) if lines is None else lines)
+        jobs = {
+            "facts": lambda: refresh_facts(kept, raw, warehouse, rules),
+            "quality": lambda: deliver_quality_reports(kept, raw, warehouse, lines is None),
             "dimensions": lambda: publish_dimensions(raw, warehouse),
-        },
-    )
+        }
+        run_together(warehouse.spark, jobs)
     return stored_tables(warehouse)
 
 
+def refresh_facts(
+    kept: DataFrame, raw: Tables, warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES
+) -> None:
+    """Store both facts from the deduplicated lines `kept`, and the business reports on them."""
+    write_unified(kept, raw, warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        classified = classify(warehouse, scratch, rules)
+        jobs = {
+            "fact": lambda: write_enriched(warehouse, classified, rules),
+            "reports": lambda: deliver_business_reports(warehouse, classified, rules),
+        }
+        run_together(warehouse.spark, jobs)
+
+
 def refresh_unified(raw: Tables, warehouse: Warehouse) -> DataFrame:
     """Check the raw tables and store the unified fact. A failed check warns and removes nothing."""
-    kept = materialize(dedup_sales(raw[SALES]))
-    jobs = {
-        "fact": lambda: write_unified(kept, raw, warehouse),
-        "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
-    }
-    return run_together(warehouse.spark, jobs)["fact"]
+    with Scratch(warehouse.spark) as scratch:
+        kept = scratch.materialize(dedup_sales(raw[SALES]))
+        jobs = {
+            "fact": lambda: write_unified(kept, raw, warehouse),
+            "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
+        }
+        return run_together(warehouse.spark, jobs)["fact"]
+
+
+def quarantine(raw: Tables, warehouse: Warehouse) -> Tables:
+    """Store the raw lines that pass every check, and apart from them the others with their reasons."""
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.materialize(audits.screen_lines(raw))
+        return warehouse.silver.write_all(
+            {
+                ACCEPTED: screened.where("reasons IS NULL").drop("reasons"),
+                QUARANTINED: screened.where("reasons IS NOT NULL"),
+            }
+        )
 
 
 def refresh_enriched(warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Store the enriched fact from the stored unified fact."""
-    return write_enriched(warehouse, classify(warehouse, rules), rules)
+    with Scratch(warehouse.spark) as scratch:
+        return write_enriched(warehouse, classify(warehouse, scratch, rules), rules)
 
 
 def stored_tables(warehouse: Warehouse) -> Tables:
@@ -102,13 +125,15 @@ def write_unified(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> DataFra
     return warehouse.silver.write(UNIFIED, unified)
 
 
-def classify(warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> Classification:
+def classify(
+    warehouse: Warehouse, scratch: Scratch, rules: BusinessRules = DEFAULT_RULES
+) -> Classification:
     """Segment the customers and classify the products of the stored unified fact, once each."""
     unified = warehouse.silver.read(UNIFIED)
     metrics = products.product_metrics(unified)
     jobs = {
-        "customers": lambda: materialize(customers.segment_customers(unified, rules)),
-        "products": lambda: materialize(products.classify_products(metrics, rules)),
+        "customers": lambda: scratch.materialize(customers.segment_customers(unified, rules)),
+        "products": lambda: scratch.materialize(products.classify_products(metrics, rules)),
     }
     return Classification(**run_together(warehouse.spark, jobs))
 
@@ -121,15 +146,18 @@ def write_enriched(
     return warehouse.silver.write(ENRICHED, enriched)
 
 
-def deliver_quality_reports(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> Tables:
+def deliver_quality_reports(
+    kept: DataFrame, raw: Tables, warehouse: Warehouse, has_raw_keys: bool = True
+) -> Tables:
     """Store the five quality reports and warn of failed checks.
 
-    Duplicates are counted in the raw tables, all else in the deduplicated lines `kept`.
+    Duplicates are counted in the raw tables, all else in the deduplicated lines `kept`. If those
+    have just the keys of the raw lines, that spares a shuffle.
     """
-    deduplicated = {**raw, SALES: kept}
+    deduplicated, counted = {**raw, SALES: kept}, {SALES: kept} if has_raw_keys else None
     reports = warehouse.reports.write_all(
         {
-            "duplicate_keys": quality.duplicate_keys(raw, deduplicated={SALES: kept}),
+            "duplicate_keys": quality.duplicate_keys(raw, deduplicated=counted),
             "null_profile": quality.null_profile(deduplicated),
             "orphan_keys": quality.orphan_keys(deduplicated),
             "negative_values": quality.negative_values(kept),

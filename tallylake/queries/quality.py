@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.operators import audits, quality
 from tallylake.operators.cleaning import dedup_sales
 from tallylake.operators.lines import with_amounts, with_silver_names
+from tallylake.plans import silver
 from tallylake.plans.direct import RawSales
 from tallylake.sources.files import materialize
-from tallylake.sources.schemas import SALES
+from tallylake.sources.schemas import SALES, SALES_COLUMNS
 from tallylake.sources.tables import read_table, read_tables, read_tables_as_stored
+from tallylake.sources.warehouse import Warehouse
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +73,14 @@ def dimension_key_faults(spark: SparkSession, folder: str) -> DataFrame:
     """A repair list of the missing and repeated dimension keys that lines use."""
     tables = read_tables(spark, folder)
     return audits.dimension_key_faults(dedup_sales(tables[SALES].drop("gender")), tables)
+
+
+def sales_quarantine(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the accepted and the quarantined raw lines apart, and return both with the reasons."""
+    stored = silver.quarantine(read_tables(spark, folder), warehouse or Warehouse.temporary(spark))
+    accepted = stored[silver.ACCEPTED].withColumn("status", F.lit("accepted"))
+    rejected = stored[silver.QUARANTINED].withColumn("status", F.lit("quarantined"))
+    both = accepted.unionByName(rejected, allowMissingColumns=True)
+    return both.select(*SALES_COLUMNS, "status", "reasons")

@@ -14,11 +14,16 @@ def yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
     return trends.yoy_growth(RawSales.read(spark, folder).unified(Detail.PRODUCT))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change in revenue, by volume, price, added and dropped products."""
+    return trends.revenue_bridge(RawSales.read(spark, folder).unified(Detail.PRODUCT))
+
+
 def seasonal_sales(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each category's sales in the four seasons."""
-    return trends.seasonal_sales(RawSales.read(spark, folder).unified(Detail.PRODUCT), rules)
+    return trends.seasonal_sales(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT), rules)
 
 
 def trailing_sales(spark: SparkSession, folder: str) -> DataFrame:

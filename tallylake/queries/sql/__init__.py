@@ -1,6 +1,7 @@
 """What the queries return, restated in plain DuckDB SQL, for the tests to compare them with.
 
-Each file reads the raw tables by name, and other files' results as `"@name"`.
+Each file reads the raw tables by name, and other files' results as `"@name"`. It reads
+`"+name"` for what that file gives once the feed has been merged into the sales lines.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import re
 from importlib.resources import files
 
 _MENTION = re.compile(r'"@(\w+)"')
+_AFTER_FEED = re.compile(r'"\+(\w+)"')
 
 
 def statement(name: str) -> str:
@@ -20,8 +22,16 @@ def statement(name: str) -> str:
             text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
             for needed in _MENTION.findall(text):
                 add(needed)
-            steps[step] = text
+            steps[step] = _AFTER_FEED.sub(lambda found: _after_feed(found[1]), text)
 
     add(name)
     definitions = ",\n".join(f'"@{step}" AS (\n{text})' for step, text in steps.items())
     return f'WITH {definitions}\nSELECT * FROM "@{name}"'
+
+
+def _after_feed(name: str) -> str:
+    return f"""(
+        WITH upserted AS ({statement("sales_upsert")})
+        SELECT * FROM (
+            WITH factsalestable AS (SELECT * EXCLUDE (messageid, change_type) FROM upserted)
+            SELECT * FROM ({statement(name)})))"""

@@ -4,21 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans.incremental import CleanSalesTable, MonthlyMart
-from tallylake.queries.sql import statement
+from tallylake.operators.cleaning import clean_sales_lines
+from tallylake.operators.feed import line_history
+from tallylake.plans import inventory, lakehouse
+from tallylake.plans.incremental import CleanSalesTable, CustomerMart, MonthlyMart
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.sources.schemas import SALES
 from tallylake.sources.tables import read_feed, read_table, read_tables
 from tallylake.sources.warehouse import Warehouse
 
-# For DuckDB: a full rebuild of the mart, with the upserted lines standing in for the raw ones.
-UPDATED_MONTHLY_SUMMARY_SQL = f"""
-WITH upserted AS ({statement("sales_upsert")})
-SELECT * FROM (
-    WITH factsalestable AS (SELECT * EXCLUDE (messageid, change_type) FROM upserted)
-    SELECT * FROM ({statement("monthly_sales_summary")}))
-"""
-
 
 def sales_upsert(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the clean lines, merge the feed into them, and return them with what became of each."""
@@ -41,3 +35,39 @@ def monthly_summary_incremental(
     mart.sales.load(tables[SALES])
     mart.rebuild()
     return mart.apply(feed)
+
+
+def customer_summary_incremental(
+    spark: SparkSession,
+    folder: str,
+    rules: BusinessRules = DEFAULT_RULES,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store the customer mart, update the customers that the feed touches, and return the mart."""
+    tables, feed = read_tables(spark, folder), read_feed(spark, folder)
+    mart = CustomerMart(warehouse or Warehouse.temporary(spark), tables, rules)
+    mart.sales.load(tables[SALES])
+    mart.rebuild()
+    return mart.apply(feed)
+
+
+def lakehouse_incremental(
+    spark: SparkSession,
+    folder: str,
+    rules: BusinessRules = DEFAULT_RULES,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store all layers, carry the feed through them, and total each object by segment and class."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    lakehouse.refresh(lakehouse.Source("tables", folder), warehouse, rules)
+    objects = lakehouse.merge(read_feed(spark, folder), warehouse)
+    return inventory.totals_by(objects, ["customer_segment", "abc_classification"])
+
+
+def sales_line_history(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store and return every version of each sales line, with the time that it was valid."""
+    lines = clean_sales_lines(read_table(spark, folder, SALES))
+    history = line_history(lines, read_feed(spark, folder))
+    return (warehouse or Warehouse.temporary(spark)).silver.write("sales_line_history", history)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import AMOUNT
@@ -10,18 +10,15 @@ from tallylake.functions.dates import utc_day
 from tallylake.operators.feed import FAULTS, classify_messages, with_faults
 from tallylake.plans.incremental import CLEAN_SALES, CleanSalesTable
 from tallylake.rules import DEFAULT_RULES, BusinessRules
-from tallylake.sources.partitioned import BatchLog, PartitionedTable
 from tallylake.sources.schemas import Tables
+from tallylake.sources.versioned import VersionedTable
 from tallylake.sources.warehouse import Warehouse
-from tallylake.streaming.job import StreamJob
+from tallylake.streaming.job import StreamJob, as_version
 
-WEEK = "sent_week"
 
-
-def _with_sending_dates(feed: DataFrame) -> DataFrame:
-    """Copies of a message are identical, so they all fall in one week, however late they come."""
-    day = utc_day("sentat")
-    return feed.withColumns({"sent_date": day, WEEK: F.trunc(day, "week")})
+def _sending_day() -> Column:
+    """Copies of a message are identical, so they all fall on one day, however late they come."""
+    return F.coalesce(F.pmod(F.unix_date(utc_day("sentat")), F.lit(1_000_000)), F.lit(-1))
 
 
 class SalesUpserts(StreamJob):
@@ -48,21 +45,21 @@ class LineFlags(StreamJob):
         self.segments = segments
         self.rules = rules
         schema = f"""
-            messageid bigint, sentat timestamp, ordernumber string, customerkey bigint,
-            productkey bigint, total_sales {AMOUNT}, gross_profit {AMOUNT},
+            messageid bigint, version bigint, sentat timestamp, ordernumber string,
+            customerkey bigint, productkey bigint, total_sales {AMOUNT}, gross_profit {AMOUNT},
             order_value_category string, profitability_status string, customer_segment string,
-            high_value_transaction boolean, {WEEK} date
+            high_value_transaction boolean
         """
-        self.flagged = BatchLog(self.layer, self.name, schema, WEEK)
+        self.flagged = VersionedTable(self.layer, self.name, schema, _sending_day())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _with_sending_dates(batch)
-        seen = self.flagged.before(batch_id, self.flagged.partitions_of(arrived))
-        new = arrived.distinct().join(seen, "messageid", "left_anti")
-        self.flagged.append(classify_messages(new, self.segments, batch, self.rules), batch_id)
+        self.flagged.compact_if_due(before=batch_id)
+        new = batch.distinct().join(self.flagged.find(batch), "messageid", "left_anti")
+        flagged = classify_messages(new, self.segments, batch, self.rules)
+        self.flagged.append(as_version(flagged, batch_id))
 
     def read(self) -> DataFrame:
-        return self.flagged.read().drop(WEEK, "batch_id")
+        return self.flagged.read().drop("version")
 
 
 class FeedQuality(StreamJob):
@@ -73,27 +70,31 @@ class FeedQuality(StreamJob):
         self.dimensions = dimensions
         flags = ", ".join(f"{fault} boolean" for fault in FAULTS)
         counts = ", ".join(f"{fault}_messages bigint" for fault in FAULTS)
-        per_message = f"sent_date date, messageid bigint, deliveries bigint, {flags}, {WEEK} date"
-        per_day = f"sent_date date, deliveries bigint, messages bigint, {counts}, {WEEK} date"
-        self.checked = BatchLog(self.layer, self.name, per_message, WEEK, state="messages")
-        self.days = PartitionedTable(self.layer, self.name, per_day, WEEK)
+        per_batch = "messageid bigint, batch_id bigint, version bigint, sentat timestamp"
+        per_day = "sent_date date, version bigint, deliveries bigint, messages bigint"
+        checks = f"{per_batch}, deliveries bigint, {flags}"
+        self.checked = VersionedTable(self.layer, self.name, checks, _sending_day(), "messages")
+        self.days = VersionedTable(self.layer, self.name, f"{per_day}, {counts}", F.lit(0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _with_sending_dates(batch)
-        messages = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("deliveries"))
-        self.checked.append(with_faults(messages, self.dimensions, batch), batch_id)
+        for table in self.checked, self.days:
+            table.compact_if_due(before=batch_id)
+        messages = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
+        checked = as_version(with_faults(messages, self.dimensions, batch), batch_id)
+        self.checked.append(checked.withColumn("batch_id", F.col("version")))
         deliveries = F.sum("deliveries").alias("deliveries")
-        self.days.replace_partitions(
-            self.checked.read(self.checked.partitions_of(arrived))
-            .groupBy(WEEK, "sent_date", "messageid", *FAULTS)
+        days = (
+            self.checked.read(self.checked.slots_of(batch))
+            .groupBy(utc_day("sentat").alias("sent_date"), "messageid", *FAULTS)
             .agg(deliveries)
-            .groupBy(WEEK, "sent_date")
+            .groupBy("sent_date")
             .agg(
                 deliveries,
                 F.count("*").alias("messages"),
                 *(F.count_if(fault).alias(f"{fault}_messages") for fault in FAULTS),
             )
         )
+        self.days.append(as_version(days, batch_id))
 
     def read(self) -> DataFrame:
-        return self.days.read().drop(WEEK)
+        return self.days.read().drop("version")

@@ -4,38 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.functions.arithmetic import AMOUNT, sum_or_zero
 from tallylake.operators.cleaning import clean_dimensions
 from tallylake.operators.customers import with_recency, with_segment
 from tallylake.operators.joins import join_null_safe, split_by_keys
-from tallylake.operators.snowflake import Snowflake, origin_of
-from tallylake.plans.incremental import PERIOD, with_period
+from tallylake.operators.quality import require_unique_dimensions
+from tallylake.operators.snowflake import Snowflake
+from tallylake.plans.incremental import order_day, versioned_lines
 from tallylake.rules import DEFAULT_RULES, BusinessRules
-from tallylake.sources.partitioned import BatchLog, PartitionedTable
-from tallylake.sources.schemas import SALES, SALES_AMOUNTS, SALES_KEY, SCHEMAS, Tables
+from tallylake.sources.files import Scratch
+from tallylake.sources.schemas import SALES_AMOUNTS, SALES_KEY, Tables
+from tallylake.sources.versioned import VersionedTable
 from tallylake.sources.warehouse import Layer, Warehouse
-from tallylake.streaming.job import StreamJob
+from tallylake.streaming.job import StreamJob, as_version
 
+CUSTOMER_SLOTS = 1600
 
-class LineLedger:
-    """The kept copy of each business key, as entries that are only ever added.
 
-    A new line is entered with `sign` 1. When a preferred copy arrives, the old one is reversed with
-    `sign` -1 and the new one entered, so signed sums always equal sums over the deduplicated lines.
-    """
+class LineLedger:
+    """The kept copy of each business key, with a new version whenever a preferred copy arrives."""
 
     def __init__(self, layer: Layer, name: str):
-        columns = [SCHEMAS[SALES][name] for name in (*SALES_KEY, *SALES_AMOUNTS)]
-        schema = StructType(columns).add("sign", "integer").add(PERIOD, "integer")
-        self.entries = BatchLog(layer, name, schema, PERIOD, state="ledger")
-
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Enter a batch, and return all entries of the periods that it touches."""
-        arrived = with_period(batch)
-        periods = self.entries.partitions_of(arrived)
-        earlier = self.entries.before(batch_id, periods).where("sign = 1")
+        schema = versioned_lines("bigint", *SALES_AMOUNTS)
+        self.lines = VersionedTable(layer, name, schema, order_day(), state="ledger")
+
+    def record(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """Enter a batch. Returns the lines that it adds with `sign` 1, and those it displaces with -1."""
+        self.lines.compact_if_due(before=batch_id)
+        earlier = self.lines.versions(self.lines.slots_of(batch)).where(F.col("version") < batch_id)
         entered, _ = split_by_keys(earlier, batch.select(*SALES_KEY))
         # This struct is lowest for the copy that deduplication keeps.
         amounts = F.struct(
@@ -45,105 +42,96 @@ class LineLedger:
                 for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
             )
         )
-        copies = arrived.select(PERIOD, *SALES_KEY, amounts.alias("new")).unionByName(
-            entered.select(PERIOD, *SALES_KEY, amounts.alias("old")), allowMissingColumns=True
+        copies = batch.select(*SALES_KEY, amounts.alias("new")).unionByName(
+            entered.select(*SALES_KEY, amounts.alias("old")), allowMissingColumns=True
         )
-        changes = (
-            copies.groupBy(*SALES_KEY, PERIOD)
+        entries = scratch.materialize(
+            copies.groupBy(*SALES_KEY)
             .agg(F.min("new").alias("new"), F.min("old").alias("old"))
             .where("old IS NULL OR new < old")
             .selectExpr("*", "stack(2, 1, new, -1, old) AS (sign, amounts)")
             .where("amounts IS NOT NULL")
+            .select(*SALES_KEY, *(f"amounts.{name}" for name in SALES_AMOUNTS), "sign")
         )
-        self.entries.append(changes.select("*", "amounts.*"), batch_id)
-        return self.entries.read(periods)
+        self.lines.append(as_version(entries.where("sign = 1"), batch_id))
+        return entries
 
 
 class DailySales(StreamJob):
-    """Keeps each order day's totals. As distinct counts don't add, touched periods are redone."""
+    """Keeps each order day's totals. As distinct counts don't add, changed days are counted again."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.gold, "daily_sales")
         self.ledger = LineLedger(self.layer, self.name)
         schema = f"""
-            orderdatekey bigint, line_count bigint, quantity_sold bigint, daily_revenue {AMOUNT},
-            number_of_orders bigint, number_of_customers bigint, {PERIOD} int
+            orderdatekey bigint, version bigint, line_count bigint, quantity_sold bigint,
+            daily_revenue {AMOUNT}, number_of_orders bigint, number_of_customers bigint
         """
-        self.days = PartitionedTable(self.layer, self.name, schema, PERIOD)
+        self.days = VersionedTable(self.layer, self.name, schema, F.lit(0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self.ledger.record(batch, batch_id)
-        self.days.replace_partitions(
-            entries.groupBy(PERIOD, "orderdatekey").agg(
-                F.sum("sign").alias("line_count"),
-                sum_or_zero("sign * orderquantity").alias("quantity_sold"),
-                sum_or_zero("sign * orderquantity * list_price").alias("daily_revenue"),
+        self.days.compact_if_due(before=batch_id)
+        with Scratch(self.spark) as scratch:
+            changed = self.ledger.lines.slots_of(self.ledger.record(batch, batch_id, scratch))
+        totals = (
+            self.ledger.lines.read(changed)
+            .groupBy("orderdatekey")
+            .agg(
+                F.count("*").alias("line_count"),
+                sum_or_zero("orderquantity").alias("quantity_sold"),
+                sum_or_zero("orderquantity * list_price").alias("daily_revenue"),
                 F.count_distinct("ordernumber").alias("number_of_orders"),
                 F.count_distinct("customerkey").alias("number_of_customers"),
             )
         )
+        self.days.append(as_version(totals, batch_id))
 
     def read(self) -> DataFrame:
-        return self.days.read().drop(PERIOD)
+        return self.days.read().drop("version")
 
 
 class CustomerSegments(StreamJob):
     """Keeps each customer's value, score and segment by adding each batch's ledger entries.
 
-    A customer's row remembers the last batch added to it, so no batch is added twice. The table is
-    split into `buckets` by customer, a number that must stay the same for its whole life.
+    A batch adds to the customer's version from before that batch, so it is never added twice.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        dimensions: Tables,
-        rules: BusinessRules = DEFAULT_RULES,
-        buckets: int = 16,
+        self, warehouse: Warehouse, dimensions: Tables, rules: BusinessRules = DEFAULT_RULES
     ):
         super().__init__(warehouse.gold, "customer_segments")
+        require_unique_dimensions(dimensions, rules)
         self.snowflake = Snowflake.of(clean_dimensions(dimensions))
         self.rules = rules
-        self.bucket = F.pmod(F.hash("customer_key"), F.lit(buckets))
         self.ledger = LineLedger(self.layer, self.name)
         schema = f"""
-            customer_key bigint, total_orders bigint, lifetime_value {AMOUNT},
-            last_purchase_date date, rfm_score int, customer_segment string,
-            priced_lines bigint, last_batch_id bigint, bucket int
+            customer_key bigint, version bigint, total_orders bigint, lifetime_value {AMOUNT},
+            last_purchase_date date, rfm_score int, customer_segment string, priced_lines bigint
         """
-        self.customers = PartitionedTable(self.layer, self.name, schema, "bucket")
+        slot = F.pmod(F.hash("customer_key"), F.lit(CUSTOMER_SLOTS))
+        self.customers = VersionedTable(self.layer, self.name, schema, slot)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.recover()
-        entries = self.ledger.record(batch, batch_id).where(F.col("batch_id") == batch_id)
-        buyers = entries.selectExpr("customerkey AS customer_key").withColumn("bucket", self.bucket)
-        stored = self.customers.read(self.customers.partitions_of(buyers))
-        is_new = F.coalesce(F.col("last_batch_id") < batch_id, F.lit(True))
-        totals = (
-            join_null_safe(stored, self._changes(entries, batch), ["customer_key"], "full")
-            .withColumn("change", F.when(is_new, F.col("change")))
-            .selectExpr(
+        self.customers.compact_if_due(before=batch_id)
+        with Scratch(self.spark) as scratch:
+            entries = self.ledger.record(batch, batch_id, scratch)
+            changes = scratch.materialize(self._changes(entries))
+            stored = self.customers.find(changes, before=batch_id)
+            totals = join_null_safe(changes, stored, ["customer_key"], "left").selectExpr(
                 "customer_key",
-                "ifnull(total_orders, 0) + ifnull(change.orders, 0) AS total_orders",
-                "ifnull(lifetime_value, 0) + ifnull(change.value, 0) AS lifetime_value",
-                "ifnull(priced_lines, 0) + ifnull(change.priced_lines, 0) AS priced_lines",
+                "ifnull(total_orders, 0) + change.orders AS total_orders",
+                "ifnull(lifetime_value, 0) + ifnull(change.value, 0) AS value",
+                "ifnull(priced_lines, 0) + change.priced_lines AS priced_lines",
                 "greatest(last_purchase_date, change.last_date) AS last_purchase_date",
             )
-            .withColumns(
-                {
-                    "lifetime_value": F.expr("if(priced_lines > 0, lifetime_value, NULL)"),
-                    "last_batch_id": F.lit(batch_id).cast("bigint"),
-                    "bucket": self.bucket,
-                }
-            )
-        )
-        scored = with_segment(with_recency(totals, self.rules.reporting_date), self.rules)
-        self.customers.rewrite_partitions(scored)
+            totals = totals.withColumn("lifetime_value", F.expr("if(priced_lines > 0, value, NULL)"))
+            scored = with_segment(with_recency(totals, self.rules.reporting_date), self.rules)
+            self.customers.append(as_version(scored, batch_id))
 
-    def _changes(self, entries: DataFrame, batch: DataFrame) -> DataFrame:
+    def _changes(self, entries: DataFrame) -> DataFrame:
         """What the entries add to each customer. Dates are part of the key, so none is undone."""
         lines = self.snowflake.unify(
-            entries, origin_of(batch), customer_details=False, product_details=False, keep=["sign"]
+            entries, customer_details=False, product_details=False, keep=["sign"]
         )
         change = F.struct(
             F.expr("sum(if(order_number IS NULL, 0, sign)) AS orders"),
@@ -154,4 +142,4 @@ class CustomerSegments(StreamJob):
         return lines.groupBy("customer_key").agg(change.alias("change"))
 
     def read(self) -> DataFrame:
-        return self.customers.read().drop("priced_lines", "last_batch_id", "bucket")
+        return self.customers.read().drop("version", "priced_lines")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallylake.sources.warehouse import Warehouse
+
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of `sql`, with each table of a source folder as a view."""
@@ -19,6 +23,14 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def rows_written(warehouse: Warehouse, job: Callable[[], object]) -> int:
+    """The rows of all files that `job` adds to a warehouse."""
+    root = Path(warehouse.silver.location.removeprefix("file:")).parent
+    before = set(root.rglob("*.parquet"))
+    job()
+    return sum(pq.read_metadata(file).num_rows for file in set(root.rglob("*.parquet")) - before)
+
+
 def _type_name(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "timestamp"

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tallylake.plans.incremental import CleanSalesTable, MonthlyMart
-from tallylake.sources.partitioned import PartitionedTable
+from tallylake.plans import gold, lakehouse
+from tallylake.plans.incremental import CleanSalesTable, CustomerMart, MonthlyMart
+from tallylake.plans.inventory import inventory
 from tallylake.sources.schemas import DATES, FEED_SCHEMA, SALES, SCHEMAS
 from tallylake.sources.tables import read_tables
+from tallylake.sources.versioned import VersionedTable
 from tallylake.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_written
 from tests.samples import calendar_row, frame, line, message, tuples, write_source
 
 JANUARY, FEBRUARY, MARCH, APRIL = 20080101, 20080201, 20080301, 20080401
@@ -35,7 +38,7 @@ def state(sales: CleanSalesTable) -> list[tuple]:
 
 
 def test_the_latest_message_wins_in_any_order_of_delivery(session, sales):
-    january = {path for path in sales.read().inputFiles() if "period=801" in path}
+    loaded = set(sales.read().inputFiles())
     early = [
         message(9, 1, line("B", FEBRUARY, quantity=9)),
         message(4, 5, line("E", quantity=4, day=0)),
@@ -54,21 +57,46 @@ def test_the_latest_message_wins_in_any_order_of_delivery(session, sales):
             ("D", 1, 6, "updated"),
             ("E", 5, 5, "inserted"),
         ]
-    assert january and january < set(sales.read().inputFiles())
+    assert loaded and loaded < set(sales.read().inputFiles())
 
 
-def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(session, sales):
-    write = PartitionedTable._write
+def test_a_merge_that_dies_midway_loses_nothing_and_can_be_repeated(session, sales):
+    append, before = VersionedTable.append, state(sales)
 
-    def write_a_part_and_die(table, rows, mode):
-        write(table, rows.where("ordernumber = 'B'"), mode)
+    def write_a_part_and_die(table, rows):
+        append(table, rows.where("ordernumber = 'B'"))
         raise ConnectionError("made-up outage")
 
+    messages = [message(n, 0, line(order, FEBRUARY, quantity=7)) for n, order in enumerate("BC")]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "_write", write_a_part_and_die)
-        sales.merge(frame(session, FEED_SCHEMA, [message(1, 0, line("B", FEBRUARY, quantity=7))]))
-    february = state(sales)[1:3]
-    assert february == [("B", 7, 1, "updated"), ("C", 1, None, "kept")]
+        patch.setattr(VersionedTable, "append", write_a_part_and_die)
+        sales.merge(frame(session, FEED_SCHEMA, messages))
+    assert state(sales) == [before[0], ("B", 7, 0, "updated"), *before[2:]]
+    sales.merge(frame(session, FEED_SCHEMA, messages))
+    assert state(sales) == [before[0], ("B", 7, 0, "updated"), ("C", 7, 1, "updated"), before[3]]
+
+
+@pytest.mark.parametrize("history", [100, 10_000])
+def test_a_merge_writes_only_the_lines_that_it_changes(spark, warehouse, history):
+    sales = CleanSalesTable(warehouse)
+    sales.load(frame(spark, SCHEMAS[SALES], [line(f"SO{n}") for n in range(history)]))
+    feed = frame(spark, FEED_SCHEMA, [message(1, 0, line("SO7", quantity=2))])
+    assert [rows_written(warehouse, lambda: sales.merge(feed)) for _ in range(2)] == [1, 0]
+
+
+def test_many_merges_leave_few_files_and_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "min_recent_files", 4)
+    sales = CleanSalesTable(warehouse)
+    sales.load(frame(spark, SCHEMAS[SALES], [line("A"), line("B", FEBRUARY)]))
+    entries = []
+    for number in range(16):
+        sales.merge(frame(spark, FEED_SCHEMA, [message(number, 0, line("A", quantity=number))]))
+        entries.append(len(list(Path(sales.table.path.removeprefix("file:")).rglob("[!._]*"))))
+    assert max(entries[10:]) <= max(entries[:10])
+    assert state(sales) == [("A", 15, 15, "updated"), ("B", 1, None, "kept")]
+    lakehouse.attach(warehouse)
+    through_sql = spark.table(warehouse.silver.identifier("clean_sales_lines"))
+    assert sorted(tuples(through_sql, "ordernumber", "orderquantity")) == [("A", 15), ("B", 1)]
 
 
 def test_only_touched_months_are_measured_again(spark, warehouse, tmp_path, monkeypatch):
@@ -96,3 +124,49 @@ def test_only_touched_months_are_measured_again(spark, warehouse, tmp_path, monk
     assert growth == {1: None, 2: -50.0, 3: 100.0, 4: 10.0}
     assert measured == {FEBRUARY, APRIL}
     assert_same_rows(mart.apply(frame(spark, FEED_SCHEMA, messages)), updated)
+
+
+def test_only_touched_customers_are_measured_again(spark, warehouse, tmp_path, monkeypatch):
+    rows = {SALES: [line(customer=key, price=100) for key in (1, 2, None)]}
+    tables = read_tables(spark, write_source(tmp_path, rows))
+    mart = CustomerMart(warehouse, tables)
+    mart.sales.load(tables[SALES])
+    mart.rebuild()
+    measure, measured = mart._measure, set()
+
+    def measure_and_note(lines):
+        measured.update(key for (key,) in tuples(lines, "customerkey"))
+        return measure(lines)
+
+    monkeypatch.setattr(mart, "_measure", measure_and_note)
+    messages = [message(1, 0, line(customer=None, price=7)), message(2, 0, line(customer=3))]
+    for _ in range(2):
+        updated = mart.apply(frame(spark, FEED_SCHEMA, messages))
+        found = tuples(updated.orderBy("customer_key"), "customer_key", "lifetime_revenue")
+        assert found == [(None, 7), (1, 100), (2, 100), (3, 10)]
+    assert measured == {None, 3}
+
+
+def test_refreshes_and_merges_agree_in_any_order(spark, warehouse, tmp_path):
+    rows = {
+        SALES: [line(day=day, price=100) for day in (JANUARY, FEBRUARY, MARCH)],
+        DATES: [calendar_row(date(2008, month, 1)) for month in (1, 2, 3)],
+    }
+    folder = write_source(tmp_path, rows)
+
+    def correction(day: int, price: int):
+        return frame(spark, FEED_SCHEMA, [message(day, 0, line(day=day, price=price))])
+
+    def months() -> list[tuple]:
+        return sorted(tuples(warehouse.gold.read(gold.MONTHLY_MART), "month_num", "monthly_revenue"))
+
+    mart = MonthlyMart(warehouse, read_tables(spark, folder))
+    mart.sales.load(mart.dimensions[SALES])
+    mart.rebuild()
+    mart.apply(correction(JANUARY, 7))
+    lakehouse.refresh(lakehouse.Source("tables", folder), warehouse)
+    mart.apply(correction(FEBRUARY, 8))
+    assert months() == [(1, 7), (2, 8), (3, 100)]
+    objects = lakehouse.merge(correction(MARCH, 9), warehouse)
+    assert months() == [(1, 7), (2, 8), (3, 9)]
+    assert tuples(inventory(spark, {"": objects}), "revenue") == [(24,)] * 11

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 from tallylake.queries.sql import statement
 from tallylake.sources.schemas import FEED, FEED_SCHEMA, SALES, SALES_LINKS, SCHEMAS
 from tallylake.sources.tables import read_tables
+from tallylake.sources.versioned import VersionedTable
 from tallylake.sources.warehouse import Warehouse
 from tallylake.sources.workbooks import stream_uploads
 from tallylake.streaming.feed import FeedQuality, LineFlags, SalesUpserts
 from tallylake.streaming.job import StreamJob, stream_parquet
 from tallylake.streaming.sales import CustomerSegments, DailySales
-from tallylake.streaming.uploads import WorkbookLanding
-from tests.comparison import assert_same_rows, run_sql
+from tallylake.streaming.uploads import UNREADABLE_REPORT, WorkbookLanding
+from tests.comparison import assert_same_rows, rows_written, run_sql
 from tests.samples import arrow_table, frame, line, message, tuples
 from tests.workbook_builder import upload, workbook
 
@@ -90,7 +92,7 @@ def test_customer_segments(deliver, warehouse, tables, odd_rows, odd_folder):
 
 def test_a_late_copy_can_take_away_a_customers_only_amount(tiny_broadcasts, empty_folder):
     spark = tiny_broadcasts
-    job = CustomerSegments(Warehouse.temporary(spark), read_tables(spark, empty_folder), buckets=2)
+    job = CustomerSegments(Warehouse.temporary(spark), read_tables(spark, empty_folder))
     idle = [line(customer=key) for key in range(2, 6)]
     batches = [[line(quantity=2, price=50), *idle], [line(quantity=1, price=None)], idle]
     for batch_id, rows in enumerate(batches):
@@ -99,6 +101,24 @@ def test_a_late_copy_can_take_away_a_customers_only_amount(tiny_broadcasts, empt
     assert found == [(1, 1, None), *((key, 1, 10) for key in range(2, 6))]
 
 
+@pytest.mark.parametrize("history", [100, 10_000])
+def test_a_batch_of_one_line_writes_one_entry_and_one_total(spark, warehouse, tables, history):
+    earlier = frame(spark, SCHEMAS[SALES], [line(customer=key) for key in range(history)])
+    batch = frame(spark, SCHEMAS[SALES], [line("SO2", customer=7)])
+    for job in DailySales(warehouse), CustomerSegments(warehouse, tables):
+        job.apply(earlier, 0)
+        assert rows_written(warehouse, partial(job.apply, batch, 1)) == 2
+
+
+def test_repeated_batches_count_once_across_compactions(spark, warehouse, empty_folder, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "min_recent_files", 0)
+    job = CustomerSegments(warehouse, read_tables(spark, empty_folder))
+    for batch_id in 0, 0, 1, 2, 2, 3, 3:
+        job.apply(frame(spark, SCHEMAS[SALES], [line(f"SO{batch_id}")]), batch_id)
+    assert tuples(job.read(), "total_orders", "lifetime_value") == [(4, 40)]
+    assert job.customers.versions().count() < 5
+
+
 def test_line_flags(spark, deliver, warehouse):
     known = [(1, "Champions"), (2, "At Risk"), (None, "Champions")]
     segments = frame(spark, "customer_key bigint, customer_segment string", known)
@@ -136,24 +156,32 @@ def test_feed_quality(deliver, warehouse, tables, odd_rows):
     assert sorted(tuples(found)) == sorted(expected)
 
 
-def test_workbooks_land_once_however_old(spark, warehouse, tmp_path):
+def test_workbooks_land_once_however_old_and_however_named(spark, warehouse, tmp_path):
     def sales(*orders: str) -> bytes:
         return workbook({"FactSalesTable": [["OrderNumber"], *([order] for order in orders)]})
 
     inbox, old = str(tmp_path), "b/relevé [2].xlsx"
     stream = stream_uploads(spark, inbox, files_per_batch=2)
     damaged = {"cut.xlsx": sales("SO9")[:99], "nil.xlsx": b""}  # Cut short on purpose.
-    upload(tmp_path, {"a.xlsx": sales("SO1", "SO1"), **damaged})
-    die_before_commit(WorkbookLanding(warehouse), stream)
+    upload(tmp_path, {"a.xlsx": sales("SO1", "SO1"), "_march.xlsx": sales("SO3"), **damaged})
+    die_before_commit(WorkbookLanding(warehouse, inbox), stream)
     upload(tmp_path, {old: sales("SO2"), "c.xlsx": sales("SO2"), "d.xlsx": workbook({"Notes": []})})
     os.utime(tmp_path / old, (86_400, 86_400))
-    landing = WorkbookLanding(warehouse)
+    landing = WorkbookLanding(warehouse, inbox)
     landing.catch_up(stream)
+    upload(tmp_path, {name: sales("SO4") for name in ("_archive/c.xlsx", ".old/d.xlsx", "_a=b/e")})
+    upload(tmp_path, {".notes.txt": b"no workbook"})
+    for _ in range(2):
+        landing.catch_up(stream)
     assert sorted(tuples(landing.read(), "filepath", "sheet_row", "ordernumber")) == [
+        (".old/d.xlsx", 2, "SO4"),
+        ("_a=b/e", 2, "SO4"),
+        ("_archive/c.xlsx", 2, "SO4"),
+        ("_march.xlsx", 2, "SO3"),
         ("a.xlsx", 2, "SO1"),
         ("a.xlsx", 3, "SO1"),
         (old, 2, "SO2"),
         ("c.xlsx", 2, "SO2"),
     ]
-    unreadable = tuples(landing.unreadable_files(inbox), "filepath")
-    assert sorted(unreadable) == [("cut.xlsx",), ("nil.xlsx",)]
+    unreadable = tuples(warehouse.reports.read(UNREADABLE_REPORT), "filepath")
+    assert sorted(unreadable) == [(".notes.txt",), ("cut.xlsx",), ("nil.xlsx",)]
