@@ -32,8 +32,9 @@ FOLD = """aggregate(
 class Template:
     """A turn is `begin`, the role, `say`, the text, `end` and a line break.
 
-    The markers must start with one character that they have nowhere else. Where a role or text holds
-    a marker, or one with backslashes after that character, one more backslash is put in there.
+    The markers must start with one character that they have nowhere else. Where a role or text
+    holds a marker, or one with backslashes after that character, one more backslash is put in
+    there.
     """
 
     begin: str = "<turn>"
@@ -137,7 +138,8 @@ def read_back(rendered: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Dat
     def parse(turn: Column) -> Column:
         inner = F.substr(turn, F.lit(len(template.begin) + 1))
         role, text = (F.split_part(inner, F.lit(template.say), F.lit(side)) for side in (1, 2))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role, text = template.unescape(role), template.unescape(text)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     def under(span: Column) -> Column:
         return template.unescape(F.substr("formatted", span.start + 1, span.length))

@@ -28,7 +28,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a job of several steps, each of which frees its shuffle files as it ends."""
+    """Scratch space for a job of several steps, each of which frees its shuffle files at once."""
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, True)
     try:

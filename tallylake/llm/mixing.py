@@ -39,7 +39,7 @@ DRAWS_PER_ROW = 2**14
 
 @dataclass(frozen=True)
 class MixRules:
-    """The mix has `share` times the words of the corpus, and no word more than `max_epochs` times."""
+    """The mix has `share` times the words of the corpus, none more than `max_epochs` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -64,7 +64,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's `doc_id`, `size`, `source_size`, its source's `target`, and the words `taken`."""
+        """Each row's `doc_id`, `size`, `source_size`, source's `target` and words `taken`."""
         taken = self.pieces.groupBy("key", "offset").agg(F.sum("words").alias("taken"))
         return self.placed.join(taken, ["key", "offset"], "left").select(
             id_in("key").alias("doc_id"),
@@ -79,13 +79,14 @@ class Mix:
         """The columns of `docs`, once for each epoch that takes of a row, with the words taken."""
         epochs = self.pieces.groupBy("key", "offset", "size", "epoch").agg(
             F.expr(
-                "if(sum(words) < size, sort_array(collect_list(struct(first_word, words))), array())"
+                "if(sum(words) = size, array(),"
+                " sort_array(collect_list(struct(first_word, words))))"
             ).alias("parts")
         )
-        uses = epochs.groupBy("key").agg(F.collect_list("parts").alias("uses"))
-        rows = self._with_docs(uses).select("doc", F.explode("uses").alias("parts"))
+        rows = self._with_docs(epochs.select("key", "parts"))
         excerpt = F.array_join(_excerpts(), "")
-        return with_new_text(rows, F.when(F.size("parts") > 0, excerpt).otherwise(F.col("doc.text")))
+        text = F.when(F.size("parts") > 0, excerpt).otherwise(F.col("doc.text"))
+        return with_new_text(rows, text)
 
     def blocks(self) -> DataFrame:
         """Each `shard` and `slot` with the `doc_ids` and the `texts` that fill it, in order."""
@@ -96,7 +97,7 @@ class Mix:
             .withColumn("text", _excerpts())
             .selectExpr("doc.doc_id", "inline(arrays_zip(parts, text))")
             .groupBy("parts.shard", "parts.slot")
-            .agg(F.expr("sort_array(collect_list(struct(parts.position, doc_id, text))) AS filling"))
+            .agg(F.expr("sort_array(collect_list(struct(parts.position, doc_id, text))) filling"))
             .selectExpr("shard", "slot", "filling.doc_id AS doc_ids", "filling.text AS texts")
         )
 
@@ -117,7 +118,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Column:
 
 
 def mix_sources(docs: DataFrame, weight: Column, rules: MixRules = DEFAULT_RULES) -> Mix:
-    """Draw a mix of `docs`; `weight` is computed on a table with each `source` and its `source_size`.
+    """Draw a mix of `docs`; `weight` is computed on a table of each `source` and `source_size`.
 
     Each source gives its target, rounded to a whole word. A null source is a source like any other,
     and one without a positive weight gives nothing. A null or blank text has no words and is never
@@ -172,7 +173,7 @@ def _targets(sources: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
 
 
 def _place(sizes: DataFrame, targets: DataFrame, rules: MixRules) -> DataFrame:
-    """Add each document's `offset` in its source's words: a running sum in lanes of the hash order."""
+    """Add each document's `offset` in its source: a running sum, in lanes of the hash order."""
     lanes = LANES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     drawn = sizes.selectExpr(
         "*", f"xxhash64(key, {rules.seed}) AS draw", f"draw DIV {2**64 // lanes}L AS lane"
@@ -185,7 +186,10 @@ def _place(sizes: DataFrame, targets: DataFrame, rules: MixRules) -> DataFrame:
     starts = lookup(starts, targets, "origin", Origin(targets.select("origin")))
     in_lane = "PARTITION BY origin, lane ORDER BY draw, key ROWS UNBOUNDED PRECEDING"
     return drawn.join(starts, ["origin", "lane"]).selectExpr(
-        *sizes.columns, "source_size", "target", f"before + sum(size) OVER ({in_lane}) - size offset"
+        *sizes.columns,
+        "source_size",
+        "target",
+        f"before + sum(size) OVER ({in_lane}) - size AS offset",
     )
 
 
@@ -209,7 +213,8 @@ def _shard_counts(targets: DataFrame, rules: MixRules) -> DataFrame:
     shard = f"{permuted('ticket', 'slots', rules.seed)} DIV {rules.shard_blocks}"
     return (
         runs.repartition(shuffle_partitions(targets.sparkSession), "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {DRAWS_PER_ROW}, beyond) - 1)) ticket")
+        .withColumn("last", F.expr(f"least(first + {DRAWS_PER_ROW}, beyond) - 1"))
+        .withColumn("ticket", F.expr("explode(sequence(first, last))"))
         .withColumn("shard", F.expr(shard))
         .groupBy("origin", "source_size", "goal", "shard")
         .count()
@@ -241,7 +246,8 @@ def _slots(counts: DataFrame, rules: MixRules) -> DataFrame:
             "epoch",
             f"if(place < full_blocks, {permuted('place', 'full_blocks', seed, 'origin', 'epoch')},"
             " place) AS block",
-            f"block * {block} + least({block}, goal - epoch * source_size - place * {block}) AS end",
+            f"block * {block} + least({block}, goal - epoch * source_size - place * {block})"
+            " AS end",
         )
     )
 

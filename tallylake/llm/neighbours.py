@@ -1,9 +1,9 @@
 """Largest inner products, by query-aware collision counting (Huang et al., "QALSH").
 
-One more coordinate puts all vectors on a sphere, where a larger inner product is a shorter distance.
-The index is one sorted array for each of many random projections. A search centres a window on the
-query in each array, and verifies the vectors that lie in enough of the windows. Until it has its
-neighbours within the current radius, it widens the windows ("virtual rehashing").
+One more coordinate puts all vectors on a sphere, where a larger inner product is a shorter
+distance. The index is one sorted array for each of many random projections. A search centres a
+window on the query in each array, and verifies the vectors that lie in enough of the windows. Until
+it has its neighbours within the current radius, it widens the windows ("virtual rehashing").
 
 Every vector is indexed, in shards of bounded size, and queries visit all shards in blocks. Nothing
 caps the candidates: a query in a dense place verifies as many as collide.
@@ -83,10 +83,10 @@ def nearest_neighbours(
         shards = max(1, math.ceil(indexed.count() / settings.shard_rows))
         blocks = max(1, math.ceil(asked.count() / settings.block_rows))
         indexed = indexed.selectExpr(
-            "*", f"int(pmod(row, {shards})) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
+            "*", f"int(pmod(row, {shards})) shard", f"explode(sequence(0, {blocks - 1})) block"
         )
         asked = asked.selectExpr(
-            "*", f"explode(sequence(0, {shards - 1})) AS shard", f"int(pmod(row, {blocks})) AS block"
+            "*", f"explode(sequence(0, {shards - 1})) shard", f"int(pmod(row, {blocks})) block"
         )
         found = map_groups(
             indexed.withColumn("is_query", F.lit(False)).unionByName(
@@ -122,7 +122,7 @@ class CollisionIndex:
     def search(
         self, queries: np.ndarray, barred: list[slice], count: int
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the positions and scores of its best vectors outside its `barred` ones."""
+        """For each query, the positions and scores of its best vectors that are not `barred`."""
         units, found = _unit(queries), [None] * len(queries)
         centres = units @ self._directions[:, :-1].T
         radii = np.full(len(queries), self._first_radius(count))
@@ -200,10 +200,11 @@ def _search_shard(count: int, settings: IndexSettings, group: pa.Table) -> Colum
         return {"query_id": [], "row": [], "vec_id": [], "score": []}
     indexed = indexed.sort_by([("id", "ascending"), ("row", "ascending")])
     vectors, queries = (
-        pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1) for rows in (indexed, asked)
+        pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+        for rows in (indexed, asked)
     )
     ids, query_ids = indexed["id"].to_numpy(), asked["id"].to_numpy()
-    own = list(map(slice, np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right")))
+    own = list(map(slice, ids.searchsorted(query_ids), ids.searchsorted(query_ids, "right")))
     places, scores = zip(*CollisionIndex(vectors, settings).search(queries, own, count))
     askers = np.repeat(np.arange(len(asked)), list(map(len, places)))
     return {

@@ -51,8 +51,8 @@ def pack(
     """`pieces` with the `sequence_id` of each and its `offset` there, gapless from 0.
 
     A piece takes up its `length`; null counts as 0, and more than `capacity` is an error. Every row
-    is placed once, repeated rows too. Other columns are carried, but for those of the two new names.
-    No group needs more sequences than best-fit decreasing would give it.
+    is placed once, repeated rows too. Other columns are carried, but for those of the two new
+    names. No group needs more sequences than best-fit decreasing would give it.
     """
     with workspace(pieces.sparkSession) as scratch:
         items = scratch.materialize(
@@ -84,7 +84,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Each packed sequence of `tokens.tokenize`: its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """Each sequence of tokenized pieces: its `ids`, and the pieces' `doc_ids` and `offsets`."""
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
@@ -118,7 +118,7 @@ class Island:
         return len(fills) - 0.5 * float(np.mean(fills**2))
 
     def evolve(self, packings: list[np.ndarray]) -> list[np.ndarray]:
-        """One epoch. Returns the population, best first; it ends early if none can have fewer bins."""
+        """The population after an epoch, best first. It ends early at the lower bound of bins."""
         ranked = {self.cost(bins): bins for bins in packings}
         for _ in range(self._evolution.children):
             costs = sorted(ranked)[: self._evolution.population]

@@ -5,7 +5,8 @@ tree is a *compact window* (left, centre, right): all subsequences within it tha
 have the centre's hash as their min-hash (Feng and Deng, "Allign"). Only nodes that are wide enough
 for a passage matter, about one token in 24.
 
-1. Windows with the same min-hash are joined to the first of them in the corpus, never to each other.
+1. Windows with the same min-hash are joined to the first of them in the corpus, never to each
+   other.
 2. An interval join keeps the passages that collide with one earlier passage under enough hashes.
 3. Each such pair is verified by the Jaccard similarity of its shingles.
 4. A first holder can hide a later, better one by sharing only a few words. So passages that collide
@@ -173,7 +174,7 @@ def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> Data
 
 
 def _overlaps(intervals: DataFrame, within: list[str], depth: int) -> DataFrame:
-    """The interval join, as a sweep: runs of `count` starts from `first` that `depth` windows share."""
+    """The interval join, as a sweep: `count` starts from `first` lie in `depth` windows each."""
     group = ["key", *within]
     steps = intervals.selectExpr(*group, "stack(2, first, 1, beyond, -1) AS (at, step)")
     sweep = Window.partitionBy(*group).orderBy("at", F.desc("step"))
@@ -234,7 +235,8 @@ def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) ->
     lengths = stretches.field("count").to_numpy() + rules.width - 1
     owners = np.repeat(np.repeat(np.arange(len(texts)), rows["stretches"].value_lengths()), lengths)
     places = ranges(stretches.field("first").to_numpy(), lengths)
-    is_inside = (places >= 0) & (places + rules.shingle_words <= np.diff(texts.word_offsets)[owners])
+    words = np.diff(texts.word_offsets)[owners]
+    is_inside = (places >= 0) & (places + rules.shingle_words <= words)
     values = shingles.take(texts.word_offsets[owners] + places, mode="clip") * is_inside
     parts = np.split(values, offsets_of(lengths)[1:-1])
     return {"stretch": stretches, "shingles": [part.tobytes() for part in parts]}
@@ -279,7 +281,7 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
 def _compare(
     ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, rules: PassageRules
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The Jaccard similarity of the two passages at each start, and our outermost shared shingles."""
+    """The Jaccard similarity of the passages at each start, and our outermost shared shingles."""
     similarity, low, high = np.ones(len(starts)), starts.copy(), starts + rules.width - 1
     differences = offsets_of(ours != theirs)
     unequal = np.flatnonzero(differences[starts + rules.width] > differences[starts])

@@ -50,7 +50,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every repeated string of 400 bytes is removed."""
-    return repeats.cut_repeats(read_corpus(spark, folder), MIN_REPEAT_BYTES).selectExpr(*CUT_SUMMARY)
+    cut = repeats.cut_repeats(read_corpus(spark, folder), MIN_REPEAT_BYTES)
+    return cut.selectExpr(*CUT_SUMMARY)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_mix(docs: DataFrame) -> mixing.Mix:
-    """As many words as `docs` have, from sources weighted 5, 2, 1 in turn, none over three times."""
+    """As many words as `docs` have, from sources weighted 5, 2, 1 in turn, in three epochs."""
     return mixing.mix_sources(docs, mixing.cyclic_weights(SOURCE_WEIGHTS))
 
 

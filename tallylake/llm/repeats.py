@@ -98,7 +98,8 @@ def cut_repeats(
     whatever its id, so a repeated row repeats its own text. Other columns are ignored.
     `collection_size` bounds the strings that a task sorts at once, and doesn't change the result.
     """
-    cut = cut_spans(docs.select("doc_id", "text"), _repeated_spans(docs, min_bytes, collection_size))
+    spans = _repeated_spans(docs, min_bytes, collection_size)
+    cut = cut_spans(docs.select("doc_id", "text"), spans)
     return cut.select("doc.doc_id", "n_bytes", "spans", "kept")
 
 
@@ -144,7 +145,7 @@ def _candidates(texts: DataFrame, shape: _Shape, scratch: Scratch) -> DataFrame:
 
 
 def _without_crowds(fragments: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
-    """The distinct fragments, at most `limit` to a core. Each pass halves the crowded ones' reach."""
+    """The distinct fragments, at most `limit` to a core. Each pass halves a crowd's reach."""
     settled = []
     while True:
         distinct = scratch.materialize(
@@ -170,7 +171,7 @@ def _without_crowds(fragments: DataFrame, limit: int, scratch: Scratch) -> DataF
 
 
 def _spans_of(searched: DataFrame, unrepeated: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes under the searched windows that are left. Where two runs meet, their edges cancel."""
+    """The bytes under the searched windows that are left. The edges of adjacent runs cancel."""
     runs = searched.withColumn("sign", F.lit(1)).unionByName(
         unrepeated.withColumn("sign", F.lit(-1))
     )
@@ -193,7 +194,8 @@ def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
     found = [np.empty((2, 0), np.int64)]
     for low in range(0, total, WINDOWS_AT_ONCE):
         first, high = max(low - 1, 0), min(low + WINDOWS_AT_ONCE, total)
-        lowest = sliding_argmin(texts.octets[first : high + shape.octets - 1] * GOLDEN, shape.octets)
+        octets = texts.octets[first : high + shape.octets - 1]
+        lowest = sliding_argmin(octets * GOLDEN, shape.octets)
         cores = lowest - (lowest - np.arange(high - first)) // shape.zone * shape.zone
         begins = np.flatnonzero((np.diff(cores, prepend=-1) != 0) | is_edge[first:high])
         begins = begins[first + begins >= low]

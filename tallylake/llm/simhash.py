@@ -62,7 +62,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links (`node`, `root`) that connect the distinct values of `fingerprint` as all pairs would."""
+    """Links (`node`, `root`) that connect distinct values of `fingerprint` as all pairs would."""
     if not 0 <= max_distance <= golay.GUARANTEED_DISTANCE:
         raise ValueError(f"fuzzy keys find distances of 0 to {golay.GUARANTEED_DISTANCE} bits")
 
@@ -75,7 +75,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     buckets = keyed.groupBy("fuzzy_key").agg(F.collect_list("fingerprint").alias("members"))
     shared = buckets.where("size(members) > 1").select("members")
-    return map_batches(shared, partial(_verify, max_distance), "node bigint, root bigint").distinct()
+    links = map_batches(shared, partial(_verify, max_distance), "node bigint, root bigint")
+    return links.distinct()
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

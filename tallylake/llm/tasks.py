@@ -12,7 +12,6 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,10 +104,3 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_pydict(function(group), wanted), schema
     )
-
-
-def open_store(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within that file system."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

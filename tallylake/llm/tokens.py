@@ -81,7 +81,7 @@ class Encoder:
         self._places, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _learn(self, texts: Texts, hashes: np.ndarray, examples: np.ndarray) -> None:
-        """Encode those of the distinct, sorted `hashes` that are new; `examples` are their words."""
+        """Encode the new ones of the distinct, sorted `hashes`; `examples` are their words."""
         entries = np.searchsorted(self._hashes, hashes)
         is_new = entries == np.searchsorted(self._hashes, hashes, "right")
         words = texts.slices(*(edges[examples[is_new]] for edges in texts.words))

@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.corpus import workspace
-from tallylake.llm.tasks import Columns, map_partitions, open_store
+from tallylake.llm.tasks import Columns, map_partitions
 from tallylake.operators.joins import Origin, lookup
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import Folder, materialize
+from tallylake.sources.listing import open_store
 
 ARCHIVE_BYTES = 2**30
 RANGE_BYTES = 4 * 2**20
@@ -46,7 +47,9 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 INDEX_SUFFIX = ".idx"
 # A line of the index has a member's offset and length, then these fields, with tabs between.
@@ -66,7 +69,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     level: int = 1,
 ) -> DataFrame:
-    """Write a record for each row (`page_id`, `url`, `html`), and return each file's `archive` path.
+    """Write a record for each row (`page_id`, `url`, `html`), and return each `archive` path.
 
     A file is one gzip stream of about `archive_bytes` before compression. Among equal payloads of
     `revisit_bytes` or more, the page with the largest id is the response and the others revisit it.
@@ -95,9 +98,10 @@ def write_archives(
 def normalise(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
     """Rewrite each distinct `archive` into `folder`, one gzip member per record, with an index.
 
-    The input may be gzipped as a whole, in any pieces or not at all, and is left as it is. The result
-    has the `source`, the new `archive`, its `records` and an `error`. A file that breaks off keeps
-    the records before the fault, and the error says what it was. A task holds one record at a time.
+    The input may be gzipped as a whole, in any pieces or not at all, and is left as it is. The
+    result has the `source`, the new `archive`, its `records` and an `error`. A file that breaks off
+    keeps the records before the fault, and the error says what it was. A task holds one record at a
+    time.
     """
     spark = archives.sparkSession
     rewrite = partial(_normalise_files, _created(spark, folder), level)
@@ -117,7 +121,7 @@ def read_records(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """Each page's `payload_bytes`, `payload_digest`, `record_type` and the page that it `refers_to`.
+    """Each page's `payload_bytes`, `payload_digest`, `record_type` and the page it `refers_to`.
 
     Size and digest are computed from the stored payload: for a revisit, from its response's.
     """

@@ -16,7 +16,7 @@ def corpus(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def corpus_rows(corpus) -> list[tuple]:
-    table = pq.read_table(f"{corpus}/documents.parquet").select(["doc_id", "text", "lang", "source"])
+    table = pq.read_table(f"{corpus}/documents.parquet").drop_columns("n_chars")
     return [tuple(row.values()) for row in table.to_pylist()]
 
 

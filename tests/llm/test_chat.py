@@ -11,7 +11,7 @@ from tallylake.llm import chat
 from tests.llm.corpora import in_order, with_clashes
 from tests.samples import frame, tuples
 
-EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq int, kind string, role string, text string"
+EVENTS = "conv_id long, turn long, message_id long, seq int, kind string, role string, text string"
 
 
 def log(spark, rows: list[tuple]):

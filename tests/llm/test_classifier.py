@@ -1,4 +1,4 @@
-"""The network's gradient against differences, and the classifier on documents that it hasn't seen."""
+"""The network's gradient against differences, and the classifier on unseen documents."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ def page(number: int, passages: int = 10) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*odd_documents(), *((n, page(n)) for n in range(200))])
-    labels = [(n, 1 - n % 2) for n in range(200)] + [(0, 1), (None, 0), (-1, None), (-6, 1), (999, 0)]
+    labels = [(n, 1 - n % 2) for n in range(200)]
+    labels += [(0, 1), (None, 0), (-1, None), (-6, 1), (999, 0)]
     return fit_quality_model(with_clashes(docs), with_clashes(frame(spark, LABELS, labels)))
 
 
@@ -95,6 +96,6 @@ def test_held_out_accuracy(spark, corpus, quality_labels):
 
 def test_held_out_labels_have_no_effect(spark, corpus):
     docs, labels = read_corpus(spark, corpus), read_corpus(spark, corpus, "labels")
-    flipped = labels.selectExpr("doc_id", f"if({queries.IS_HELD_OUT}, 1 - quality, quality) quality")
+    flipped = labels.selectExpr("doc_id", f"quality ^ int({queries.IS_HELD_OUT}) AS quality")
     one, other = (queries.production_model(docs, given).network for given in (labels, flipped))
     assert all(map(np.array_equal, one, other))

@@ -90,4 +90,5 @@ def test_the_query_packs_every_piece_tightly(spark, corpus, corpus_rows, tokeniz
     pieces = plain_pieces(corpus_rows, tokenizer_dir / "word_bpe_49k.json", 2048)
     found = tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32")
     assert sorted(found) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
-    assert count_sequences(packed, 2048) <= best_fit_decreasing([piece[3] for piece in pieces], 2048)
+    lengths = [piece[3] for piece in pieces]
+    assert count_sequences(packed, 2048) <= best_fit_decreasing(lengths, 2048)

@@ -32,7 +32,8 @@ def shingles(text: str) -> set[tuple]:
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, width):
     starts = np.arange(len(values) - width + 1)
     found = passages.compact_windows(np.array(values, np.uint64) << 32, starts, width)
-    wide = [node for node in tree_nodes(values, 0, len(values) - 1) if node[2] - node[0] >= width - 1]
+    nodes = tree_nodes(values, 0, len(values) - 1)
+    wide = [(left, centre, right) for left, centre, right in nodes if right - left >= width - 1]
     assert list(map(tuple, found.T.tolist())) == wide
 
 

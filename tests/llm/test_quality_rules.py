@@ -50,7 +50,8 @@ def test_counts_of_odd_rows(without_broadcasts):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 3000), np.zeros(1000))
-    table = frame(spark, "day int, value double", [(n % 7, v) for n, v in enumerate(values.tolist())])
+    rows = [(n % 7, value) for n, value in enumerate(values.tolist())]
+    table = frame(spark, "day int, value double", rows)
     merged = quantiles.merge(quantiles.sketch(table, ["day"], "value"), [])
     shares = {"low": 0.2, "middle": 0.5, "high": 0.99}
     count, *found = quantiles.quantiles(merged, [], shares).first()

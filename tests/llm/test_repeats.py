@@ -1,4 +1,4 @@
-"""The collection transform against sorted suffixes, and the removal against counting all windows."""
+"""The collection transform against sorted suffixes, and the removal against counting windows."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def expected_cuts(rows: list[tuple], size: int) -> list[tuple]:
 
 
 def cuts_of(result) -> list[tuple]:
-    return in_order((i, n, list(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in tuples(result))
+    return in_order((i, n, list(map(tuple, spans)), kept) for i, n, spans, kept in tuples(result))
 
 
 @settings(deadline=None, database=None)
@@ -56,7 +56,8 @@ def test_the_transform_equals_sorting_all_suffixes(tmp_path_factory, strings):
 
 
 def test_odd_rows_and_the_exact_threshold(without_broadcasts):
-    just, almost = "".join(random.Random(1).choices("abcdef", k=400)), prose(200, 2).encode().hex()[:399]
+    just = "".join(random.Random(1).choices("abcdef", k=400))
+    almost = prose(200, 2).encode().hex()[:399]
     rows = odd_documents() + [
         (1, f"1{just}1"),
         (2, just),
@@ -72,7 +73,8 @@ def test_odd_rows_and_the_exact_threshold(without_broadcasts):
     found = cuts_of(repeats.cut_repeats(with_clashes(documents(without_broadcasts, rows))))
     assert found == expected_cuts(rows, 400)
     spans = {row[0]: row[2] for row in found}
-    assert [spans[i] for i in (1, 2, 3, 5, 6, 8)] == [[(1, 401)], [(0, 400)], [], [], [(0, 401)], []]
+    assert [spans[i] for i in (1, 2, 6)] == [[(1, 401)], [(0, 400)], [(0, 401)]]
+    assert not any(spans[i] for i in (3, 5, 8))
 
 
 @pytest.mark.parametrize("size", [8, 61])

@@ -38,7 +38,7 @@ def expected_components(rows: list[tuple]) -> list[tuple]:
     values = {value for _, value in prints}
     groups = classes(values, close_pairs(values, 2))
     return [
-        (own, value, min((i for i, v in prints if v in groups[value] and i is not None), default=None))
+        (own, value, min({i for i, v in prints if v in groups[value]} - {None}, default=None))
         for own, value in prints
     ]
 
@@ -86,7 +86,8 @@ def test_odd_rows_and_near_copies(without_broadcasts):
     assert in_order(found) == in_order(expected)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_order(tuples(kept, "doc_id", "key")) == in_order({(row[2], "mine") for row in expected})
+    firsts = {(first, "mine") for _, _, first in expected}
+    assert in_order(tuples(kept, "doc_id", "key")) == in_order(firsts)
 
 
 def test_an_empty_table(spark):

@@ -34,7 +34,8 @@ def test_odd_pages_survive_the_round_trip(without_broadcasts, tmp_path):
     imitation = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 40
     htmls = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, imitation, prose(400_000, 1)]
     rows = [(n, f"https://example.org/{n} é\r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
-    rows += [rows[2], rows[6], (None, None, "é" * 500), (None, "", "y" * 1000), (-1, None, htmls[7])]
+    rows += [rows[2], rows[6], (-1, None, htmls[7])]
+    rows += [(None, None, "é" * 500), (None, "", "y" * 1000)]
     pages = with_clashes(frame(without_broadcasts, PAGES, rows))
     written = warc.write_archives(pages, str(tmp_path / "whole files"), archive_bytes=3000)
     records = warc.read_records(warc.normalise(written, str(tmp_path / "indexed")), range_bytes=500)
@@ -63,7 +64,8 @@ def test_each_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
         path = archive.removeprefix("file:")
         members, lines = Path(path).read_bytes(), Path(f"{path}.idx").read_text().splitlines()
         index = [(int(at), int(size), name) for at, size, _, name in map(str.split, lines)]
-        assert [gzip.decompress(members[at : at + size]) for at, size, _ in index] == records[:count]
+        inflated = [gzip.decompress(members[at : at + size]) for at, size, _ in index]
+        assert inflated == records[:count]
         assert [name for *_, name in index] == [f"<urn:test:{n}>" for n in range(count)]
         assert gzip.decompress(members) == b"".join(records[:count])
         assert Path(source).read_bytes() == files[Path(source).name]
