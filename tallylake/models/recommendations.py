@@ -34,8 +34,9 @@ def product_recommendations(
     Two products are near each other if they are at most `context` places apart in a history. One
     votes for the other if at least `min_evidence` of its buyers, and the share `min_confidence` of
     them, have it near; so it votes for `2 * context / min_confidence` others at most. Overall
-    popularity breaks ties and fills the list, so it is short only if the customer already has nearly
-    everything. `block_size` is how much of a history one task takes, and doesn't change the result.
+    popularity breaks ties and fills the list, so it is short only if the customer already has
+    nearly everything. `block_size` is how much of a history one task takes, and doesn't change the
+    result.
     """
     if block_size < context:
         raise ValueError("a block must hold at least the context")

@@ -113,8 +113,8 @@ def screen_lines(tables: Tables) -> DataFrame:
     )
     faults, origin = {"duplicate": F.col("duplicate")}, Origin(raw)
     for link, name in zip(SALES_LINKS, ("product", "customer", "date"), strict=True):
-        known = tables[link.parent].selectExpr(f"{link.parent_key} {link.column}", f"true has_{name}")
-        lines = lookup(lines, known.distinct(), link.column, origin)
+        known = tables[link.parent].select(link.parent_key).distinct().toDF(link.column)
+        lines = lookup(lines, known.withColumn(f"has_{name}", F.lit(True)), link.column, origin)
         faults[f"unknown_{name}"] = F.isnull(f"has_{name}")
     for amount, name in zip(SALES_AMOUNTS, ("quantity", "price", "cost"), strict=True):
         faults[f"negative_{name}"] = F.col(amount) < 0

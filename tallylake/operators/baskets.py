@@ -63,8 +63,8 @@ class Baskets:
 
         The rows are complete for every pair that has at least `min_support` of them. Such a pair
         still meets somewhere after each product has set aside its `min_support` - 1 largest baskets
-        (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the other
-        baskets only, and those that can still reach the support are looked up in the rest.
+        (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So pairs are listed from the
+        other baskets only, and those that can still reach the support are looked up in the rest.
         """
         in_small = self._small.select(
             "*", F.posexplode("products").alias("position", "product")

@@ -38,7 +38,7 @@ ENRICHED_COLUMNS = (
 
 
 def findings(customers: DataFrame | None, products: DataFrame | None) -> dict[str, DataFrame]:
-    """What a line gains from the segmented `customers` and the classified `products`, by its key."""
+    """What a line gains from the segmented `customers` and classified `products`, by its key."""
     gains = {"customer_key": (customers, SEGMENT_COLUMNS), "product_key": (products, CLASS_COLUMNS)}
     return {key: rows.select(key, *new) for key, (rows, new) in gains.items() if rows is not None}
 
@@ -51,18 +51,18 @@ def enrich(
 ) -> DataFrame:
     """Add line rules, calendar, the segmented `customers`, the classified `products` and the flags.
 
-    A null key matches nothing, and a product with several listings repeats its lines. The joins come
-    first, so that the computed columns never pass through a shuffle.
+    A null key matches nothing, and a product with several listings repeats its lines. The joins
+    come first, so that the computed columns never pass through a shuffle.
     """
     lines, origin, tables = unified, origin_of(unified), findings(customers, products)
-    measure(tables.values())
+    measure([*tables.values()])
     for key, table in tables.items():
         lines = lookup(lines, table, key, origin)
     return with_line_rules(lines, rules)
 
 
 def with_line_rules(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Add bands and calendar, and those flags for which the lines have the segment and the class."""
+    """Add bands and calendar, and the flags for which the lines have their segment and class."""
     given = set(lines.columns)
     lines = with_calendar(with_profitability(lines, rules), rules)
     if given.issuperset(SEGMENT_COLUMNS):

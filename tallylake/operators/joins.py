@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -27,7 +28,8 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_DRAWS = 4
 SALTS_PER_PARTITION = 4
 
-_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# For each session, the decoded sizes of its tables, by the hash of the plan and the size on disk.
+_decoded_sizes: WeakKeyDictionary[SparkSession, dict[tuple[int, int], int]] = WeakKeyDictionary()
 
 
 class Dimension(NamedTuple):
@@ -91,22 +93,25 @@ def _broadcast_limit(table: DataFrame) -> int:
     return spark._jconf.autoBroadcastJoinThreshold() if is_set else BROADCAST_BYTES
 
 
-def _has_small_files(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= _broadcast_limit(table)
+def _row_sizes(number: int, table: DataFrame) -> DataFrame:
+    widths = (_width(F.col(quoted(part.name)), part.dataType) for part in table.schema)
+    return table.select(F.lit(number).alias("table"), sum(widths, F.lit(16)).alias("size"))
 
 
-def measure(tables: Iterable[DataFrame]) -> None:
-    """Find the decoded sizes of those tables whose files are small: in one job, and once each."""
-    unknown = [table for table in tables if table not in _decoded_sizes and _has_small_files(table)]
+def measure(tables: Sequence[DataFrame]) -> list[float]:
+    """The decoded size of each table, which is infinite if even its files are too large.
 
-    def row_sizes(number: int, table: DataFrame) -> DataFrame:
-        widths = (_width(F.col(quoted(part.name)), part.dataType) for part in table.schema)
-        return table.select(F.lit(number).alias("table"), sum(widths, F.lit(16)).alias("size"))
-
-    if unknown:
-        rows = stack(row_sizes(number, table) for number, table in enumerate(unknown))
+    Tables that the session hasn't measured yet are read in one job.
+    """
+    known = _decoded_sizes.setdefault(tables[0].sparkSession, {})
+    limit = _broadcast_limit(tables[0])
+    names = [(table.semanticHash(), _estimated_bytes(table)) for table in tables]
+    new = [number for number, name in enumerate(names) if name not in known and name[1] <= limit]
+    if new:
+        rows = stack(_row_sizes(number, tables[number]) for number in new)
         sizes = dict(rows.groupBy("table").sum("size").collect())
-        _decoded_sizes.update({table: sizes.get(number, 0) for number, table in enumerate(unknown)})
+        known.update({names[number]: sizes.get(number, 0) for number in new})
+    return [known[name] if name[1] <= limit else math.inf for name in names]
 
 
 def is_broadcastable(table: DataFrame) -> bool:
@@ -114,9 +119,7 @@ def is_broadcastable(table: DataFrame) -> bool:
 
     Small files prove nothing, since repeated text compresses a thousandfold, so they are read once.
     """
-    measure([table])
-    limit = DECODED_FACTOR * _broadcast_limit(table)
-    return table in _decoded_sizes and _decoded_sizes[table] <= limit
+    return measure([table])[0] <= DECODED_FACTOR * _broadcast_limit(table)
 
 
 def is_small(branch: Sequence[Dimension]) -> bool:

@@ -86,7 +86,7 @@ def require_unique_keys(tables: Tables) -> None:
 
 
 def require_unique_dimensions(tables: Tables, rules: BusinessRules) -> None:
-    """Apply `require_unique_keys` to the dimensions among the raw tables, if the rules ask for it."""
+    """Apply `require_unique_keys` to the dimensions among the raw tables, if the rules say so."""
     if rules.require_unique_dimensions:
         require_unique_keys({name: rows for name, rows in tables.items() if name != SALES})
 

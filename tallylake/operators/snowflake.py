@@ -146,10 +146,10 @@ class Snowflake:
 
         There is a row for each combination of matches, so a repeated dimension key multiplies its
         lines. Leaving out details gives the same rows with fewer columns, and spares a large
-        dimension's shuffle. Give an `origin` unless `sales` are a stored table themselves.
-        `keep` names further columns of `sales` to carry along. `findings` are further tables to join,
-        by "customer_key" or "product_key". Each is first joined to its dimension if that is large,
-        so that the lines are shuffled once for both.
+        dimension's shuffle. Give an `origin` unless `sales` are a stored table themselves. `keep`
+        names further columns of `sales` to carry along. `findings` are further tables to join, by
+        "customer_key" or "product_key". Each is first joined to its dimension if that is large, so
+        that the lines are shuffled once for both.
         """
         origin, findings = origin or origin_of(sales), dict(findings or {})
         self._measure(*findings.values())
@@ -164,7 +164,8 @@ class Snowflake:
                 left_out |= set(columns) - set(LINE_KEY)
                 lines = self._multiply(lines, branch, origin)
             elif key in findings and not is_small(branch):
-                joined.append([Dimension(flatten(branch).join(findings.pop(key), key, "full"), key)])
+                both = flatten(branch).join(findings.pop(key), key, "full")
+                joined.append([Dimension(both, key)])
             else:
                 joined.append(branch)
         joined += [[Dimension(table, key)] for key, table in findings.items()]

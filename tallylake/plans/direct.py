@@ -72,7 +72,7 @@ class RawSales:
         return self
 
     def unified(self, detail: Detail = Detail.NONE, **by_key: DataFrame) -> DataFrame:
-        """The deduplicated lines joined to their dimensions, and to further tables by their keys."""
+        """The deduplicated lines joined to their dimensions, and to further tables by key."""
         return self.snowflake.unify(
             self.kept,
             origin=self.origin,

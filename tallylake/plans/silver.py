@@ -90,7 +90,7 @@ def refresh_unified(raw: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine(raw: Tables, warehouse: Warehouse) -> Tables:
-    """Store the raw lines that pass every check, and apart from them the others with their reasons."""
+    """Store the raw lines that pass every check, and separately the others with their reasons."""
     with Scratch(warehouse.spark) as scratch:
         screened = scratch.materialize(audits.screen_lines(raw))
         return warehouse.silver.write_all(

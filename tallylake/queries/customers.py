@@ -13,7 +13,8 @@ def customer_metrics(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's purchases, value, recency and tenure as of the reporting date."""
-    return customers.customer_metrics(RawSales.read(spark, folder, rules).unified(), rules.reporting_date)
+    lines = RawSales.read(spark, folder, rules).unified()
+    return customers.customer_metrics(lines, rules.reporting_date)
 
 
 def rfm_scores(spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
@@ -41,7 +42,8 @@ def retention_targets(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """The campaign list of lapsing customers, most valuable first."""
-    return worklists.retention_targets(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT), rules)
+    lines = RawSales.read(spark, folder, rules).unified(Detail.PRODUCT)
+    return worklists.retention_targets(lines, rules)
 
 
 def segment_history(

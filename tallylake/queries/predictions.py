@@ -27,7 +27,8 @@ def customer_clusters(
 
 def churn_risk(spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's probability of buying nothing for half a year, and whether they didn't."""
-    return churn.churn_risk(RawSales.read(spark, folder, rules).unified(), _cutoff(rules), HELD_OUT_MONTHS)
+    unified = RawSales.read(spark, folder, rules).unified()
+    return churn.churn_risk(unified, _cutoff(rules), HELD_OUT_MONTHS)
 
 
 def category_revenue_forecast(

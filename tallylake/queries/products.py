@@ -71,7 +71,8 @@ def pricing_review(
     spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:
     """What each product's unprofitable lines lose, and how many were sold below the catalogue."""
-    return worklists.pricing_review(RawSales.read(spark, folder, rules).unified(Detail.PRODUCT), rules)
+    lines = RawSales.read(spark, folder, rules).unified(Detail.PRODUCT)
+    return worklists.pricing_review(lines, rules)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ class LineLedger:
         self.lines = VersionedTable(layer, name, schema, order_day(), state="ledger")
 
     def record(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
-        """Enter a batch. Returns the lines that it adds with `sign` 1, and those it displaces with -1."""
+        """Enter a batch. Returns its new lines with `sign` 1, and those they displace with -1."""
         self.lines.compact_if_due(before=batch_id)
         earlier = self.lines.versions(self.lines.slots_of(batch)).where(F.col("version") < batch_id)
         entered, _ = split_by_keys(earlier, batch.select(*SALES_KEY))
@@ -58,7 +58,7 @@ class LineLedger:
 
 
 class DailySales(StreamJob):
-    """Keeps each order day's totals. As distinct counts don't add, changed days are counted again."""
+    """Keeps each order day's totals. As distinct counts don't add, changed days are recounted."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.gold, "daily_sales")
@@ -124,7 +124,8 @@ class CustomerSegments(StreamJob):
                 "ifnull(priced_lines, 0) + change.priced_lines AS priced_lines",
                 "greatest(last_purchase_date, change.last_date) AS last_purchase_date",
             )
-            totals = totals.withColumn("lifetime_value", F.expr("if(priced_lines > 0, value, NULL)"))
+            value = F.expr("if(priced_lines > 0, value, NULL)")
+            totals = totals.withColumn("lifetime_value", value)
             scored = with_segment(with_recency(totals, self.rules.reporting_date), self.rules)
             self.customers.append(as_version(scored, batch_id))
 

@@ -158,7 +158,8 @@ def test_refreshes_and_merges_agree_in_any_order(spark, warehouse, tmp_path):
         return frame(spark, FEED_SCHEMA, [message(day, 0, line(day=day, price=price))])
 
     def months() -> list[tuple]:
-        return sorted(tuples(warehouse.gold.read(gold.MONTHLY_MART), "month_num", "monthly_revenue"))
+        stored = warehouse.gold.read(gold.MONTHLY_MART)
+        return sorted(tuples(stored, "month_num", "monthly_revenue"))
 
     mart = MonthlyMart(warehouse, read_tables(spark, folder))
     mart.sales.load(mart.dimensions[SALES])

@@ -159,7 +159,7 @@ def test_suggestions_do_not_depend_on_how_histories_are_cut(spark, unified):
 
 
 def test_a_confident_neighbour_counts_whatever_its_rank(spark):
-    """Product 0 has eight neighbours. Customer -1 owns all but the rarest; 99 is the best seller."""
+    """Product 0 has eight neighbours. Customer -1 owns all but the rarest; 99 sells better."""
     pairs = [item for item in range(1, 9) for _ in range(20 - item)]
     rows = [(n, key, CUTOFF) for n, item in enumerate(pairs) for key in (0, item)]
     rows += [(1000 + n, 99, CUTOFF) for n in range(15)] + [(-1, key, CUTOFF) for key in range(8)]

@@ -110,7 +110,7 @@ def test_a_batch_of_one_line_writes_one_entry_and_one_total(spark, warehouse, ta
         assert rows_written(warehouse, partial(job.apply, batch, 1)) == 2
 
 
-def test_repeated_batches_count_once_across_compactions(spark, warehouse, empty_folder, monkeypatch):
+def test_a_batch_counts_once_across_compactions(spark, warehouse, empty_folder, monkeypatch):
     monkeypatch.setattr(VersionedTable, "min_recent_files", 0)
     job = CustomerSegments(warehouse, read_tables(spark, empty_folder))
     for batch_id in 0, 0, 1, 2, 2, 3, 3:

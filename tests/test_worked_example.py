@@ -20,7 +20,8 @@ from tallylake.rules import DEFAULT_RULES
 from tallylake.sources import schemas
 from tests.samples import calendar_row, frame, line, message, money, tuples, write_source
 
-JUNE, FIRST, EVE, LAST = date(2007, 6, 15), date(2008, 12, 1), date(2008, 12, 30), date(2008, 12, 31)
+JUNE = date(2007, 6, 15)
+FIRST, EVE, LAST = (date(2008, 12, day) for day in (1, 30, 31))
 TABLES = {
     schemas.SALES: [
         line("SO1", 20081201, customer=1, product=1, quantity=1, price=100, cost=60),
@@ -210,7 +211,8 @@ def test_the_bridge_rounds_each_volume_effect_away_from_zero(spark):
 
 
 def test_only_a_change_opens_a_version(spark):
-    sent = [message(n, hour, line(quantity=q)) for n, hour, q in [(9, 1, 1), (3, 2, 5), (4, 2, None)]]
+    sent = [message(9, 1, line()), message(3, 2, line(quantity=5))]
+    sent += [message(4, 2, line(quantity=None))]
     sent += [sent[1], message(1, 3, line(quantity=None)), message(2, 4, line())]
     stored = frame(spark, schemas.SCHEMAS[schemas.SALES], [line()])
     history = line_history(stored, frame(spark, schemas.FEED_SCHEMA, sent))
