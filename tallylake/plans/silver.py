@@ -56,7 +56,7 @@ def refresh(
     with Scratch(warehouse.spark) as scratch:
         kept = scratch.materialize(dedup_sales(raw[SALES]) if lines is None else lines)
         jobs = {
-            "facts": lambda: refresh_facts(kept, raw, warehouse, rules),
+            "facts": lambda: refresh_facts(kept, clean_dimensions(raw), warehouse, rules),
             "quality": lambda: deliver_quality_reports(kept, raw, warehouse, lines is None),
             "dimensions": lambda: publish_dimensions(raw, warehouse),
         }
@@ -65,10 +65,10 @@ def refresh(
 
 
 def refresh_facts(
-    kept: DataFrame, raw: Tables, warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES
+    kept: DataFrame, dimensions: Tables, warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES
 ) -> None:
     """Store both facts from the deduplicated lines `kept`, and the business reports on them."""
-    write_unified(kept, raw, warehouse)
+    write_unified(kept, dimensions, warehouse)
     with Scratch(warehouse.spark) as scratch:
         classified = classify(warehouse, scratch, rules)
         jobs = {
@@ -83,7 +83,7 @@ def refresh_unified(raw: Tables, warehouse: Warehouse) -> DataFrame:
     with Scratch(warehouse.spark) as scratch:
         kept = scratch.materialize(dedup_sales(raw[SALES]))
         jobs = {
-            "fact": lambda: write_unified(kept, raw, warehouse),
+            "fact": lambda: write_unified(kept, clean_dimensions(raw), warehouse),
             "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
         }
         return run_together(warehouse.spark, jobs)["fact"]
@@ -112,6 +112,11 @@ def stored_tables(warehouse: Warehouse) -> Tables:
     return {name: warehouse.silver.read(name) for name in TABLES}
 
 
+def stored_dimensions(warehouse: Warehouse) -> Tables:
+    """The cleaned dimensions, under the names of the raw tables."""
+    return {source: warehouse.silver.read(name) for name, source in DIMENSIONS.items()}
+
+
 def publish_dimensions(raw: Tables, warehouse: Warehouse) -> Tables:
     """Store the five cleaned dimensions and the untouched calendar."""
     cleaned = clean_dimensions(raw)
@@ -119,10 +124,9 @@ def publish_dimensions(raw: Tables, warehouse: Warehouse) -> Tables:
     return warehouse.silver.write_all(renamed)
 
 
-def write_unified(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> DataFrame:
-    """Store the deduplicated lines `kept`, joined to the cleaned dimensions."""
-    unified = Snowflake.of(clean_dimensions(raw)).unify(kept)
-    return warehouse.silver.write(UNIFIED, unified)
+def write_unified(kept: DataFrame, dimensions: Tables, warehouse: Warehouse) -> DataFrame:
+    """Store the deduplicated lines `kept`, joined to the cleaned `dimensions`."""
+    return warehouse.silver.write(UNIFIED, Snowflake.of(dimensions).unify(kept))
 
 
 def classify(
