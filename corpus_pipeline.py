@@ -2,16 +2,21 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
 `sf_dir` is the corpus folder. All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.llm import queries
 from tallylake.llm.corpus import read_corpus, workspace
 from tallylake.llm.repeats import remove_repeats
 from tallylake.llm.simhash import drop_near_duplicates
+from tallylake.session import build_session
 from tallylake.sources.files import materialize
 
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stored = [docs]
         _, last_stage = STAGES[-1]
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on one corpus folder, and write where each piece goes."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the result to, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
