@@ -92,13 +92,21 @@ def _with_trend(series: DataFrame) -> DataFrame:
 
 
 def _with_season(series: DataFrame) -> DataFrame:
-    """How each calendar month's observed lines have compared with the trend."""
+    """How each calendar month's observed lines have compared with the trend.
+
+    A category without a line in the last year has no trend to speak of, and so shows no seasons.
+    """
 
     def index(*peers: str) -> Column:
         same_month = Window.partitionBy("month_of_year", *peers)
-        expected = F.sum(F.when(F.isnotnull("observed"), F.col("trend"))).over(same_month)
-        return F.try_divide(F.sum("observed").over(same_month), expected)
+        observed, expected = (
+            F.sum(F.when(F.col("is_comparable"), F.col(name))).over(same_month)
+            for name in ("observed", "trend")
+        )
+        return F.try_divide(observed, expected)
 
+    is_comparable = F.isnotnull("observed") & (_last_year_mean("observed") > 0)
+    series = series.withColumn("is_comparable", is_comparable)
     shared = F.coalesce(index(), F.lit(1.0))
     own = F.coalesce(index("product_category"), shared)
     season = OWN_SEASON_WEIGHT * own + (1 - OWN_SEASON_WEIGHT) * shared
