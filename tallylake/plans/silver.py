@@ -16,7 +16,7 @@ from tallylake.operators.snowflake import Snowflake
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
 from tallylake.sources import schemas
-from tallylake.sources.files import Scratch
+from tallylake.sources.files import materialize, storing_job
 from tallylake.sources.schemas import SALES, Tables
 from tallylake.sources.warehouse import Warehouse
 
@@ -50,14 +50,16 @@ def refresh(
 ) -> Tables:
     """Build all eight tables, deliver the quality and business reports, and return the tables.
 
-    `lines` are clean lines to build from in place of the raw ones: those with a feed merged in.
+    `lines` are stored clean lines to build the facts from, such as those with a feed merged in. The
+    quality reports always describe the raw tables.
     """
     quality.require_unique_dimensions(raw, rules)
-    with Scratch(warehouse.spark) as scratch:
-        kept = scratch.materialize(dedup_sales(raw[SALES]) if lines is None else lines)
+    with storing_job(warehouse.spark):
+        kept = materialize(dedup_sales(raw[SALES]))
+        current = kept if lines is None else lines
         jobs = {
-            "facts": lambda: refresh_facts(kept, clean_dimensions(raw), warehouse, rules),
-            "quality": lambda: deliver_quality_reports(kept, raw, warehouse, lines is None),
+            "facts": lambda: refresh_facts(current, clean_dimensions(raw), warehouse, rules),
+            "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
             "dimensions": lambda: publish_dimensions(raw, warehouse),
         }
         run_together(warehouse.spark, jobs)
@@ -69,8 +71,8 @@ def refresh_facts(
 ) -> None:
     """Store both facts from the deduplicated lines `kept`, and the business reports on them."""
     write_unified(kept, dimensions, warehouse)
-    with Scratch(warehouse.spark) as scratch:
-        classified = classify(warehouse, scratch, rules)
+    with storing_job(warehouse.spark):
+        classified = classify(warehouse, rules)
         jobs = {
             "fact": lambda: write_enriched(warehouse, classified, rules),
             "reports": lambda: deliver_business_reports(warehouse, classified, rules),
@@ -80,8 +82,8 @@ def refresh_facts(
 
 def refresh_unified(raw: Tables, warehouse: Warehouse) -> DataFrame:
     """Check the raw tables and store the unified fact. A failed check warns and removes nothing."""
-    with Scratch(warehouse.spark) as scratch:
-        kept = scratch.materialize(dedup_sales(raw[SALES]))
+    with storing_job(warehouse.spark):
+        kept = materialize(dedup_sales(raw[SALES]))
         jobs = {
             "fact": lambda: write_unified(kept, clean_dimensions(raw), warehouse),
             "quality": lambda: deliver_quality_reports(kept, raw, warehouse),
@@ -91,8 +93,8 @@ def refresh_unified(raw: Tables, warehouse: Warehouse) -> DataFrame:
 
 def quarantine(raw: Tables, warehouse: Warehouse) -> Tables:
     """Store the raw lines that pass every check, and separately the others with their reasons."""
-    with Scratch(warehouse.spark) as scratch:
-        screened = scratch.materialize(audits.screen_lines(raw))
+    with storing_job(warehouse.spark):
+        screened = materialize(audits.screen_lines(raw))
         return warehouse.silver.write_all(
             {
                 ACCEPTED: screened.where("reasons IS NULL").drop("reasons"),
@@ -103,8 +105,8 @@ def quarantine(raw: Tables, warehouse: Warehouse) -> Tables:
 
 def refresh_enriched(warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Store the enriched fact from the stored unified fact."""
-    with Scratch(warehouse.spark) as scratch:
-        return write_enriched(warehouse, classify(warehouse, scratch, rules), rules)
+    with storing_job(warehouse.spark):
+        return write_enriched(warehouse, classify(warehouse, rules), rules)
 
 
 def stored_tables(warehouse: Warehouse) -> Tables:
@@ -129,15 +131,13 @@ def write_unified(kept: DataFrame, dimensions: Tables, warehouse: Warehouse) ->
     return warehouse.silver.write(UNIFIED, Snowflake.of(dimensions).unify(kept))
 
 
-def classify(
-    warehouse: Warehouse, scratch: Scratch, rules: BusinessRules = DEFAULT_RULES
-) -> Classification:
+def classify(warehouse: Warehouse, rules: BusinessRules = DEFAULT_RULES) -> Classification:
     """Segment the customers and classify the products of the stored unified fact, once each."""
     unified = warehouse.silver.read(UNIFIED)
     metrics = products.product_metrics(unified)
     jobs = {
-        "customers": lambda: scratch.materialize(customers.segment_customers(unified, rules)),
-        "products": lambda: scratch.materialize(products.classify_products(metrics, rules)),
+        "customers": lambda: materialize(customers.segment_customers(unified, rules)),
+        "products": lambda: materialize(products.classify_products(metrics, rules)),
     }
     return Classification(**run_together(warehouse.spark, jobs))
 
@@ -150,18 +150,15 @@ def write_enriched(
     return warehouse.silver.write(ENRICHED, enriched)
 
 
-def deliver_quality_reports(
-    kept: DataFrame, raw: Tables, warehouse: Warehouse, has_raw_keys: bool = True
-) -> Tables:
+def deliver_quality_reports(kept: DataFrame, raw: Tables, warehouse: Warehouse) -> Tables:
     """Store the five quality reports and warn of failed checks.
 
-    Duplicates are counted in the raw tables, all else in the deduplicated lines `kept`. If those
-    have just the keys of the raw lines, that spares a shuffle.
+    Duplicates are counted in the raw tables, all else in the deduplicated lines `kept`.
     """
-    deduplicated, counted = {**raw, SALES: kept}, {SALES: kept} if has_raw_keys else None
+    deduplicated = {**raw, SALES: kept}
     reports = warehouse.reports.write_all(
         {
-            "duplicate_keys": quality.duplicate_keys(raw, deduplicated=counted),
+            "duplicate_keys": quality.duplicate_keys(raw, deduplicated={SALES: kept}),
             "null_profile": quality.null_profile(deduplicated),
             "orphan_keys": quality.orphan_keys(deduplicated),
             "negative_values": quality.negative_values(kept),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,11 +54,12 @@ def run_together(
 ) -> dict[Key, Result]:
     """Submit independent jobs at once, so that small ones fill the gaps that large ones leave.
 
-    They inherit the caller's job group and pool. A failure is raised once all have ended, so that
-    nothing is still writing when the caller sees it.
+    They inherit the caller's job group, pool and context. A failure is raised once all have ended,
+    so that nothing is still writing when the caller sees it.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     return {name: future.result() for name, future in futures.items()}

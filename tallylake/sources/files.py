@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 # A file stream skips files a week older than its newest, but a copied file keeps its saving date.
 ANY_FILE_AGE = "36500d"
 
+_enclosing_job: ContextVar[Scratch | None] = ContextVar("enclosing_job", default=None)
+
 
 class Folder:
     """A path on one of the cluster's file systems: local, HDFS or an object store."""
@@ -142,12 +145,25 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, for a plan that reads them several times.
 
     Unlike a cache the table survives lost executors, its readers can prune columns, and Spark
-    knows its true size when it chooses a join strategy. It lasts until the application ends, so a
-    lazy result may refer to it; a job's own intermediate tables belong in a `Scratch`.
+    knows its true size when it chooses a join strategy. A lazy result may refer to it, as it lasts
+    until the enclosing `storing_job` ends, or else the application.
     """
+    if scratch := _enclosing_job.get():
+        return scratch.materialize(rows, partition_by)
     return _store(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
+@contextmanager
+def storing_job(spark: SparkSession) -> Iterator[None]:
+    """A block that stores its results itself, so that all it materializes is freed at its end."""
+    with Scratch(spark) as scratch:
+        outer = _enclosing_job.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing_job.reset(outer)
+
+
 class Scratch:
     """The intermediate tables and files of one job, which are freed when its `with` block ends."""
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from tallylake.queries.marts import customer_summary
 from tallylake.sources.files import Folder, Scratch, materialize
 from tallylake.sources.schemas import CATEGORIES, DATES, PRODUCTS, SCHEMAS
 from tallylake.sources.tables import SchemaMismatch, conform
@@ -82,6 +83,13 @@ def test_a_job_s_scratch_tables_end_with_it(spark):
     assert tuples(result) == [(0,)]
 
 
+def test_a_job_that_stores_its_result_leaves_no_scratch_tables(spark, odd_folder, tmp_path):
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    warehouse, before = Warehouse.at(spark, str(tmp_path), "tidy_"), shared.children()
+    mart = customer_summary(spark, odd_folder, warehouse=warehouse)
+    assert shared.children() == before and not mart.isEmpty()
+
+
 def test_columns_are_matched_and_converted(spark):
     schema = "`Product Name` double, PRODUCTKEY double, ListPrice double, color string, extra int"
     rows = [(7.0, 3.0, 12.949999999999999, "red", 0), (0.5, 3.5, 1e30, "", 0)]
