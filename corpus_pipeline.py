@@ -17,7 +17,7 @@ from tallylake.llm.corpus import read_corpus, workspace
 from tallylake.llm.repeats import remove_repeats
 from tallylake.llm.simhash import drop_near_duplicates
 from tallylake.session import build_session
-from tallylake.sources.files import materialize
+from tallylake.sources.files import materialize, storing_job
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`; each result is stored as Parquet and reread."""
     docs, stored = read_corpus(spark, sf_dir), []
     with workspace(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.materialize(stage(spark, docs, sf_dir))
+        for _, stage in STAGES:
+            with storing_job(spark):
+                docs = scratch.materialize(stage(spark, docs, sf_dir))
             scratch.release(*stored)
             stored = [docs]
-        _, last_stage = STAGES[-1]
-        return materialize(last_stage(spark, docs, sf_dir))
+        return materialize(docs)
 
 
 def main() -> None:

@@ -41,14 +41,15 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 def row_key(*also: str) -> Column:
     """Sixteen bytes for a row's id, text and `also` columns, which sort by id with null last."""
     in_order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(HIGHEST_ID)).bitwiseXOR(LOWEST_ID)
-    content = F.xxhash64(*map(F.isnull, ("doc_id", "text", *also)), "text", *also)
+    content = F.xxhash64(*map(F.isnull, ("text", *also)), "text", *also).bitwiseAND(HIGHEST_ID)
+    content = content.bitwiseOR(F.when(F.isnull("doc_id"), LOWEST_ID).otherwise(0))
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (in_order, content))))
 
 
 def id_in(key: str) -> Column:
-    """The `doc_id` of a row key."""
+    """The `doc_id` of a row key; the first bit of its second half marks a null one."""
     in_order = F.conv(F.hex(F.substring(key, 1, 8)), 16, -10).cast("bigint")
-    return F.nullif(in_order.bitwiseXOR(LOWEST_ID), F.lit(HIGHEST_ID))
+    return F.when(F.substring(key, 9, 1) < F.lit(b"\x80"), in_order.bitwiseXOR(LOWEST_ID))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

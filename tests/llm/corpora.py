@@ -43,6 +43,7 @@ def odd_documents() -> list[tuple]:
     """Nulls in every column, empty and blank texts, repeated rows and ids, and extreme ids."""
     return [
         (-(2**63), prose(70, "lowest"), "en", "web"),
+        (2**63 - 1, prose(70, "highest"), "en", "web"),
         (-1, None, None, None),
         (-2, "", "en", None),
         (-3, " \t\r\n\x0b\x0c", None, "web"),
