@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallylake.session import shuffle_partitions
 
-SLICES_PER_PARTITION = 16
+SLICES_PER_PARTITION = 64
 # Every task holds all cuts, which is why their number has a ceiling.
-MAX_SEARCH_STEPS = 18
+MAX_SEARCH_STEPS = 16
 
 
 def fit_slices(sql: str, spark: SparkSession) -> str:

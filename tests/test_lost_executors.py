@@ -2,37 +2,12 @@
 
 from __future__ import annotations
 
-import time
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallylake import queries
 from tallylake.queries.sql import statement
 from tests.comparison import assert_same_rows, run_sql
 
-LOSSES = 20
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@pytest.fixture
-def lossy_session(spark, tiny_broadcasts):
-    """A session with salted joins, on a Spark that keeps forgetting what its executor holds."""
-    context = spark.sparkContext
-    environment = context._jvm.org.apache.spark.SparkEnv.get()
-
-    def keep_losing() -> None:
-        for _ in range(LOSSES):
-            time.sleep(SECONDS_BETWEEN_LOSSES)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context._jsc.getPersistentRDDs().keys():
-                environment.blockManager().removeRdd(cached)
-
-    with ThreadPoolExecutor(1) as pool:
-        losing = pool.submit(keep_losing)
-        yield tiny_broadcasts
-        losing.result()
-
 
 @pytest.mark.parametrize("name", ["product_classes", "sales_upsert"])
 def test_query_survives(lossy_session, odd_folder, name):

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators.ranking import Ranking, leaders
+from tallylake.operators.ranking import Ranking, fit_slices, leaders
 from tests.samples import frame, tuples
 
 SCHEMA = "shop string, id bigint, value decimal(38,2)"
@@ -62,7 +62,7 @@ def test_ranks_and_sums_equal_a_plain_sort(spark, within, search_steps):
 def test_hot_groups_and_ties_are_split(spark, within):
     rows = frame(spark, SCHEMA, skewed_rows(20_000))
     query = Ranking("value", ["id"], "place", within)._sliced("{rows}", "{rows}")
-    sizes = spark.sql(query, rows=rows).groupBy(*within, "_slice").count()
+    sizes = spark.sql(fit_slices(query, spark), rows=rows).groupBy(*within, "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 20_000 / 50
 
 
