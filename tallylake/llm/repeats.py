@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -117,28 +118,30 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, collection_size: int) -> Da
         fragments = map_texts(
             attach(texts, candidates, "inner"),
             partial(_fragment_bytes, shape),
-            "core binary, before binary, after binary, key binary, start int",
-        ).withColumns({"reach": F.lit(shape.reach), "copies": F.lit(1)})
+            "core binary, before binary, after binary, key binary, start int, copies int",
+        ).withColumn("reach", F.lit(shape.reach))
         dealt = _without_crowds(fragments, collection_size, scratch)
         unrepeated = map_partitions(
             dealt.repartition(shuffle_partitions(spark), "core").sortWithinPartitions("core"),
             partial(_search_collections, collection_size, scratch.folder()),
             "key binary, start int, windows int",
         )
-        searched = candidates.selectExpr("key", "inline(fragments)").drop("lead")
+        searched = candidates.selectExpr("key", "inline(fragments)").selectExpr(
+            "key", "start", "windows * copies AS windows"
+        )
         return materialize(_spans_of(searched, unrepeated, min_bytes))
 
 
 def _candidates(texts: DataFrame, shape: _Shape, scratch: Scratch) -> DataFrame:
     """For each row key, its `fragments` whose core occurs more than once."""
-    schema = "key binary, start int, windows int, lead int, core_hash bigint"
+    schema = "key binary, start int, windows int, lead int, copies int, core_hash bigint"
     fragments = scratch.materialize(map_texts(texts, partial(_fragments, shape), schema))
-    counts = fragments.groupBy("core_hash").count()
+    counts = fragments.groupBy("core_hash").agg(F.sum("copies").alias("count"))
     shared = scratch.materialize(counts.where("count > 1").select("core_hash"))
     candidates = scratch.materialize(
         lookup(fragments, shared, "core_hash", how="left_semi")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "windows", "lead")).alias("fragments"))
+        .agg(F.collect_set(F.struct("start", "windows", "lead", "copies")).alias("fragments"))
     )
     scratch.release(fragments, shared)
     return candidates
@@ -185,8 +188,8 @@ def _spans_of(searched: DataFrame, unrepeated: DataFrame, min_bytes: int) -> Dat
     )
 
 
-def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Runs of windows with one core; `lead` is the distance from the first window to the core."""
+def _runs_by_core(shape: _Shape, texts: Texts) -> tuple[np.ndarray, ...]:
+    """For each run of windows with one core: its start, its core, its length and its text."""
     beyond = np.maximum(texts.offsets[1:] - shape.window + 1, texts.offsets[:-1])
     is_edge = np.zeros(len(texts.data) + 1, bool)
     is_edge[texts.offsets] = is_edge[beyond] = True
@@ -204,19 +207,35 @@ def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
     windows = np.diff(starts, append=total)
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
     fits = starts < beyond[owners]
-    starts, cores, windows, owners = starts[fits], cores[fits], windows[fits], owners[fits]
+    return starts[fits], cores[fits], windows[fits], owners[fits]
+
+
+def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
+    """The fragments; `lead` is the distance from the first window to the core.
+
+    Periodic text has the same one over and over, which becomes one row with a number of `copies`.
+    """
+    starts, cores, windows, owners = _runs_by_core(shape, texts)
+    ends = starts + windows - 1 + shape.window
+    hashes = texts.slice_hashes(cores, cores + shape.core)
+    again = np.flatnonzero((np.diff(hashes) == 0) & (np.diff(owners) == 0))
+    earlier, later = (texts.slices(starts[at], ends[at]) for at in (again, again + 1))
+    is_new = np.ones(len(starts), bool)
+    is_new[again + 1] = np.fromiter(map(ne, earlier, later), bool)
+    new = np.flatnonzero(is_new)
     return {
-        "key": rows["key"].take(owners),
-        "start": starts - texts.offsets[owners],
-        "windows": windows,
-        "lead": cores - starts,
-        "core_hash": texts.slice_hashes(cores, cores + shape.core).view(np.int64),
+        "key": rows["key"].take(owners[new]),
+        "start": starts[new] - texts.offsets[owners[new]],
+        "windows": windows[new],
+        "lead": cores[new] - starts[new],
+        "copies": np.diff(new, append=len(starts)),
+        "core_hash": hashes[new].view(np.int64),
     }
 
 
 def _fragment_bytes(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
     owners = np.repeat(np.arange(len(texts)), rows["fragments"].value_lengths())
-    start, windows, lead = (field.to_numpy() for field in rows["fragments"].flatten().flatten())
+    start, windows, lead, copies = map(np.asarray, rows["fragments"].flatten().flatten())
     first = texts.offsets[owners] + start
     core, beyond = first + lead, first + lead + shape.core
     return {
@@ -225,6 +244,7 @@ def _fragment_bytes(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Column
         "after": list(texts.slices(beyond, first + windows - 1 + shape.window)),
         "key": rows["key"].take(owners),
         "start": start,
+        "copies": copies,
     }
 
 

@@ -35,7 +35,7 @@ class Texts:
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The bytes of each half-open range."""
-        return map(self.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        return map(self.data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
     def slice_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each half-open range."""

@@ -68,6 +68,7 @@ def test_odd_rows_and_the_exact_threshold(without_broadcasts):
         (7, f"{prose(90, 7)} and again {prose(90, 7)}"),
         (8, just[:200]),
         (9, just[200:]),
+        (11, f"before {'x' * 500_000} between {'né ' * 300} after"),
         (10, f"{prose(100_000, 'long')} {prose(80, 'no id')} {prose(90_000, 'longer')}"),
     ]
     found = cuts_of(repeats.cut_repeats(with_clashes(documents(without_broadcasts, rows))))
