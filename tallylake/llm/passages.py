@@ -149,9 +149,10 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
 def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     """Each window whose min-hash occurs earlier, `shift` words further on in the text `source`.
 
-    `first` and `beyond` bound the starts of the shortest passages that the window stands for.
+    `first` and `beyond` bound the starts of the shortest passages that the window stands for. A
+    first holder with several centres is listed too, as others may be aligned with the wrong one.
     """
-    schema = "key binary, minhash bigint, left int, centre int, right int"
+    schema = "key binary, minhash bigint, centre int, first int, beyond int, is_tied boolean"
     windows = scratch.materialize(map_texts(texts, partial(_windows, rules), schema))
     counts = windows.groupBy("minhash").count()
     repeated = scratch.materialize(counts.where("count > 1").select("minhash"))
@@ -160,14 +161,8 @@ def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> Data
     holders = shared.groupBy("minhash").agg(F.min(F.struct("key", "centre")).alias("holder"))
     collisions = scratch.materialize(
         lookup(shared, holders, "minhash")
-        .where("holder != struct(key, centre)")
-        .selectExpr(
-            "key",
-            "holder.key AS source",
-            "holder.centre - centre AS shift",
-            f"greatest(left, centre - {rules.width - 1}) AS first",
-            f"least(centre, right - {rules.width - 1}) + 1 AS beyond",
-        )
+        .where("is_tied OR holder != struct(key, centre)")
+        .selectExpr("key", "holder.key source", "holder.centre - centre shift", "first", "beyond")
     )
     scratch.release(shared)
     return collisions
@@ -209,6 +204,7 @@ def _with_source_shingles(
 
 
 def _windows(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
+    """Neighbours with one min-hash become one window, or repetitive text would have one a word."""
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
     starts = np.flatnonzero(texts.words_left >= rules.min_words)
     found = []
@@ -218,13 +214,19 @@ def _windows(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns
         found.append(np.vstack([windows, hashes[windows[1]].view(np.int64)]))
     left, centre, right, minhash = np.hstack(found)
     owners = texts.word_owners[centre]
-    first, last = texts.word_offsets[owners], texts.word_offsets[owners + 1] - rules.shingle_words
+    origins = texts.word_offsets[owners]
+    left = np.maximum(left, origins)
+    right = np.minimum(right, texts.word_offsets[owners + 1] - rules.shingle_words)
+    first = np.maximum(left, centre - rules.width + 1) - origins
+    beyond = np.minimum(centre, right - rules.width + 1) + 1 - origins
+    heads = np.flatnonzero((np.diff(minhash, prepend=0) != 0) | (first == 0))
     return {
-        "key": rows["key"].take(owners),
-        "minhash": minhash,
-        "left": np.maximum(left, first) - first,
-        "centre": centre - first,
-        "right": np.minimum(right, last) - first,
+        "key": rows["key"].take(owners[heads]),
+        "minhash": minhash[heads],
+        "centre": (centre - origins)[heads],
+        "first": first[heads],
+        "beyond": np.maximum.reduceat(beyond, heads),
+        "is_tied": np.diff(heads, append=len(minhash)) > 1,
     }
 
 
