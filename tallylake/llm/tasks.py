@@ -76,16 +76,13 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch, Texts], Columns],
-    schema: StructType | str,
-    piece_bytes: int = PIECE_BYTES,
+    rows: DataFrame, function: Callable[[pa.RecordBatch, Texts], Columns], schema: StructType | str
 ) -> DataFrame:
     """Turn rows and their whole `text`, null as empty, into columns: a few rows at a time."""
 
     def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
+            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
                 yield function(batch[part], Texts(batch["text"][part]))
 
     as_bytes = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")

@@ -16,9 +16,8 @@ from tallylake.llm.arrays import offsets_of, part_sums, ranges
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
 
-PIECE_BYTES = 4 * 2**20
-# A worker forgets the words that it knows when their ids pass this number: about 100 MB in all.
-REMEMBERED_IDS = 12_000_000
+# A worker forgets the words that it knows when their ids pass this number: about 50 MB in all.
+REMEMBERED_IDS = 6_000_000
 WORDS_PER_CALL = 256
 PROBE = "It's  one\ttest.\n\nNo. 42 , déjà-vu \r\n end"
 
@@ -37,7 +36,6 @@ def tokenize(
         docs.selectExpr("bigint(doc_id) AS doc_id", "text"),
         partial(_pieces, definition, max_tokens, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
-        PIECE_BYTES,
     )
 
 
