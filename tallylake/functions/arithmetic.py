@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNIT_PRICE = "decimal(18,2)"
 AMOUNT = "decimal(38,2)"
 
 

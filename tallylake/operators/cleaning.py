@@ -49,10 +49,11 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     """One line per business key, the same one on every run.
 
     Gender only decides between copies with equal amounts, so callers that don't read it may drop it
-    beforehand and keep it out of the shuffle.
+    beforehand and keep it out of the shuffle. Each task's lines come out sorted by customer, which
+    makes later joins and aggregates on the customer cheaper and stored facts much smaller.
     """
     order = [F.asc_nulls_last(column) for column in COPY_PREFERENCE if column in sales.columns]
-    return dedup_by_key(sales, SALES_KEY, order)
+    return dedup_by_key(sales, sorted(SALES_KEY, key=lambda key: key != "customerkey"), order)
 
 
 def fill_nulls(rows: DataFrame, defaults: Mapping[str, str] = SALES_DEFAULTS) -> DataFrame:

@@ -203,8 +203,8 @@ REGION_ANALYTICS = View(
     """,
 )
 
-_CUSTOMER_LABELS = ("customer_name", "customer_segment", "region", "country")
-_PRODUCT_LABELS = ("product_name", "product_category", "product_subcategory")
+CUSTOMER_LABELS = ("customer_name", "customer_segment", "region", "country")
+PRODUCT_LABELS = ("product_name", "product_category", "product_subcategory")
 _FOR_CUSTOMER = Ranking(
     "revenue", ["product_key"], "product_rank_for_customer", ["customer_key"], total="of_customer"
 )
@@ -212,35 +212,38 @@ _FOR_PRODUCT = Ranking(
     "revenue", ["customer_key"], "customer_rank_for_product", ["product_key"], total="of_product"
 )
 
-# The pairs bring their labels along, so nothing is joined on a customer or a product.
-CUSTOMER_PRODUCT_BREAKDOWN = View(
-    "vw_customer_product_breakdown",
-    f"""
-    WITH ranked_one_way AS ({_FOR_CUSTOMER.sql("{pairs}")}),
-    ranked_both_ways AS ({_FOR_PRODUCT.sql("ranked_one_way", keys_source="{pairs}")})
-    SELECT customer_key, {", ".join(_CUSTOMER_LABELS)},
-           product_key, {", ".join(_PRODUCT_LABELS)},
-           revenue AS total_revenue,
-           units AS total_quantity_purchased,
-           profit AS total_profit,
-           orders AS number_of_orders,
-           {ratio_sql("revenue", "orders")} AS avg_order_value,
-           {ratio_sql("units", "orders")} AS avg_quantity_per_order,
-           {percent_sql("revenue", "of_customer")} AS customer_product_revenue_contribution_pct,
-           {percent_sql("revenue", "of_product")} AS product_revenue_contribution_pct,
-           product_rank_for_customer,
-           customer_rank_for_product
-    FROM ranked_both_ways
-    """,
-    shared={
-        "pairs": f"""
-            SELECT customer_key, product_key, {_greatest(_CUSTOMER_LABELS + _PRODUCT_LABELS)},
-                   {_TOTALS}
-            FROM {{fact_sales_enriched}}
-            GROUP BY customer_key, product_key
-        """
-    },
+
+def _breakdown(name: str, of_customer: tuple[str, ...], of_product: tuple[str, ...]) -> View:
+    """The pairs bring the given labels along, so nothing is joined on a customer or a product."""
+    measures = ", ".join(filter(None, [_greatest(of_customer + of_product), _TOTALS]))
+    pairs = f"""
+        SELECT customer_key, product_key, {measures}
+        FROM {{fact_sales_enriched}}
+        GROUP BY customer_key, product_key
+    """
+    query = f"""
+        WITH ranked_one_way AS ({_FOR_CUSTOMER.sql("{pairs}")}),
+        ranked_both_ways AS ({_FOR_PRODUCT.sql("ranked_one_way", keys_source="{pairs}")})
+        SELECT {", ".join(["customer_key", *of_customer, "product_key", *of_product])},
+               revenue AS total_revenue,
+               units AS total_quantity_purchased,
+               profit AS total_profit,
+               orders AS number_of_orders,
+               {ratio_sql("revenue", "orders")} AS avg_order_value,
+               {ratio_sql("units", "orders")} AS avg_quantity_per_order,
+               {percent_sql("revenue", "of_customer")} AS customer_product_revenue_contribution_pct,
+               {percent_sql("revenue", "of_product")} AS product_revenue_contribution_pct,
+               product_rank_for_customer,
+               customer_rank_for_product
+        FROM ranked_both_ways
+    """
+    return View(name, query, shared={"pairs": pairs})
+
+
+CUSTOMER_PRODUCT_BREAKDOWN = _breakdown(
+    "vw_customer_product_breakdown", CUSTOMER_LABELS, PRODUCT_LABELS
 )
+UNLABELLED_BREAKDOWN = _breakdown("unlabelled_breakdown", (), ())
 
 DASHBOARD_VIEWS = (
     PRODUCT_PERFORMANCE,

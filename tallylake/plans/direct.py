@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tallylake.operators.cleaning import clean_dimensions, dedup_sales
 from tallylake.operators.customers import segment_customers
 from tallylake.operators.enrichment import findings, with_line_rules
-from tallylake.operators.joins import Origin, RepeatedKeys, join_null_safe, lookup, snowflake_join
+from tallylake.operators.joins import (
+    Origin,
+    RepeatedKeys,
+    join_null_safe,
+    lookup,
+    measure,
+    snowflake_join,
+)
 from tallylake.operators.lines import with_margins
 from tallylake.operators.marts import PRODUCT_GRAIN, product_performance_summary
 from tallylake.operators.products import (
@@ -26,6 +33,7 @@ from tallylake.operators.products import (
 )
 from tallylake.operators.quality import require_unique_dimensions, table_preview
 from tallylake.operators.snowflake import Snowflake, origin_of
+from tallylake.operators.views import CUSTOMER_LABELS, PRODUCT_LABELS, UNLABELLED_BREAKDOWN
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
 from tallylake.sources.files import materialize
@@ -109,6 +117,28 @@ class RawSales:
         classes = materialize(findings(None, classified)["product_key"])
         return regroup(lookup(listed, classes, "product_key"), PRODUCT_GRAIN, per_key.columns[1:])
 
+    def breakdown(self) -> DataFrame:
+        """The view of who buys what. Labels come from the dimensions and never meet the lines."""
+
+        def greatest(rows: DataFrame, key: str, labels: tuple[str, ...]) -> DataFrame:
+            return materialize(rows.groupBy(key).agg(*(F.max(name).alias(name) for name in labels)))
+
+        lines, places = self.for_several_passes().enriched(), self.snowflake.customer_geography()
+        buyers = self.customers().join(places.hint("merge"), "customer_key", "left")
+        catalogue = self.snowflake.product_hierarchy()
+        jobs = {
+            "pairs": lambda: UNLABELLED_BREAKDOWN.over(fact_sales_enriched=lines),
+            "customers": lambda: greatest(buyers, "customer_key", CUSTOMER_LABELS),
+            "products": lambda: greatest(catalogue, "product_key", PRODUCT_LABELS),
+        }
+        pairs, customers, products = run_together(self.raw.sparkSession, jobs).values()
+        measure([customers, products])
+        origin = Origin(self.origin.identifiers.select("customer_key", "product_key"))
+        labelled = lookup(pairs, products, "product_key", origin)
+        return lookup(labelled, customers, "customer_key", origin).select(
+            *customers.columns, *products.columns, *pairs.columns[2:]
+        )
+
     def enriched(self, detail: Detail = Detail.NONE) -> DataFrame:
         """The unified lines with line rules and calendar, and segments and classes on request."""
         passes = {

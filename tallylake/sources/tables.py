@@ -73,9 +73,9 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, FEED))
 
 
-def conform_tables(tables: Tables, strict: bool = True) -> Tables:
+def conform_tables(tables: Tables) -> Tables:
     """The seven raw tables, each checked against its declared schema and converted to it."""
-    return {name: conform(tables[name], schema, name, strict) for name, schema in SCHEMAS.items()}
+    return {name: conform(tables[name], schema, name) for name, schema in SCHEMAS.items()}
 
 
 def conform(table: DataFrame, schema: StructType, name: str, strict: bool = True) -> DataFrame:
