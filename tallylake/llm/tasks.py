@@ -10,6 +10,7 @@ from threading import Lock
 from typing import Any
 from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -76,19 +77,36 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch, Texts], Columns], schema: StructType | str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch, Texts], Columns],
+    schema: StructType | str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn rows and their whole `text`, null as empty, into columns: a few rows at a time."""
 
     def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
+            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
                 yield function(batch[part], Texts(batch["text"][part]))
 
     as_bytes = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return map_partitions(rows.withColumn("text", as_bytes), by_piece, schema)
 
 
+def filter_texts(rows: DataFrame, accepts: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows whose whole `text`, null as empty, is accepted, with their columns as they are."""
+
+    def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            docs = batch["doc"]
+            texts = docs.field("text").fill_null("")
+            for part in slices_by_size(pc.binary_length(texts).to_numpy(), PIECE_BYTES):
+                yield {"doc": docs[part].filter(accepts(Texts(texts[part])))}
+
+    packed = rows.select(F.struct("*").alias("doc"))
+    return map_partitions(packed, by_piece, packed.schema).select("doc.*")
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

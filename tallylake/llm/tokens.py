@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache, partial
 from itertools import batched, chain
 from pathlib import Path
@@ -16,9 +17,12 @@ from tallylake.llm.arrays import offsets_of, part_sums, ranges
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
 
-# A worker forgets the words that it knows when their ids pass this number: about 50 MB in all.
-REMEMBERED_IDS = 6_000_000
-WORDS_PER_CALL = 256
+PIECE_BYTES = 2 * 2**20
+# A worker forgets the words that it knows when they take more space than this.
+REMEMBERED_BYTES = 96 * 2**20
+WORDS_PER_CALL = 128
+# A rare word of one token, which shows where the others end when many are encoded as one text.
+SEPARATOR = "^"
 PROBE = "It's  one\ttest.\n\nNo. 42 , déjà-vu \r\n end"
 
 
@@ -36,6 +40,7 @@ def tokenize(
         docs.selectExpr("bigint(doc_id) AS doc_id", "text"),
         partial(_pieces, definition, max_tokens, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+        PIECE_BYTES,
     )
 
 
@@ -49,7 +54,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(PROBE) == list(chain(*map(self._ids, PROBE.split())))
+        self._separator = self._ids(SEPARATOR)
+        word_by_word = list(chain(*map(self._ids, PROBE.split())))
+        self._by_word = self._ids(PROBE) == word_by_word and len(self._separator) == 1
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -57,45 +64,58 @@ class Encoder:
         if not self._by_word:
             encoded = [self._ids(text.decode(errors="replace")) for text in texts]
             return np.fromiter(chain(*encoded), "<u4"), np.array(list(map(len, encoded)))
-        if len(self._pool) > REMEMBERED_IDS:
+        if self._hashes.nbytes + self._spans.nbytes + self._pool.nbytes > REMEMBERED_BYTES:
             self._forget()
         coded = pa.array(texts.word_hashes).dictionary_encode()
         distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         examples = np.empty(len(distinct), np.int64)
         examples[numbers] = np.arange(len(numbers))
         order = np.argsort(distinct)
-        self._learn(texts, distinct[order], examples[order])
-        entries = np.empty_like(order)
-        entries[order] = np.searchsorted(self._hashes, distinct[order])
-        lengths = self._lengths[entries][numbers]
-        ids = self._pool[ranges(self._places[entries][numbers], lengths)]
-        return ids, part_sums(lengths, texts.word_offsets)
+        spans = np.empty(len(distinct), np.int64)
+        spans[order] = self._look_up(texts, distinct[order], examples[order])
+        places, lengths = np.divmod(spans[numbers], 2**32)
+        ids = self._pool[ranges(places, lengths)]
+        return ids.astype("<u4"), part_sums(lengths, texts.word_offsets)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._hashes, self._pool = np.empty(0, np.uint64), np.empty(0, "<u4")
-        self._places, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+        self._hashes, self._spans = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._pool = np.empty(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
-    def _learn(self, texts: Texts, hashes: np.ndarray, examples: np.ndarray) -> None:
-        """Encode the new ones of the distinct, sorted `hashes`; `examples` are their words."""
+    def _look_up(self, texts: Texts, hashes: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """The spans of distinct, sorted `hashes`. New ones are encoded from their `examples`."""
         entries = np.searchsorted(self._hashes, hashes)
-        is_new = entries == np.searchsorted(self._hashes, hashes, "right")
+        is_new = entries == len(self._hashes)
+        is_new[~is_new] = self._hashes[entries[~is_new]] != hashes[~is_new]
         words = texts.slices(*(edges[examples[is_new]] for edges in texts.words))
-        ids, lengths = [], [np.empty(0, np.int64)]
-        for some in batched((word.decode(errors="replace") for word in words), WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        entries, lengths = entries[is_new], np.concatenate(lengths)
-        self._hashes = np.insert(self._hashes, entries, hashes[is_new])
-        self._places = np.insert(self._places, entries, len(self._pool) + offsets_of(lengths)[:-1])
-        self._lengths = np.insert(self._lengths, entries, lengths)
-        self._pool = np.concatenate([self._pool, np.array(ids, "<u4")])
-
-
-_worker_encoder = lru_cache(maxsize=1)(Encoder)
+        calls = batched((word.decode(errors="replace") for word in words), WORDS_PER_CALL)
+        if encoded := list(map(self._encode_words, calls)):
+            ids, lengths = map(np.concatenate, zip(*encoded))
+            places = len(self._pool) + offsets_of(lengths)[:-1]
+            self._hashes, self._spans, self._pool = (
+                np.insert(self._hashes, entries[is_new], hashes[is_new]),
+                np.insert(self._spans, entries[is_new], places * 2**32 + lengths),
+                np.concatenate([self._pool, ids]),
+            )
+        return self._spans[entries + offsets_of(is_new)[:-1]]
+
+    def _encode_words(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Their ids and the number for each; one by one only if a word holds the separator."""
+        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), self._pool.dtype)
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        encoded = list(map(self._ids, words))
+        return np.fromiter(chain(*encoded), ids.dtype), np.array(list(map(len, encoded)))
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, which has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition)
 
 
 def _pieces(

@@ -49,6 +49,7 @@ def count_sequences(packed, capacity: int) -> int:
 def test_pieces_have_the_ids_of_the_whole_text(spark, tokenizer_dir, name):
     tricky = "It's  ΟΔΟΣ é ́x İ a<|endoftext|>b 12 34\x1c\x00   'll " + "w" * 99
     rows = odd_documents() + [(1, tricky), (2, "a " * 63), (3, "a " * 64), (4, prose(30_000, 4))]
+    rows.append((5, "^ 2^8 ^^ x^"))
     pieces = tokenize(with_clashes(documents(spark, rows)), str(tokenizer_dir / name), 64)
     assert in_order(tuples(pieces)) == plain_pieces(rows, tokenizer_dir / name, 64)
 
