@@ -86,7 +86,9 @@ def test_odd_rows_and_near_copies(without_broadcasts):
     assert in_order(found) == in_order(expected)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    firsts = {(first, "mine") for _, _, first in expected}
+    first_of = {value: first for _, value, first in expected}
+    groups = set(classes(set(first_of), close_pairs(set(first_of), 2)).values())
+    firsts = [(first_of[min(group)], "mine") for group in groups]
     assert in_order(tuples(kept, "doc_id", "key")) == in_order(firsts)
 
 
