@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.llm.arrays import offsets_of, run_hashes
 from tallylake.llm.attention import Network, Training, train
 from tallylake.llm.corpus import row_key, workspace
-from tallylake.llm.tasks import Columns, map_texts
+from tallylake.llm.tasks import Columns, filter_texts, map_texts
 from tallylake.llm.texts import Texts
 
 PASSAGE_WORDS = 64
@@ -43,26 +42,23 @@ class QualityModel:
         A null or blank text is scored as one empty passage. Repeated rows and null ids are scored
         like any other, and other columns are ignored.
         """
-        return self._with_scores(docs.select("doc_id", "text"))
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        return map_texts(texts, self._report, "doc_id long, score double, attention array<double>")
 
     def filter(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score `threshold` or more, with all their columns as they are."""
-        scored = self._with_scores(docs.select(F.struct("*").alias("doc"), "text"))
-        return scored.where(F.col("score") >= threshold).select("doc.*")
+        return filter_texts(docs, lambda texts: self._read(texts)[0] >= threshold)
 
-    def _with_scores(self, rows: DataFrame) -> DataFrame:
-        added = StructType.fromDDL("score double, attention array<double>")
-        return map_texts(rows, self._read, StructType([*rows.drop("text").schema, *added]))
+    def _report(self, rows: pa.RecordBatch, texts: Texts) -> Columns:
+        scores, attention = self._read(texts)
+        return {"doc_id": rows["doc_id"], "score": scores, "attention": attention}
 
-    def _read(self, rows: pa.RecordBatch, texts: Texts) -> Columns:
+    def _read(self, texts: Texts) -> tuple[np.ndarray, pa.ListArray]:
         features, sizes = passage_features(texts, self.passage_words)
         reading = self.network.read(features, sizes)
-        return {
-            **{name: rows[name] for name in rows.schema.names},
-            # The last digits of a matrix product depend on a row's place in its batch.
-            "score": reading.scores.round(10),
-            "attention": pa.ListArray.from_arrays(offsets_of(sizes), reading.attention),
-        }
+        # The last digits of a matrix product depend on a row's place in its batch.
+        scores = reading.scores.round(10)
+        return scores, pa.ListArray.from_arrays(offsets_of(sizes), reading.attention)
 
 
 def fit_quality_model(
