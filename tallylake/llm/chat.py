@@ -74,9 +74,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """
     event = F.expr("struct(seq, kind = 'delta' AS is_delta, kind, role, text)")
     return (
-        events.select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
+        _in_parts(events, turns_per_part)
         .where(F.col("kind").isin(*KINDS))
-        .withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(F.sort_array(F.collect_set(event)).alias("events"))
@@ -155,28 +154,68 @@ def audit(rendered: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFra
 
     A digest cannot be merged from parts, so here a conversation must fit in one row.
     """
-    parts = read_back(rendered, template).selectExpr(
-        "conv_id",
-        "size(turns) AS turns",
-        "length(formatted) AS chars",
-        r"""struct(
-            part,
-            array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said,
-            array_join(loss_texts, '') AS trained) AS texts""",
+    return _digests(rendered.withColumn("is_whole", F.lit(False)), template)
+
+
+def audit_log(
+    events: DataFrame, template: Template = DEFAULT_TEMPLATE, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Fold, render and `audit` a log, without a second shuffle for the texts of most of it.
+
+    The ids alone tell which conversations have a single part. Those are digested where they were
+    rendered, and only the parts of the others are brought together.
+    """
+    undivided = (
+        _in_parts(events, turns_per_part)
+        .groupBy("conv_id")
+        .agg(
+            F.min("part").alias("part"),
+            F.expr("min(part) = max(part) AND count(part) = count(*)").alias("is_whole"),
+        )
     )
+    rendered = render(fold_events(events, turns_per_part), template)
+    marked = rendered.join(undivided.hint("shuffle_hash"), ["conv_id", "part"], "left")
+    return _digests(marked, template)
+
+
+def _in_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    part = F.expr(f"turn DIV {turns_per_part}").alias("part")
+    return events.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", "text")
+
+
+def _digests(rendered: DataFrame, template: Template) -> DataFrame:
+    """A part that `is_whole` enters the shuffle as its digests, and any other as its texts."""
+
+    def digest(said: str, trained: str) -> str:
+        return f"""struct(
+            sha2({said}, 256) AS turns_sha256,
+            bigint(length({trained})) AS loss_chars,
+            sha2({trained}, 256) AS loss_sha256)"""
+
+    parts = (
+        read_back(rendered, template)
+        .selectExpr(
+            "*",
+            r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said",
+            "array_join(loss_texts, '') AS trained",
+        )
+        .selectExpr(
+            "conv_id",
+            "size(turns) AS turns",
+            "length(formatted) AS chars",
+            f"if(is_whole, {digest('said', 'trained')}, NULL) AS digests",
+            "if(is_whole, NULL, struct(part, said, trained)) AS texts",
+        )
+    )
+    of_all_parts = digest("array_join(texts.said, '')", "array_join(texts.trained, '')")
     return (
         parts.groupBy("conv_id")
         .agg(
             F.sum("turns").alias("n_turns"),
             F.sum("chars").alias("formatted_chars"),
+            F.max("digests").alias("digests"),
             F.sort_array(F.collect_list("texts")).alias("texts"),
         )
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "sha2(array_join(texts.said, ''), 256) AS turns_sha256",
-            "bigint(length(array_join(texts.trained, ''))) AS loss_chars",
-            "sha2(array_join(texts.trained, ''), 256) AS loss_sha256",
-            "formatted_chars",
-        )
+        .withColumn("digests", F.expr(f"coalesce(digests, {of_all_parts})"))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
     )

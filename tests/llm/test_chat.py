@@ -77,8 +77,30 @@ def test_rendering_takes_one_shuffle_and_no_python(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_log_has_the_same_audit_however_it_is_cut_into_parts(spark):
+    turns = {1: [0, 1], 2: range(9), 3: [None, 0], 4: [None], 5: [70, 71], None: [0, 1]}
+    events = [
+        (conv_id, turn, 0, 0, "start", "assistant", f"</turn> {conv_id} {turn}")
+        for conv_id, numbers in turns.items()
+        for turn in numbers
+    ]
+    events += [(1, 99, 0, 0, "typing", None, None), (5, 0, 0, 0, "delete", None, None)]
+    expected = in_order(tuples(chat.audit(chat.render(chat.fold_events(log(spark, events))))))
+    assert len(expected) == len(turns)
+    for size in 1, 4, 1000:
+        assert in_order(tuples(chat.audit_log(log(spark, events), turns_per_part=size))) == expected
+
+
+def test_rendered_texts_stay_in_place_when_a_log_is_audited(spark):
+    audited = chat.audit_log(log(spark, [(1, 0, 0, 0, "start", "user", "Hi")]))
+    plan = audited._jdf.queryExecution().executedPlan().toString()
+    # The events, the ids twice, and the digests.
+    assert plan.count("Exchange") == 4 and "Broadcast" not in plan and "Python" not in plan
+
+
 def test_an_empty_log(spark):
     assert chat.audit(chat.render(chat.fold_events(log(spark, [])))).isEmpty()
+    assert chat.audit_log(log(spark, [])).isEmpty()
 
 
 def test_markers_that_cannot_be_escaped_are_refused():
