@@ -2,69 +2,76 @@
 
 from __future__ import annotations
 
+from threading import RLock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.plans.bronze import warn_of_unreadable
 from tallylake.sources import workbooks
-from tallylake.sources.files import Folder, ReplaceableFolder, Scratch
+from tallylake.sources.files import Scratch
 from tallylake.sources.schemas import SALES, SCHEMAS
+from tallylake.sources.versioned import VersionedTable
 from tallylake.sources.warehouse import Warehouse
-from tallylake.streaming.job import StreamJob
+from tallylake.streaming.job import StreamJob, as_version
 
 UNREADABLE_REPORT = "unreadable_uploads"
+# The batch id of files that a sweep lands; the stream counts from 0.
+SWEEP = -1
 
 
 class WorkbookLanding(StreamJob):
     """Appends the sales rows of each file in `inbox` to a bronze table once, or reports it.
 
-    Each batch overwrites a folder of its own, so running it again doubles nothing.
+    A row is known by its file and its place on the sheet, so landing a file again doubles nothing.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: str):
         super().__init__(warehouse.bronze, "workbook_sales_rows")
         self._inbox, self._reports = inbox, warehouse.reports
-        self._table = self.layer.path(self.name)
-        self._damaged = self.layer.state_path(self.name, "damaged")
-        self._swept = ReplaceableFolder(self.spark, self.layer.state_path(self.name, "swept"))
-        for path in self._table, self._damaged:
-            Folder(self.spark, path).create()
+        origin = StructType.fromDDL("filepath string, sheet_row int, version bigint")
+        self._rows = self._table(StructType([*origin, *SCHEMAS[SALES]]))
+        self._damaged = self._table("filepath string, version bigint, error string", "damaged")
+        self._swept = self._table("filepath string, version bigint", "swept")
+        # Sweeps run beside the stream, and a table takes one writer at a time.
+        self._writing = RLock()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
+        with self._writing, Scratch(self.spark) as scratch:
             decoded = scratch.materialize(workbooks.decode(batch, SALES))
-            rows = workbooks.declared_table(decoded, SALES, SCHEMAS[SALES])
-            damaged = workbooks.unreadable_files(decoded)
-            for path, table in (self._table, rows), (self._damaged, damaged):
-                table.write.parquet(f"{path}/batch_id={batch_id}", "overwrite")
+            _add(self._rows, workbooks.declared_table(decoded, SALES, SCHEMAS[SALES]), batch_id)
+            _add(self._damaged, workbooks.unreadable_files(decoded), batch_id)
 
     def sweep(self) -> None:
         """Land the files that a file stream hides, and report all that are damaged or empty.
 
-        Sweeps count down from batch -1. A sweep's paths are noted after its rows are stored, so one
-        that fails is repeated under the same number.
+        A sweep's paths are noted after its rows are stored, so one that fails is repeated.
         """
-        noted = self.spark.read.schema("filepath string, batch_id bigint")
-        noted = noted.parquet(*filter(None, [self._swept.current]))
         is_hidden = workbooks.is_unstreamed(self.spark, self._inbox)
         with Scratch(self.spark) as scratch:
             listed = workbooks.list_uploads(self.spark, self._inbox)
             missed = listed.where(is_hidden | (F.col("size") == 0))
-            missed = scratch.materialize(missed.join(noted, "filepath", "left_anti"))
+            missed = scratch.materialize(
+                missed.join(self._swept.versions(), "filepath", "left_anti")
+            )
             waiting = missed.where("size > 0").select("filepath")
-            if not waiting.isEmpty():
-                batch_id = (noted.agg(F.min("batch_id")).first()[0] or 0) - 1
-                self.apply(workbooks.fetch_uploads(waiting, self._inbox), batch_id)
-                with self._swept.replacement() as path:
-                    landed = noted.union(waiting.withColumn("batch_id", F.lit(batch_id)))
-                    landed.write.parquet(path, "overwrite")
-            damaged = self.spark.read.schema("filepath string, error string").parquet(self._damaged)
             empty = missed.where("size = 0").selectExpr("filepath", "'the file is empty'")
-            report = self._reports.write(UNREADABLE_REPORT, damaged.drop("batch_id").union(empty))
+            with self._writing:
+                if not waiting.isEmpty():
+                    self.apply(workbooks.fetch_uploads(waiting, self._inbox), SWEEP)
+                    _add(self._swept, waiting, SWEEP)
+                damaged = self._damaged.read().drop("version")
+                report = self._reports.write(UNREADABLE_REPORT, damaged.union(empty))
         warn_of_unreadable(report, self._reports.path(UNREADABLE_REPORT))
 
     def read(self) -> DataFrame:
-        origin = StructType.fromDDL("filepath string, sheet_row int")
-        schema = StructType([*origin, *SCHEMAS[SALES]])
-        return self.spark.read.schema(schema).parquet(self._table).select(*schema.names)
+        return self._rows.read().drop("version")
+
+    def _table(self, schema: StructType | str, state: str = "") -> VersionedTable:
+        return VersionedTable(self.layer, self.name, schema, F.lit(0), state)
+
+
+def _add(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    table.compact_if_due()
+    table.append(as_version(rows, batch_id))

@@ -6,11 +6,13 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallylake.plans import lakehouse
 from tallylake.queries.sql import statement
 from tallylake.sources.schemas import FEED, FEED_SCHEMA, SALES, SALES_LINKS, SCHEMAS
 from tallylake.sources.tables import read_tables
@@ -185,3 +187,18 @@ def test_workbooks_land_once_however_old_and_however_named(spark, warehouse, tmp
     ]
     unreadable = tuples(warehouse.reports.read(UNREADABLE_REPORT), "filepath")
     assert sorted(unreadable) == [(".notes.txt",), ("cut.xlsx",), ("nil.xlsx",)]
+
+
+def test_many_batches_of_workbooks_leave_few_files_and_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "min_recent_files", 1)
+    landing, entries = WorkbookLanding(warehouse, "unused"), []
+    for number in range(9):
+        book = workbook({"FactSalesTable": [["OrderNumber"], [f"SO{number}"]]})
+        batch = frame(spark, "filepath string, filebytes binary", [(f"{number}.xlsx", book)])
+        landing.apply(batch, number)
+        stored = Path(warehouse.bronze.location.removeprefix("file:")).rglob("[!._]*")
+        entries.append(len(list(stored)))
+    assert max(entries[6:]) <= max(entries[:6])
+    lakehouse.attach(warehouse)
+    through_sql = spark.table(warehouse.bronze.identifier(landing.name))
+    assert sorted(tuples(through_sql, "ordernumber")) == [(f"SO{n}",) for n in range(9)]
