@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.cleaning import clean_sales_lines
-from tallylake.operators.feed import line_history
+from tallylake.operators.versions import line_history
 from tallylake.plans import inventory, lakehouse
 from tallylake.plans.incremental import CleanSalesTable, CustomerMart, MonthlyMart
 from tallylake.rules import DEFAULT_RULES, BusinessRules
+from tallylake.sources.files import storing_job
 from tallylake.sources.schemas import SALES
 from tallylake.sources.tables import read_feed, read_table, read_tables
 from tallylake.sources.warehouse import Warehouse
@@ -69,5 +70,7 @@ def sales_line_history(
 ) -> DataFrame:
     """Store and return every version of each sales line, with the time that it was valid."""
     lines = clean_sales_lines(read_table(spark, folder, SALES))
-    history = line_history(lines, read_feed(spark, folder))
-    return (warehouse or Warehouse.temporary(spark)).silver.write("sales_line_history", history)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    with storing_job(spark):
+        history = line_history(lines, read_feed(spark, folder))
+        return warehouse.silver.write("sales_line_history", history)

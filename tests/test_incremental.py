@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from tallylake.operators.versions import line_history
 from tallylake.plans import gold, lakehouse
 from tallylake.plans.incremental import CleanSalesTable, CustomerMart, MonthlyMart
 from tallylake.plans.inventory import inventory
@@ -171,3 +173,17 @@ def test_refreshes_and_merges_agree_in_any_order(spark, warehouse, tmp_path):
     objects = lakehouse.merge(correction(MARCH, 9), warehouse)
     assert months() == [(1, 7), (2, 8), (3, 9)]
     assert tuples(inventory(spark, {"": objects}), "revenue") == [(24,)] * 11
+
+
+def test_the_history_is_the_same_when_busy_lines_are_spread_over_tasks(spark):
+    draw = random.Random(3)
+    keys = [(None, None, None, None)] * 60 + [("A",)] * 30 + [(f"SO{n}",) for n in range(60)]
+    sent = [
+        message(number, draw.randrange(9), line(*draw.choice(keys), quantity=quantity))
+        for number, quantity in enumerate(draw.choices([1, 1, 2, None], k=6000))
+    ]
+    stored = frame(spark, SCHEMAS[SALES], [line("A"), line("SO1"), line("never resent")])
+    feed = frame(spark, FEED_SCHEMA, sent + sent[::7])
+    spread = line_history(stored, feed, busy_deliveries=500)
+    assert "SortMergeJoin" in spread._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spread, line_history(stored, feed))

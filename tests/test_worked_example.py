@@ -14,8 +14,8 @@ from datetime import date
 import pytest
 
 from tallylake import queries
-from tallylake.operators.feed import line_history
 from tallylake.operators.trends import revenue_bridge
+from tallylake.operators.versions import line_history
 from tallylake.rules import DEFAULT_RULES
 from tallylake.sources import schemas
 from tests.samples import calendar_row, frame, line, message, money, tuples, write_source
@@ -210,12 +210,13 @@ def test_the_bridge_rounds_each_volume_effect_away_from_zero(spark):
     ]
 
 
-def test_only_a_change_opens_a_version(spark):
+@pytest.mark.parametrize("busy_deliveries", [1000, 1], ids=["quiet line", "busy line"])
+def test_only_a_change_opens_a_version(spark, busy_deliveries):
     sent = [message(9, 1, line()), message(3, 2, line(quantity=5))]
     sent += [message(4, 2, line(quantity=None))]
     sent += [sent[1], message(1, 3, line(quantity=None)), message(2, 4, line())]
     stored = frame(spark, schemas.SCHEMAS[schemas.SALES], [line()])
-    history = line_history(stored, frame(spark, schemas.FEED_SCHEMA, sent))
+    history = line_history(stored, frame(spark, schemas.FEED_SCHEMA, sent), busy_deliveries)
     columns = "version", "messageid", "hour(valid_from)", "hour(valid_to)", "revenue_change"
     assert sorted(tuples(history.selectExpr(*columns))) == [
         (1, None, None, 2, 10),
