@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallylake.llm.arrays import offsets_of, ranges
+from tallylake.llm.arrays import offsets_of, ranges, slices_by_size
 
 # The decay rates of the two moment estimates of the Adam optimiser, and its guard against zero.
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.999, 1e-8
+INSTANCES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -78,10 +79,16 @@ class Network(NamedTuple):
         scores = _sigmoid(pooled @ self.output + self.output_bias)
         return Reading(encoded, content, gate, attention, pooled, scores)
 
-    def gradient(self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Network:
-        """The derivative of the mean cross-entropy by every weight."""
+    def gradient(
+        self,
+        instances: np.ndarray,
+        sizes: np.ndarray,
+        labels: np.ndarray,
+        importance: np.ndarray | None = None,
+    ) -> Network:
+        """The derivative of the cross-entropy by every weight: its mean, or a weighted sum."""
         encoded, content, gate, attention, pooled, scores = self.read(instances, sizes)
-        errors = (scores - labels) / len(labels)
+        errors = (scores - labels) * (1 / len(labels) if importance is None else importance)
         shares = attention * np.repeat(errors, sizes)
         by_interest = shares * (encoded @ self.output - np.repeat(pooled @ self.output, sizes))
         by_product = np.outer(by_interest, self.attention)
@@ -103,17 +110,27 @@ class Network(NamedTuple):
 def train(
     instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, training: Training
 ) -> Network:
-    """Fit a network by Adam, on centred instances; the centring ends up in the encoder's bias."""
+    """Fit a network by Adam, on centred instances; the centring ends up in the encoder's bias.
+
+    A step reads a few bags at a time, and each once however often it was drawn, so its memory
+    follows the largest bag and not their sum.
+    """
     network = Network.untrained(instances.shape[1], training)
     if not len(labels):
         return network
     random, starts = np.random.default_rng(training.seed), offsets_of(sizes)
     centre = instances.mean(axis=0, dtype=np.float64)
     moments = [np.zeros((2, *weights.shape)) for weights in network]
-    for step in range(1, training.steps + 1):
-        bags = random.integers(len(labels), size=training.bags_per_step)
+
+    def gradient(bags: np.ndarray, draws: np.ndarray) -> Network:
         batch = instances[ranges(starts[bags], sizes[bags])] - centre
-        slopes = network.gradient(batch, sizes[bags], labels[bags])
+        return network.gradient(batch, sizes[bags], labels[bags], draws / training.bags_per_step)
+
+    for step in range(1, training.steps + 1):
+        drawn = random.integers(len(labels), size=training.bags_per_step)
+        bags, draws = np.unique(drawn, return_counts=True)
+        parts = slices_by_size(sizes[bags], INSTANCES_AT_ONCE)
+        slopes = map(sum, zip(*(gradient(bags[part], draws[part]) for part in parts)))
         rate = training.learning_rate * (1 - step / (training.steps + 1))
         rate *= np.sqrt(1 - SMOOTHING**step) / (1 - MOMENTUM**step)
         for weights, slope, (mean, square) in zip(network, slopes, moments, strict=True):

@@ -105,7 +105,7 @@ def fit_quality_model(
         )
         fitting = bags.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
         table = fitting.toArrow().sort_by("draw")
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16)
+    features = np.frombuffer(b"".join(bag.as_buffer() for bag in table["features"]), np.float16)
     sizes, targets = table["size"].to_numpy(), table["label"].to_numpy()
     network = train(features.reshape(-1, FEATURES), sizes, targets, training)
     return QualityModel(network, passage_words)

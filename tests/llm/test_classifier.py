@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
-from tallylake.llm import classifier, queries
-from tallylake.llm.attention import Network, Training
+from tallylake.llm import attention, classifier, queries
+from tallylake.llm.attention import Network, Training, train
 from tallylake.llm.classifier import fit_quality_model
 from tallylake.llm.corpus import read_corpus
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes
@@ -99,3 +100,23 @@ def test_held_out_labels_have_no_effect(spark, corpus):
     flipped = labels.selectExpr("doc_id", f"quality ^ int({queries.IS_HELD_OUT}) AS quality")
     one, other = (queries.production_model(docs, given).network for given in (labels, flipped))
     assert all(map(np.array_equal, one, other))
+
+
+def test_a_huge_bag_that_is_drawn_again_and_again_is_held_once():
+    sizes = np.array([20_000, 3])
+    instances = np.random.default_rng(7).random((sizes.sum(), classifier.FEATURES))
+    tracemalloc.start()
+    train(instances, sizes, np.array([1.0, 0.0]), Training(steps=2))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * instances.nbytes
+
+
+def test_reading_fewer_bags_at_once_learns_the_same_weights(monkeypatch):
+    random = np.random.default_rng(8)
+    sizes, labels = random.integers(1, 9, size=30), random.integers(2, size=30)
+    instances = random.random((sizes.sum(), 5))
+    whole = train(instances, sizes, labels, Training(steps=5))
+    monkeypatch.setattr(attention, "INSTANCES_AT_ONCE", 6)
+    for found, wanted in zip(train(instances, sizes, labels, Training(steps=5)), whole):
+        np.testing.assert_allclose(found, wanted, atol=1e-9)
