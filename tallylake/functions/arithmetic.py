@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,2)"
 
+# A whole number below this, over another, is either an exact half or 2**-48 of itself away from
+# one. Stretching such a quotient by 2**-50 therefore breaks ties outwards and changes nothing else.
+SMALL_NUMERATOR, STRETCH = 2**47, 1 + 2**-50
+
 
 def ratio_sql(numerator: str, divisor: str, times: int = 1) -> str:
     """SQL for `times * numerator / divisor` to 2 decimals, halves away from zero, as a double.
 
     The operands are integers or amounts in cents; a null operand or a zero divisor gives null.
     Spark's own decimal division keeps 6 decimals, and rounding that again is sometimes off by a
-    cent. So the quotient is truncated to thousandths first, in 64-bit integers where they are wide
-    enough and in the much slower wide decimals elsewhere.
+    cent. So small amounts are divided as whole cents, for which doubles are exact enough. Large
+    ones take the much slower wide decimals, and their quotient is truncated to thousandths first.
     """
     top, bottom = f"({numerator})", f"({divisor})"
-    narrow = (
-        f"try_cast({top} * {times * 100_000}BD AS bigint) div try_cast({bottom} * 100BD AS bigint)"
-    )
+    is_small = f"abs(double{top}) < {SMALL_NUMERATOR // (times * 10_000)}D"
+    hundredths = f"rint(double{top} * 100) * {times * 100} / rint(double{bottom} * 100)"
+    narrow = f"bigint(rint({hundredths} * {STRETCH!r}D)) / 100"
     scaled = f"({top} * {times * 1000}BD)"
-    wide = f"({scaled} - mod({scaled}, {bottom})) / {bottom}"
-    thousandths = f"coalesce(double(round({narrow}, -1)), double(round({wide}, -1)))"
-    return f"if({bottom} = 0, NULL, {thousandths} / 1000)"
+    wide = f"double(round(({scaled} - mod({scaled}, {bottom})) / {bottom}, -1)) / 1000"
+    return f"if({bottom} = 0, NULL, if({is_small}, {narrow}, {wide}))"
 
 
 def percent_sql(part: str, whole: str) -> str:

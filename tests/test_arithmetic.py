@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallylake.functions.arithmetic import AMOUNT, mean_percent, ratio_sql
+from tallylake.functions.arithmetic import AMOUNT, SMALL_NUMERATOR, mean_percent, ratio_sql
 from tallylake.functions.dates import months_before, utc_day
 from tests.samples import frame, message, tuples
 
@@ -32,6 +32,11 @@ def test_ratio_is_the_exact_quotient_rounded_once(spark, times):
         unit = pick.randrange(1, 10**digits)
         half = (2 * pick.randrange(-999, 999) + 1) * unit
         cents += [(half + nudge, 200 * times * unit) for nudge in (-1, 0, 1)]
+    for _ in range(500):
+        # Halves and near misses on both sides of the largest numerator that doubles are used for.
+        odd = 2 * pick.randrange(10 ** pick.randrange(10)) + 1
+        unit = int(SMALL_NUMERATOR / (100 * times) * pick.uniform(0.5, 1.2)) // odd
+        cents += [(odd * unit, pick.choice([200, -200]) * times * unit + n) for n in (-1, 0, 1)]
     pairs = [tuple(None if c is None else Decimal(f"{c}e-2") for c in pair) for pair in cents]
     found = frame(spark, f"n {AMOUNT}, d {AMOUNT}", pairs).selectExpr(ratio_sql("n", "d", times))
     assert tuples(found) == [(rounded(n, d, times),) for n, d in pairs]
