@@ -302,17 +302,29 @@ def _index_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in _rows(batches):
-        store, path = open_store(row["archive"])
-        with store.open_input_file(path) as file:
-            members = io.BytesIO(file.read_at(sum(row["lengths"]), row["offset"]))
-        columns = {"offset": [], "headers": [], "payload": []}
-        for length in row["lengths"]:
-            columns["offset"].append(row["offset"] + members.tell())
-            record = io.BytesIO(zlib.decompress(members.read(length), GZIP_FORMAT))
-            fields = _fields(_read_head(record))
-            block = record.read(int(fields["content-length"]))
-            is_http = fields.get("content-type", "").startswith("application/http")
-            columns["headers"].append(fields)
-            columns["payload"].append(block.partition(b"\r\n\r\n")[2] if is_http else block)
-        yield {"archive": [row["archive"]] * len(row["lengths"]), **columns}
+    """A range can inflate a thousandfold, so its records are passed on a few at a time."""
+    records = chain.from_iterable(_read_range(**row) for row in _rows(batches))
+    for first in records:
+        some, size = [], 0
+        for record, inflated in chain([first], records):
+            some.append(record)
+            size += inflated
+            if size >= RANGE_BYTES:
+                break
+        yield {name: [record[name] for record in some] for name in some[0]}
+
+
+def _read_range(archive: str, offset: int, lengths: list[int]) -> Iterator[tuple[dict, int]]:
+    """Each record of consecutive members, with its size when inflated."""
+    store, path = open_store(archive)
+    with store.open_input_file(path) as file:
+        members = io.BytesIO(file.read_at(sum(lengths), offset))
+    for length in lengths:
+        record = io.BytesIO(zlib.decompress(members.read(length), GZIP_FORMAT))
+        fields = _fields(_read_head(record))
+        block = record.read(int(fields["content-length"]))
+        is_http = fields.get("content-type", "").startswith("application/http")
+        payload = block.partition(b"\r\n\r\n")[2] if is_http else block
+        found = {"archive": archive, "offset": offset, "headers": fields, "payload": payload}
+        yield found, record.tell()
+        offset += length

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallylake.llm import queries, warc
@@ -75,6 +76,17 @@ def test_each_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     assert len(list((tmp_path / "out").iterdir())) == 2 * len(files)
 
 
+def test_a_small_range_of_large_records_is_not_held_at_once(tmp_path):
+    members = [gzip.compress(record(number, bytes(2**20))) for number in range(30)]
+    (tmp_path / "zeros.warc.gz").write_bytes(b"".join(members))
+    lengths = list(map(len, members))
+    wanted = {"archive": [f"file:{tmp_path}/zeros.warc.gz"], "offset": [0], "lengths": [lengths]}
+    batches = list(warc._read_ranges([pa.record_batch(wanted)]))
+    assert max(sum(map(len, batch["payload"])) for batch in batches) <= warc.RANGE_BYTES
+    offsets = [offset for batch in batches for offset in batch["offset"]]
+    assert offsets == [sum(lengths[:number]) for number in range(30)]
+
+
 def test_no_pages(spark, tmp_path):
     frame(spark, PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
