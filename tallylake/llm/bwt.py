@@ -6,86 +6,111 @@ transform and prefix lengths from start to end, and writes them out again with t
 merged in. Suffixes are never compared with each other.
 
 A collection is a matrix of columns: row `t` holds each string's `t`-th symbol from the end, and
-`END` once the string is used up. The last row is all `END`.
+`END` once the string is used up. The last row is all `END`. Many collections take their steps
+together and share one file per step, so files are few and large, and only one partial transform is
+in memory at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+from pyarrow.fs import FileSystem
 
 from tallylake.sources.listing import open_store
 
 END = 0
 
 
-class _Tape:
-    """The arrays between two steps, in a file that is written once and read once, in order."""
+class _Partial(NamedTuple):
+    """A transform so far; the unfinished `strings` have their longest suffixes at `places`."""
+
+    symbols: np.ndarray
+    prefixes: np.ndarray
+    places: np.ndarray
+    strings: np.ndarray
 
-    def __init__(self, folder: str):
-        self._store, self._folder = open_store(folder)
 
-    def write(self, *arrays: np.ndarray) -> None:
-        self._path = f"{self._folder}/{uuid.uuid4().hex}.bwt"
-        self._layout = [(array.nbytes, array.dtype) for array in arrays]
-        with self._store.open_output_stream(self._path) as file:
-            for array in arrays:
-                file.write(array)
+class _Tape:
+    """The transforms between two steps, in a file that is written once and read once, in order."""
+
+    def __init__(self, store: FileSystem, folder: str, partials: Iterable[_Partial]):
+        self._store, self._path, self._layouts = store, f"{folder}/{uuid.uuid4().hex}.bwt", []
+        with store.open_output_stream(self._path) as file:
+            for arrays in partials:
+                self._layouts.append([(array.nbytes, array.dtype) for array in arrays])
+                for array in arrays:
+                    file.write(array)
 
-    def read(self) -> list[np.ndarray]:
+    def __iter__(self) -> Iterator[_Partial]:
         with self._store.open_input_stream(self._path) as file:
-            arrays = [np.frombuffer(file.read(size), kind) for size, kind in self._layout]
+            for layout in self._layouts:
+                yield _Partial(*(np.frombuffer(file.read(size), kind) for size, kind in layout))
         self._store.delete_file(self._path)
-        return arrays
 
 
-def build(columns: np.ndarray, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each sorted suffix, and the prefix it shares with the suffix before it.
+def build(
+    collections: Sequence[np.ndarray], folder: str
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each collection, the symbol before each sorted suffix, and the common prefix lengths.
 
-    Each string has an empty suffix; these come first, in the order of the strings. The prefix
-    lengths have one more zero at the end. The files of the steps are kept under `folder`.
+    Each string has an empty suffix; these come first, in the order of the strings. A prefix length
+    is what a suffix shares with the one before it, and one more zero follows the last. The files of
+    the steps are kept under `folder`.
     """
-    count = columns.shape[1]
-    tape = _Tape(folder)
-    tape.write(columns[0].copy(), np.zeros(count + 1, np.min_scalar_type(len(columns))))
-    # Where the longest suffix so far of each unfinished string is, in ascending order.
-    places = strings = np.flatnonzero(columns[0] != END)
-    for column in columns[1:]:
-        symbols, prefixes = tape.read()
-        sources = _sources(symbols)
-        is_longest = np.zeros(len(symbols), bool)
-        is_longest[places] = True
-        new_ranks = np.flatnonzero(is_longest.take(sources))
-        by_symbol = np.argsort(symbols[places], kind="stable")
-        ranks = np.empty_like(new_ranks)
-        ranks[by_symbol] = new_ranks
-        above = _shared(symbols, prefixes, sources.take(ranks - 1, mode="clip"), places)
-        below = _shared(symbols, prefixes, places, sources.take(ranks + 1, mode="clip"))
-
-        places, strings = count + new_ranks, strings[by_symbol]
-        symbols, prefixes = _with_gaps(symbols, places), _with_gaps(prefixes, places)
-        symbols[places] = column[strings]
-        prefixes[count + ranks], prefixes[count + ranks + 1] = above, below
-        tape.write(symbols, prefixes)
-        is_unfinished = column[strings] != END
-        places, strings = places[is_unfinished], strings[is_unfinished]
-    symbols, prefixes = tape.read()
-    return symbols, prefixes
-
-
-def longest_repeats(columns: np.ndarray, folder: str) -> np.ndarray:
-    """For the suffix that starts at each symbol, its longest prefix that also starts elsewhere."""
-    symbols, prefixes = build(columns, folder)
-    count, sources = columns.shape[1], _sources(symbols)
-    longest = np.maximum(prefixes[:-1], prefixes[1:])
-    one_longer = np.zeros(len(symbols), np.int64)
-    one_longer[sources] = count + np.arange(len(sources))
-    repeats, places = np.zeros(columns.shape, prefixes.dtype), np.arange(count)
-    for row, column in zip(repeats, columns, strict=True):
-        places = one_longer[places]
-        row[:] = longest[places] * (column != END)
-    return repeats
+    store, root = open_store(folder)
+    tape = _Tape(store, root, map(_empty_suffixes, collections))
+    for step in range(1, max(map(len, collections), default=0)):
+        extended = (
+            _insert(columns[step], partial) if step < len(columns) else partial
+            for partial, columns in zip(tape, collections, strict=True)
+        )
+        tape = _Tape(store, root, extended)
+    return ((done.symbols, done.prefixes) for done in tape)
+
+
+def longest_repeats(collections: Sequence[np.ndarray], folder: str) -> Iterator[np.ndarray]:
+    """For the suffix at each symbol, the longest prefix that starts elsewhere in its collection."""
+    for (symbols, prefixes), columns in zip(build(collections, folder), collections, strict=True):
+        count, sources = columns.shape[1], _sources(symbols)
+        longest = np.maximum(prefixes[:-1], prefixes[1:])
+        one_longer = np.zeros(len(symbols), np.int64)
+        one_longer[sources] = count + np.arange(len(sources))
+        repeats, places = np.zeros(columns.shape, prefixes.dtype), np.arange(count)
+        for row, column in zip(repeats, columns, strict=True):
+            places = one_longer[places]
+            row[:] = longest[places] * (column != END)
+        yield repeats
+
+
+def _empty_suffixes(columns: np.ndarray) -> _Partial:
+    prefixes = np.zeros(columns.shape[1] + 1, np.min_scalar_type(len(columns)))
+    unfinished = np.flatnonzero(columns[0] != END)
+    return _Partial(columns[0].copy(), prefixes, unfinished, unfinished)
+
+
+def _insert(column: np.ndarray, partial: _Partial) -> _Partial:
+    """Merge in the next suffix of each unfinished string; `column` has the symbols before them."""
+    symbols, prefixes, places, strings = partial
+    count, sources = len(column), _sources(symbols)
+    is_longest = np.zeros(len(symbols), bool)
+    is_longest[places] = True
+    new_ranks = np.flatnonzero(is_longest.take(sources))
+    by_symbol = np.argsort(symbols[places], kind="stable")
+    ranks = np.empty_like(new_ranks)
+    ranks[by_symbol] = new_ranks
+    above = _shared(symbols, prefixes, sources.take(ranks - 1, mode="clip"), places)
+    below = _shared(symbols, prefixes, places, sources.take(ranks + 1, mode="clip"))
+
+    places, strings = count + new_ranks, strings[by_symbol]
+    symbols, prefixes = _with_gaps(symbols, places), _with_gaps(prefixes, places)
+    symbols[places] = column[strings]
+    prefixes[count + ranks], prefixes[count + ranks + 1] = above, below
+    is_unfinished = column[strings] != END
+    return _Partial(symbols, prefixes, places[is_unfinished], strings[is_unfinished])
 
 
 def _sources(symbols: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from operator import ne
 
 import numpy as np
@@ -39,6 +40,7 @@ from tallylake.session import shuffle_partitions
 from tallylake.sources.files import Scratch, materialize
 
 COLLECTION_SIZE = 2048
+COLLECTIONS_PER_FILE = 64
 # A window's lowest octet lies in one of this many zones, and each zone has its own core.
 ZONES = 6
 WINDOWS_AT_ONCE = 2**15
@@ -251,7 +253,14 @@ def _fragment_bytes(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Column
 def _search_collections(
     size: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Search fragments that are sorted by core. A batch's last core may go on in the next."""
+    for collections in batched(_collections(batches, size), COLLECTIONS_PER_FILE):
+        found = bwt.longest_repeats(list(map(_columns, collections)), folder)
+        for repeats, fragments in zip(found, collections, strict=True):
+            yield _unrepeated_windows(fragments, repeats)
+
+
+def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut fragments that are sorted by core. A batch's last core may go on in the next."""
     pending = []
     for batch in batches:
         fragments = pa.concat_batches([*pending, batch])
@@ -259,19 +268,18 @@ def _search_collections(
         offsets = offsets_of(sizes)
         parts = [fragments[offsets[s.start] : offsets[s.stop]] for s in slices_by_size(sizes, size)]
         pending = parts[-1:]
-        yield from (_unrepeated_windows(collection, folder) for collection in parts[:-1])
-    yield from (_unrepeated_windows(collection, folder) for collection in pending)
+        yield from parts[:-1]
+    yield from pending
 
 
 def _core_numbers(fragments: pa.RecordBatch) -> np.ndarray:
     return fragments["core"].dictionary_encode().indices.to_numpy()
 
 
-def _unrepeated_windows(fragments: pa.RecordBatch, folder: str) -> Columns:
+def _unrepeated_windows(fragments: pa.RecordBatch, repeats: np.ndarray) -> Columns:
     """The runs of windows whose interval of the suffix order has a weight of one."""
     before, after = Texts(fragments["before"]), Texts(fragments["after"])
     lengths = np.diff(before.offsets) + LABEL_LENGTH + np.diff(after.offsets)
-    repeats = bwt.longest_repeats(_columns(before, _core_numbers(fragments), after), folder)
     needed = fragments["reach"].to_numpy() + LABEL_LENGTH
     left = np.arange(1, len(repeats) + 1)[:, None]
     is_window = (needed <= left) & (left <= lengths)
@@ -285,8 +293,10 @@ def _unrepeated_windows(fragments: pa.RecordBatch, folder: str) -> Columns:
     }
 
 
-def _columns(before: Texts, cores: np.ndarray, after: Texts) -> np.ndarray:
+def _columns(fragments: pa.RecordBatch) -> np.ndarray:
     """The fragments as a collection, over an alphabet of the bytes that they use."""
+    before, after = Texts(fragments["before"]), Texts(fragments["after"])
+    cores = _core_numbers(fragments)
     is_used = np.bincount(np.concatenate([before.bytes, after.bytes]), minlength=256) > 0
     letters = np.cumsum(is_used) - 1 + FIRST_LETTER
     heads, tails, strings = np.diff(before.offsets), np.diff(after.offsets), np.arange(len(cores))

@@ -37,24 +37,34 @@ def cuts_of(result) -> list[tuple]:
     return in_order((i, n, list(map(tuple, spans)), kept) for i, n, spans, kept in tuples(result))
 
 
+def columns_of(strings: list[str]) -> np.ndarray:
+    width = max(map(len, strings)) + 1
+    return np.array([list(s[::-1].encode().ljust(width, b"\0")) for s in strings], np.uint8).T
+
+
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("abc", max_size=12), min_size=1, max_size=8))
-def test_the_transform_equals_sorting_all_suffixes(tmp_path_factory, strings):
+@given(st.lists(st.lists(st.text("abc", max_size=12), min_size=1, max_size=8), max_size=4))
+def test_the_transform_equals_sorting_all_suffixes(tmp_path_factory, collections):
     folder = tmp_path_factory.mktemp("tape")
-    width = max(map(len, strings)) + 1
-    columns = np.array([list(s[::-1].encode().ljust(width, b"\0")) for s in strings], np.uint8).T
-    symbols, prefixes = bwt.build(columns, str(folder))
-    suffixes = sorted(
-        (string[at:], number, ord(string[at - 1]) if at else bwt.END)
-        for number, string in enumerate(strings)
-        for at in range(len(string) + 1)
-    )
-    shared = [len(commonprefix([upper[0], lower[0]])) for upper, lower in pairwise(suffixes)]
-    assert symbols.tolist() == [before for _, _, before in suffixes]
-    assert prefixes.tolist() == [0, *shared, 0]
+    built = bwt.build(list(map(columns_of, collections)), str(folder))
+    for (symbols, prefixes), strings in zip(built, collections, strict=True):
+        suffixes = sorted(
+            (string[at:], number, ord(string[at - 1]) if at else bwt.END)
+            for number, string in enumerate(strings)
+            for at in range(len(string) + 1)
+        )
+        shared = [len(commonprefix([upper[0], lower[0]])) for upper, lower in pairwise(suffixes)]
+        assert symbols.tolist() == [before for _, _, before in suffixes]
+        assert prefixes.tolist() == [0, *shared, 0]
     assert not any(folder.iterdir())
 
 
+def test_collections_share_one_file(tmp_path):
+    built = bwt.build([columns_of(["banana", "an"])] * 20, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(built)) == 20
+
+
 def test_odd_rows_and_the_exact_threshold(without_broadcasts):
     just = "".join(random.Random(1).choices("abcdef", k=400))
     almost = prose(200, 2).encode().hex()[:399]
