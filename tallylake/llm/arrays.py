@@ -48,10 +48,15 @@ def part_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """In how many of the half-open ranges each of `size` positions lies."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:size])
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Whether each of `size` positions lies in any of the half-open ranges."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    return depths(starts, ends, size) > 0
 
 
 def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:

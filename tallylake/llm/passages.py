@@ -5,12 +5,13 @@ tree is a *compact window* (left, centre, right): all subsequences within it tha
 have the centre's hash as their min-hash (Feng and Deng, "Allign"). Only nodes that are wide enough
 for a passage matter, about one token in 24.
 
-1. Windows with the same min-hash are joined to the first of them in the corpus, never to each
-   other.
+1. Windows with the same min-hash are joined to the first of them in the corpus.
 2. An interval join keeps the passages that collide with one earlier passage under enough hashes.
-3. Each such pair is verified by the Jaccard similarity of its shingles.
+3. Each such pair is verified by the Jaccard similarity of its shingles. That settles most copies.
 4. A first holder can hide a later, better one by sharing only a few words. So passages that collide
-   under most hashes but aren't removed are also compared exactly with each other.
+   under enough hashes but found no source are searched for among all that collide (`excerpts`).
+5. A near source may leave the ends of an exact repeat. So passages that collide under most hashes
+   but aren't removed are also compared exactly with each other.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import covered, mix, offsets_of, ranges, run_hashes, sliding_argmin
+from tallylake.llm.arrays import depths, mix, offsets_of, ranges, run_hashes, sliding_argmin
 from tallylake.llm.corpus import attach, id_in, keyed_texts, workspace
+from tallylake.llm.excerpts import cut_excerpts, find_sources
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
@@ -123,34 +125,45 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
     with workspace(docs.sparkSession) as scratch:
         collisions = _collisions(texts, rules, scratch)
         pairs = _overlaps(collisions.where("source != key"), ["source", "shift"], rules.votes)
-        # Whoever has too few windows of its own to be a source may be hidden behind others.
-        doubtful = _overlaps(collisions, [], rules.hashes - rules.votes + 1)
+        windows = collisions.selectExpr(
+            "key", "first", "beyond - first AS count", "source != key AS is_later", "is_doubtful"
+        )
+        check = F.struct("first", "count", "source", "shingles", "is_later", "is_doubtful")
         checks = scratch.materialize(
             _with_source_shingles(pairs, texts, rules, scratch)
-            .unionByName(doubtful, allowMissingColumns=True)
+            .unionByName(windows, allowMissingColumns=True)
             .groupBy("key")
-            .agg(F.collect_list(F.struct("first", "count", "source", "shingles")).alias("checks"))
+            .agg(F.collect_list(check).alias("checks"))
+            .where(F.size("checks") >= rules.votes)
         )
+        scratch.release(collisions)
         checked = scratch.materialize(
             map_texts(
                 attach(texts, checks, "inner"),
                 partial(_verify, rules),
-                "key binary, start int, end int, source binary, similarity double, digest bigint",
+                "key binary, start int, end int, source binary, similarity double, digest bigint,"
+                " text binary, open array<int>",
             )
         )
-        unsettled = checked.where("source IS NULL").drop("source")
+        scratch.release(checks)
+        spans = checked.drop("text", "open")
+        unsettled = spans.where("digest IS NOT NULL").drop("source")
         holders = unsettled.groupBy("digest").agg(F.min("key").alias("source"))
         exact = lookup(unsettled, holders, "digest").where("key != source")
-        found = checked.where("source IS NOT NULL").unionByName(exact)
+        excerpts = checked.where("text IS NOT NULL").select("key", "start", "text", "open")
+        near = find_sources(excerpts, rules, scratch)
+        found = spans.where("source IS NOT NULL").unionByName(exact).drop("digest")
+        found = found.unionByName(near)
         source_id = id_in("source").alias("source_id")
         return materialize(found.select("key", "start", "end", source_id, "similarity").distinct())
 
 
 def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Each window whose min-hash occurs earlier, `shift` words further on in the text `source`.
+    """Each window whose min-hash is repeated; it is first `shift` words further on in `source`.
 
-    `first` and `beyond` bound the starts of the shortest passages that the window stands for. A
-    first holder with several centres is listed too, as others may be aligned with the wrong one.
+    `first` and `beyond` bound the starts of the shortest passages that the window stands for. All
+    but the first holder are doubtful, and so is that if it has several centres, as others may be
+    aligned with the wrong one.
     """
     schema = "key binary, minhash bigint, centre int, first int, beyond int, is_tied boolean"
     windows = scratch.materialize(map_texts(texts, partial(_windows, rules), schema))
@@ -160,9 +173,14 @@ def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> Data
     scratch.release(windows, repeated)
     holders = shared.groupBy("minhash").agg(F.min(F.struct("key", "centre")).alias("holder"))
     collisions = scratch.materialize(
-        lookup(shared, holders, "minhash")
-        .where("is_tied OR holder != struct(key, centre)")
-        .selectExpr("key", "holder.key source", "holder.centre - centre shift", "first", "beyond")
+        lookup(shared, holders, "minhash").selectExpr(
+            "key",
+            "holder.key source",
+            "holder.centre - centre shift",
+            "first",
+            "beyond",
+            "is_tied OR holder != struct(key, centre) AS is_doubtful",
+        )
     )
     scratch.release(shared)
     return collisions
@@ -245,7 +263,7 @@ def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) ->
 
 
 def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Verified passages with their source, then unsettled passages with a digest and no source."""
+    """Verified passages with their source, unsettled ones with a digest, then the excerpts."""
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
     checks = rows["checks"].flatten()
     counts = checks.field("count").to_numpy()
@@ -263,20 +281,65 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
     runs = np.flatnonzero(np.diff(alike + pairs, prepend=-2) != 1)
     begin = places[np.minimum.reduceat(low[alike], runs)]
     beyond = places[np.maximum.reduceat(high[alike], runs)] + rules.shingle_words
+    verified = _byte_ranges(rows, texts, begin, beyond) | {
+        "source": checks.field("source").take(pairs[runs]),
+        "similarity": np.minimum.reduceat(similarity[alike], runs),
+    }
+
+    def votes(of: np.ndarray) -> np.ndarray:
+        return depths(firsts[of], firsts[of] + counts[of], len(shingles))
+
+    is_later, is_doubtful = (
+        checks.field(name).fill_null(False).to_numpy(zero_copy_only=False)
+        for name in ("is_later", "is_doubtful")
+    )
+    words_kept = offsets_of(depths(begin, beyond, len(shingles) + rules.min_words - 1) == 0)
+    has_words = words_kept[rules.min_words :] > words_kept[: len(shingles)]
+    is_open = has_words & (votes(is_later) >= rules.votes)
+    is_open[places[starts[alike]]] = False
+    # A passage that equals its source is represented by it.
+    differences = offsets_of(shingles[places] != theirs)
+    is_distinct = votes(~is_pair) >= rules.votes
+    is_distinct[places[starts[differences[starts + rules.width] == differences[starts]]]] = False
+
+    # Whoever has too few windows of its own to be a source may be hidden behind others.
+    unsettled = np.flatnonzero(has_words & (votes(is_doubtful) > rules.hashes - rules.votes))
+    digests = _byte_ranges(rows, texts, unsettled, unsettled + rules.min_words) | {
+        "similarity": np.ones(len(unsettled)),
+        "digest": run_hashes(texts.word_hashes, rules.min_words)[unsettled].view(np.int64),
+    }
+    parts = verified, digests, _excerpts(rows, texts, is_distinct, is_open, rules)
+    table = pa.concat_tables(map(pa.table, parts), promote_options="default")
+    return dict(zip(table.column_names, table.columns))
 
-    words_kept = offsets_of(~covered(begin, beyond, len(shingles)))
-    doubtful = ranges(firsts[~is_pair], counts[~is_pair])
-    unsettled = doubtful[words_kept[doubtful + rules.min_words] > words_kept[doubtful]]
-    begin, beyond = np.append(begin, unsettled), np.append(beyond, unsettled + rules.min_words)
-    owners, sources = texts.word_owners[begin], checks.field("source").take(pairs[runs])
-    lowest = np.minimum.reduceat(similarity[alike], runs)
+
+def _byte_ranges(rows: pa.RecordBatch, texts: Texts, begin: np.ndarray, beyond: np.ndarray) -> dict:
+    owners = texts.word_owners[begin]
     return {
         "key": rows["key"].take(owners),
         "start": texts.words[0][begin] - texts.offsets[owners],
         "end": texts.words[1][beyond - 1] - texts.offsets[owners],
-        "source": pa.concat_arrays([sources, pa.nulls(len(unsettled), sources.type)]),
-        "similarity": np.append(lowest, np.ones(len(unsettled))),
-        "digest": run_hashes(texts.word_hashes, rules.min_words)[begin].view(np.int64),
+    }
+
+
+def _excerpts(
+    rows: pa.RecordBatch,
+    texts: Texts,
+    is_wanted: np.ndarray,
+    is_open: np.ndarray,
+    rules: PassageRules,
+) -> dict:
+    """The text of the wanted passages, in one piece where they overlap, and the open ones in it."""
+    wanted, starts = np.flatnonzero(is_wanted), np.flatnonzero(is_open)
+    heads = np.flatnonzero(np.diff(wanted, prepend=-rules.width) >= rules.width)
+    firsts, lasts = wanted[heads], np.maximum.reduceat(wanted, heads)
+    owners, begins, parts = cut_excerpts(texts, firsts, lasts, rules)
+    bounds = np.append(np.searchsorted(starts, firsts), len(starts))
+    return {
+        "key": rows["key"].take(owners),
+        "start": begins,
+        "text": pa.array(parts, pa.binary()),
+        "open": pa.ListArray.from_arrays(bounds, starts - firsts.repeat(np.diff(bounds))),
     }
 
 

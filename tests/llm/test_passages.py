@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallylake.llm import passages, queries
-from tallylake.llm.corpus import read_corpus
+from tallylake.llm import excerpts, passages, queries
+from tallylake.llm.corpus import read_corpus, workspace
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes, words_of
-from tests.samples import tuples
+from tests.samples import frame, tuples
 
 
 def tree_nodes(values: list[int], left: int, right: int) -> list[tuple]:
@@ -74,6 +76,45 @@ def test_earlier_parts_of_a_passage_do_not_hide_it(spark):
     assert left == dict(rows[:3]) | {number: f"C{number}  D{number}" for number in range(4, 300)}
 
 
+def test_earlier_parts_of_a_passage_do_not_hide_its_near_copies(without_broadcasts):
+    rows, expected = [], {}
+    for case in range(0, 200, 10):
+        passage = prose(56, ("hidden", case)).split()
+        rows += [
+            (case + 1, " ".join([prose(60, (case, 1)), *passage[:36], prose(60, (case, 11))])),
+            (case + 2, " ".join([prose(60, (case, 2)), *passage[20:], prose(60, (case, 22))])),
+            (case + 3, " ".join(passage)),
+            (case + 4, " ".join([*passage[:28], "new", *passage[29:]])),
+        ]
+        expected[case + 4] = [case + 3]
+    cut = tuples(passages.cut_passages(documents(without_broadcasts, rows)))
+    linked = {doc_id: sources for doc_id, _, spans, _, sources in cut if spans}
+    assert all(expected[doc_id] == sources for doc_id, sources in linked.items())
+    assert len(linked) >= 0.95 * len(expected)
+
+
+@pytest.mark.parametrize("block_rows", [2, excerpts.BLOCK_ROWS])
+def test_the_search_among_excerpts_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(excerpts, "BLOCK_ROWS", block_rows)
+    # Made up for the test: a few lines, one of them repetitive, in any order and edited at random.
+    draw, rows, earlier, expected = random.Random(1), [], [], []
+    lines = [prose(size, size).split() for size in (20, 30, 43, 60)] + [prose(7, 7).split() * 5]
+    for number in range(60):
+        words = sum(draw.choices(lines, k=3), [])
+        for at in draw.sample(range(len(words)), 3):
+            words[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"new{number}"]])
+        own = [shingles(" ".join(words[at : at + 50])) for at in range(len(words) - 49)]
+        own = [set(map(hash, passage)) for passage in own]
+        rows.append((bytes([number]), 0, " ".join(words).encode(), list(range(len(own)))))
+        expected += (number for a in own if any(len(a & b) / len(a | b) >= 0.8 for b in earlier))
+        earlier += own
+    table = frame(spark, "key binary, start int, text binary, open array<int>", rows)
+    with workspace(spark) as scratch:
+        found = excerpts.find_sources(table, passages.DEFAULT_RULES, scratch).collect()
+    assert sorted(row.key[0] for row in found) == expected and len(expected) > 100
+    assert all(row.source < row.key and row.similarity >= 0.8 for row in found)
+
+
 def test_an_empty_table(spark):
     assert passages.cut_passages(documents(spark, [])).isEmpty()
 
