@@ -10,8 +10,8 @@ for a passage matter, about one token in 24.
 3. Each such pair is verified by the Jaccard similarity of its shingles. That settles most copies.
 4. A first holder can hide a later, better one by sharing only a few words. So passages that collide
    under enough hashes but found no source are searched for among all that collide (`excerpts`).
-5. A near source may leave the ends of an exact repeat. So passages that collide under most hashes
-   but aren't removed are also compared exactly with each other.
+5. A near source may leave the ends of an exact repeat. So passages that collide under all hashes
+   but aren't removed are also compared exactly with all others that do, removed or not.
 """
 
 from __future__ import annotations
@@ -25,7 +25,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import depths, mix, offsets_of, ranges, run_hashes, sliding_argmin
+from tallylake.llm.arrays import (
+    covered,
+    depths,
+    mix,
+    offsets_of,
+    ranges,
+    run_hashes,
+    sliding_argmin,
+)
 from tallylake.llm.corpus import attach, id_in, keyed_texts, workspace
 from tallylake.llm.excerpts import cut_excerpts, find_sources
 from tallylake.llm.spans import cut_spans, remaining_documents
@@ -126,9 +134,9 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
         collisions = _collisions(texts, rules, scratch)
         pairs = _overlaps(collisions.where("source != key"), ["source", "shift"], rules.votes)
         windows = collisions.selectExpr(
-            "key", "first", "beyond - first AS count", "source != key AS is_later", "is_doubtful"
+            "key", "first", "beyond - first AS count", "source != key AS is_later"
         )
-        check = F.struct("first", "count", "source", "shingles", "is_later", "is_doubtful")
+        check = F.struct("first", "count", "source", "shingles", "is_later")
         checks = scratch.materialize(
             _with_source_shingles(pairs, texts, rules, scratch)
             .unionByName(windows, allowMissingColumns=True)
@@ -147,9 +155,9 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
         )
         scratch.release(checks)
         spans = checked.drop("text", "open")
-        unsettled = spans.where("digest IS NOT NULL").drop("source")
-        holders = unsettled.groupBy("digest").agg(F.min("key").alias("source"))
-        exact = lookup(unsettled, holders, "digest").where("key != source")
+        digests = spans.where("digest IS NOT NULL").drop("source")
+        holders = digests.groupBy("digest").agg(F.min("key").alias("source"))
+        exact = lookup(digests.where("start IS NOT NULL"), holders, "digest").where("key != source")
         excerpts = checked.where("text IS NOT NULL").select("key", "start", "text", "open")
         near = find_sources(excerpts, rules, scratch)
         found = spans.where("source IS NOT NULL").unionByName(exact).drop("digest")
@@ -161,11 +169,9 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
 def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     """Each window whose min-hash is repeated; it is first `shift` words further on in `source`.
 
-    `first` and `beyond` bound the starts of the shortest passages that the window stands for. All
-    but the first holder are doubtful, and so is that if it has several centres, as others may be
-    aligned with the wrong one.
+    `first` and `beyond` bound the starts of the shortest passages that the window stands for.
     """
-    schema = "key binary, minhash bigint, centre int, first int, beyond int, is_tied boolean"
+    schema = "key binary, minhash bigint, centre int, first int, beyond int"
     windows = scratch.materialize(map_texts(texts, partial(_windows, rules), schema))
     counts = windows.groupBy("minhash").count()
     repeated = scratch.materialize(counts.where("count > 1").select("minhash"))
@@ -174,12 +180,7 @@ def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> Data
     holders = shared.groupBy("minhash").agg(F.min(F.struct("key", "centre")).alias("holder"))
     collisions = scratch.materialize(
         lookup(shared, holders, "minhash").selectExpr(
-            "key",
-            "holder.key source",
-            "holder.centre - centre shift",
-            "first",
-            "beyond",
-            "is_tied OR holder != struct(key, centre) AS is_doubtful",
+            "key", "holder.key source", "holder.centre - centre shift", "first", "beyond"
         )
     )
     scratch.release(shared)
@@ -244,7 +245,6 @@ def _windows(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns
         "centre": (centre - origins)[heads],
         "first": first[heads],
         "beyond": np.maximum.reduceat(beyond, heads),
-        "is_tied": np.diff(heads, append=len(minhash)) > 1,
     }
 
 
@@ -263,7 +263,10 @@ def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) ->
 
 
 def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Verified passages with their source, unsettled ones with a digest, then the excerpts."""
+    """Verified passages with their source, digests of possible exact repeats, and excerpts.
+
+    A digest has a byte range if its passage is unsettled; without one it only serves as a holder.
+    """
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
     checks = rows["checks"].flatten()
     counts = checks.field("count").to_numpy()
@@ -289,26 +292,26 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
     def votes(of: np.ndarray) -> np.ndarray:
         return depths(firsts[of], firsts[of] + counts[of], len(shingles))
 
-    is_later, is_doubtful = (
-        checks.field(name).fill_null(False).to_numpy(zero_copy_only=False)
-        for name in ("is_later", "is_doubtful")
-    )
-    words_kept = offsets_of(depths(begin, beyond, len(shingles) + rules.min_words - 1) == 0)
+    is_later = checks.field("is_later").fill_null(False).to_numpy(zero_copy_only=False)
+    with_any, with_earlier = votes(~is_pair), votes(is_later)
+    words_kept = offsets_of(~covered(begin, beyond, len(shingles) + rules.min_words - 1))
     has_words = words_kept[rules.min_words :] > words_kept[: len(shingles)]
-    is_open = has_words & (votes(is_later) >= rules.votes)
+    is_open = has_words & (with_earlier >= rules.votes)
     is_open[places[starts[alike]]] = False
     # A passage that equals its source is represented by it.
     differences = offsets_of(shingles[places] != theirs)
-    is_distinct = votes(~is_pair) >= rules.votes
+    is_distinct = with_any >= rules.votes
     is_distinct[places[starts[differences[starts + rules.width] == differences[starts]]]] = False
 
-    # Whoever has too few windows of its own to be a source may be hidden behind others.
-    unsettled = np.flatnonzero(has_words & (votes(is_doubtful) > rules.hashes - rules.votes))
-    digests = _byte_ranges(rows, texts, unsettled, unsettled + rules.min_words) | {
-        "similarity": np.ones(len(unsettled)),
-        "digest": run_hashes(texts.word_hashes, rules.min_words)[unsettled].view(np.int64),
-    }
-    parts = verified, digests, _excerpts(rows, texts, is_distinct, is_open, rules)
+    digests = run_hashes(texts.word_hashes, rules.min_words).view(np.int64)
+    is_unsettled = has_words & (with_earlier >= rules.hashes)
+    left = np.flatnonzero(is_unsettled)
+    unsettled = _byte_ranges(rows, texts, left, left + rules.min_words)
+    unsettled |= {"similarity": np.ones(len(left)), "digest": digests[left]}
+    held = np.flatnonzero(is_distinct & ~is_unsettled & (with_any >= rules.hashes))
+    holders = {"key": rows["key"].take(texts.word_owners[held]), "digest": digests[held]}
+
+    parts = verified, unsettled, holders, _excerpts(rows, texts, is_distinct, is_open, rules)
     table = pa.concat_tables(map(pa.table, parts), promote_options="default")
     return dict(zip(table.column_names, table.columns))
 

@@ -93,6 +93,18 @@ def test_earlier_parts_of_a_passage_do_not_hide_its_near_copies(without_broadcas
     assert len(linked) >= 0.95 * len(expected)
 
 
+def test_a_removed_passage_is_still_the_source_of_its_exact_repeats(spark):
+    rows, expected = [], {}
+    for case, (tail, head) in zip(range(0, 200, 10), [(30, 30), (47, 3)] * 10):
+        first, second = prose(60, ("first", case)).split(), prose(60, ("second", case)).split()
+        seam = first[-tail:] + second[:head]
+        rows += enumerate(map(" ".join, [first, second, first + second, seam]), case + 1)
+        expected[case + 4] = case + 3
+    cut = tuples(passages.cut_passages(documents(spark, rows)))
+    emptied = {doc_id: sources for doc_id, _, _, kept, sources in cut if not kept}
+    assert all(source in emptied.get(doc_id, []) for doc_id, source in expected.items())
+
+
 @pytest.mark.parametrize("block_rows", [2, excerpts.BLOCK_ROWS])
 def test_the_search_among_excerpts_equals_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(excerpts, "BLOCK_ROWS", block_rows)
