@@ -8,8 +8,9 @@ for a passage matter, about one token in 24.
 1. Windows with the same min-hash are joined to the first of them in the corpus.
 2. An interval join keeps the passages that collide with one earlier passage under enough hashes.
 3. Each such pair is verified by the Jaccard similarity of its shingles. That settles most copies.
-4. A first holder can hide a later, better one by sharing only a few words. So passages that collide
-   under enough hashes but found no source are searched for among all that collide (`excerpts`).
+4. A first holder can hide a later, better one by sharing only a few words, and an inserted or
+   deleted word splits the votes between two shifts. So passages that collide under enough hashes
+   but found no source are searched for among all that collide, at any shift (`excerpts`).
 5. A near source may leave the ends of an exact repeat. So passages that collide under all hashes
    but aren't removed are also compared exactly with all others that do, removed or not.
 """
@@ -49,8 +50,9 @@ PAIRS_AT_ONCE = 2048
 class PassageRules:
     """Runs of `min_words` words are alike if their shingles have `similarity`.
 
-    They are compared if `votes` of `hashes` min-hashes agree. With the defaults, 97% of the pairs
-    right at the threshold do, and a longer passage has many such chances.
+    They are compared if `votes` of `hashes` min-hashes agree, at any shifts. With the defaults,
+    97% of the pairs right at the threshold do, whether words were replaced, inserted or deleted,
+    and a longer passage has many such chances.
     """
 
     min_words: int = 50

@@ -105,6 +105,18 @@ def test_a_removed_passage_is_still_the_source_of_its_exact_repeats(spark):
     assert all(source in emptied.get(doc_id, []) for doc_id, source in expected.items())
 
 
+def test_an_inserted_or_deleted_word_does_not_split_the_votes(spark):
+    rows = []
+    for case in range(0, 4000, 4):
+        one, other = prose(50, ("inserted", case)).split(), prose(51, ("deleted", case)).split()
+        texts = [one, [*one[:25], "new", *one[25:49]], other, other[:25] + other[26:]]
+        rows += enumerate(map(" ".join, texts), case)
+    found = dict(tuples(passages.similar_passages(documents(spark, rows)), "doc_id", "source_id"))
+    assert all(source_id == doc_id - 1 for doc_id, source_id in found.items())
+    for edit in (1, 3):
+        assert sum(doc_id % 4 == edit for doc_id in found) >= 960
+
+
 @pytest.mark.parametrize("block_rows", [2, excerpts.BLOCK_ROWS])
 def test_the_search_among_excerpts_equals_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(excerpts, "BLOCK_ROWS", block_rows)
