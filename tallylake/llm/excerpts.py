@@ -11,17 +11,26 @@ left. Documents that only share a common line never meet, as the words around th
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import covered, depths, run_hashes, sliding_argmin
+from tallylake.llm.arrays import (
+    covered,
+    depths,
+    offsets_of,
+    ranges,
+    run_hashes,
+    slices_by_size,
+    sliding_argmin,
+)
 from tallylake.llm.tasks import Columns, map_partitions, map_texts
 from tallylake.llm.texts import Texts
 from tallylake.operators.joins import lookup
@@ -36,6 +45,10 @@ BLOCK_ROWS = 256
 # Choosing probes takes a row of shingles for each word, so it works on smaller pieces of text.
 PROBE_PIECE_BYTES = 2**17
 PASSAGES_AT_ONCE = 2048
+# Small blocks are searched together, up to this many probes and holders.
+ROWS_AT_ONCE = 1024
+# So many pairs of a probe and a holder are bounded in one step, and so many compared in full.
+BOUNDS_AT_ONCE, PAIRS_AT_ONCE = 4096, 64
 
 TOKEN = "key binary, start int, at int, shingle bigint, size int, is_open boolean"
 HOLDER = "key binary, shingle bigint, size int, text binary"
@@ -211,82 +224,158 @@ def _surroundings(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Co
     return {"key": rows["key"].take(owners), "shingle": shingle, "size": size, "text": parts}
 
 
+class _Stretches:
+    """The texts around one shingle each, as rows of equal length, and the block of each row."""
+
+    def __init__(self, lists: pa.Array, rules: PassageRules):
+        self.rows, self.width = lists.flatten(), rules.width
+        self.blocks = np.repeat(np.arange(len(lists)), lists.value_lengths())
+        self.texts = Texts(self.rows.field("text"))
+        shingles = run_hashes(self.texts.word_hashes, rules.shingle_words)
+        offsets, columns = self.texts.word_offsets[:, None], np.arange(2 * rules.width - 1)
+        self.is_inside = offsets[:-1] + columns + rules.shingle_words <= offsets[1:]
+        places = offsets[:-1] + columns * self.is_inside
+        self.shingles = shingles[places]
+        since = _counted_from(shingles, rules.width)[places] - offsets[:-1]
+        self.since = np.where(self.is_inside, np.maximum(since, 0), rules.width).astype(np.int32)
+        self.sizes = self.count(np.arange(len(self.rows)), self.is_inside)
+
+    def count(self, rows: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
+        """For each passage of the rows, how many of its distinct shingles are marked."""
+        sums = np.zeros((len(rows), 2 * self.width), np.int32)
+        np.cumsum(is_marked, axis=1, out=sums[:, 1:])
+        reach = np.maximum(np.arange(2 * self.width - 1, dtype=np.int32) - self.width + 1, 0)
+        row, again = np.nonzero(is_marked & (self.since[rows] > reach))
+        beyond = np.minimum(self.since[rows[row], again], self.width)
+        origins = row * self.width
+        repeats = depths(origins + reach[again], origins + beyond, len(rows) * self.width)
+        return sums[:, self.width :] - sums[:, : self.width] - repeats.reshape(-1, self.width)
+
+    def members(self, rows: np.ndarray) -> np.ndarray:
+        """For each passage of the rows, a one at each of its distinct shingles."""
+        starts = np.arange(self.width, dtype=np.int32)[:, None]
+        is_new = (self.since[rows, None] <= starts) & (starts <= np.arange(2 * self.width - 1))
+        return is_new.astype(np.float32)
+
+
+class _Occurrences:
+    """Which of the shingles that a block's probes ask for each of its holders has."""
+
+    def __init__(self, probes: _Stretches, holders: _Stretches):
+        def in_blocks(side: _Stretches) -> pa.Array:
+            return pa.array((side.shingles + side.blocks.astype(np.uint64)[:, None]).ravel())
+
+        # Numbers are given in order of appearance, so those of one block are consecutive.
+        asked = in_blocks(probes).dictionary_encode()
+        self._numbers = asked.indices.to_numpy().reshape(probes.shingles.shape)
+        heads = np.flatnonzero(np.diff(probes.blocks, prepend=-1))
+        low = np.minimum.reduceat(self._numbers.min(axis=1), heads)[holders.blocks, None]
+        high = np.maximum.reduceat(self._numbers.max(axis=1), heads)[holders.blocks, None]
+        held = pc.index_in(in_blocks(holders), asked.dictionary).fill_null(-1).to_numpy()
+        held = held.reshape(holders.shingles.shape)
+        offsets = offsets_of(high - low + 1)
+        self._origins, self._has = offsets[:-1, None] - low, np.zeros(offsets[-1], bool)
+        self._has[(self._origins + held)[(low <= held) & (held <= high)]] = True
+
+    def of(self, probes: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """For each pair, whether the holder has each of the probe's shingles."""
+        return self._has[self._origins[holders] + self._numbers[probes]]
+
+
 def _search(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     names = [column.split()[0] for column in OUTCOME.split(", ")]
-    found = []
     for batch in batches:
-        for probes, holders, blocks in zip(batch["probes"], batch["holders"], batch["blocks"]):
-            outcomes = _search_block(probes.values, holders.values, rules)
-            found += (row for row in outcomes if "source" in row or blocks.as_py() > 1)
-            if len(found) >= PASSAGES_AT_ONCE:
-                yield {name: [row.get(name) for row in found] for name in names}
-                found = []
-    yield {name: [row.get(name) for row in found] for name in names}
-
-
-def _search_block(probes: pa.Array, holders: pa.Array, rules: PassageRules) -> Iterator[dict]:
-    """Each probing passage with its earliest alike holder, then what stays open of the probe."""
-    asking, holding = Texts(probes.field("text")), Texts(holders.field("text"))
-    keys, least = holders.field("key").to_pylist(), holders.field("size").to_numpy()
-    held = _shingle_lists(holding, rules)
-    padded = np.stack([np.resize(theirs, 2 * rules.width - 1) for theirs in held])
-    for number, (probe, ours) in enumerate(zip(probes.to_pylist(), _shingle_lists(asking, rules))):
-        starts, rank = np.array(probe["open"]), probe["rank"]
-        members = _members(ours, starts, rules.width)
-        sizes = members.sum(axis=1, keepdims=True)
-        at_best = (rules.width - rank) / (least[: bisect_left(keys, probe["key"])] + rank)
-        earlier = np.flatnonzero(at_best >= rules.similarity)
+        rows = sum(batch[side].value_lengths().to_numpy() for side in ("probes", "holders"))
+        for part in slices_by_size(rows, ROWS_AT_ONCE):
+            for found in _search_blocks(batch[part], rules):
+                yield {name: found.get(name, pa.nulls(len(found["key"]))) for name in names}
+
+
+def _search_blocks(blocks: pa.RecordBatch, rules: PassageRules) -> Iterator[dict]:
+    """The probing passages with their earliest alike holder, then what stays open of the probes.
+
+    All probes go through their holders together, in steps that double, until they are settled.
+    """
+    probes, holders = _Stretches(blocks["probes"], rules), _Stretches(blocks["holders"], rules)
+    occurrences, (tried, beyond) = _Occurrences(probes, holders), _earlier_holders(probes, holders)
+    ranks, least = probes.rows.field("rank").to_numpy(), holders.rows.field("size").to_numpy()
+    numbers, listed = np.arange(len(ranks)), probes.rows.field("open")
+    is_open = np.zeros((len(numbers), rules.width), bool)
+    is_open[numbers.repeat(listed.value_lengths()), listed.flatten().to_numpy()] = True
+    found, step = [], 1
+    while len(asking := np.flatnonzero(is_open.any(axis=1) & (tried < beyond))):
+        step = min(2 * step, max(BOUNDS_AT_ONCE // len(asking), 1))
+        counts = np.minimum(beyond[asking] - tried[asking], step)
+        ours, theirs = asking.repeat(counts), ranges(tried[asking], counts)
+        tried[asking] += counts
+        may_match = (rules.width - ranks[ours]) / (least[theirs] + ranks[ours]) >= rules.similarity
+        ours, theirs = ours[may_match], theirs[may_match]
         # What a holder has anywhere bounds what any one of its passages has.
-        most = members @ _occurs_in(ours, padded[earlier])
-        may_match = most / (sizes + np.maximum(least[earlier] - most, 0)) >= rules.similarity
-        is_open = np.ones(len(starts), bool)
-        word, byte = asking.word_offsets[number], probe["start"] - asking.offsets[number]
-        while len(untried := np.flatnonzero(may_match[is_open].any(axis=0))):
-            may_match[:, untried[0]] = False
-            holder = earlier[untried[0]]
-            similarity, is_shared = _closest(ours, members, held[holder], rules.width)
-            for passage in np.flatnonzero(is_open & (similarity >= rules.similarity)):
-                is_open[passage], first = False, starts[passage]
-                shared = word + first + np.flatnonzero(is_shared[passage, first:][: rules.width])
-                yield {
-                    "key": probe["key"],
-                    "passage": byte + asking.words[0][word + first],
-                    "start": byte + asking.words[0][shared[0]],
-                    "end": byte + asking.words[1][shared[-1] + rules.shingle_words - 1],
-                    "source": keys[holder],
-                    "similarity": similarity[passage],
-                }
-        if is_open.any():
-            yield probe | {"open": starts[is_open].tolist()}
-
-
-def _shingle_lists(texts: Texts, rules: PassageRules) -> list[np.ndarray]:
-    parts = np.split(run_hashes(texts.word_hashes, rules.shingle_words), texts.word_offsets[1:-1])
-    return [part[: len(part) - rules.shingle_words + 1] for part in parts]
-
-
-def _members(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A row for each passage, with a one at each of its distinct shingles."""
-    is_new = _counted_from(shingles, width) <= starts[:, None]
-    return (is_new & (starts[:, None] <= np.arange(len(shingles)))).astype(float)
-
-
-def _occurs_in(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each value, which of the rows have it."""
-    distinct, numbers = np.unique(values, return_inverse=True)
-    nearest = np.searchsorted(distinct[:-1], rows)
-    hits = np.nonzero(distinct[nearest] == rows)
-    occurs = np.zeros((len(distinct), len(rows)))
-    occurs[nearest[hits], hits[0]] = 1
-    return occurs[numbers]
-
-
-def _closest(
-    ours: np.ndarray, members: np.ndarray, theirs: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each passage of ours, the similarity of their closest and which shingles that has."""
-    others = _members(theirs, np.arange(len(theirs) - width + 1), width)
-    has = others @ (theirs[:, None] == ours)
-    shared = members @ has.T
-    similarity = shared / (members.sum(axis=1, keepdims=True) + others.sum(axis=1) - shared)
-    return similarity.max(axis=1), has[similarity.argmax(axis=1)]
+        most = probes.count(ours, occurrences.of(ours, theirs))
+        union = probes.sizes[ours] + np.maximum(least[theirs, None] - most, 0)
+        is_untried = most / union >= rules.similarity
+        pairs = np.arange(len(ours))
+        while len(pairs := pairs[(is_untried[pairs] & is_open[ours[pairs]]).any(axis=1)]):
+            firsts = pairs[np.diff(ours[pairs], prepend=-1) != 0]
+            for at in range(0, len(firsts), PAIRS_AT_ONCE):
+                some = firsts[at : at + PAIRS_AT_ONCE]
+                wanted = is_untried[some] & is_open[ours[some]]
+                found.append(_alike(probes, holders, ours[some], theirs[some], wanted, rules))
+                is_open[found[-1][:2]] = False
+            is_untried[firsts] = False
+    if found:
+        probe, passage, holder, first, last, similarity = map(np.concatenate, zip(*found))
+        texts = probes.texts
+        word = texts.word_offsets[probe]
+        byte = probes.rows.field("start").to_numpy()[probe] - texts.offsets[probe]
+        yield {
+            "key": probes.rows.field("key").take(probe),
+            "passage": byte + texts.words[0][word + passage],
+            "start": byte + texts.words[0][word + first],
+            "end": byte + texts.words[1][word + last + rules.shingle_words - 1],
+            "source": holders.rows.field("key").take(holder),
+            "similarity": similarity,
+        }
+    left = np.flatnonzero(is_open.any(axis=1) & (blocks["blocks"].to_numpy()[probes.blocks] > 1))
+    if len(left):
+        starts = np.nonzero(is_open[left])[1]
+        still_open = pa.ListArray.from_arrays(offsets_of(is_open[left].sum(axis=1)), starts)
+        rows = probes.rows.take(left)
+        yield {field.name: rows.field(field.name) for field in rows.type} | {"open": still_open}
+
+
+def _earlier_holders(probes: _Stretches, holders: _Stretches) -> tuple[np.ndarray, np.ndarray]:
+    """For each probe, the half-open range of the holders in its block that have a smaller key."""
+    keys = pa.concat_arrays([side.rows.field("key") for side in (probes, holders)])
+    order = pc.rank(keys, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    origins = probes.blocks * len(keys)
+    held = holders.blocks * len(keys) + order[len(origins) :]
+    return np.searchsorted(held, origins), np.searchsorted(held, origins + order[: len(origins)])
+
+
+def _alike(
+    probes: _Stretches,
+    holders: _Stretches,
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    wanted: np.ndarray,
+    rules: PassageRules,
+) -> tuple[np.ndarray, ...]:
+    """The `wanted` passages of each pair that are like the holder's closest one.
+
+    Each has its probe, start and holder, its outermost shared shingles, and the similarity.
+    """
+    is_equal = holders.shingles[theirs, :, None] == probes.shingles[ours, None, :]
+    has = holders.members(theirs) @ is_equal.astype(np.float32)
+    pair, start = np.nonzero(wanted)
+    shared = (probes.members(ours) @ has.swapaxes(1, 2))[pair, start].astype(float)
+    probe, holder = ours[pair], theirs[pair]
+    shared *= holders.is_inside[holder, rules.width - 1 :]
+    similarity = shared / (probes.sizes[probe, start, None] + holders.sizes[holder] - shared)
+    closest = similarity.argmax(axis=1)
+    best = similarity[np.arange(len(pair)), closest]
+    is_shared = sliding_window_view(has, rules.width, axis=2)[pair, closest, start] > 0
+    first = start + is_shared.argmax(axis=1)
+    last = start + rules.width - 1 - is_shared[:, ::-1].argmax(axis=1)
+    is_alike = best >= rules.similarity
+    return tuple(column[is_alike] for column in (probe, start, holder, first, last, best))

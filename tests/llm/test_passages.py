@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -139,6 +140,20 @@ def test_the_search_among_excerpts_equals_brute_force(spark, monkeypatch, block_
     assert all(row.source < row.key and row.similarity >= 0.8 for row in found)
 
 
+def test_small_blocks_are_searched_together_but_never_mixed(monkeypatch):
+    texts, readings, blocks = excerpts.Texts, [], []
+    monkeypatch.setattr(excerpts, "Texts", lambda column: readings.append(column) or texts(column))
+    for number in range(100):
+        own, held = (prose(50, seed).encode() for seed in (number, number - number % 2))
+        probe = {"key": bytes([1, number]), "start": 0, "rank": 0, "text": own, "open": [0]}
+        holder = {"key": bytes([0, number]), "size": 46, "text": held}
+        blocks.append({"probes": [probe], "holders": [holder], "blocks": 1})
+    batches = iter([pa.RecordBatch.from_pylist(blocks)])
+    (found,) = map(pa.table, excerpts._search(passages.DEFAULT_RULES, batches))
+    assert found["source"].to_pylist() == [bytes([0, number]) for number in range(0, 100, 2)]
+    assert len(readings) == 2
+
+
 def test_an_empty_table(spark):
     assert passages.cut_passages(documents(spark, [])).isEmpty()
 
