@@ -116,3 +116,10 @@ def test_a_hot_customer_is_spread_over_the_tasks_of_the_breakdown(stored_fact):
     pairs = views.CUSTOMER_PRODUCT_BREAKDOWN.over(fact_sales_enriched=lines)
     placed = pairs.withColumn("task", F.spark_partition_id()).toPandas()
     assert placed[placed.customer_key == 0].task.value_counts().max() < 15_000 / 4
+
+
+def test_a_reader_of_totals_does_not_pay_for_the_ranks_of_a_view(at_scale, plan, stored_fact):
+    stored_fact.createOrReplaceTempView("stored_fact")
+    sql = views.CUSTOMER_PRODUCT_BREAKDOWN.sql(at_scale, fact_sales_enriched="stored_fact")
+    text = plan(at_scale.sql(sql).agg(F.count("*"), F.sum("total_revenue")))
+    assert len(steps(text, "Scan")) == 1 and "Join" not in text
