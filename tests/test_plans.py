@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallylake import queries
 from tallylake.operators import marts, views
 from tallylake.operators.dashboards import dashboard_subtotals
+from tallylake.plans import gold
 from tallylake.plans.direct import Detail, RawSales
 from tallylake.sources.files import materialize
 
@@ -123,3 +124,9 @@ def test_a_reader_of_totals_does_not_pay_for_the_ranks_of_a_view(at_scale, plan,
     sql = views.CUSTOMER_PRODUCT_BREAKDOWN.sql(at_scale, fact_sales_enriched="stored_fact")
     text = plan(at_scale.sql(sql).agg(F.count("*"), F.sum("total_revenue")))
     assert len(steps(text, "Scan")) == 1 and "Join" not in text
+
+
+@pytest.mark.parametrize("name", [gold.PRODUCT_MART, gold.MONTHLY_MART, gold.REGIONAL_MART])
+def test_a_stored_mart_shuffles_no_sums_for_each_customer(plan, stored_fact, name):
+    shuffles = steps(plan(gold.MARTS[name](stored_fact)), "Exchange")
+    assert ["sum#" in step for step in shuffles if "customer_key" in step] == [False]
