@@ -130,3 +130,8 @@ def test_a_reader_of_totals_does_not_pay_for_the_ranks_of_a_view(at_scale, plan,
 def test_a_stored_mart_shuffles_no_sums_for_each_customer(plan, stored_fact, name):
     shuffles = steps(plan(gold.MARTS[name](stored_fact)), "Exchange")
     assert ["sum#" in step for step in shuffles if "customer_key" in step] == [False]
+
+
+def test_subtotals_shuffle_orders_and_customers_only_twice(plan, stored_fact):
+    shuffles = steps(plan(dashboard_subtotals(stored_fact)), "Exchange")
+    assert len([step for step in shuffles if "order_number" in step]) == 2 and len(shuffles) == 4
