@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import AMOUNT, sum_or_zero
-from tallylake.operators.cleaning import clean_dimensions
+from tallylake.operators.cleaning import clean_dimensions, copies_together
 from tallylake.operators.customers import with_recency, with_segment
-from tallylake.operators.joins import join_null_safe, split_by_keys
+from tallylake.operators.joins import join_null_safe, sift_by_keys
 from tallylake.operators.quality import require_unique_dimensions
 from tallylake.operators.snowflake import Snowflake
 from tallylake.plans.incremental import order_day, versioned_lines
@@ -33,7 +33,7 @@ class LineLedger:
         """Enter a batch. Returns its new lines with `sign` 1, and those they displace with -1."""
         self.lines.compact_if_due(before=batch_id)
         earlier = self.lines.versions(self.lines.slots_of(batch)).where(F.col("version") < batch_id)
-        entered, _ = split_by_keys(earlier, batch.select(*SALES_KEY))
+        entered, _ = sift_by_keys(earlier, batch.select(*SALES_KEY))
         # This struct is lowest for the copy that deduplication keeps.
         amounts = F.struct(
             *(
@@ -42,12 +42,11 @@ class LineLedger:
                 for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
             )
         )
-        copies = batch.select(*SALES_KEY, amounts.alias("new")).unionByName(
-            entered.select(*SALES_KEY, amounts.alias("old")), allowMissingColumns=True
-        )
+        copies, keys = copies_together(_new_and_old(batch, entered), _new_and_old(batch, earlier))
+        new, old = F.when(F.col("is_new"), amounts), F.when(~F.col("is_new"), amounts)
         entries = scratch.materialize(
-            copies.groupBy(*SALES_KEY)
-            .agg(F.min("new").alias("new"), F.min("old").alias("old"))
+            copies.groupBy(*keys)
+            .agg(F.min(new).alias("new"), F.min(old).alias("old"))
             .where("old IS NULL OR new < old")
             .selectExpr("*", "stack(2, 1, new, -1, old) AS (sign, amounts)")
             .where("amounts IS NOT NULL")
@@ -57,6 +56,11 @@ class LineLedger:
         return entries
 
 
+def _new_and_old(new: DataFrame, old: DataFrame) -> DataFrame:
+    columns = *SALES_KEY, *SALES_AMOUNTS
+    return new.selectExpr(*columns, "true AS is_new").union(old.selectExpr(*columns, "false"))
+
+
 class DailySales(StreamJob):
     """Keeps each order day's totals. As distinct counts don't add, changed days are recounted."""
 
