@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import sum_or_zero
-from tallylake.operators.cleaning import dedup_sales
-from tallylake.operators.joins import Origin, lookup, stack
+from tallylake.operators.cleaning import mark_duplicates
+from tallylake.operators.joins import Origin, is_large, lookup, stack
 from tallylake.sources.files import materialize
 from tallylake.sources.schemas import SALES, SALES_AMOUNTS, SALES_KEY, SALES_LINKS, Tables
 
@@ -103,19 +103,20 @@ def copied_uploads(files: DataFrame) -> DataFrame:
 def screen_lines(tables: Tables) -> DataFrame:
     """Every raw line with the `reasons` to hold it back, joined by commas; null if it has none.
 
-    The duplicates are what is left when the kept lines are taken away, so no key's copies have to
-    be numbered in one task.
+    Where a dimension is large, the lines meet only the keys that it lacks, which are usually few
+    enough to broadcast.
     """
     raw = tables[SALES]
-    kept = dedup_sales(raw)
-    lines = kept.withColumn("duplicate", F.lit(False)).union(
-        raw.exceptAll(kept).withColumn("duplicate", F.lit(True))
-    )
-    faults, origin = {"duplicate": F.col("duplicate")}, Origin(raw)
+    lines, faults, origin = mark_duplicates(raw), {"duplicate": F.col("duplicate")}, Origin(raw)
     for link, name in zip(SALES_LINKS, ("product", "customer", "date"), strict=True):
-        known = tables[link.parent].select(link.parent_key).distinct().toDF(link.column)
-        lines = lookup(lines, known.withColumn(f"has_{name}", F.lit(True)), link.column, origin)
-        faults[f"unknown_{name}"] = F.isnull(f"has_{name}")
+        keys = tables[link.parent].select(link.parent_key).distinct().toDF(link.column)
+        is_unknown = F.isnull(f"met_{name}")
+        if is_large(tables[link.parent]):
+            used = raw.select(link.column).distinct()
+            keys = materialize(used.join(keys.hint("merge"), link.column, "left_anti"))
+            is_unknown = F.isnull(link.column) | ~is_unknown
+        lines = lookup(lines, keys.withColumn(f"met_{name}", F.lit(True)), link.column, origin)
+        faults[f"unknown_{name}"] = is_unknown
     for amount, name in zip(SALES_AMOUNTS, ("quantity", "price", "cost"), strict=True):
         faults[f"negative_{name}"] = F.col(amount) < 0
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))

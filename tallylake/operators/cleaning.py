@@ -58,6 +58,22 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     return dedup_by_key(lines, keys, _preference(sales)).drop(LOT)
 
 
+def mark_duplicates(sales: DataFrame) -> DataFrame:
+    """Every line, with `duplicate` false for just those that `dedup_sales` keeps.
+
+    Where a key may have too many copies to number them in one task, the duplicates are what is left
+    when the kept lines are taken away.
+    """
+    lines, keys = copies_together(sales, sales)
+    if LOT in keys:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_preference(sales)))
+        return lines.withColumn("duplicate", position > 1).drop(LOT)
+    kept = dedup_by_key(sales, keys, _preference(sales))
+    return kept.withColumn("duplicate", F.lit(False)).union(
+        sales.exceptAll(kept).withColumn("duplicate", F.lit(True))
+    )
+
+
 def copies_together(lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, Sequence[str]]:
     """`lines` of the table `stored`, made ready for a grouping by business key, and its columns.
 
