@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import lookup, stack
+from tallylake.operators.joins import lookup, spread, stack
 from tallylake.operators.ranking import Ranking
 from tallylake.session import run_together, shuffle_partitions
 from tallylake.sources.files import Scratch, materialize
@@ -77,8 +77,9 @@ def _times_near(history: DataFrame, context: int, block_size: int) -> DataFrame:
     first_block = f"greatest(position - 1 - {context}, 0) DIV {block_size}"
     in_order = Window.partitionBy("customer_key", "block").orderBy("position")
     following = F.array(*(F.lead("product_key", n).over(in_order) for n in range(1, context + 1)))
+    blocks = numbered.selectExpr("*", f"explode(sequence({first_block}, {own_block})) AS block")
     return (
-        numbered.selectExpr("*", f"explode(sequence({first_block}, {own_block})) AS block")
+        spread(blocks, ["customer_key", "block"], history)
         .withColumn("following", following)
         .where(f"block = {own_block}")
         .select("product_key", F.explode("following").alias("other"))
@@ -131,8 +132,10 @@ def _best_new_products(
         ]
     )
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
+    pair = "customer_key", "product_key"
     return (
-        offers.groupBy("customer_key", "product_key")
+        spread(offers, pair, history, times=3)
+        .groupBy(*pair)
         .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
         .withColumn("suggestion_rank", F.row_number().over(best_first))
