@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.arithmetic import quotient, sum_or_zero
 from tallylake.functions.text import quoted
-from tallylake.operators.joins import stack
+from tallylake.operators.joins import Origin, is_large, spread, stack
 from tallylake.rules import BusinessRules
 from tallylake.sources.schemas import CHECKED_LINKS, KEYS, SALES, SALES_AMOUNTS, Link, Tables
 
@@ -66,6 +66,8 @@ def duplicate_keys(
         if deduplicated and name in deduplicated:
             per_key, total = deduplicated[name], table.agg(F.count("*")).scalar()
         else:
+            if is_large(table) and not Origin(table).has_crowd(*keys[name]):
+                table = spread(table, keys[name], table)
             per_key, total = table.groupBy(*keys[name]).count(), sum_or_zero("count")
         return per_key.agg(
             F.lit(name).alias("table_name"),
