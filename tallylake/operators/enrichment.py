@@ -35,6 +35,7 @@ ENRICHED_COLUMNS = (
     *CLASS_COLUMNS,
     *FLAG_COLUMNS,
 )
+ALL_PARTITIONS = 2**31 - 1
 
 
 def findings(customers: DataFrame | None, products: DataFrame | None) -> dict[str, DataFrame]:
@@ -68,6 +69,10 @@ def enrich(
 def with_line_rules(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Add bands and calendar, and the flags for which the lines have their segment and class."""
     given = set(lines.columns)
+    if given.issuperset((*UNIFIED_COLUMNS, *SEGMENT_COLUMNS, *CLASS_COLUMNS)):
+        # This merges no partitions. It keeps Spark from generating one method for the joins and the
+        # rules of so many columns, which would be too long for the JVM to compile.
+        lines = lines.coalesce(ALL_PARTITIONS)
     lines = with_calendar(with_profitability(lines, rules), rules)
     if given.issuperset(SEGMENT_COLUMNS):
         lines = with_high_value_flag(lines, rules)

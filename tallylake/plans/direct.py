@@ -36,7 +36,7 @@ from tallylake.operators.products import (
     regroup,
 )
 from tallylake.operators.quality import require_unique_dimensions, table_preview
-from tallylake.operators.snowflake import Snowflake, origin_of
+from tallylake.operators.snowflake import KeptLines, Snowflake, origin_of
 from tallylake.operators.views import CUSTOMER_LABELS, PRODUCT_LABELS, UNLABELLED_BREAKDOWN
 from tallylake.rules import DEFAULT_RULES, BusinessRules
 from tallylake.session import run_together
@@ -68,6 +68,7 @@ class RawSales:
         self.origin = origin_of(self.raw)
         self.snowflake = Snowflake.of(clean_dimensions(tables))
         self._is_stored = deduplicated
+        self._dealt: DataFrame | None = None
 
     @classmethod
     def read(
@@ -82,15 +83,21 @@ class RawSales:
         return self.raw if self._is_stored else dedup_sales(self.raw.drop("gender"))
 
     def for_several_passes(self) -> RawSales:
-        """Store the deduplicated lines, which are narrow, so that no pass repeats their shuffle."""
+        """Store the deduplicated lines, which are narrow, so that no pass repeats their shuffle.
+
+        Where customers are too many to broadcast, they then meet the lines as these are stored.
+        """
         if not self._is_stored:
-            self.kept, self._is_stored = materialize(self.kept), True
+            key = "customer_key" if self.snowflake.has_many_customers else None
+            kept = KeptLines.of(self.raw.drop("gender"), key).stored()
+            self.kept, self._dealt, self.origin = kept.rows, kept.dealt, kept.origin
+            self._is_stored = True
         return self
 
     def unified(self, detail: Detail = Detail.NONE, **by_key: DataFrame) -> DataFrame:
         """The deduplicated lines joined to their dimensions, and to further tables by key."""
         return self.snowflake.unify(
-            self.kept,
+            self.kept if self._dealt is None else self._dealt,
             origin=self.origin,
             customer_details=Detail.CUSTOMER in detail,
             product_details=Detail.PRODUCT in detail,
