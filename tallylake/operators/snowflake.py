@@ -203,6 +203,10 @@ class Snowflake:
             else:
                 joined.append(branch)
         joined += [[Dimension(table, key)] for key, table in findings.items()]
+        # Broadcast columns pass through no shuffle, and the last one leaves the lines by customer.
+        joined.sort(key=lambda branch: (is_small(branch), branch[0].key == "customer_key"))
+        if joined and not origin.has_dealt(lines, joined[0][0].key):
+            lines = lines.drop(LOT)
         lines = with_amounts(snowflake_join(lines, [*joined, [self.calendar]], origin))
         shown = (name for name in UNIFIED_COLUMNS if name not in left_out)
         return lines.select(*shown, *found, *keep)
