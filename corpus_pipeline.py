@@ -32,8 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long strings that still occur twice. A document that loses all its text goes."""
-    return remove_repeats(docs, queries.MIN_REPEAT_BYTES)
+    """Cut out long strings and runs of words that occur twice. A document that loses all goes."""
+    return remove_repeats(docs, queries.MIN_REPEAT_BYTES, queries.MIN_REPEAT_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tallylake.llm.tokens import tokenize
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048

@@ -13,6 +13,8 @@ any two equal windows:
    takes about 135 steps however long the documents are.
 
 Cores are told apart by a 128-bit digest, and all other bytes by the transform itself.
+
+Runs of words are searched for in the same way, in texts that spell each word as its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from tallylake.llm.arrays import GOLDEN, offsets_of, ranges, slices_by_size, sli
 from tallylake.llm.corpus import attach, keyed_texts, workspace
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_partitions, map_texts
-from tallylake.llm.texts import Texts
+from tallylake.llm.texts import WORD_CODE_BYTES, Texts
 from tallylake.operators.joins import lookup, stack
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import Scratch, materialize
@@ -72,6 +74,10 @@ class _Shape:
     """The sizes that follow from the length of a window."""
 
     window: int
+    in_words: bool = False
+
+    def spell(self, texts: Texts) -> Texts:
+        return texts.word_codes if self.in_words else texts
 
     @property
     def octets(self) -> int:
@@ -101,20 +107,39 @@ def cut_repeats(
     whatever its id, so a repeated row repeats its own text. Other columns are ignored.
     `collection_size` bounds the strings that a task sorts at once, and doesn't change the result.
     """
-    spans = _repeated_spans(docs, min_bytes, collection_size)
+    spans = _repeated_spans(docs, _Shape(min_bytes), collection_size)
     cut = cut_spans(docs.select("doc_id", "text"), spans)
     return cut.select("doc.doc_id", "n_bytes", "spans", "kept")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """`docs` with those spans cut out at whole characters; a document that loses all goes."""
-    return remaining_documents(docs, _repeated_spans(docs, min_bytes, COLLECTION_SIZE))
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
+    """`docs` with those spans cut out at whole characters; a document that loses all goes.
+
+    With `min_words`, every run of so many words that occurs twice in the input goes as well,
+    however few bytes it has and whatever white space parts its words.
+    """
+    spans = _repeated_spans(docs, _Shape(min_bytes), COLLECTION_SIZE)
+    if min_words is not None:
+        both = stack([spans, _repeated_words(docs, min_words)]).groupBy("key")
+        spans = materialize(both.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return remaining_documents(docs, spans)
+
+
+def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    shape = _Shape(min_words * WORD_CODE_BYTES, in_words=True)
+    return map_texts(
+        attach(keyed_texts(docs), _repeated_spans(docs, shape, COLLECTION_SIZE), "inner"),
+        _bytes_of_words,
+        "key binary, spans array<struct<start: bigint, end: bigint>>",
+    )
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, collection_size: int) -> DataFrame:
-    if min_bytes < 8:
-        raise ValueError("repeats must have at least 8 bytes")
-    spark, shape, texts = docs.sparkSession, _Shape(min_bytes), keyed_texts(docs)
+def _repeated_spans(docs: DataFrame, shape: _Shape, collection_size: int) -> DataFrame:
+    if shape.window < 8:
+        raise ValueError("repeats must have at least 8 bytes, or a word")
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     with workspace(spark) as scratch:
         candidates = _candidates(texts, shape, scratch)
         fragments = map_texts(
@@ -131,7 +156,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, collection_size: int) -> Da
         searched = candidates.selectExpr("key", "inline(fragments)").selectExpr(
             "key", "start", "windows * copies AS windows"
         )
-        return materialize(_spans_of(searched, unrepeated, min_bytes))
+        return materialize(_spans_of(searched, unrepeated, shape.window))
 
 
 def _candidates(texts: DataFrame, shape: _Shape, scratch: Scratch) -> DataFrame:
@@ -190,6 +215,18 @@ def _spans_of(searched: DataFrame, unrepeated: DataFrame, min_bytes: int) -> Dat
     )
 
 
+def _bytes_of_words(rows: pa.RecordBatch, texts: Texts) -> Columns:
+    """Spans of word codes as spans of the text. Only part of a code can have matched by chance."""
+    counts = rows["spans"].value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(texts)), counts)
+    start, end = map(np.asarray, rows["spans"].flatten().flatten())
+    first = texts.word_offsets[owners] + (start + WORD_CODE_BYTES - 1) // WORD_CODE_BYTES
+    last = texts.word_offsets[owners] + end // WORD_CODE_BYTES - 1
+    edges = np.stack([texts.words[0][first], texts.words[1][last]]) - texts.offsets[owners]
+    spans = pa.StructArray.from_arrays(list(edges), ["start", "end"])
+    return {"key": rows["key"], "spans": pa.ListArray.from_arrays(offsets_of(counts), spans)}
+
+
 def _runs_by_core(shape: _Shape, texts: Texts) -> tuple[np.ndarray, ...]:
     """For each run of windows with one core: its start, its core, its length and its text."""
     beyond = np.maximum(texts.offsets[1:] - shape.window + 1, texts.offsets[:-1])
@@ -217,6 +254,7 @@ def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
 
     Periodic text has the same one over and over, which becomes one row with a number of `copies`.
     """
+    texts = shape.spell(texts)
     starts, cores, windows, owners = _runs_by_core(shape, texts)
     ends = starts + windows - 1 + shape.window
     hashes = texts.slice_hashes(cores, cores + shape.core)
@@ -236,6 +274,7 @@ def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
 
 
 def _fragment_bytes(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
+    texts = shape.spell(texts)
     owners = np.repeat(np.arange(len(texts)), rows["fragments"].value_lengths())
     start, windows, lead, copies = map(np.asarray, rows["fragments"].flatten().flatten())
     first = texts.offsets[owners] + start

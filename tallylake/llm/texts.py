@@ -14,6 +14,7 @@ from tallylake.llm.arrays import GOLDEN, MIXERS, mix
 # A word is a run of anything but ASCII white space, in SQL and in tasks alike.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
+WORD_CODE_BYTES = 8
 
 
 class Texts:
@@ -81,3 +82,9 @@ class Texts:
         long = np.flatnonzero(lengths > 16)
         hashes[long] = self.slice_hashes(starts[long], ends[long])
         return hashes
+
+    @cached_property
+    def word_codes(self) -> Texts:
+        """These texts without white space, and with each word spelled as the bytes of its hash."""
+        buffers = map(pa.py_buffer, (WORD_CODE_BYTES * self.word_offsets, self.word_hashes))
+        return Texts(pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers]))

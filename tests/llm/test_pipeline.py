@@ -39,3 +39,11 @@ def test_odd_and_empty_tables(spark, tmp_path, rows):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
     assert packed <= {row[0] for row in rows} and (1 in packed) == bool(rows)
+
+
+def test_a_repeated_passage_of_short_words_is_cut(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    assert len(passage) < 400
+    docs = documents(spark, [(1, f"a {passage} b"), (2, f"c {passage} d"), (3, "own")])
+    left = corpus_pipeline.cut_repeated_text(spark, docs, str(tmp_path))
+    assert sorted(tuples(left, "doc_id", "text")) == [(1, "a  b"), (2, "c  d"), (3, "own")]

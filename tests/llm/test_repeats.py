@@ -114,6 +114,26 @@ def test_documents_are_cut_at_whole_characters(spark):
     ]
 
 
+def test_runs_of_words_are_cut_along_with_long_strings(without_broadcasts):
+    draw, size = random.Random(3), 7
+    pieces = [word + space for word in ("a", "bb", "c", "d" * 20) for space in (" ", "\n", " \t")]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(90))) for _ in range(60)]
+    texts += ["", " ", "x " * size, "y " * (size + 1), f"one {'z' * 401} word"]
+    words = [list(re.finditer(r"\S+", text)) for text in texts]
+    runs = [[found[at : at + size] for at in range(len(found) - size + 1)] for found in words]
+    counts = Counter(tuple(word[0] for word in run) for found in runs for run in found)
+    rows, expected = list(enumerate(texts)), {}
+    for number, length, spans, _ in expected_cuts(rows, 400):
+        twice = (run for run in runs[number] if counts[tuple(word[0] for word in run)] > 1)
+        stays = bytearray(b"\1" * length)
+        for start, end in spans + [(run[0].start(), run[-1].end()) for run in twice]:
+            stays[start:end] = bytes(end - start)
+        if any(stays) or not length:
+            expected[number] = "".join(compress(texts[number], stays))
+    left = repeats.remove_repeats(documents(without_broadcasts, rows), min_words=size)
+    assert sorted(tuples(left, "doc_id", "text")) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text(spark, rows):
     assert cuts_of(repeats.cut_repeats(documents(spark, rows))) == expected_cuts(rows, 400)
