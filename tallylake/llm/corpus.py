@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.cleaning import dedup_by_key
-from tallylake.operators.joins import is_broadcastable
+from tallylake.operators.joins import is_broadcastable, sift_by_keys
 from tallylake.sources.files import Scratch
 from tallylake.sources.tables import table_path
 
@@ -73,6 +73,15 @@ def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return rows.join(findings.hint(hint), "key", how)
 
 
+def attach_to_few(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """A left or inner `attach`, where most rows have no finding; those are not shuffled."""
+    if is_broadcastable(findings):
+        return attach(rows, findings, how)
+    concerned, others = sift_by_keys(rows, findings.select("key"))
+    joined = attach(concerned, findings, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     """The columns of `doc` with another text, and with its length if they have `n_chars`."""
     fields = {field.name: field.dataType for field in rows.schema["doc"].dataType}

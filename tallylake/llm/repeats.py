@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from tallylake.llm import bwt
 from tallylake.llm.arrays import GOLDEN, offsets_of, ranges, slices_by_size, sliding_argmin
-from tallylake.llm.corpus import attach, keyed_texts, workspace
+from tallylake.llm.corpus import attach_to_few, keyed_texts, workspace
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_partitions, map_texts
 from tallylake.llm.texts import WORD_CODE_BYTES, Texts
@@ -130,7 +130,7 @@ def remove_repeats(
 def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
     shape = _Shape(min_words * WORD_CODE_BYTES, in_words=True)
     return map_texts(
-        attach(keyed_texts(docs), _repeated_spans(docs, shape, COLLECTION_SIZE), "inner"),
+        attach_to_few(keyed_texts(docs), _repeated_spans(docs, shape, COLLECTION_SIZE), "inner"),
         _bytes_of_words,
         "key binary, spans array<struct<start: bigint, end: bigint>>",
     )
@@ -143,7 +143,7 @@ def _repeated_spans(docs: DataFrame, shape: _Shape, collection_size: int) -> Dat
     with workspace(spark) as scratch:
         candidates = _candidates(texts, shape, scratch)
         fragments = map_texts(
-            attach(texts, candidates, "inner"),
+            attach_to_few(texts, candidates, "inner"),
             partial(_fragment_bytes, shape),
             "core binary, before binary, after binary, key binary, start int, copies int",
         ).withColumn("reach", F.lit(shape.reach))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.llm.corpus import attach, keyed_rows, with_new_text
+from tallylake.llm.corpus import attach_to_few, keyed_rows, with_new_text
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
 
@@ -24,7 +24,7 @@ def cut_spans(docs: DataFrame, findings: DataFrame, whole_characters: bool = Fal
     (its columns, without the text), the other columns of `findings`, `n_bytes`, the maximal removed
     `spans`, and the `kept` bytes. With `whole_characters`, a character cut in two goes entirely.
     """
-    joined = attach(keyed_rows(docs), findings).drop("key")
+    joined = attach_to_few(keyed_rows(docs), findings).drop("key")
     rows = joined.withColumns(
         {"text": F.col("doc.text"), "doc": F.col("doc").withField("text", F.expr("string(NULL)"))}
     )

@@ -37,6 +37,8 @@ LOT = "_lot"
 UNBUCKETED_KEYS = 64
 # A sieve has at most 2 ** 20 words of 64 bits, however many keys go into it.
 SIEVE_ADDRESS_BITS = 20
+# They are broadcast as arrays of 2 ** 8, as a row for each word would take several times the space.
+SIEVE_ROW_BITS = 8
 
 # For each session, the decoded sizes of its tables, by the hash of the plan and the size on disk.
 _decoded_sizes: WeakKeyDictionary[SparkSession, dict[tuple[int, int], int]] = WeakKeyDictionary()
@@ -239,8 +241,19 @@ def sift_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    last = 2**SIEVE_ROW_BITS - 1
+    row, column = F.shiftright(word, SIEVE_ROW_BITS), word.bitwiseAND(last).cast("int")
+    sieve = F.broadcast(
+        keys.groupBy(row.alias("_row"), column.alias("column"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("column", "bits"))).alias("words"))
+        # Without this step Spark would inline the map, and build it anew for each word.
+        .select("_row", F.explode(F.array("words")).alias("words"))
+        .selectExpr("_row", f"transform(sequence(0, {last}), i -> ifnull(words[i], 0)) AS _words")
+    )
+    lacking = bits.bitwiseAND(F.bitwise_not(F.get("_words", column)))
+    passes = (row == F.col("_row")) & (lacking == 0)
     return table.join(sieve, passes, "left_semi"), table.join(sieve, passes, "left_anti")
 
 

@@ -15,6 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallylake.llm import bwt, queries, repeats
+from tallylake.llm.corpus import attach
+from tallylake.sources.files import materialize
 from tests.llm.corpora import documents, in_order, odd_documents, prose, with_clashes
 from tests.samples import tuples
 
@@ -134,6 +136,20 @@ def test_runs_of_words_are_cut_along_with_long_strings(without_broadcasts):
     assert sorted(tuples(left, "doc_id", "text")) == sorted(expected.items())
 
 
+def test_only_texts_with_repeats_are_shuffled(tiny_broadcasts, monkeypatch):
+    joined = []
+
+    def note_and_attach(rows, *how):
+        joined.append(rows.count())
+        return attach(rows, *how)
+
+    monkeypatch.setattr("tallylake.llm.corpus.attach", note_and_attach)
+    rows = [(number, prose(150, number % 290)) for number in range(300)] + [(None, None)]
+    found = repeats.cut_repeats(materialize(documents(tiny_broadcasts, rows)))
+    assert cuts_of(found) == expected_cuts(rows, 400)
+    assert joined == [20, 20]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text(spark, rows):
     assert cuts_of(repeats.cut_repeats(documents(spark, rows))) == expected_cuts(rows, 400)
