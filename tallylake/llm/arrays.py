@@ -22,11 +22,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each position, a hash of the `length` values from there on, with zeros past the end."""
     padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
-    combined = np.zeros(len(hashes), np.uint64)
-    for step in range(length):
-        combined *= GOLDEN
-        combined += padded[step : step + len(hashes)]
-    return mix(combined)
+    combined, reach = padded, 1
+    # The polynomial of a run is made of those of its halves, so each binary digit takes one step.
+    for digit in f"{length:b}"[1:]:
+        combined = combined[:-reach] * np.uint64(pow(int(GOLDEN), reach, 2**64)) + combined[reach:]
+        reach *= 2
+        if digit == "1":
+            combined = combined[:-1] * GOLDEN + padded[reach:]
+            reach += 1
+    return mix(combined[: len(hashes)])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

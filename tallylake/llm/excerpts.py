@@ -33,7 +33,7 @@ from tallylake.llm.arrays import (
 )
 from tallylake.llm.tasks import Columns, map_partitions, map_texts
 from tallylake.llm.texts import Texts
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import Origin, lookup, sift_by_keys
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import Scratch
 
@@ -63,8 +63,11 @@ def find_sources(excerpts: DataFrame, rules: PassageRules, scratch: Scratch) ->
     """
     excerpts = scratch.materialize(excerpts.dropDuplicates(["key", "start"]))
     tokens = map_texts(excerpts, partial(_tokens, rules), TOKEN)
-    probes = scratch.materialize(_probes(excerpts, tokens, rules, scratch))
-    holders = scratch.materialize(_holders(excerpts, tokens, probes, rules, scratch))
+    repeated = scratch.materialize(_repeated_shingles(tokens))
+    origin = Origin(tokens).counted("shingle", repeated)
+    probes = scratch.materialize(_probes(excerpts, repeated, origin, rules))
+    scratch.release(repeated)
+    holders = scratch.materialize(_holders(excerpts, tokens, origin, probes, rules, scratch))
     blocks = scratch.materialize(_in_blocks(holders, "holders", scratch))
     # One block settles nearly all of a crowd of near copies, which then skip the other blocks.
     outcomes = _meet(probes, blocks.where("block = 0"), rules, scratch)
@@ -88,27 +91,37 @@ def cut_excerpts(
     return owners, starts - texts.offsets[owners], list(texts.slices(starts, ends))
 
 
+def _repeated_shingles(tokens: DataFrame) -> DataFrame:
+    counts = tokens.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.min("size").alias("least"), F.max("is_open").alias("is_open")
+    )
+    return counts.where("count > 1")
+
+
 def _probes(
-    excerpts: DataFrame, tokens: DataFrame, rules: PassageRules, scratch: Scratch
+    excerpts: DataFrame, repeated: DataFrame, origin: Origin, rules: PassageRules
 ) -> DataFrame:
     """The open passages around each shingle that is among their rarest and occurs again."""
     asking = excerpts.where("size(open) > 0")
-    counts = tokens.groupBy("shingle").agg(
-        F.count("*").alias("count"), F.min("size").alias("least"), F.max("is_open").alias("is_open")
-    )
-    repeated = scratch.materialize(counts.where("is_open AND count > 1").drop("is_open"))
     asked = map_texts(asking, partial(_tokens, rules), TOKEN).where("is_open")
-    placed = _with_places(asking, lookup(asked, repeated, "shingle", how="inner"), "count", "least")
+    counted = lookup(asked, repeated.where("is_open").drop("is_open"), "shingle", origin, "inner")
+    placed = _with_places(asking, counted, "count", "least")
     return map_texts(placed, partial(_choose_probes, rules), PROBE, PROBE_PIECE_BYTES)
 
 
 def _holders(
-    excerpts: DataFrame, tokens: DataFrame, probes: DataFrame, rules: PassageRules, scratch: Scratch
+    excerpts: DataFrame,
+    tokens: DataFrame,
+    origin: Origin,
+    probes: DataFrame,
+    rules: PassageRules,
+    scratch: Scratch,
 ) -> DataFrame:
     """The distinct surroundings of the probed shingles, each with its earliest document."""
     wanted = scratch.materialize(probes.groupBy("shingle").agg(F.min("rank").alias("rank")))
     at_best = (rules.width - F.col("rank")) / (F.col("size") + F.col("rank"))
-    held = lookup(tokens, wanted, "shingle", how="inner").where(at_best >= rules.similarity)
+    likely, _ = sift_by_keys(tokens, wanted.select("shingle"))
+    held = lookup(likely, wanted, "shingle", origin, "inner").where(at_best >= rules.similarity)
     placed = _with_places(excerpts, held, "shingle", "size")
     return (
         map_texts(placed, partial(_surroundings, rules), HOLDER)
@@ -130,7 +143,7 @@ def _in_blocks(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"), F.min(draw).alias("lowest")
     )
     return (
-        lookup(rows, scratch.materialize(sizes), "shingle")
+        lookup(rows, scratch.materialize(sizes), "shingle", how="inner")
         .groupBy("shingle", "blocks", F.pmod(draw - F.col("lowest"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
     )

@@ -35,12 +35,12 @@ from tallylake.llm.arrays import (
     run_hashes,
     sliding_argmin,
 )
-from tallylake.llm.corpus import attach, id_in, keyed_texts, workspace
+from tallylake.llm.corpus import attach, attach_to_few, id_in, keyed_texts, workspace
 from tallylake.llm.excerpts import cut_excerpts, find_sources
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import Origin, lookup, sift_by_keys
 from tallylake.sources.files import Scratch, materialize
 
 PAIRS_AT_ONCE = 2048
@@ -152,14 +152,13 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
                 attach(texts, checks, "inner"),
                 partial(_verify, rules),
                 "key binary, start int, end int, source binary, similarity double, digest bigint,"
-                " text binary, open array<int>",
+                " held array<bigint>, text binary, open array<int>",
             )
         )
         scratch.release(checks)
-        spans = checked.drop("text", "open")
-        digests = spans.where("digest IS NOT NULL").drop("source")
-        holders = digests.groupBy("digest").agg(F.min("key").alias("source"))
-        exact = lookup(digests.where("start IS NOT NULL"), holders, "digest").where("key != source")
+        spans = checked.drop("held", "text", "open")
+        held = checked.select(F.explode("held").alias("digest"), "key")
+        exact = _exact_repeats(spans.where("digest IS NOT NULL").drop("source"), held, scratch)
         excerpts = checked.where("text IS NOT NULL").select("key", "start", "text", "open")
         near = find_sources(excerpts, rules, scratch)
         found = spans.where("source IS NOT NULL").unionByName(exact).drop("digest")
@@ -168,6 +167,19 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
         return materialize(found.select("key", "start", "end", source_id, "similarity").distinct())
 
 
+def _exact_repeats(unsettled: DataFrame, held: DataFrame, scratch: Scratch) -> DataFrame:
+    """The unsettled passages that an earlier `source` holds. Only their holders are ranked."""
+    wanted = scratch.materialize(unsettled.select("digest").distinct())
+    holders = (
+        lookup(sift_by_keys(held, wanted)[0], wanted, "digest", Origin(held), "left_semi")
+        .unionByName(unsettled.select("digest", "key"))
+        .groupBy("digest")
+        .agg(F.min("key").alias("source"), F.max("key").alias("last"))
+    )
+    shared = scratch.materialize(holders.where("source != last").drop("last"))
+    return lookup(unsettled, shared, "digest", how="inner").where("key != source")
+
+
 def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     """Each window whose min-hash is repeated; it is first `shift` words further on in `source`.
 
@@ -181,7 +193,7 @@ def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> Data
     scratch.release(windows, repeated)
     holders = shared.groupBy("minhash").agg(F.min(F.struct("key", "centre")).alias("holder"))
     collisions = scratch.materialize(
-        lookup(shared, holders, "minhash").selectExpr(
+        lookup(shared, holders, "minhash", how="inner").selectExpr(
             "key", "holder.key source", "holder.centre - centre shift", "first", "beyond"
         )
     )
@@ -217,7 +229,7 @@ def _with_source_shingles(
         .agg(F.collect_list("stretch").alias("stretches"))
     )
     shingles = map_texts(
-        attach(texts, wanted, "inner"),
+        attach_to_few(texts, wanted, "inner"),
         partial(_read_stretches, rules),
         "stretch struct<key: binary, first: int, count: int>, shingles binary",
     )
@@ -267,7 +279,7 @@ def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) ->
 def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
     """Verified passages with their source, digests of possible exact repeats, and excerpts.
 
-    A digest has a byte range if its passage is unsettled; without one it only serves as a holder.
+    An unsettled passage has a `digest` and a byte range. Those that are only `held` are listed.
     """
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
     checks = rows["checks"].flatten()
@@ -311,7 +323,8 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
     unsettled = _byte_ranges(rows, texts, left, left + rules.min_words)
     unsettled |= {"similarity": np.ones(len(left)), "digest": digests[left]}
     held = np.flatnonzero(is_distinct & ~is_unsettled & (with_any >= rules.hashes))
-    holders = {"key": rows["key"].take(texts.word_owners[held]), "digest": digests[held]}
+    by_text = pa.ListArray.from_arrays(np.searchsorted(held, texts.word_offsets), digests[held])
+    holders = {"key": rows["key"], "held": by_text}
 
     parts = verified, unsettled, holders, _excerpts(rows, texts, is_distinct, is_open, rules)
     table = pa.concat_tables(map(pa.table, parts), promote_options="default")

@@ -92,6 +92,14 @@ class Origin:
         """Whether `rows` still have their lots of `key`, in which a table can meet them."""
         return key == (self._dealt_by,) and LOT in rows.columns
 
+    def counted(self, key: str, counts: DataFrame) -> Origin:
+        """Learn the hot values of `key` from the stored `count` of each value that repeats."""
+        commonest = counts.orderBy(F.desc("count"), key).select(F.xxhash64(key), "count")
+        draws = {value: int(count * HOT_KEY_SAMPLE) for value, count in commonest.take(HOT_KEYS)}
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        self._drawn[(key,)] = draws, int(total * HOT_KEY_SAMPLE)
+        return self
+
     def _draws(self, key: tuple[str, ...]) -> tuple[dict[int, int], int]:
         """How often the hashes of the commonest values are in a sample, and its size."""
         if key not in self._drawn:
@@ -292,6 +300,9 @@ def lookup(
     table, _ = split_by_keys(table, origin.identifiers.select(keys))
     if how == "left" and origin.has_dealt(rows, *keys):
         return lookup_into_buckets(rows, table, *keys, origin)
+    # These joins drop null keys before the shuffle, so only a hot key is worth the cost of a salt.
+    if how in ("inner", "left_semi") and not origin.salts(*keys):
+        return rows.join(table.hint("merge"), keys, how)
     salts = _salts_of(keys, origin)
     draw = F.xxhash64(*origin.identifiers.columns)
     matches_nothing = reduce(or_, map(F.isnull, keys))
