@@ -52,7 +52,7 @@ class LineLedger:
             .where("amounts IS NOT NULL")
             .select(*SALES_KEY, *(f"amounts.{name}" for name in SALES_AMOUNTS), "sign")
         )
-        self.lines.append(as_version(entries.where("sign = 1"), batch_id), entries)
+        self.lines.sized_by(entries).append(as_version(entries.where("sign = 1"), batch_id))
         return entries
 
 
@@ -131,7 +131,7 @@ class CustomerSegments(StreamJob):
             value = F.expr("if(priced_lines > 0, value, NULL)")
             totals = totals.withColumn("lifetime_value", value)
             scored = with_segment(with_recency(totals, self.rules.reporting_date), self.rules)
-            self.customers.append(as_version(scored, batch_id), changes)
+            self.customers.sized_by(changes).append(as_version(scored, batch_id))
 
     def _changes(self, entries: DataFrame) -> DataFrame:
         """What the entries add to each customer. Dates are part of the key, so none is undone."""
