@@ -93,7 +93,7 @@ def test_enriched_lines_are_shuffled_once_for_each_key(at_scale, plan, odd_folde
     text = plan(RawSales.read(at_scale, odd_folder).enriched(Detail.ALL))
     of_lines = [step for step in steps(text, "Exchange") if "order_number" in step]
     keys = [re.search(r"hashpartitioning\((\w+)", step)[1] for step in of_lines]
-    assert keys == ["customer_key", "product_key", "order_date_key"]
+    assert keys == ["product_key", "customer_key", "order_date_key"]
 
 
 def test_days_and_subtotals_read_the_fact_once_and_join_nothing(plan, stored_fact):
