@@ -44,6 +44,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_heads(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all columns begins."""
+    is_head = np.ones(len(columns[0]), bool)
+    is_head[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_head)
+
+
 def part_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each of the consecutive parts of `values`; parts may be empty."""
     sums = np.zeros(len(offsets) - 1, np.int64)

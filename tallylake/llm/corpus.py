@@ -46,7 +46,7 @@ def row_key(*also: str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (in_order, content))))
 
 
-def id_in(key: str) -> Column:
+def id_in(key: Column | str) -> Column:
     """The `doc_id` of a row key; the first bit of its second half marks a null one."""
     in_order = F.conv(F.hex(F.substring(key, 1, 8)), 16, -10).cast("bigint")
     return F.when(F.substring(key, 9, 1) < F.lit(b"\x80"), in_order.bitwiseXOR(LOWEST_ID))

@@ -16,6 +16,7 @@ from functools import partial
 from typing import TYPE_CHECKING
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -23,17 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import (
+    LOW_HALF,
     covered,
     depths,
     offsets_of,
     ranges,
     run_hashes,
+    run_heads,
     slices_by_size,
     sliding_argmin,
 )
-from tallylake.llm.tasks import Columns, map_partitions, map_texts
+from tallylake.llm.lots import Lots, Replies, records_of
+from tallylake.llm.tasks import Columns, map_partitions, text_pieces
 from tallylake.llm.texts import Texts
-from tallylake.operators.joins import Origin, lookup, sift_by_keys
+from tallylake.operators.joins import lookup
 from tallylake.session import shuffle_partitions
 from tallylake.sources.files import Scratch
 
@@ -44,13 +48,19 @@ if TYPE_CHECKING:
 BLOCK_ROWS = 256
 # Choosing probes takes a row of shingles for each word, so it works on smaller pieces of text.
 PROBE_PIECE_BYTES = 2**17
+# The hashes of this much text stay in the processor's cache.
+PIECE_BYTES = 2**18
 PASSAGES_AT_ONCE = 2048
 # Small blocks are searched together, up to this many probes and holders.
 ROWS_AT_ONCE = 1024
 # So many pairs of a probe and a holder are bounded in one step, and so many compared in full.
 BOUNDS_AT_ONCE, PAIRS_AT_ONCE = 4096, 64
 
-TOKEN = "key binary, start int, at int, shingle bigint, size int, is_open boolean"
+# Of a shingle: how often it occurs, the least size of the passages around it, whether any of them
+# is open, and its lowest rank as a probe.
+TALLY = np.dtype([("hash", "i8"), ("count", "i4"), ("least", "i4"), ("is_open", "?")])
+TOTAL = np.dtype([("hash", "i8"), ("count", "i8"), ("least", "i4")])
+PROBED = np.dtype([("hash", "i8"), ("rank", "i4")])
 HOLDER = "key binary, shingle bigint, size int, text binary"
 PROBE = "key binary, start int, shingle bigint, rank int, text binary, open array<int>"
 OUTCOME = f"{PROBE}, passage int, end int, source binary, similarity double"
@@ -62,12 +72,12 @@ def find_sources(excerpts: DataFrame, rules: PassageRules, scratch: Scratch) ->
     It has the `key`, the shared bytes `start` to `end`, one such `source`, and the `similarity`.
     """
     excerpts = scratch.materialize(excerpts.dropDuplicates(["key", "start"]))
-    tokens = map_texts(excerpts, partial(_tokens, rules), TOKEN)
-    repeated = scratch.materialize(_repeated_shingles(tokens))
-    origin = Origin(tokens).counted("shingle", repeated)
-    probes = scratch.materialize(_probes(excerpts, repeated, origin, rules))
-    scratch.release(repeated)
-    holders = scratch.materialize(_holders(excerpts, tokens, origin, probes, rules, scratch))
+    lots = Lots(excerpts, "text")
+    tallies = scratch.materialize(lots.tally(partial(_tally, rules)))
+    totals = lots.reply(tallies, TALLY, _totals)
+    probes = scratch.materialize(lots.map(totals, TOTAL, partial(_probes, rules), PROBE))
+    holders = scratch.materialize(_holders(lots, tallies, probes, rules))
+    scratch.release(excerpts, tallies)
     blocks = scratch.materialize(_in_blocks(holders, "holders", scratch))
     # One block settles nearly all of a crowd of near copies, which then skip the other blocks.
     outcomes = _meet(probes, blocks.where("block = 0"), rules, scratch)
@@ -91,51 +101,24 @@ def cut_excerpts(
     return owners, starts - texts.offsets[owners], list(texts.slices(starts, ends))
 
 
-def _repeated_shingles(tokens: DataFrame) -> DataFrame:
-    counts = tokens.groupBy("shingle").agg(
-        F.count("*").alias("count"), F.min("size").alias("least"), F.max("is_open").alias("is_open")
-    )
-    return counts.where("count > 1")
+def passage_sizes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each position, how many of the `width` shingles from there on are distinct."""
+    return depths(_counted_from(shingles, width), np.arange(len(shingles)) + 1, len(shingles))
 
 
-def _probes(
-    excerpts: DataFrame, repeated: DataFrame, origin: Origin, rules: PassageRules
-) -> DataFrame:
-    """The open passages around each shingle that is among their rarest and occurs again."""
-    asking = excerpts.where("size(open) > 0")
-    asked = map_texts(asking, partial(_tokens, rules), TOKEN).where("is_open")
-    counted = lookup(asked, repeated.where("is_open").drop("is_open"), "shingle", origin, "inner")
-    placed = _with_places(asking, counted, "count", "least")
-    return map_texts(placed, partial(_choose_probes, rules), PROBE, PROBE_PIECE_BYTES)
-
-
-def _holders(
-    excerpts: DataFrame,
-    tokens: DataFrame,
-    origin: Origin,
-    probes: DataFrame,
-    rules: PassageRules,
-    scratch: Scratch,
-) -> DataFrame:
+def _holders(lots: Lots, tallies: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
     """The distinct surroundings of the probed shingles, each with its earliest document."""
-    wanted = scratch.materialize(probes.groupBy("shingle").agg(F.min("rank").alias("rank")))
-    at_best = (rules.width - F.col("rank")) / (F.col("size") + F.col("rank"))
-    likely, _ = sift_by_keys(tokens, wanted.select("shingle"))
-    held = lookup(likely, wanted, "shingle", origin, "inner").where(at_best >= rules.similarity)
-    placed = _with_places(excerpts, held, "shingle", "size")
+    wanted = probes.groupBy("shingle").agg(F.min("rank").alias("rank"))
+    wanted = wanted.withColumn("bucket", lots.number_of(F.col("shingle")))
+    probed = lots.reply(tallies.unionByName(wanted, allowMissingColumns=True), TALLY, _probed)
     return (
-        map_texts(placed, partial(_surroundings, rules), HOLDER)
+        lots.map(probed, PROBED, partial(_surroundings, rules), HOLDER)
         .groupBy("shingle", "text")
         .agg(F.min("key").alias("key"), F.min("size").alias("size"))
         .select("key", "shingle", "size", "text")
     )
 
 
-def _with_places(excerpts: DataFrame, tokens: DataFrame, *columns: str) -> DataFrame:
-    places = F.collect_list(F.struct("at", *columns)).alias("places")
-    return excerpts.join(tokens.groupBy("key", "start").agg(places).hint("merge"), ["key", "start"])
-
-
 def _in_blocks(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
     """Each shingle's rows, dealt into `blocks` lists sorted by key. Block 0 is never empty."""
     draw = F.shiftright(F.xxhash64("key", "text"), 1)
@@ -143,7 +126,8 @@ def _in_blocks(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"), F.min(draw).alias("lowest")
     )
     return (
-        lookup(rows, scratch.materialize(sizes), "shingle", how="inner")
+        lookup(rows, scratch.materialize(sizes.where("blocks > 1")), "shingle")
+        .fillna({"blocks": 1, "lowest": 0})
         .groupBy("shingle", "blocks", F.pmod(draw - F.col("lowest"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
     )
@@ -161,47 +145,88 @@ def _meet(probes: DataFrame, blocks: DataFrame, rules: PassageRules, scratch: Sc
 def _counted_from(shingles: np.ndarray, width: int) -> np.ndarray:
     """For each shingle, the start of the first passage in which no equal one comes before it."""
     since = np.maximum(np.arange(len(shingles)) - width + 1, 0)
-    order = np.argsort(shingles, kind="stable")
+    # Few shingles recur within a passage. A quick sort by upper half and position finds those.
+    placed = np.sort((shingles & ~LOW_HALF) | np.arange(len(shingles), dtype=np.uint64))
+    is_close = np.zeros(len(shingles) + 1, bool)
+    is_close[1:-1] = np.diff(placed) < width
+    likely = (placed[is_close[:-1] | is_close[1:]] & LOW_HALF).view(np.int64)
+    order = likely[np.argsort(shingles[likely], kind="stable")]
     again = np.flatnonzero(np.diff(shingles[order]) == 0)
     since[order[again + 1]] = np.maximum(since[order[again + 1]], order[again] + 1)
     return since
 
 
-def _positions(texts: Texts, lists: pa.Array, field: str | None = None) -> np.ndarray:
-    """The word numbers that each text lists, counted from the start of the first text."""
-    numbers = lists.flatten().field(field) if field else lists.flatten()
-    return np.repeat(texts.word_offsets[:-1], lists.value_lengths()) + numbers.to_numpy()
+def _open_starts(rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
+    """The words at which open passages begin, counted from the start of the first text."""
+    listed = rows["open"]
+    return np.repeat(texts.word_offsets[:-1], listed.value_lengths()) + listed.flatten().to_numpy()
 
 
-def _tokens(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Each shingle, with the least size of the passages around it and whether any is open."""
-    shingles, width = run_hashes(texts.word_hashes, rules.shingle_words), rules.width
-    sizes = depths(_counted_from(shingles, width), np.arange(len(shingles)) + 1, len(shingles))
+def _least_sizes(shingles: np.ndarray, texts: Texts, rules: PassageRules) -> np.ndarray:
+    """For each shingle, the least size of the passages around it."""
+    sizes, width = passage_sizes(shingles, rules.width), rules.width
     sizes[texts.words_left < rules.min_words] = width
     sizes = np.append(np.full(width - 1, width), sizes)
-    least = sizes[sliding_argmin(sizes.astype(np.uint64) << 32, width)]
-    starts = _positions(texts, rows["open"])
-    places = np.flatnonzero(texts.words_left >= rules.shingle_words)
-    owners = texts.word_owners[places]
-    return {
-        "key": rows["key"].take(owners),
-        "start": rows["start"].take(owners),
-        "at": places - texts.word_offsets[owners],
-        "shingle": shingles[places].view(np.int64),
-        "size": least[places],
-        "is_open": covered(starts, starts + width, len(shingles))[places],
-    }
+    return sizes[sliding_argmin(sizes.astype(np.uint64) << 32, width)]
+
+
+def _tally(rules: PassageRules, lot: pa.Table) -> np.ndarray:
+    found = []
+    for rows, texts in text_pieces(lot.to_batches(), PIECE_BYTES):
+        shingles = run_hashes(texts.word_hashes, rules.shingle_words)
+        starts, is_whole = _open_starts(rows, texts), texts.words_left >= rules.shingle_words
+        is_open = covered(starts, starts + rules.width, len(shingles))
+        columns = shingles.view(np.int64), _least_sizes(shingles, texts, rules), is_open
+        found.append([column[is_whole] for column in columns])
+    shingles, sizes, is_open = map(np.concatenate, zip(*found))
+    order = shingles.argsort()
+    heads = run_heads(shingles[order])
+    return records_of(
+        TALLY,
+        shingles[order[heads]],
+        np.diff(heads, append=len(order)),
+        np.minimum.reduceat(sizes[order], heads),
+        np.logical_or.reduceat(is_open[order], heads),
+    )
+
 
+def _totals(tallies: np.ndarray, _: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Lots learn of the shingles that occur again and that lie in one of their open passages."""
+    numbers, shingles = pd.factorize(tallies["hash"])
+    counts = np.bincount(numbers, tallies["count"]).astype(np.int64)
+    least = np.full(len(shingles), tallies["least"].max())
+    np.minimum.at(least, numbers, tallies["least"].copy())
+    asking = np.flatnonzero(tallies["is_open"] & (counts[numbers] > 1))
+    asked = numbers[asking]
+    return asking, records_of(TOTAL, shingles[asked], counts[asked], least[asked])
 
-def _choose_probes(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
+
+def _probed(tallies: np.ndarray, wanted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Lots learn which of their shingles any probe asks for."""
+    ranks = records_of(PROBED, wanted["shingle"].to_numpy(), wanted["rank"].to_numpy())
+    return Replies(ranks).find(tallies["hash"])
+
+
+def _probes(rules: PassageRules, lot: pa.Table, totals: Replies) -> Iterator[Columns]:
+    """The open passages around each shingle that is among their rarest and occurs again."""
+    asking = lot.filter(pc.greater(pc.list_value_length(lot["open"]), 0))
+    for rows, texts in text_pieces(asking.to_batches(), PROBE_PIECE_BYTES):
+        yield _choose_probes(rules, rows, texts, totals)
+
+
+def _choose_probes(
+    rules: PassageRules, rows: pa.RecordBatch, texts: Texts, totals: Replies
+) -> Columns:
     """A shingle is a probe if a holder could be alike that lacks all `rank` rarer ones."""
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
     since, total = _counted_from(shingles, rules.width), len(shingles)
-    known = _positions(texts, rows["places"], "at")
+    starts = _open_starts(rows, texts)
+    asked = np.flatnonzero(covered(starts, starts + rules.width, total))
+    found, repeated = totals.find(shingles[asked])
+    known = asked[found]
     counts, least = np.zeros(total, np.int64), np.full(total, rules.width)
-    counts[known], least[known] = (rows["places"].flatten().field(f) for f in ("count", "least"))
+    counts[known], least[known] = repeated["count"], repeated["least"]
     sizes = depths(since, np.arange(total) + 1, total)
-    starts = _positions(texts, rows["open"])
     starts = starts[(depths(since[known], known + 1, total) / sizes)[starts] >= rules.similarity]
     # Ties go by hash, so that neighbouring passages choose the same shingles.
     rarity, rank = counts + (shingles >> 48) / 2**16, np.arange(rules.width)
@@ -227,22 +252,31 @@ def _choose_probes(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> C
     }
 
 
-def _surroundings(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """The text of all passages around each place."""
-    listed, places = rows["places"].flatten(), _positions(texts, rows["places"], "at")
-    firsts = np.maximum(places - rules.width + 1, texts.word_offsets[texts.word_owners[places]])
-    lasts = places + np.minimum(texts.words_left[places] - rules.min_words, 0)
-    owners, _, parts = cut_excerpts(texts, firsts, lasts, rules)
-    shingle, size = listed.field("shingle"), listed.field("size")
-    return {"key": rows["key"].take(owners), "shingle": shingle, "size": size, "text": parts}
+def _surroundings(rules: PassageRules, lot: pa.Table, probed: Replies) -> Iterator[Columns]:
+    """The text of all passages around each probed shingle, if one is small enough to be alike."""
+    for rows, texts in text_pieces(lot.to_batches(), PIECE_BYTES):
+        shingles = run_hashes(texts.word_hashes, rules.shingle_words)
+        places, probes = probed.find(shingles)
+        sizes = _least_sizes(shingles, texts, rules)
+        at_best = (rules.width - probes["rank"]) / (sizes[places] + probes["rank"])
+        is_whole = texts.words_left[places] >= rules.shingle_words
+        places = places[is_whole & (at_best >= rules.similarity)]
+        firsts = np.maximum(places - rules.width + 1, texts.word_offsets[texts.word_owners[places]])
+        lasts = places + np.minimum(texts.words_left[places] - rules.min_words, 0)
+        owners, _, parts = cut_excerpts(texts, firsts, lasts, rules)
+        yield {
+            "key": rows["key"].take(owners),
+            "shingle": shingles[places].view(np.int64),
+            "size": sizes[places],
+            "text": parts,
+        }
 
 
 class _Stretches:
     """The texts around one shingle each, as rows of equal length, and the block of each row."""
 
-    def __init__(self, lists: pa.Array, rules: PassageRules):
-        self.rows, self.width = lists.flatten(), rules.width
-        self.blocks = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    def __init__(self, rows: pa.Array, blocks: np.ndarray, rules: PassageRules):
+        self.rows, self.blocks, self.width = rows, blocks, rules.width
         self.texts = Texts(self.rows.field("text"))
         shingles = run_hashes(self.texts.word_hashes, rules.shingle_words)
         offsets, columns = self.texts.word_offsets[:, None], np.arange(2 * rules.width - 1)
@@ -307,14 +341,65 @@ def _search(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _search_blocks(blocks: pa.RecordBatch, rules: PassageRules) -> Iterator[dict]:
     """The probing passages with their earliest alike holder, then what stays open of the probes.
 
+    Equal probes of a block differ only in how many holders are earlier, so one leads the search.
+    """
+    sides = blocks["probes"], blocks["holders"]
+    asked, held = (side.flatten() for side in sides)
+    asked_in, held_in = (np.arange(len(blocks)).repeat(side.value_lengths()) for side in sides)
+    earlier = np.stack(_earlier_holders(asked, asked_in, held, held_in))
+    is_needed = covered(*earlier, len(held))
+    holders = _Stretches(held.filter(is_needed), held_in[is_needed], rules)
+    first, beyond = offsets_of(is_needed)[earlier]
+    listed, is_open = asked.field("open"), np.zeros((len(asked), rules.width), bool)
+    is_open[np.arange(len(asked)).repeat(listed.value_lengths()), listed.flatten()] = True
+
+    wordings = asked.field("text").dictionary_encode().indices.to_numpy()
+    equal_in = asked.field("rank").to_numpy(), wordings, asked_in
+    order = np.lexsort([-beyond, *equal_in])
+    heads = run_heads(*(column[order] for column in equal_in))
+    leaders, led_by = order[heads], np.searchsorted(heads, order.argsort(), "right") - 1
+    probes = _Stretches(asked.take(leaders), asked_in[leaders], rules)
+    wanted = np.logical_or.reduceat(is_open[order], heads)
+    if found := _earliest_alike(probes, holders, first[leaders], beyond[leaders], wanted, rules):
+        leader, passage, holder, low, high, similarity = map(np.concatenate, zip(*found))
+        numbers = np.full(wanted.shape, len(holder))
+        numbers[leader, passage] = np.arange(len(holder))
+        is_settled = is_open & (np.append(holder, len(held))[numbers][led_by] < beyond[:, None])
+        is_open &= ~is_settled
+        probe, start = np.nonzero(is_settled)
+        match, texts = numbers[led_by[probe], start], probes.texts
+        word = texts.word_offsets[leader]
+        byte = asked.field("start").to_numpy()[probe] - texts.offsets[leader[match]]
+        yield {
+            "key": asked.field("key").take(probe),
+            "passage": byte + texts.words[0][word + passage][match],
+            "start": byte + texts.words[0][word + low][match],
+            "end": byte + texts.words[1][word + high + rules.shingle_words - 1][match],
+            "source": holders.rows.field("key").take(holder[match]),
+            "similarity": similarity[match],
+        }
+    left = np.flatnonzero(is_open.any(axis=1) & (blocks["blocks"].to_numpy()[asked_in] > 1))
+    if len(left):
+        starts = np.nonzero(is_open[left])[1]
+        still_open = pa.ListArray.from_arrays(offsets_of(is_open[left].sum(axis=1)), starts)
+        rows = asked.take(left)
+        yield {field.name: rows.field(field.name) for field in rows.type} | {"open": still_open}
+
+
+def _earliest_alike(
+    probes: _Stretches,
+    holders: _Stretches,
+    first: np.ndarray,
+    beyond: np.ndarray,
+    is_wanted: np.ndarray,
+    rules: PassageRules,
+) -> list[tuple[np.ndarray, ...]]:
+    """What `_alike` finds first for each wanted passage, in the range of holders of its probe.
+
     All probes go through their holders together, in steps that double, until they are settled.
     """
-    probes, holders = _Stretches(blocks["probes"], rules), _Stretches(blocks["holders"], rules)
-    occurrences, (tried, beyond) = _Occurrences(probes, holders), _earlier_holders(probes, holders)
+    occurrences, tried, is_open = _Occurrences(probes, holders), first.copy(), is_wanted.copy()
     ranks, least = probes.rows.field("rank").to_numpy(), holders.rows.field("size").to_numpy()
-    numbers, listed = np.arange(len(ranks)), probes.rows.field("open")
-    is_open = np.zeros((len(numbers), rules.width), bool)
-    is_open[numbers.repeat(listed.value_lengths()), listed.flatten().to_numpy()] = True
     found, step = [], 1
     while len(asking := np.flatnonzero(is_open.any(axis=1) & (tried < beyond))):
         step = min(2 * step, max(BOUNDS_AT_ONCE // len(asking), 1))
@@ -336,33 +421,17 @@ def _search_blocks(blocks: pa.RecordBatch, rules: PassageRules) -> Iterator[dict
                 found.append(_alike(probes, holders, ours[some], theirs[some], wanted, rules))
                 is_open[found[-1][:2]] = False
             is_untried[firsts] = False
-    if found:
-        probe, passage, holder, first, last, similarity = map(np.concatenate, zip(*found))
-        texts = probes.texts
-        word = texts.word_offsets[probe]
-        byte = probes.rows.field("start").to_numpy()[probe] - texts.offsets[probe]
-        yield {
-            "key": probes.rows.field("key").take(probe),
-            "passage": byte + texts.words[0][word + passage],
-            "start": byte + texts.words[0][word + first],
-            "end": byte + texts.words[1][word + last + rules.shingle_words - 1],
-            "source": holders.rows.field("key").take(holder),
-            "similarity": similarity,
-        }
-    left = np.flatnonzero(is_open.any(axis=1) & (blocks["blocks"].to_numpy()[probes.blocks] > 1))
-    if len(left):
-        starts = np.nonzero(is_open[left])[1]
-        still_open = pa.ListArray.from_arrays(offsets_of(is_open[left].sum(axis=1)), starts)
-        rows = probes.rows.take(left)
-        yield {field.name: rows.field(field.name) for field in rows.type} | {"open": still_open}
+    return found
 
 
-def _earlier_holders(probes: _Stretches, holders: _Stretches) -> tuple[np.ndarray, np.ndarray]:
+def _earlier_holders(
+    probes: pa.Array, probe_blocks: np.ndarray, holders: pa.Array, holder_blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each probe, the half-open range of the holders in its block that have a smaller key."""
-    keys = pa.concat_arrays([side.rows.field("key") for side in (probes, holders)])
+    keys = pa.concat_arrays([side.field("key") for side in (probes, holders)])
     order = pc.rank(keys, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-    origins = probes.blocks * len(keys)
-    held = holders.blocks * len(keys) + order[len(origins) :]
+    origins = probe_blocks * len(keys)
+    held = holder_blocks * len(keys) + order[len(origins) :]
     return np.searchsorted(held, origins), np.searchsorted(held, origins + order[: len(origins)])
 
 

@@ -23,28 +23,39 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import (
+    LOW_HALF,
     covered,
     depths,
     mix,
     offsets_of,
     ranges,
     run_hashes,
+    run_heads,
     sliding_argmin,
 )
-from tallylake.llm.corpus import attach, attach_to_few, id_in, keyed_texts, workspace
-from tallylake.llm.excerpts import cut_excerpts, find_sources
+from tallylake.llm.corpus import attach_to_few, id_in, keyed_texts, workspace
+from tallylake.llm.excerpts import PIECE_BYTES, cut_excerpts, find_sources, passage_sizes
+from tallylake.llm.lots import Shared, map_shared, pack, records_of, unpack
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_texts
 from tallylake.llm.texts import Texts
-from tallylake.operators.joins import Origin, lookup, sift_by_keys
+from tallylake.operators.joins import lookup
 from tallylake.sources.files import Scratch, materialize
 
 PAIRS_AT_ONCE = 2048
 
+# A window's min-hash and centre; `first` and `beyond` bound the starts of its shortest passages.
+WINDOW = np.dtype([("hash", "i8"), ("at", "i4"), ("first", "i4"), ("beyond", "i4")])
+VOTE = np.dtype([("first", "i4"), ("beyond", "i4"), ("is_later", "?")])
+# A passage's digest and byte range. The range is empty if the passage needs no source itself.
+DIGEST = np.dtype([("hash", "i8"), ("at", "i4"), ("end", "i4")])
+PAIR = "struct<source: binary, shift: int, first: int, count: int>"
+MATCH = "key binary, start int, end int, source binary, similarity double"
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -82,9 +93,11 @@ def similar_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES) -> Da
     ordered by a hash of the text. Rows equal in both are one document. Texts that are null or
     shorter than a passage have none. Repeats within a text, and other columns, are ignored.
     """
-    return _matches(docs, rules).select(
-        id_in("key").alias("doc_id"), "start", "end", "source_id", "similarity"
-    )
+    doc_id, source_id = id_in("key").alias("doc_id"), id_in("source").alias("source_id")
+    with workspace(docs.sparkSession) as scratch:
+        found = _matches(docs, rules, scratch)
+        distinct = found.select("key", "start", "end", source_id, "similarity").distinct()
+        return materialize(distinct.select(doc_id, "start", "end", "source_id", "similarity"))
 
 
 def cut_passages(docs: DataFrame, rules: PassageRules = DEFAULT_RULES) -> DataFrame:
@@ -107,113 +120,123 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.nd
     """
     minima = sliding_argmin(hashes, width)[starts]
     centres = minima[np.diff(minima, prepend=-1) != 0]
-    ranks, count = (hashes[centres] >> 32).tolist(), len(centres)
-    lower_before, lower_after, spine = [-1] * count, [count] * count, []
-    for node, rank in enumerate(ranks):
-        while spine and ranks[spine[-1]] > rank:
-            lower_after[spine.pop()] = node
-        if spine:
-            lower_before[node] = spine[-1]
-        spine.append(node)
+    ranks = (hashes[centres] & ~LOW_HALF) | centres.astype(np.uint64)
+    lower_after = len(ranks) - 1 - _lower_before(ranks[::-1])[::-1]
     bounds = np.append(centres, [len(hashes), -1])
-    return np.stack([bounds[lower_before] + 1, centres, bounds[lower_after] - 1])
+    return np.stack([bounds[_lower_before(ranks)] + 1, centres, bounds[lower_after] - 1])
 
 
-def _findings(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    return (
-        _matches(docs, rules)
-        .groupBy("key")
-        .agg(
-            F.collect_list(F.struct("start", "end")).alias("spans"),
-            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
-        )
-    )
+def _lower_before(ranks: np.ndarray) -> np.ndarray:
+    """The position of the nearest lower rank before each, or -1, found in steps that halve."""
+    # Level n has the lowest of the 2 ** n ranks up to each position. A zero in front ends a search.
+    levels = [np.append(np.uint64(0), ranks)]
+    while (reach := 2 ** (len(levels) - 1)) * 2 < len(ranks):
+        levels.append(np.zeros_like(levels[0]))
+        np.minimum(levels[-2][:-reach], levels[-2][reach:], out=levels[-1][reach:])
+    places = np.arange(len(ranks))
+    while levels:
+        places -= (levels.pop()[places] > ranks) * 2 ** len(levels)
+    return places - 1
 
 
-def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    texts = keyed_texts(docs)
+def _findings(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    ids = F.array_compact(F.transform(F.collect_set("source"), id_in))
+    sources = F.sort_array(F.array_distinct(ids)).alias("source_ids")
     with workspace(docs.sparkSession) as scratch:
-        collisions = _collisions(texts, rules, scratch)
-        pairs = _overlaps(collisions.where("source != key"), ["source", "shift"], rules.votes)
-        windows = collisions.selectExpr(
-            "key", "first", "beyond - first AS count", "source != key AS is_later"
-        )
-        check = F.struct("first", "count", "source", "shingles", "is_later")
-        checks = scratch.materialize(
-            _with_source_shingles(pairs, texts, rules, scratch)
-            .unionByName(windows, allowMissingColumns=True)
+        return materialize(_matches(docs, rules, scratch).groupBy("key").agg(spans, sources))
+
+
+def _matches(docs: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """The passages that have a source; some come more than once."""
+    checked = _checked(keyed_texts(docs), rules, scratch)
+    digests = checked.where("length(records) > 0").select("key", "records")
+    exact = scratch.materialize(map_shared(digests, DIGEST, _exact_repeats, MATCH, scratch))
+    excerpts = checked.where("text IS NOT NULL").select("key", "start", "text", "open")
+    near = find_sources(excerpts, rules, scratch)
+    verified = checked.where("source IS NOT NULL").select(exact.columns)
+    return verified.unionByName(exact).unionByName(near)
+
+
+def _checked(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """What `_verify` makes of the texts that have a passage with enough votes."""
+    with Scratch(texts.sparkSession) as steps:
+        collisions = _collisions(texts, rules, steps)
+        listed = collisions.selectExpr("key", "inline(pairs)")
+        pairs = (
+            _with_source_shingles(listed, texts, rules, steps)
             .groupBy("key")
-            .agg(F.collect_list(check).alias("checks"))
-            .where(F.size("checks") >= rules.votes)
+            .agg(F.collect_list(F.struct("first", "count", "source", "shingles")).alias("pairs"))
         )
-        scratch.release(collisions)
-        checked = scratch.materialize(
+        voted = attach_to_few(texts, collisions.drop("pairs"), "inner")
+        return scratch.materialize(
             map_texts(
-                attach(texts, checks, "inner"),
+                voted.join(pairs.hint("merge"), "key", "left"),
                 partial(_verify, rules),
-                "key binary, start int, end int, source binary, similarity double, digest bigint,"
-                " held array<bigint>, text binary, open array<int>",
+                f"{MATCH}, records binary, text binary, open array<int>",
             )
         )
-        scratch.release(checks)
-        spans = checked.drop("held", "text", "open")
-        held = checked.select(F.explode("held").alias("digest"), "key")
-        exact = _exact_repeats(spans.where("digest IS NOT NULL").drop("source"), held, scratch)
-        excerpts = checked.where("text IS NOT NULL").select("key", "start", "text", "open")
-        near = find_sources(excerpts, rules, scratch)
-        found = spans.where("source IS NOT NULL").unionByName(exact).drop("digest")
-        found = found.unionByName(near)
-        source_id = id_in("source").alias("source_id")
-        return materialize(found.select("key", "start", "end", source_id, "similarity").distinct())
-
-
-def _exact_repeats(unsettled: DataFrame, held: DataFrame, scratch: Scratch) -> DataFrame:
-    """The unsettled passages that an earlier `source` holds. Only their holders are ranked."""
-    wanted = scratch.materialize(unsettled.select("digest").distinct())
-    holders = (
-        lookup(sift_by_keys(held, wanted)[0], wanted, "digest", Origin(held), "left_semi")
-        .unionByName(unsettled.select("digest", "key"))
-        .groupBy("digest")
-        .agg(F.min("key").alias("source"), F.max("key").alias("last"))
-    )
-    shared = scratch.materialize(holders.where("source != last").drop("last"))
-    return lookup(unsettled, shared, "digest", how="inner").where("key != source")
+
+
+def _exact_repeats(digests: Shared) -> Columns:
+    """The unsettled passages that an earlier `source` holds."""
+    found = np.flatnonzero(digests.is_later & (digests.records["at"] < digests.records["end"]))
+    return {
+        "key": digests.keys.take(digests.owners[found]),
+        "start": digests.records["at"][found],
+        "end": digests.records["end"][found],
+        "source": digests.sources(found),
+        "similarity": np.ones(len(found)),
+    }
 
 
 def _collisions(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Each window whose min-hash is repeated; it is first `shift` words further on in `source`.
+    """For each key, the `votes` of its windows whose min-hash is repeated, and its `pairs`.
 
-    `first` and `beyond` bound the starts of the shortest passages that the window stands for.
+    A pair is `count` passages from word `first` on, which collide `shift` words on in `source`.
     """
-    schema = "key binary, minhash bigint, centre int, first int, beyond int"
-    windows = scratch.materialize(map_texts(texts, partial(_windows, rules), schema))
-    counts = windows.groupBy("minhash").count()
-    repeated = scratch.materialize(counts.where("count > 1").select("minhash"))
-    shared = scratch.materialize(lookup(windows, repeated, "minhash", how="left_semi"))
-    scratch.release(windows, repeated)
-    holders = shared.groupBy("minhash").agg(F.min(F.struct("key", "centre")).alias("holder"))
-    collisions = scratch.materialize(
-        lookup(shared, holders, "minhash", how="inner").selectExpr(
-            "key", "holder.key source", "holder.centre - centre shift", "first", "beyond"
+    schema = f"key binary, votes binary, pairs array<{PAIR}>"
+    with Scratch(texts.sparkSession) as steps:
+        windows = steps.materialize(
+            map_texts(texts, partial(_windows, rules), "key binary, records binary", PIECE_BYTES)
         )
+        collisions = map_shared(windows, WINDOW, partial(_vote, rules), schema, steps)
+        return scratch.materialize(collisions)
+
+
+def _vote(rules: PassageRules, shared: Shared) -> Columns:
+    owners, windows, is_later = shared.owners, shared.records, shared.is_later
+    numbers, order = np.arange(len(shared.keys) + 1), owners.argsort(kind="stable")
+    votes = records_of(VOTE, windows["first"], windows["beyond"], is_later).take(order)
+    by_key = pack(votes, np.searchsorted(owners[order], numbers))
+
+    shifts, later = shared.holders["at"] - windows["at"], np.flatnonzero(is_later)
+    within = shifts, shared.holders["low"], shared.holders["high"], owners
+    later = later[np.lexsort([column[later] for column in within])]
+    heads = run_heads(*(column[later] for column in within))
+    groups = heads.repeat(np.diff(heads, append=len(later)))
+    groups, first, count = _overlaps(groups, windows.take(later), rules.votes)
+    leaders = later[groups]
+    pairs = pa.StructArray.from_arrays(
+        [shared.sources(leaders), shifts[leaders], first, count],
+        ["source", "shift", "first", "count"],
     )
-    scratch.release(shared)
-    return collisions
-
-
-def _overlaps(intervals: DataFrame, within: list[str], depth: int) -> DataFrame:
-    """The interval join, as a sweep: `count` starts from `first` lie in `depth` windows each."""
-    group = ["key", *within]
-    steps = intervals.selectExpr(*group, "stack(2, first, 1, beyond, -1) AS (at, step)")
-    sweep = Window.partitionBy(*group).orderBy("at", F.desc("step"))
-    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        steps.withColumn("depth", F.sum("step").over(so_far))
-        .where(f"depth = if(step > 0, {depth}, {depth - 1})")
-        .withColumn("count", F.lead("at").over(sweep) - F.col("at"))
-        .where("step > 0 AND count > 0")
-        .select(*group, F.col("at").alias("first"), "count")
-    )
+    pairs = pa.ListArray.from_arrays(np.searchsorted(owners[leaders], numbers), pairs)
+    kept = np.unique(_overlaps(owners, windows, rules.votes)[0])
+    return {"key": shared.keys.take(kept), "votes": by_key.take(kept), "pairs": pairs.take(kept)}
+
+
+def _overlaps(groups: np.ndarray, windows: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """The interval join, as a sweep: the runs of starts that lie in `depth` windows of one group.
+
+    Each has its group, its first start, and the count of its starts.
+    """
+    opening, closing = (((groups << 32) + windows[edge]) << 1 for edge in ("first", "beyond"))
+    steps = np.sort(np.append(opening, closing + 1))
+    is_deep = np.cumsum(1 - 2 * (steps & 1)) >= depth
+    edges = (steps[np.diff(is_deep, prepend=False)] >> 1).reshape(-1, 2)
+    first, beyond = edges[edges[:, 0] < edges[:, 1]].T
+    return *np.divmod(first, 2**32), beyond - first
 
 
 def _with_source_shingles(
@@ -253,13 +276,11 @@ def _windows(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns
     first = np.maximum(left, centre - rules.width + 1) - origins
     beyond = np.minimum(centre, right - rules.width + 1) + 1 - origins
     heads = np.flatnonzero((np.diff(minhash, prepend=0) != 0) | (first == 0))
-    return {
-        "key": rows["key"].take(owners[heads]),
-        "minhash": minhash[heads],
-        "centre": (centre - origins)[heads],
-        "first": first[heads],
-        "beyond": np.maximum.reduceat(beyond, heads),
-    }
+    fields = minhash[heads], (centre - origins)[heads], first[heads]
+    windows = records_of(WINDOW, *fields, np.maximum.reduceat(beyond, heads))
+    order = owners[heads].argsort(kind="stable")
+    bounds = np.searchsorted(owners[heads][order], np.arange(len(texts) + 1))
+    return {"key": rows["key"], "records": pack(windows.take(order), bounds)}
 
 
 def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
@@ -277,24 +298,20 @@ def _read_stretches(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) ->
 
 
 def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Verified passages with their source, digests of possible exact repeats, and excerpts.
-
-    An unsettled passage has a `digest` and a byte range. Those that are only `held` are listed.
-    """
+    """Verified passages with their source, digests of possible exact repeats, and excerpts."""
     shingles = run_hashes(texts.word_hashes, rules.shingle_words)
-    checks = rows["checks"].flatten()
+    checks = rows["pairs"].flatten()
     counts = checks.field("count").to_numpy()
-    firsts = np.repeat(texts.word_offsets[:-1], rows["checks"].value_lengths())
+    firsts = np.repeat(texts.word_offsets[:-1], rows["pairs"].value_lengths().fill_null(0))
     firsts += checks.field("first").to_numpy()
-    is_pair = checks.field("source").is_valid().to_numpy(zero_copy_only=False)
 
-    lengths = counts[is_pair] + rules.width - 1
-    places = ranges(firsts[is_pair], lengths)
-    theirs = np.frombuffer(Texts(checks.field("shingles").filter(is_pair)).data, np.uint64)
-    starts = ranges(offsets_of(lengths)[:-1], counts[is_pair])
+    lengths = counts + rules.width - 1
+    places = ranges(firsts, lengths)
+    theirs = np.frombuffer(Texts(checks.field("shingles")).data, np.uint64)
+    starts = ranges(offsets_of(lengths)[:-1], counts)
     similarity, low, high = _compare(shingles[places], theirs, starts, rules)
     alike = np.flatnonzero(similarity >= rules.similarity)
-    pairs = np.repeat(np.flatnonzero(is_pair), counts[is_pair])[alike]
+    pairs = np.repeat(np.arange(len(counts)), counts)[alike]
     runs = np.flatnonzero(np.diff(alike + pairs, prepend=-2) != 1)
     begin = places[np.minimum.reduceat(low[alike], runs)]
     beyond = places[np.maximum.reduceat(high[alike], runs)] + rules.shingle_words
@@ -303,11 +320,10 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
         "similarity": np.minimum.reduceat(similarity[alike], runs),
     }
 
-    def votes(of: np.ndarray) -> np.ndarray:
-        return depths(firsts[of], firsts[of] + counts[of], len(shingles))
-
-    is_later = checks.field("is_later").fill_null(False).to_numpy(zero_copy_only=False)
-    with_any, with_earlier = votes(~is_pair), votes(is_later)
+    votes, owners = unpack(rows["votes"], VOTE)
+    edges = texts.word_offsets[owners] + np.stack([votes["first"], votes["beyond"]])
+    with_any = depths(*edges, len(shingles))
+    with_earlier = depths(*edges[:, votes["is_later"]], len(shingles))
     words_kept = offsets_of(~covered(begin, beyond, len(shingles) + rules.min_words - 1))
     has_words = words_kept[rules.min_words :] > words_kept[: len(shingles)]
     is_open = has_words & (with_earlier >= rules.votes)
@@ -319,14 +335,14 @@ def _verify(rules: PassageRules, rows: pa.RecordBatch, texts: Texts) -> Columns:
 
     digests = run_hashes(texts.word_hashes, rules.min_words).view(np.int64)
     is_unsettled = has_words & (with_earlier >= rules.hashes)
-    left = np.flatnonzero(is_unsettled)
-    unsettled = _byte_ranges(rows, texts, left, left + rules.min_words)
-    unsettled |= {"similarity": np.ones(len(left)), "digest": digests[left]}
-    held = np.flatnonzero(is_distinct & ~is_unsettled & (with_any >= rules.hashes))
-    by_text = pa.ListArray.from_arrays(np.searchsorted(held, texts.word_offsets), digests[held])
-    holders = {"key": rows["key"], "held": by_text}
-
-    parts = verified, unsettled, holders, _excerpts(rows, texts, is_distinct, is_open, rules)
+    held = np.flatnonzero(is_unsettled | (is_distinct & (with_any >= rules.hashes)))
+    spans = np.stack([texts.words[0][held], texts.words[1][held + rules.min_words - 1]])
+    spans = (spans - texts.offsets[texts.word_owners[held]]) * is_unsettled[held]
+    records = records_of(DIGEST, digests[held], *spans)
+    by_text = pack(records, np.searchsorted(held, texts.word_offsets))
+    holders = {"key": rows["key"], "records": by_text}
+
+    parts = verified, holders, _excerpts(rows, texts, is_distinct, is_open, rules)
     table = pa.concat_tables(map(pa.table, parts), promote_options="default")
     return dict(zip(table.column_names, table.columns))
 
@@ -365,20 +381,27 @@ def _compare(
     ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, rules: PassageRules
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Jaccard similarity of the passages at each start, and our outermost shared shingles."""
-    similarity, low, high = np.ones(len(starts)), starts.copy(), starts + rules.width - 1
-    differences = offsets_of(ours != theirs)
-    unequal = np.flatnonzero(differences[starts + rules.width] > differences[starts])
-    for at in range(0, len(unequal), PAIRS_AT_ONCE):
-        some = unequal[at : at + PAIRS_AT_ONCE]
-        one, other = (sliding_window_view(s, rules.width)[starts[some]] for s in (ours, theirs))
-        union = _distinct(np.hstack([one, other]))
-        similarity[some] = (_distinct(one) + _distinct(other) - union) / union
-        is_alike = similarity[some] >= rules.similarity
-        is_shared = (one[is_alike, :, None] == other[is_alike, None, :]).any(axis=2)
-        low[some[is_alike]] += is_shared.argmax(axis=1)
-        high[some[is_alike]] -= is_shared[:, ::-1].argmax(axis=1)
+    width, is_equal = rules.width, ours == theirs
+    similarity, low, high = np.ones(len(starts)), starts.copy(), starts + width - 1
+    equal, equal_before = np.flatnonzero(is_equal), offsets_of(is_equal)
+    in_place = equal_before[starts + width] - equal_before[starts]
+    unequal = np.flatnonzero(in_place < width)
+    is_needed = covered(starts[unequal], starts[unequal] + width, len(ours))
+    sides, firsts = (ours[is_needed], theirs[is_needed]), offsets_of(is_needed)[starts[unequal]]
+    union = passage_sizes(np.column_stack(sides).ravel(), 2 * width)[2 * firsts]
+    shared = sum(passage_sizes(side, width)[firsts] for side in sides) - union
+    similarity[unequal] = shared / union
+    is_alike = similarity[unequal] >= rules.similarity
+
+    # Mostly the only equal shingles are those that face each other.
+    is_aligned = (union + in_place[unequal] == 2 * width) & (shared > 0)
+    aligned, shifted = unequal[is_alike & is_aligned], unequal[is_alike & ~is_aligned]
+    low[aligned] = equal[equal_before[starts[aligned]]]
+    high[aligned] = equal[equal_before[starts[aligned] + width] - 1]
+    for at in range(0, len(shifted), PAIRS_AT_ONCE):
+        some = shifted[at : at + PAIRS_AT_ONCE]
+        one, other = (sliding_window_view(side, width)[starts[some]] for side in (ours, theirs))
+        is_shared = (one[:, :, None] == other[:, None, :]).any(axis=2)
+        low[some] += is_shared.argmax(axis=1)
+        high[some] -= is_shared[:, ::-1].argmax(axis=1)
     return similarity, low, high
-
-
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)

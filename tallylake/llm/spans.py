@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +42,10 @@ def remaining_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _cut(carried: list[str], whole_characters: bool, rows: pa.RecordBatch, texts: Texts) -> Columns:
     columns = {"n_bytes": [], "spans": [], "kept": []}
-    for text, found in zip(texts, rows["spans"].to_pylist(), strict=True):
-        spans = [(span["start"], span["end"]) for span in found or ()]
+    listed = rows["spans"].flatten()
+    found = zip(*(listed.field(edge).to_numpy().tolist() for edge in ("start", "end")))
+    for text, count in zip(texts, rows["spans"].value_lengths().to_pylist(), strict=True):
+        spans = list(islice(found, count or 0))
         if whole_characters:
             spans = [(_boundary(text, start, -1), _boundary(text, end, 1)) for start, end in spans]
         spans = _merged(spans)

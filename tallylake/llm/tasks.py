@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import starmap
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -76,6 +77,15 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
+def text_pieces(
+    batches: Iterable[pa.RecordBatch], piece_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """A few rows at a time, with their whole `text`."""
+    for batch in batches:
+        for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
+            yield batch[part], Texts(batch["text"][part])
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch, Texts], Columns],
@@ -85,9 +95,7 @@ def map_texts(
     """Turn rows and their whole `text`, null as empty, into columns: a few rows at a time."""
 
     def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), piece_bytes):
-                yield function(batch[part], Texts(batch["text"][part]))
+        return starmap(function, text_pieces(batches, piece_bytes))
 
     as_bytes = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return map_partitions(rows.withColumn("text", as_bytes), by_piece, schema)
@@ -119,3 +127,20 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_pydict(function(group), wanted), schema
     )
+
+
+def map_numbered_groups(
+    rows: DataFrame,
+    number: str,
+    tasks: int,
+    function: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, for groups that the tasks take in turn and whose results come in parts."""
+    wanted = _prepare(rows, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(pa.Table.from_batches(batches)):
+            yield from pa.Table.from_pydict(columns, wanted).to_batches()
+
+    return rows.repartitionById(tasks, number).groupBy(number).applyInArrow(run, schema)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tallylake.llm import excerpts, passages, queries
 from tallylake.llm.corpus import read_corpus, workspace
+from tallylake.sources.files import Scratch
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes, words_of
 from tests.samples import frame, tuples
 
@@ -154,6 +155,58 @@ def test_small_blocks_are_searched_together_but_never_mixed(monkeypatch):
     assert len(readings) == 2
 
 
+def test_equal_probes_are_compared_once_but_get_only_earlier_sources(monkeypatch):
+    alike, compared = excerpts._alike, []
+    monkeypatch.setattr(excerpts, "_alike", lambda *args: compared.extend(args[2]) or alike(*args))
+    text = prose(51, "boilerplate").encode()
+    probes = [
+        {"key": bytes([number]), "start": number, "rank": 0, "text": text, "open": [number % 2]}
+        for number in range(100)
+    ]
+    holders = [{"key": bytes([40]), "size": 46, "text": text}]
+    block = pa.RecordBatch.from_pylist([{"probes": probes, "holders": holders, "blocks": 2}])
+    found, left = map(pa.table, excerpts._search(passages.DEFAULT_RULES, iter([block])))
+    starts = [number + number % 2 * (text.index(b" ") + 1) for number in range(41, 100)]
+    assert found.sort_by("key")["start"].to_pylist() == starts
+    assert left.select(list(probes[0])).to_pylist() == probes[:41]
+    assert len(compared) == 1
+
+
+def test_windows_do_not_take_a_row_each(spark, monkeypatch):
+    materialize, counts = Scratch.materialize, []
+
+    def counting(scratch, rows):
+        stored = materialize(scratch, rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    rows = [(number, prose(5000, number % 5)) for number in range(10)]
+    left = tuples(passages.remove_passages(documents(spark, rows)), "doc_id", "text")
+    assert sorted(left) == rows[:5]
+    assert max(counts) <= 100
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11), st.booleans()), max_size=40),
+    st.integers(1, 6),
+)
+def test_sliding_similarities_equal_those_of_sets(columns, width):
+    # Hashes come in pairs with the same upper half.
+    values = np.array([(a, a if same else b) for a, b, same in columns], np.uint64) << 31
+    ours, theirs = values.reshape(-1, 2).T
+    rules = passages.PassageRules(min_words=width, shingle_words=1, similarity=0.3)
+    starts = np.arange(len(ours) - width + 1)
+    compared = passages._compare(ours, theirs, starts, rules)
+    for start, similarity, low, high in zip(starts, *compared, strict=True):
+        one, other = set(ours[start : start + width]), set(theirs[start : start + width])
+        assert similarity == len(one & other) / len(one | other)
+        if similarity >= rules.similarity:
+            shared = [at for at in range(start, start + width) if ours[at] in other]
+            assert (low, high) == (shared[0], shared[-1])
+
+
 def test_an_empty_table(spark):
     assert passages.cut_passages(documents(spark, [])).isEmpty()
 
