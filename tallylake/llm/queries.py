@@ -50,9 +50,14 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every repeated string of 400 bytes is removed."""
-    cut = repeats.cut_repeats(read_corpus(spark, folder), MIN_REPEAT_BYTES)
-    return cut.selectExpr(*CUT_SUMMARY)
+    """What each document loses when every repeated string of 400 bytes is removed.
+
+    `n_kept_repeated` counts the bytes that stay although they lie in a repeated run of 50 words.
+    """
+    docs = read_corpus(spark, folder)
+    cut = repeats.cut_repeats(docs, MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS)
+    repeated = "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start)"
+    return cut.selectExpr(*CUT_SUMMARY, f"{repeated} AS n_kept_repeated")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ any two equal windows:
 Cores are told apart by a 128-bit digest, and all other bytes by the transform itself.
 
 Runs of words are searched for in the same way, in texts that spell each word as its 64-bit hash.
+That search skips a core if all its fragments are already removed as bytes.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallylake.llm import bwt
-from tallylake.llm.arrays import GOLDEN, offsets_of, ranges, slices_by_size, sliding_argmin
-from tallylake.llm.corpus import attach_to_few, keyed_texts, workspace
+from tallylake.llm.arrays import GOLDEN, covered, offsets_of, ranges, slices_by_size, sliding_argmin
+from tallylake.llm.corpus import attach, attach_to_few, keyed_texts, workspace
 from tallylake.llm.spans import cut_spans, remaining_documents
 from tallylake.llm.tasks import Columns, map_partitions, map_texts
 from tallylake.llm.texts import WORD_CODE_BYTES, Texts
@@ -98,7 +99,10 @@ class _Shape:
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, collection_size: int = COLLECTION_SIZE
+    docs: DataFrame,
+    min_bytes: int = 400,
+    collection_size: int = COLLECTION_SIZE,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_bytes`, removed `spans` and `kept` bytes.
 
@@ -106,10 +110,17 @@ def cut_repeats(
     even in the same text or overlapping itself. Null text is empty. Every row is a document,
     whatever its id, so a repeated row repeats its own text. Other columns are ignored.
     `collection_size` bounds the strings that a task sorts at once, and doesn't change the result.
+
+    With `min_words`, `word_spans` lists the ranges of the input that are kept although they lie in
+    a run of at least so many words that occurs twice: it has too few bytes, or other white space.
     """
     spans = _repeated_spans(docs, _Shape(min_bytes), collection_size)
-    cut = cut_spans(docs.select("doc_id", "text"), spans)
-    return cut.select("doc.doc_id", "n_bytes", "spans", "kept")
+    columns = ["doc.doc_id", "n_bytes", "spans", "kept"]
+    if min_words is not None:
+        runs = _repeated_words(docs, min_words, collection_size, spans).dropDuplicates(["key"])
+        spans = materialize(spans.join(runs.toDF("key", "word_spans"), "key", "full"))
+        columns.append(F.coalesce("word_spans", F.array()).alias("word_spans"))
+    return cut_spans(docs.select("doc_id", "text"), spans).select(columns)
 
 
 def remove_repeats(
@@ -122,26 +133,35 @@ def remove_repeats(
     """
     spans = _repeated_spans(docs, _Shape(min_bytes), COLLECTION_SIZE)
     if min_words is not None:
-        both = stack([spans, _repeated_words(docs, min_words)]).groupBy("key")
+        runs = _repeated_words(docs, min_words, COLLECTION_SIZE, spans)
+        both = stack([spans, runs]).groupBy("key")
         spans = materialize(both.agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return remaining_documents(docs, spans)
 
 
-def _repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+def _repeated_words(
+    docs: DataFrame, min_words: int, collection_size: int, spans: DataFrame
+) -> DataFrame:
+    """The bytes of repeated runs of words that `spans` leave."""
     shape = _Shape(min_words * WORD_CODE_BYTES, in_words=True)
+    removed = spans.withColumnRenamed("spans", "removed")
+    runs = attach(_repeated_spans(docs, shape, collection_size, removed), removed)
     return map_texts(
-        attach_to_few(keyed_texts(docs), _repeated_spans(docs, shape, COLLECTION_SIZE), "inner"),
+        attach_to_few(keyed_texts(docs), materialize(runs), "inner"),
         _bytes_of_words,
         "key binary, spans array<struct<start: bigint, end: bigint>>",
     )
 
 
-def _repeated_spans(docs: DataFrame, shape: _Shape, collection_size: int) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, shape: _Shape, collection_size: int, removed: DataFrame | None = None
+) -> DataFrame:
     if shape.window < 8:
         raise ValueError("repeats must have at least 8 bytes, or a word")
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with workspace(spark) as scratch:
-        candidates = _candidates(texts, shape, scratch)
+        marked = texts if removed is None else attach_to_few(texts, removed)
+        candidates = _candidates(marked, shape, scratch)
         fragments = map_texts(
             attach_to_few(texts, candidates, "inner"),
             partial(_fragment_bytes, shape),
@@ -160,11 +180,16 @@ def _repeated_spans(docs: DataFrame, shape: _Shape, collection_size: int) -> Dat
 
 
 def _candidates(texts: DataFrame, shape: _Shape, scratch: Scratch) -> DataFrame:
-    """For each row key, its `fragments` whose core occurs more than once."""
-    schema = "key binary, start int, windows int, lead int, copies int, core_hash bigint"
+    """For each row key, its `fragments` whose core occurs more than once and is still open."""
+    schema = (
+        "key binary, start int, windows int, lead int, copies int, core_hash bigint,"
+        " is_open boolean"
+    )
     fragments = scratch.materialize(map_texts(texts, partial(_fragments, shape), schema))
-    counts = fragments.groupBy("core_hash").agg(F.sum("copies").alias("count"))
-    shared = scratch.materialize(counts.where("count > 1").select("core_hash"))
+    counts = fragments.groupBy("core_hash").agg(
+        F.sum("copies").alias("count"), F.max("is_open").alias("is_open")
+    )
+    shared = scratch.materialize(counts.where("count > 1 AND is_open").select("core_hash"))
     candidates = scratch.materialize(
         lookup(fragments, shared, "core_hash", how="left_semi")
         .groupBy("key")
@@ -216,15 +241,37 @@ def _spans_of(searched: DataFrame, unrepeated: DataFrame, min_bytes: int) -> Dat
 
 
 def _bytes_of_words(rows: pa.RecordBatch, texts: Texts) -> Columns:
-    """Spans of word codes as spans of the text. Only part of a code can have matched by chance."""
+    """Spans of word codes as spans of kept bytes. Part of a code can have matched by chance."""
     counts = rows["spans"].value_lengths().to_numpy()
     owners = np.repeat(np.arange(len(texts)), counts)
     start, end = map(np.asarray, rows["spans"].flatten().flatten())
     first = texts.word_offsets[owners] + (start + WORD_CODE_BYTES - 1) // WORD_CODE_BYTES
     last = texts.word_offsets[owners] + end // WORD_CODE_BYTES - 1
-    edges = np.stack([texts.words[0][first], texts.words[1][last]]) - texts.offsets[owners]
-    spans = pa.StructArray.from_arrays(list(edges), ["start", "end"])
-    return {"key": rows["key"], "spans": pa.ListArray.from_arrays(offsets_of(counts), spans)}
+    is_whole = first <= last
+    edges = texts.words[0][first[is_whole]], texts.words[1][last[is_whole]]
+    starts, ends = texts.runs(covered(*edges, len(texts.data)) & _is_kept(rows, texts))
+    bounds = np.searchsorted(starts, texts.offsets)
+    origins = texts.offsets[:-1].repeat(np.diff(bounds))
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return {"key": rows["key"], "spans": pa.ListArray.from_arrays(bounds, spans)}
+
+
+def _is_kept(rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
+    """Whether each byte lies outside the spans that are `removed` from its text."""
+    origins = texts.offsets[:-1].repeat(rows["removed"].value_lengths().fill_null(0))
+    start, end = map(np.asarray, rows["removed"].flatten().flatten())
+    return ~covered(origins + start, origins + end, len(texts.data))
+
+
+def _touch_kept_bytes(
+    rows: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
+) -> np.ndarray:
+    """For each range of word codes, whether anything is kept of the words that it touches."""
+    first = np.maximum((starts - 1) // WORD_CODE_BYTES, texts.word_offsets[owners])
+    last = np.minimum(ends // WORD_CODE_BYTES, texts.word_offsets[owners + 1] - 1)
+    kept_starts, kept_ends = texts.runs(_is_kept(rows, texts))
+    begun = np.searchsorted(kept_starts, texts.words[1][last])
+    return begun > np.searchsorted(kept_ends, texts.words[0][first], "right")
 
 
 def _runs_by_core(shape: _Shape, texts: Texts) -> tuple[np.ndarray, ...]:
@@ -249,14 +296,17 @@ def _runs_by_core(shape: _Shape, texts: Texts) -> tuple[np.ndarray, ...]:
     return starts[fits], cores[fits], windows[fits], owners[fits]
 
 
-def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
+def _fragments(shape: _Shape, rows: pa.RecordBatch, plain: Texts) -> Columns:
     """The fragments; `lead` is the distance from the first window to the core.
 
     Periodic text has the same one over and over, which becomes one row with a number of `copies`.
     """
-    texts = shape.spell(texts)
+    texts = shape.spell(plain)
     starts, cores, windows, owners = _runs_by_core(shape, texts)
     ends = starts + windows - 1 + shape.window
+    is_open = np.ones(len(starts), bool)
+    if "removed" in rows.column_names:
+        is_open = _touch_kept_bytes(rows, plain, starts, ends, owners)
     hashes = texts.slice_hashes(cores, cores + shape.core)
     again = np.flatnonzero((np.diff(hashes) == 0) & (np.diff(owners) == 0))
     earlier, later = (texts.slices(starts[at], ends[at]) for at in (again, again + 1))
@@ -270,6 +320,7 @@ def _fragments(shape: _Shape, rows: pa.RecordBatch, texts: Texts) -> Columns:
         "lead": cores[new] - starts[new],
         "copies": np.diff(new, append=len(starts)),
         "core_hash": hashes[new].view(np.int64),
+        "is_open": np.logical_or.reduceat(is_open, new),
     }
 
 

@@ -42,6 +42,13 @@ class Texts:
         """A 64-bit hash of each half-open range."""
         return np.fromiter(map(xxh3_64_intdigest, self.slices(starts, ends)), np.uint64, len(ends))
 
+    def runs(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of marked bytes within one text starts and ends."""
+        goes_on = np.zeros(len(marks) + 1, bool)
+        goes_on[1:-1] = marks[:-1] & marks[1:]
+        goes_on[self.offsets] = False
+        return np.flatnonzero(marks & ~goes_on[:-1]), np.flatnonzero(marks & ~goes_on[1:]) + 1
+
     @cached_property
     def octets(self) -> np.ndarray:
         """The eight bytes from each position on, as one number."""
@@ -50,11 +57,7 @@ class Texts:
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each word starts and ends."""
-        in_word = (self.bytes != 0x20) & ((self.bytes < 0x09) | (self.bytes > 0x0D))
-        goes_on = np.zeros(len(in_word) + 1, bool)
-        goes_on[1:-1] = in_word[:-1] & in_word[1:]
-        goes_on[self.offsets] = False
-        return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+        return self.runs((self.bytes != 0x20) & ((self.bytes < 0x09) | (self.bytes > 0x0D)))
 
     @cached_property
     def word_offsets(self) -> np.ndarray:

@@ -35,6 +35,31 @@ def expected_cuts(rows: list[tuple], size: int) -> list[tuple]:
     return in_order(cuts)
 
 
+def word_runs(text: str | None, size: int) -> list[tuple]:
+    words = list(re.finditer(rb"\S+", (text or "").encode()))
+    spelled = [word[0] for word in words]
+    return [
+        (hash(tuple(spelled[at : at + size])), words[at].start(), words[at + size - 1].end())
+        for at in range(len(words) - size + 1)
+    ]
+
+
+def expected_word_spans(rows: list[tuple], size: int, min_words: int) -> list[tuple]:
+    # Longer runs add nothing, except that single words don't cover the white space between them.
+    lengths = {min_words, max(min_words, 2)}
+    runs = [[run for length in lengths for run in word_runs(row[1], length)] for row in rows]
+    counts, found = Counter(run for own in runs for run, _, _ in own), []
+    for number, length, spans, _ in expected_cuts(list(enumerate(row[1] for row in rows)), size):
+        marks = bytearray(b"\1" * length)
+        for run, start, end in runs[number]:
+            if counts[run] > 1:
+                marks[start:end] = bytes(end - start)
+        for start, end in spans:
+            marks[start:end] = b"\1" * (end - start)
+        found.append((rows[number][0], [match.span() for match in re.finditer(b"\0+", marks)]))
+    return in_order(found)
+
+
 def cuts_of(result) -> list[tuple]:
     return in_order((i, n, list(map(tuple, spans)), kept) for i, n, spans, kept in tuples(result))
 
@@ -136,6 +161,38 @@ def test_runs_of_words_are_cut_along_with_long_strings(without_broadcasts):
     assert sorted(tuples(left, "doc_id", "text")) == sorted(expected.items())
 
 
+def test_the_query_reports_repeated_passages_that_are_too_short_to_cut(spark, tmp_path):
+    short, fewer = (" ".join(f"{size}w{at}" for at in range(size)) for size in (51, 49))
+    long, wrapped = prose(120, "long"), prose(120, "wrapped")
+    texts = [f"A {short} B", f"C {short} D", fewer, fewer, long, long, None]
+    texts += [wrapped, wrapped.replace(" ", "\n")]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeat_dedup(spark, str(tmp_path)).orderBy("doc_id")
+    assert tuples(found, "n_removed", "n_kept_repeated") == [
+        *[(0, len(short))] * 2,
+        *[(0, 0)] * 2,
+        *[(len(long.encode()), 0)] * 2,
+        (0, 0),
+        *[(0, len(wrapped.encode()))] * 2,
+    ]
+
+
+@pytest.mark.parametrize("min_words", [1, 7])
+def test_kept_runs_of_words_equal_counting_all_runs(tiny_broadcasts, min_words):
+    # Made up for the test: copies that go whole, and quotations with other white space.
+    draw, words = random.Random(4), prose(300, "quoted").split()
+    rows = odd_documents() + [(1, " ".join(words)), (2, " ".join(words))]
+    rows.append((3, "x " * 99 + " x\t" * 9))
+    for number in range(4, 60):
+        quoted = words[draw.randrange(300) :][: draw.randrange(30)]
+        spaced = "".join(word + draw.choice([" "] * 9 + ["\n"]) for word in quoted)
+        rows.append((number, f"{prose(number % 9, number)} {spaced}{prose(number % 5, -number)}"))
+    cut = repeats.cut_repeats(documents(tiny_broadcasts, rows), 61, min_words=min_words)
+    assert cuts_of(cut.drop("word_spans")) == expected_cuts(rows, 61)
+    found = [(i, list(map(tuple, spans))) for i, spans in tuples(cut, "doc_id", "word_spans")]
+    assert in_order(found) == expected_word_spans(rows, 61, min_words)
+
+
 def test_only_texts_with_repeats_are_shuffled(tiny_broadcasts, monkeypatch):
     joined = []
 
@@ -156,8 +213,12 @@ def test_a_table_without_text(spark, rows):
 
 
 def test_the_query_equals_counting_all_windows(spark, corpus, corpus_rows):
+    left = {
+        doc_id: sum(end - start for start, end in spans)
+        for doc_id, spans in expected_word_spans(corpus_rows, 400, 50)
+    }
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), left[doc_id])
         for doc_id, size, spans, kept in expected_cuts(corpus_rows, 400)
     ]
     assert sorted(tuples(queries.repeat_dedup(spark, corpus))) == sorted(expected)
